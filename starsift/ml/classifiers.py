@@ -72,7 +72,7 @@ LOGISTIC = Family("logistics", LogisticRegression, {"maxIter": 20}, {"regParam":
 FOREST = Family(
     "randomforests",
     RandomForestClassifier,
-    {"numTrees": 15, "seed": SEED},
+    {"numTrees": 15, "seed": SEED, "cacheNodeIds": True},
     {"maxDepth": (5, 15)},
     5,
 )

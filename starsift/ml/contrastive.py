@@ -1,15 +1,15 @@
 """Contrastive training of one encoder that reviews and film titles share.
 
 Each review must pick its own film among the films of its batch by scaled cosine (in-batch
-negatives: Henderson et al. 2017, arXiv:1705.00652). An encoder is a linear map from sparse
-features to vectors. It is trained by iterative parameter mixing (McDonald, Hall and Mann 2010):
-in every epoch each shard of batches is trained in its own task from the same weights, and Spark
-averages the changes. Only the weight matrix, of fixed size, is broadcast and collected.
+negatives: Henderson et al. 2017, arXiv:1705.00652). An encoder is a linear map from features to
+vectors. It is trained by iterative parameter mixing (McDonald, Hall and Mann 2010): in every epoch
+each task trains on its share of the batches from the same weights, and Spark averages the changes.
+Only the weight matrix, whose size is fixed, is broadcast and collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,14 +20,24 @@ from pyspark.sql import functions as F
 
 from starsift.functions import text
 from starsift.ml.arrays import from_matrix, inverse_lengths, to_matrix, unit
-from starsift.operators.pairs import BATCH_SIZE, EPOCHS, VECTOR_SIZE, WARMUP_PERCENT, is_vector
-from starsift.session import materialize
+from starsift.operators.pairs import (
+    BATCH_SIZE,
+    CHUNK_SIZE,
+    EPOCHS,
+    VECTOR_SIZE,
+    WARMUP_PERCENT,
+    is_vector,
+)
+from starsift.session import materialize, shuffle_width
 
 SCALE = 20.0
 LEARNING_RATE = 0.1
 
-# A task trains on this many chunks in a row before the results are averaged.
-CHUNKS_PER_SHARD = 16
+# The learning rate rises over as many steps as the schedule gives a full chunk.
+WARMUP_STEPS = CHUNK_SIZE // BATCH_SIZE * EPOCHS * WARMUP_PERCENT // 100
+
+# Chunks go to tasks in runs of this many: averaging many barely trained models would learn little.
+CHUNKS_PER_RUN = 16
 
 
 @dataclass(frozen=True)
@@ -49,53 +59,52 @@ class Encoder:
         return np.random.default_rng(0).normal(0.0, 0.1, shape)
 
     def features(self, text_column: str, vector_column: str | None) -> Column:
-        """The struct of feature ``ids`` and ``values`` of one side of a pair."""
-        ids, values = [], []
+        """One side of a pair: its ``base`` vector, if usable, and the feature ids of its ``words``."""
+        base = words = F.array()
         if self.base_size:
-            zeros = F.array_repeat(F.lit(0).cast("float"), self.base_size)
-            usable = is_vector(vector_column, self.base_size)
-            ids.append(F.expr(f"sequence(0, {self.base_size - 1})"))
-            values.append(F.when(usable, F.col(vector_column)).otherwise(zeros))
+            base = F.when(is_vector(vector_column, self.base_size), F.col(vector_column))
         if self.word_buckets:
-            words = F.array_distinct(text.bare_words(text_column))
-            buckets = F.lit(self.word_buckets)
-            ids.append(F.transform(words, lambda w: F.pmod(F.hash(w), buckets) + self.base_size))
-        return F.struct(
-            F.concat(*ids).alias("ids"),
-            F.concat(*values or [F.array()]).cast("array<float>").alias("values"),
-        )
+            words = F.transform(
+                F.array_distinct(text.bare_words(text_column)),
+                lambda word: F.pmod(F.hash(word), F.lit(self.word_buckets)) + self.base_size,
+            )
+        return F.struct(base, words).cast("struct<base: array<float>, words: array<int>>")
 
 
 # A linear map on the base encoder's vectors.
 VECTOR_MAP = Encoder(base_size=VECTOR_SIZE)
 
 # A bag of word embeddings, learned from text alone.
-TEXT_ENCODER = Encoder(word_buckets=1 << 15, size=64)
+TEXT_ENCODER = Encoder(word_buckets=1 << 14, size=64)
 
 # The base encoder, frozen, with a learned map on top and a learned correction per word.
-ADAPTED_ENCODER = Encoder(base_size=VECTOR_SIZE, word_buckets=1 << 15)
+ADAPTED_ENCODER = Encoder(base_size=VECTOR_SIZE, word_buckets=1 << 14)
 
 
 def fit_encoder(
     batched: DataFrame, encoder: Encoder, weights: np.ndarray | None = None, epochs: int = EPOCHS
 ) -> np.ndarray:
-    """Train on full batches, given by ``chunk_id`` and ``batch_no``, and return the new weights.
+    """Train on the batches given by ``chunk_id`` and ``batch_no``, and return the new weights.
 
     Training goes on from ``weights`` if they are given. Rows without a ``batch_no`` are ignored.
     """
     weights = encoder.initial_weights() if weights is None else weights.copy()
-    examples = materialize(
-        batched.where("batch_no IS NOT NULL").select(
-            F.expr(f"chunk_id DIV {CHUNKS_PER_SHARD} AS shard"),
-            "chunk_id",
-            "batch_no",
-            "msg_offset",
-            encoder.features("anchor", "review_vec").alias("anchor"),
-            encoder.features("positive", "movie_vec").alias("positive"),
-        )
+    tasks = shuffle_width(batched.sparkSession)
+    sides = F.array(
+        encoder.features("anchor", "review_vec"), encoder.features("positive", "movie_vec")
+    )
+    task = F.expr(f"int(chunk_id DIV {CHUNKS_PER_RUN} % {tasks}) AS task")
+    batches = materialize(
+        batched.where("batch_no IS NOT NULL")
+        .select(task, "chunk_id", "batch_no", sides.alias("sides"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "chunk_id", "batch_no")
+        .agg(F.expr("flatten(collect_list(sides)) AS sides"))
+        .sortWithinPartitions("chunk_id", "batch_no")
+        .select("sides")
     )
-    for epoch in range(epochs):
-        features, change = _epoch(examples, weights, epoch, epochs)
+    for _ in range(epochs):
+        features, change = _epoch(batches, weights)
         weights[features] += change
     return weights
 
@@ -108,15 +117,13 @@ def embed(
     vector_column: str | None = None,
 ) -> DataFrame:
     """Add ``embedding``: the unit vector for a text and, if the encoder reads one, its base vector."""
-    shared = df.sparkSession.sparkContext.broadcast(weights)
+    shared = df.sparkSession.sparkContext.broadcast(np.ascontiguousarray(weights.T))
 
     @F.arrow_udf("array<double>")
     def embedding(features: pa.Array) -> pa.Array:
         rows, ids, values = _entries(features)
-        vectors = np.zeros((len(features), encoder.size))
-        for dimension, column in enumerate(shared.value.T):
-            vectors[:, dimension] = np.bincount(rows, column[ids] * values, len(features))
-        return from_matrix(unit(vectors))
+        dimensions = [np.bincount(rows, each[ids] * values, len(features)) for each in shared.value]
+        return from_matrix(unit(np.column_stack(dimensions).astype(np.float64)))
 
     return df.withColumn("embedding", embedding(encoder.features(text_column, vector_column)))
 
@@ -134,9 +141,8 @@ def ranking_loss(
     def loss_under(weights: np.ndarray) -> Column:
         @F.arrow_udf("double")
         def loss(vectors: pa.Array) -> pa.Array:
-            mapped = to_matrix(vectors).reshape(len(vectors), -1, 2, len(weights)) @ weights
-            chances = log_softmax(unit(mapped[:, :, 0]), unit(mapped[:, :, 1]))
-            return pa.array(-np.diagonal(chances, axis1=1, axis2=2).mean(axis=1))
+            sides = to_matrix(vectors).reshape(len(vectors), -1, len(weights))
+            return pa.array(batch_loss(sides @ weights))
 
         return loss("vectors")
 
@@ -148,75 +154,81 @@ def ranking_loss(
     return batches.withColumns(losses).drop("vectors")
 
 
-def log_softmax(anchors: np.ndarray, positives: np.ndarray) -> np.ndarray:
-    """For unit vectors, the log chance that each anchor (row) picks each positive (column)."""
-    scores = SCALE * anchors @ positives.swapaxes(-1, -2)
-    return scores - np.log(np.exp(scores).sum(axis=-1, keepdims=True))
+def batch_loss(vectors: np.ndarray) -> np.ndarray:
+    """The loss of each batch, whose vectors alternate between review and film."""
+    return -np.diagonal(_log_chances(unit(vectors)), axis1=-2, axis2=-1).mean(axis=-1)
 
 
 def loss_gradient(vectors: np.ndarray) -> np.ndarray:
-    """The gradient of one batch's loss by its vectors: the anchors, then the positives."""
+    """The gradient of ``batch_loss`` by the vectors of one batch."""
     size = len(vectors) // 2
     scale = inverse_lengths(vectors)
     units = vectors * scale
-    by_score = (np.exp(log_softmax(units[:size], units[size:])) - np.eye(size)) * (SCALE / size)
-    by_unit = np.concatenate([by_score @ units[size:], by_score.T @ units[:size]])
+    by_cosine = (np.exp(_log_chances(units)) - np.eye(size)) * (SCALE / size)
+    by_unit = np.empty_like(units)
+    by_unit[0::2], by_unit[1::2] = by_cosine @ units[1::2], by_cosine.T @ units[0::2]
     return (by_unit - units * (by_unit * units).sum(axis=1, keepdims=True)) * scale
 
 
-def _epoch(
-    examples: DataFrame, weights: np.ndarray, epoch: int, epochs: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features seen, and each one's change averaged over the shards that saw it."""
-    shared = examples.sparkSession.sparkContext.broadcast(weights)
+def _log_chances(units: np.ndarray) -> np.ndarray:
+    """The log chance that each review (row) picks each film (column)."""
+    scores = SCALE * units[..., 0::2, :] @ units[..., 1::2, :].swapaxes(-1, -2)
+    return scores - np.log(np.exp(scores).sum(axis=-1, keepdims=True))
+
+
+def _epoch(batches: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that changed, and each one's change averaged over the tasks that changed it."""
+    shared = batches.sparkSession.sparkContext.broadcast(weights)
     dimensions = [f"d{index}" for index in range(weights.shape[1])]
 
-    def train(shard: pa.Table) -> pa.Table:
-        order = [(name, "ascending") for name in ("chunk_id", "batch_no", "msg_offset")]
-        features, change = _train_shard(shard.sort_by(order), shared.value, epoch, epochs)
-        columns = [features, np.full(len(features), len(shard)), *(change * len(shard)).T]
-        return pa.table(columns, ["feature", "pairs", *dimensions])
+    def train(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps, change = _descend(records, shared.value)
+        features = np.flatnonzero(change.any(axis=1))
+        columns = [features, np.full(len(features), steps), *(change[features] * steps).T]
+        yield pa.record_batch(columns, ["feature", "steps", *dimensions])
 
-    schema = ", ".join(["feature int, pairs bigint", *(f"{name} double" for name in dimensions)])
-    sums = examples.groupBy("shard").applyInArrow(train, schema).groupBy("feature")
-    features, pairs, *changes = map(np.asarray, sums.sum("pairs", *dimensions).toArrow().columns)
+    schema = ", ".join(["feature bigint, steps bigint", *(f"{name} double" for name in dimensions)])
+    sums = batches.mapInArrow(train, schema).groupBy("feature").sum("steps", *dimensions)
+    features, steps, *changes = map(np.asarray, sums.toArrow().columns)
     shared.destroy()
-    return features, np.column_stack(changes) / pairs[:, None]
-
-
-def _train_shard(
-    shard: pa.Table, weights: np.ndarray, epoch: int, epochs: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """One AdaGrad step per batch, with a linear warm-up; returns the features and their change."""
-    sides = [_entries(shard[side].combine_chunks()) for side in ("anchor", "positive")]
-    pair, ids, values = map(np.concatenate, zip(*sides))
-    slot = pair % BATCH_SIZE + np.repeat([0, BATCH_SIZE], [len(rows) for rows, _, _ in sides])
-    features, ids = np.unique(ids, return_inverse=True)
-
-    steps = len(shard) // BATCH_SIZE
-    warmup = max(1, steps * epochs * WARMUP_PERCENT // 100)
-    by_pair = np.argsort(pair, kind="stable")
-    batch_ends = np.searchsorted(pair[by_pair], np.arange(1, steps) * BATCH_SIZE)
-    local, energy = weights[features], np.full((len(features), 1), 1e-12)
-    for step, entries in enumerate(np.split(by_pair, batch_ends), start=epoch * steps + 1):
-        used, column = np.unique(ids[entries], return_inverse=True)
-        inputs = np.zeros((2 * BATCH_SIZE, len(used)))
-        np.add.at(inputs, (slot[entries], column), values[entries])
-        gradient = inputs.T @ loss_gradient(inputs @ local[used])
+    return features, np.column_stack(changes) / steps[:, None]
+
+
+def _descend(records: Iterator[pa.RecordBatch], start: np.ndarray) -> tuple[int, np.ndarray]:
+    """Take one AdaGrad step per batch; returns the number of steps and the change of the weights."""
+    weights, energy, step = start.copy(), np.full((len(start), 1), 1e-12), 0
+    for step, (used, inputs) in enumerate(_batch_inputs(records), start=1):
+        gradient = inputs.T @ loss_gradient(inputs @ weights[used])
         energy[used] += (gradient * gradient).mean(axis=1, keepdims=True)
-        local[used] -= LEARNING_RATE * min(1.0, step / warmup) * gradient / np.sqrt(energy[used])
-    return features, local - weights[features]
+        rate = LEARNING_RATE * min(1.0, step / WARMUP_STEPS)
+        weights[used] -= gradient * (rate / np.sqrt(energy[used]))
+    return step, weights - start
+
+
+def _batch_inputs(records: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per batch, the features that it uses and their values in each of its texts."""
+    for record in records:
+        rows, ids, values = _entries(record["sides"].flatten())
+        texts = np.asarray(pc.list_value_length(record["sides"]))
+        first_rows = np.cumsum(texts) - texts
+        bounds = np.searchsorted(rows, [first_rows, first_rows + texts])
+        for count, first_row, start, end in zip(texts, first_rows, *bounds):
+            used, column = np.unique(ids[start:end], return_inverse=True)
+            cell = (rows[start:end] - first_row) * len(used) + column
+            inputs = np.bincount(cell, values[start:end], count * len(used))
+            yield used, inputs.reshape(count, len(used))
 
 
 def _entries(features: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``Encoder.features`` as the row, id and value of every entry.
+    """``Encoder.features`` as the row, feature id and value of every entry, ordered by row.
 
-    Ids beyond a row's ``values`` are its words, which together weigh as much as a unit vector.
+    A text's words together weigh as much as a unit vector.
     """
-    ids, values = features.field("ids"), features.field("values")
-    counts, given = (np.asarray(pc.list_value_length(each)) for each in (ids, values))
-    rows = np.repeat(np.arange(len(features)), counts)
-    place = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
-    weights = (1 / np.sqrt(np.maximum(counts - given, 1)))[rows]
-    weights[place < given[rows]] = np.asarray(values.flatten())
-    return rows, np.asarray(ids.flatten()), weights
+    base, words = features.field("base"), features.field("words")
+    base_rows, word_rows = (np.asarray(pc.list_parent_indices(each)) for each in (base, words))
+    base_ids = np.arange(len(base_rows)) - np.searchsorted(base_rows, base_rows)
+    rows = np.concatenate([base_rows, word_rows])
+    ids = np.concatenate([base_ids, words.flatten()])
+    values = np.concatenate([base.flatten(), 1 / np.sqrt(np.bincount(word_rows)[word_rows])])
+    order = np.argsort(rows, kind="stable")
+    return rows[order], ids[order], values[order]

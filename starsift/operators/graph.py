@@ -1,7 +1,8 @@
 """Walks over the category graph: a table of ``parent_url`` and ``child_url`` that may have cycles.
 
 No walk has a depth limit. Each repeats a join until nothing changes, and checkpoints its state on
-shared storage as it goes, so a lost executor costs one pass at most.
+shared storage as it goes, so a lost executor costs one pass at most. Pages with very many links
+are salted.
 """
 
 from __future__ import annotations
@@ -13,51 +14,53 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import Salting
+from starsift.operators.skew import Salting, salted_join
 from starsift.session import materialize
 
 # Links followed between two checkpoints.
 _HOPS_PER_PASS = 4
 
 
-def category_closure(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
+def category_closure(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every ``url`` that the seeds' ``url`` values reach, themselves included, with its ``depth``.
 
     Other columns of ``seeds`` name separate walks; without any, all seeds share one walk. The
     depth is the fewest links from a seed of the walk.
     """
-    walk = [name for name in seeds.columns if name != "url"]
-    links = materialize(edges.selectExpr("parent_url AS url", "child_url").distinct())
-    hubs = Salting(links, "url")
-    links = hubs.spread(links, ["child_url"])
-
-    found, fresh = _checkpoint(seeds.distinct().withColumn("depth", F.lit(0)), "true")
-    depth = 0
-    while fresh and depth != max_depth:
-        frontier, reached = found.where(f"depth = {depth}"), found
-        for _ in range(min(_HOPS_PER_PASS, (max_depth or depth + _HOPS_PER_PASS) - depth)):
-            depth += 1
-            frontier = (
-                hubs.replicate(frontier)
-                .join(links, hubs.columns)
-                .selectExpr(*walk, "child_url AS url", "depth + 1 AS depth")
-                .distinct()
-            )
-            reached = reached.unionByName(frontier)
-        nearest = reached.groupBy(*walk, "url").agg(F.min("depth").alias("depth"))
-        found, fresh = _checkpoint(nearest, f"depth = {depth}")
-    return found
+    links = edges.selectExpr("stack(2, parent_url, child_url, child_url, child_url) AS (url, target)")
+    steps = materialize(links.union(seeds.select("url", "url")).distinct())
+    depths = _spread_least(
+        seeds.withColumn("value", F.lit(0)),
+        steps,
+        Salting(steps, "url"),
+        passed_on="value + int(url != target)",
+    )
+    return depths.withColumnRenamed("value", "depth")
 
 
 def descendants(edges: DataFrame) -> DataFrame:
-    """Each ``ancestor_url`` with every other ``descendant_url`` below it and their ``distance``."""
-    edges = materialize(edges.select("parent_url", "child_url"))
-    seeds = edges.selectExpr("parent_url AS ancestor_url", "parent_url AS url")
-    return (
-        category_closure(edges, seeds)
-        .where("depth > 0")
-        .selectExpr("ancestor_url", "url AS descendant_url", "depth AS distance")
+    """Each ``ancestor_url`` with every other ``descendant_url`` below it and their ``distance``.
+
+    A pass extends the longest paths known by all paths known, which doubles the distance covered.
+    """
+    links = edges.where("parent_url != child_url")
+    known = materialize(
+        links.selectExpr("parent_url AS ancestor_url", "child_url AS descendant_url", "1 AS distance")
+        .distinct()
     )
+    covered = 1
+    while not (longest := known.where(f"distance = {covered}")).isEmpty():
+        heads = longest.selectExpr("ancestor_url", "descendant_url AS via")
+        tails = known.withColumnRenamed("ancestor_url", "via")
+        longer = (
+            salted_join(heads, tails, "via", ["ancestor_url"])
+            .where("ancestor_url != descendant_url")
+            .selectExpr("ancestor_url", "descendant_url", f"distance + {covered} AS distance")
+        )
+        pairs = known.union(longer).groupBy("ancestor_url", "descendant_url")
+        known = materialize(pairs.agg(F.min("distance").alias("distance")))
+        covered *= 2
+    return known
 
 
 def cycles(edges: DataFrame) -> DataFrame:
@@ -66,81 +69,79 @@ def cycles(edges: DataFrame) -> DataFrame:
     Listing who reaches whom would be quadratic in a large group, so each URL only learns the
     least pseudo-random label above it and the least below it. Where the two agree, the URL shares
     a cycle with the label's owner and its group is settled. Links between URLs whose labels differ
-    lie on no cycle and are dropped. That shatters the rest, and few repeats are needed.
+    lie on no cycle and are dropped. That shatters the rest, so few attempts are needed.
     """
-    links, remaining = _checkpoint(edges.select("parent_url", "child_url").distinct(), "true")
-    settled = [links.limit(0).selectExpr("parent_url AS url", "parent_url AS pivot")]
+    links = materialize(edges.select("parent_url", "child_url").distinct())
+    hubs = Salting(_link_ends(links), "url")
+    settled = []
     for attempt in count():
-        if not remaining:
-            break
-        labels = _least_labels(links, seed=attempt)
-        inner, remaining = _checkpoint(_links_within(links, labels), "above != below")
-        settled.append(
-            inner.where("above = below").selectExpr("parent_url AS url", "above AS pivot")
-        )
+        inner = materialize(_links_within(links, _least_labels(links, hubs, attempt), hubs))
+        settled.append(inner.where("above = below").selectExpr("parent_url AS url", "above AS pivot"))
         links = inner.where("above != below").select("parent_url", "child_url")
+        if links.isEmpty():
+            break
 
-    members = materialize(reduce(DataFrame.unionByName, settled).distinct())
+    members = reduce(DataFrame.union, settled).distinct()
     groups = members.groupBy("pivot").agg(
         F.min("url").alias("group_url"), F.count("*").alias("group_size")
     )
-    large = Salting(members, "pivot")
-    joined = large.spread(members, ["url"]).join(large.replicate(groups), large.columns)
-    return joined.select("url", "group_url", "group_size")
+    return salted_join(members, groups, "pivot", ["url"]).drop("pivot")
 
 
-def _least_labels(links: DataFrame, seed: int) -> DataFrame:
+def _least_labels(links: DataFrame, hubs: Salting, seed: int) -> DataFrame:
     """Per ``url``, the least label among the URLs ``above`` it and ``below`` it, itself included."""
-    # Labels travel down the links and up them at once; a step in place carries a URL's own label.
-    steps = materialize(
-        links.selectExpr(
-            """stack(6, true, parent_url, child_url, false, child_url, parent_url,
-                        true, parent_url, parent_url, false, parent_url, parent_url,
-                        true, child_url, child_url, false, child_url, child_url)
-               AS (down, url, target)"""
-        ).distinct()
+    both_ways = "stack(3, is_parent, other, true, url, false, url) AS (down, target)"
+    steps = materialize(_link_ends(links).selectExpr("url", both_ways).distinct())
+    own = steps.where("url = target").selectExpr(
+        "down", "url", f"concat(hex(xxhash64({seed}, url)), ' ', url) AS value"
     )
-    labels = steps.where("url = target").selectExpr(
-        "down", "url", f"concat(md5(concat({seed}, url)), url) AS label", "true AS changed"
-    )
-    hubs = Salting(steps, "url")
-    steps = hubs.spread(steps, ["target"])
-    changes = 1
-    while changes:
-        for _ in range(_HOPS_PER_PASS):
-            labels = (
-                hubs.replicate(labels)
-                .join(steps, ["down", *hubs.columns])
-                .where("changed OR url = target")
-                .groupBy("down", "target")
-                .agg(
-                    F.expr("min(label) AS least"),
-                    F.expr("min(label) FILTER (WHERE url = target) AS own"),
-                )
-                .selectExpr("down", "target AS url", "least AS label", "least < own AS changed")
-            )
-        labels, changes = _checkpoint(labels, "changed")
-    return labels.groupBy("url").agg(
-        F.expr("min(label) FILTER (WHERE down) AS above"),
-        F.expr("min(label) FILTER (WHERE NOT down) AS below"),
+    return (
+        _spread_least(own, steps, hubs, match=["down"])
+        .groupBy("url")
+        .agg(
+            F.expr("min(value) FILTER (WHERE down) AS above"),
+            F.expr("min(value) FILTER (WHERE NOT down) AS below"),
+        )
     )
 
 
-def _links_within(links: DataFrame, labels: DataFrame) -> DataFrame:
+def _links_within(links: DataFrame, labels: DataFrame, hubs: Salting) -> DataFrame:
     """The links whose two ends have the same labels, with those labels."""
-    parents, children = Salting(links, "parent_url"), Salting(links, "child_url")
-    return _attach(
-        _attach(links, labels, parents, "child_url", []), labels, children, "parent_url", ["above", "below"]
+    return (
+        hubs.join(_link_ends(links), labels, ["other"])
+        .groupBy("parent_url", "child_url", "above", "below")
+        .count()
+        .where("count = 2")
     )
 
 
-def _attach(links, labels, hubs, other_end, also: Sequence[str]):
-    at_end = hubs.replicate(labels.withColumnRenamed("url", hubs.columns[0]))
-    joined = hubs.spread(links, [other_end]).join(at_end, [*hubs.columns, *also])
-    return joined.select("parent_url", "child_url", "above", "below")
+def _link_ends(links: DataFrame) -> DataFrame:
+    ends = "stack(2, true, parent_url, child_url, false, child_url, parent_url)"
+    return links.selectExpr("*", f"{ends} AS (is_parent, url, other)")
+
 
+def _spread_least(
+    state: DataFrame,
+    steps: DataFrame,
+    hubs: Salting,
+    passed_on: str = "value",
+    match: Sequence[str] = (),
+) -> DataFrame:
+    """Send each ``value`` from ``url`` to ``target`` until every URL holds the least it can get.
 
-def _checkpoint(df: DataFrame, condition: str) -> tuple[DataFrame, bool]:
-    """Checkpoint ``df`` and tell whether any of its rows meets ``condition``."""
-    saved = materialize(df)
-    return saved, not saved.where(condition).isEmpty()
+    Every URL needs a step to itself, which carries its own value along; that way the state occurs
+    once in a hop's plan, and hops can be chained. Further columns of ``state`` keep values apart,
+    and those in ``match`` also choose the steps.
+    """
+    apart = [name for name in state.columns if name not in ("url", "value")]
+    least = F.expr(f"min({passed_on}) AS least")
+    own = F.expr("min(value) FILTER (WHERE url = target) AS own")
+    result = [*apart, "target AS url", "least AS value", "least IS DISTINCT FROM own AS changed"]
+    state = state.withColumn("changed", F.lit(True))
+    while True:
+        for _ in range(_HOPS_PER_PASS):
+            sent = hubs.join(steps, state, ["target"], also_on=match).where("changed OR url = target")
+            state = sent.groupBy(*apart, "target").agg(least, own).selectExpr(*result)
+        state = materialize(state)
+        if state.where("changed").isEmpty():
+            return state.drop("changed")

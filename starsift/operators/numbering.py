@@ -32,12 +32,15 @@ def with_running_total(
         )
     range_id = f"_range_{len(levels)}"
     group = [*by, range_id]
-    rows = df.selectExpr("*", f"shiftright(CAST({order} AS BIGINT), {levels[0]}) AS {range_id}")
+    # A range id that cannot be null spares the joins their filters, so both uses of ``ranges``
+    # keep the same plan and share one scan.
+    shifted = f"shiftright(coalesce(bigint({order}), 0), {levels[0]})"
+    rows = df.selectExpr("*", f"{shifted} AS {range_id}")
     ranges = rows.groupBy(*group).agg(F.expr(f"sum({value}) AS _sum"))
     starts = with_running_total(ranges, "_sum", range_id, by, levels[1:]).drop("_sum")
     return (
         rows.selectExpr("*", f"{_sum_before(value, order, group)} AS _in_range")
-        .join(starts, group)
+        .join(starts.hint("merge"), group)
         .withColumn("before", F.expr("before + _in_range"))
         .drop(range_id, "_in_range")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import strict_json
-from starsift.operators.skew import SALT, Salting
+from starsift.operators.skew import Salting
 
 # Pages meet their key's stop in blocks of this many, so a very long run is shared among tasks.
 PAGES_PER_BLOCK = 256
@@ -95,13 +95,9 @@ def page_prefix(
         .agg(F.expr("max_by(struct(fetch_id, fetched_at, items, body), fetch_id) AS best"))
         .selectExpr(key, "page_no", "best.*", f"page_no DIV {PAGES_PER_BLOCK} AS block")
     )
-    return (
-        salting.spread(owners, owner_id)
-        .join(salting.replicate(runs), salting.columns)
-        .join(salting.replicate(best), [*salting.columns, "block"])
-        .where("page_no < stop_page")
-        .drop(SALT, "block", "stop_page")
-    )
+    blocks = salting.join(owners, runs, owner_id)
+    pages = salting.join(blocks, best, owner_id, also_on=["block"])
+    return pages.where("page_no < stop_page").drop("block", "stop_page")
 
 
 def requested_pages(stopped: DataFrame) -> DataFrame:

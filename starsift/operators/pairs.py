@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starsift.functions import strict_json
 from starsift.operators.numbering import with_position
+from starsift.session import shuffle_width
 
 CHUNK_SIZE = 300
 BATCH_SIZE = 8
@@ -102,7 +103,8 @@ def distinct_batches(pairs: DataFrame, batch_size: int = BATCH_SIZE) -> DataFram
         return chunk.append_column("batch_no", pa.array(_first_fit(texts, batch_size), pa.int32()))
 
     schema = StructType([*pairs.schema.toNullable(), StructField("batch_no", IntegerType())])
-    return pairs.groupBy("chunk_id").applyInArrow(pack, schema)
+    chunks = pairs.repartition(shuffle_width(pairs.sparkSession), "chunk_id").groupBy("chunk_id")
+    return chunks.applyInArrow(pack, schema)
 
 
 def training_schedule(

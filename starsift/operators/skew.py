@@ -9,52 +9,58 @@ from pyspark.sql import functions as F
 
 from starsift.sources.folders import literal_table
 
-SALT = "_salt"
-ROWS_PER_SALT = 200_000
+ROWS_PER_SALT = 100_000
 
 # Only this many keys are salted, which bounds the broadcast. Any further key joins as usual and
 # holds less than 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
-_HOT_KEYS = "_hot_key bigint, _salts int"
 
 
 class Salting:
     """The hot keys of a table, each with a number of salts in proportion to its rows.
 
-    Making one counts the table's keys. If none is hot, joins keep their plain plan.
+    Making one counts the table's keys, or adds up the column ``weight`` if the counts are already
+    known. If no key is hot, joins keep their plain plan.
     """
 
-    def __init__(self, facts: DataFrame, key: str, rows_per_salt: int | None = None):
-        rows_per_salt = rows_per_salt or ROWS_PER_SALT
+    def __init__(self, facts: DataFrame, key: str, weight: str = "1"):
         hot = (
             facts.groupBy(F.xxhash64(key).alias("_hot_key"))
-            .count()
-            .where(f"count > {rows_per_salt}")
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
-            .selectExpr("_hot_key", f"CAST(ceil(count / {rows_per_salt}) AS INT) AS _salts")
+            .agg(F.expr(f"int(ceil(sum({weight}) / {ROWS_PER_SALT})) AS _salts"))
+            .where("_salts > 1")
+            .orderBy(F.desc("_salts"))
+            .take(MAX_HOT_KEYS)
         )
-        found = hot.collect()
         self._key = key
-        self._hot = literal_table(facts.sparkSession, _HOT_KEYS, found) if found else None
-        self.columns = [key, SALT] if found else [key]
+        self._hot = hot and literal_table(facts.sparkSession, "_hot_key bigint, _salts int", hot)
 
-    def spread(self, facts: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Give each row one of its key's salts, by the hash of columns that vary within a key."""
-        return self._with_salt(facts, f"CAST(pmod(xxhash64({', '.join(by)}), _salts) AS INT)")
+    def join(
+        self,
+        facts: DataFrame,
+        lookup: DataFrame,
+        spread_by: Sequence[str],
+        how: str = "inner",
+        also_on: Sequence[str] = (),
+    ) -> DataFrame:
+        """An inner or left join on the key, and on the columns ``also_on``.
 
-    def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Repeat each row for every salt of its key."""
-        return self._with_salt(lookup, "explode(sequence(0, _salts - 1))")
+        Each of a hot key's ``facts`` takes one salt, by the hash of the columns ``spread_by``, and
+        its ``lookup`` rows are repeated for every salt.
+        """
+        on = [self._key, *also_on]
+        if not self._hot:
+            return facts.join(lookup, on, how)
+        one_salt = f"int(pmod(xxhash64({', '.join(spread_by)}), _salts))"
+        every_salt = "explode(sequence(0, _salts - 1))"
+        facts, lookup = self._salted(facts, one_salt), self._salted(lookup, every_salt)
+        return facts.join(lookup, [*on, "_salt"], how).drop("_salt")
 
-    def _with_salt(self, df: DataFrame, salt: str) -> DataFrame:
-        if self._hot is None:
-            return df
+    def _salted(self, df: DataFrame, salt: str) -> DataFrame:
         return (
             df.withColumn("_hot_key", F.xxhash64(self._key))
             .join(F.broadcast(self._hot), "_hot_key", "left")
             .fillna({"_salts": 1})
-            .withColumn(SALT, F.expr(salt))
+            .withColumn("_salt", F.expr(salt))
             .drop("_hot_key", "_salts")
         )
 
@@ -63,6 +69,4 @@ def salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join on ``key`` that splits the hot keys of ``facts`` over many tasks."""
-    salting = Salting(facts, key)
-    joined = salting.spread(facts, spread_by).join(salting.replicate(lookup), salting.columns, how)
-    return joined.drop(SALT)
+    return Salting(facts, key).join(facts, lookup, spread_by, how)

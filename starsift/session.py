@@ -83,6 +83,14 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """Partitions for a shuffle whose tasks cost far more than their bytes suggest.
+
+    Asking for a number keeps adaptive execution from merging such tasks into one.
+    """
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], limit: int = 8
 ) -> list[Result]:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.session import settings, task_slots
+from starsift.session import settings, shuffle_width, task_slots
 from starsift.sources.folders import Folder, Versions, literal_table
 
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
@@ -26,8 +26,7 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
 
 def write_lines(lines: DataFrame, path: str, order: Sequence[str], by: Sequence[str] = ()) -> None:
     """Write the column ``line`` in ``order``, as one file for each value of the columns ``by``."""
-    spark = lines.sparkSession
-    tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = shuffle_width(lines.sparkSession)
     ordered = lines.repartitionByRange(tasks, *by, *order).sortWithinPartitions(*by, *order)
     broken = F.raise_error("a line of a text file cannot hold a line feed")
     line = F.when(F.contains("line", F.lit("\n")), broken).otherwise(F.col("line"))
@@ -87,7 +86,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("scan_order", F.monotonically_increasing_id())
         .withColumn("in_split", F.row_number().over(in_split))
-        .join(starts, ["path", "split_start"])
+        .join(starts.hint("merge"), ["path", "split_start"])
         .selectExpr(
             "path",
             "file_name",
