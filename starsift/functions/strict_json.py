@@ -5,40 +5,45 @@ Spark's JSON functions forgive too much for a gateway: they stop after the first
 exactly one standard JSON value, keys are case-sensitive, the last of a repeated key counts and
 types are never coerced.
 
-``parse`` reads a column once into a variant; the other functions take fields from that variant.
+``extract`` reads a column into a variant; the other functions describe what to take from it.
 A ``path`` is a chain of keys joined by dots.
 """
 
 from __future__ import annotations
 
 import secrets
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DOCUMENT = "_document"
+from starsift.functions.barrier import compute_once
 
-# The text is parsed as ``[<text>,"<seal>"]``. The seal is the array's second element only if the
-# text is one whole value, and a text cannot forge a seal that it cannot guess.
+_DOCUMENT = "_document"
+
+# The text is parsed as ``[<text>,{"<seal>":0}]``. The seal is the array's second element only if
+# the text is one whole value, and a text cannot forge a seal that it cannot guess.
 _SEAL = secrets.token_hex(8)
 
 # Every spelling of an empty object, array or string, of false, null and zero.
 _EMPTY_VALUE = r'^\s*(\{\s*\}|\[\s*\]|""|false|null|-?0(\.0+)?([eE][+-]?\d+)?)\s*\z'
 
 
-def parse(df: DataFrame, source: str) -> DataFrame:
-    """Add the column ``DOCUMENT``: the parsed ``source``, or null if that is not valid JSON."""
+def extract(df: DataFrame, source: str, fields: Mapping[str, Column]) -> DataFrame:
+    """Parse the column ``source`` and add ``fields``, built from the functions of this module."""
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = f"""try_parse_json(concat('[', CAST(`{source}` AS STRING), ',"{_SEAL}"]'))"""
-    # Filters cannot move below a generator, so later predicates do not parse the text again.
-    return df.selectExpr("*", f"explode(array({parsed})) AS {DOCUMENT}").withColumn(
-        DOCUMENT,
-        F.expr(f"IF(try_variant_get({DOCUMENT}, '$[1]', 'string') = '{_SEAL}', {DOCUMENT}, NULL)"),
+    parsed = f"""try_parse_json(concat('[', CAST(`{source}` AS STRING), ',{{"{_SEAL}":0}}]'))"""
+    if_sealed = f"IF(try_variant_get({_DOCUMENT}, '$[1].{_SEAL}') IS NULL, NULL, {_DOCUMENT})"
+    return (
+        compute_once(df.withColumn(_DOCUMENT, F.expr(parsed)), _DOCUMENT)
+        .withColumn(_DOCUMENT, F.expr(if_sealed))
+        .withColumns(dict(fields))
+        .drop(_DOCUMENT)
     )
 
 
 def _get(path: str, as_type: str = "variant") -> str:
-    return f"try_variant_get({DOCUMENT}, '$[0]{'.' if path else ''}{path}', '{as_type}')"
+    return f"try_variant_get({_DOCUMENT}, '$[0]{'.' if path else ''}{path}', '{as_type}')"
 
 
 def _get_if(path: str, json_type: str, as_type: str) -> Column:
@@ -49,7 +54,7 @@ def _get_if(path: str, json_type: str, as_type: str) -> Column:
 
 def is_valid() -> Column:
     """Whether the text is exactly one JSON value."""
-    return F.isnotnull(DOCUMENT)
+    return F.isnotnull(_DOCUMENT)
 
 
 def is_object() -> Column:
@@ -64,7 +69,7 @@ def is_empty_value(source: str) -> Column:
 
 def has_key(key: str) -> Column:
     """Whether the object has the top-level ``key``, be its value null."""
-    return F.isnotnull(F.try_variant_get(DOCUMENT, f'$[0]["{key}"]', "variant"))
+    return F.isnotnull(F.try_variant_get(_DOCUMENT, f'$[0]["{key}"]', "variant"))
 
 
 def integer(path: str, as_type: str = "bigint") -> Column:
@@ -77,6 +82,11 @@ def string(path: str) -> Column:
     return _get_if(path, "STRING", "string")
 
 
+def unquoted(path: str) -> Column:
+    """The value at ``path`` as text; cheaper than ``string`` where only a string could pass."""
+    return F.expr(_get(path, "string"))
+
+
 def text(key: str, source: str) -> Column:
     """The string under a top-level ``key``, or the compact JSON text of any other value.
 

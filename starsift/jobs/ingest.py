@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.functions.dates import day_of
 from starsift.sources.lake import Lake
 from starsift.sources.search_index import FileIndex, SearchIndex, indexed_offset
+from starsift.sources.text_files import few_listing_tasks
 from starsift.sources.topics import FileTopic, Quarantine, Topic
 from starsift.streaming.gateway import Gateway
 from starsift.streaming.indexer import index_then_forward
@@ -50,17 +51,19 @@ class IngestFlow:
         }
         self.indexes = {kind: make_index(kind) for kind in kinds}
         self.quarantines = {kind: Quarantine(spark, f"{root}/quarantine/{kind}") for kind in kinds}
+        self._spark = spark
         self._checkpoints = f"{root}/checkpoints"
         self._monitor = monitor
 
     def run(self, folder: str, stages: Sequence[str] = STAGES, interval: str | None = None) -> None:
         """Work off the files in ``folder`` stage by stage, or with ``interval`` keep following it."""
         running = []
-        for stage in sorted(stages, key=STAGES.index):
-            running += self._start(stage, folder, interval)
-            if interval is None:
-                await_all(running)
-        await_all(running)
+        with few_listing_tasks(self._spark):
+            for stage in sorted(stages, key=STAGES.index):
+                running += self._start(stage, folder, interval)
+                if interval is None:
+                    await_all(running)
+            await_all(running)
 
     def account(self) -> DataFrame:
         """Per file and day, how many lines each stage wrote; needs file-backed topics and indexes."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.ml.contrastive import VECTOR_MAP, Encoder, fit_encoder, ranking_loss
+from starsift.ml.contrastive import VECTOR_MAP, Encoder, fit_encoder, ranking_loss, update_encoder
 from starsift.ml.store import WeightStore
 from starsift.operators import pairs
 from starsift.sources.topics import Topic
@@ -58,7 +58,7 @@ class PairTrainer:
 
     def _train(self, batch: Batch) -> None:
         if not self.store.was_saved_by(batch.key) and not batch.rows.isEmpty():
-            weights = fit_encoder(self._batches(batch.rows), VECTOR_MAP, self.store.load())
+            weights = update_encoder(self._batches(batch.rows), VECTOR_MAP, self.store.load())
             self.store.save(weights, batch.key)
 
     @staticmethod

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from starsift.operators.pairs import (
     WARMUP_PERCENT,
     is_vector,
 )
-from starsift.session import materialize, shuffle_width
+from starsift.session import checkpoint, shuffle_width
 
 SCALE = 20.0
 LEARNING_RATE = 0.1
@@ -36,6 +37,10 @@ LEARNING_RATE = 0.1
 # The learning rate rises over as many steps as the schedule gives a full chunk.
 WARMUP_STEPS = CHUNK_SIZE // BATCH_SIZE * EPOCHS * WARMUP_PERCENT // 100
 
+# Later steps add up the gradients of several batches, which is steadier and saves overhead.
+STEPS_PER_GROWTH = 40
+MAX_BATCHES_PER_STEP = 6
+
 # Chunks go to tasks in runs of this many: averaging many barely trained models would learn little.
 CHUNKS_PER_RUN = 16
 
@@ -84,31 +89,28 @@ ADAPTED_ENCODER = Encoder(base_size=VECTOR_SIZE, word_buckets=1 << 14)
 def fit_encoder(
     batched: DataFrame, encoder: Encoder, weights: np.ndarray | None = None, epochs: int = EPOCHS
 ) -> np.ndarray:
-    """Train on the batches given by ``chunk_id`` and ``batch_no``, and return the new weights.
+    """Train on the full batches given by ``chunk_id`` and ``batch_no``; returns the new weights.
 
     Training goes on from ``weights`` if they are given. Rows without a ``batch_no`` are ignored.
     """
-    weights = encoder.initial_weights() if weights is None else weights.copy()
-    tasks = shuffle_width(batched.sparkSession)
-    sides = F.array(
-        encoder.features("anchor", "review_vec"), encoder.features("positive", "movie_vec")
-    )
-    task = F.expr(f"int(chunk_id DIV {CHUNKS_PER_RUN} % {tasks}) AS task")
-    batches = materialize(
-        batched.where("batch_no IS NOT NULL")
-        .select(task, "chunk_id", "batch_no", sides.alias("sides"))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "chunk_id", "batch_no")
-        .agg(F.expr("flatten(collect_list(sides)) AS sides"))
-        .sortWithinPartitions("chunk_id", "batch_no")
-        .select("sides")
-    )
+    weights = encoder.initial_weights() if weights is None else weights
+    batches = checkpoint(_batches_by_task(batched, encoder))
     for _ in range(epochs):
-        features, change = _epoch(batches, weights)
-        weights[features] += change
+        weights = _train_and_mix(batches, weights, repeats=1)
     return weights
 
 
+def update_encoder(
+    batched: DataFrame, encoder: Encoder, weights: np.ndarray | None = None, epochs: int = EPOCHS
+) -> np.ndarray:
+    """Like ``fit_encoder`` in a single pass: tasks run all epochs before their weights are mixed.
+
+    That suits a stream, whose every update mixes the weights anyway.
+    """
+    weights = encoder.initial_weights() if weights is None else weights
+    return _train_and_mix(_batches_by_task(batched, encoder), weights, repeats=epochs)
+
+
 def embed(
     df: DataFrame,
     encoder: Encoder,
@@ -160,14 +162,16 @@ def batch_loss(vectors: np.ndarray) -> np.ndarray:
 
 
 def loss_gradient(vectors: np.ndarray) -> np.ndarray:
-    """The gradient of ``batch_loss`` by the vectors of one batch."""
-    size = len(vectors) // 2
+    """The gradient of each ``batch_loss`` by the batch's vectors."""
     scale = inverse_lengths(vectors)
     units = vectors * scale
-    by_cosine = (np.exp(_log_chances(units)) - np.eye(size)) * (SCALE / size)
+    chances = np.exp(_log_chances(units))
+    size = chances.shape[-1]
+    by_cosine = (chances - np.eye(size)) * (SCALE / size)
     by_unit = np.empty_like(units)
-    by_unit[0::2], by_unit[1::2] = by_cosine @ units[1::2], by_cosine.T @ units[0::2]
-    return (by_unit - units * (by_unit * units).sum(axis=1, keepdims=True)) * scale
+    by_unit[..., 0::2, :] = by_cosine @ units[..., 1::2, :]
+    by_unit[..., 1::2, :] = by_cosine.swapaxes(-1, -2) @ units[..., 0::2, :]
+    return (by_unit - units * (by_unit * units).sum(axis=-1, keepdims=True)) * scale
 
 
 def _log_chances(units: np.ndarray) -> np.ndarray:
@@ -176,13 +180,30 @@ def _log_chances(units: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=-1, keepdims=True))
 
 
-def _epoch(batches: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that changed, and each one's change averaged over the tasks that changed it."""
+def _batches_by_task(batched: DataFrame, encoder: Encoder) -> DataFrame:
+    """One row per batch with the features of its texts, in log order within each task."""
+    tasks = shuffle_width(batched.sparkSession)
+    task = F.expr(f"int(chunk_id DIV {CHUNKS_PER_RUN} % {tasks}) AS task")
+    sides = [encoder.features("anchor", "review_vec"), encoder.features("positive", "movie_vec")]
+    return (
+        batched.where("batch_no IS NOT NULL")
+        .select(task, "chunk_id", "batch_no", F.array(*sides).alias("sides"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "chunk_id", "batch_no")
+        .agg(F.expr("flatten(collect_list(sides)) AS sides"))
+        .sortWithinPartitions("chunk_id", "batch_no")
+        .select("sides")
+    )
+
+
+def _train_and_mix(batches: DataFrame, weights: np.ndarray, repeats: int) -> np.ndarray:
+    """Move each feature's weights by their mean change over the tasks that changed them."""
     shared = batches.sparkSession.sparkContext.broadcast(weights)
     dimensions = [f"d{index}" for index in range(weights.shape[1])]
 
     def train(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps, change = _descend(records, shared.value)
+        repeated = (record for record in records for _ in range(repeats))
+        steps, change = _descend(repeated, shared.value)
         features = np.flatnonzero(change.any(axis=1))
         columns = [features, np.full(len(features), steps), *(change[features] * steps).T]
         yield pa.record_batch(columns, ["feature", "steps", *dimensions])
@@ -191,32 +212,39 @@ def _epoch(batches: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
     sums = batches.mapInArrow(train, schema).groupBy("feature").sum("steps", *dimensions)
     features, steps, *changes = map(np.asarray, sums.toArrow().columns)
     shared.destroy()
-    return features, np.column_stack(changes) / steps[:, None]
+    mixed = weights.copy()
+    mixed[features] += np.column_stack(changes) / steps[:, None]
+    return mixed
 
 
 def _descend(records: Iterator[pa.RecordBatch], start: np.ndarray) -> tuple[int, np.ndarray]:
-    """Take one AdaGrad step per batch; returns the number of steps and the change of the weights."""
+    """Run AdaGrad over a task's batches; returns the number of steps and the weights' change."""
     weights, energy, step = start.copy(), np.full((len(start), 1), 1e-12), 0
-    for step, (used, inputs) in enumerate(_batch_inputs(records), start=1):
-        gradient = inputs.T @ loss_gradient(inputs @ weights[used])
+    for step, (used, inputs) in enumerate(_step_inputs(records), start=1):
+        vectors = inputs @ weights[used]
+        by_vector = loss_gradient(vectors.reshape(-1, 2 * BATCH_SIZE, start.shape[1]))
+        gradient = inputs.T @ by_vector.reshape(vectors.shape)
         energy[used] += (gradient * gradient).mean(axis=1, keepdims=True)
         rate = LEARNING_RATE * min(1.0, step / WARMUP_STEPS)
         weights[used] -= gradient * (rate / np.sqrt(energy[used]))
     return step, weights - start
 
 
-def _batch_inputs(records: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per batch, the features that it uses and their values in each of its texts."""
+def _step_inputs(records: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per step, the features that its batches use and their values in each text."""
+    steps = count()
     for record in records:
-        rows, ids, values = _entries(record["sides"].flatten())
-        texts = np.asarray(pc.list_value_length(record["sides"]))
-        first_rows = np.cumsum(texts) - texts
-        bounds = np.searchsorted(rows, [first_rows, first_rows + texts])
-        for count, first_row, start, end in zip(texts, first_rows, *bounds):
-            used, column = np.unique(ids[start:end], return_inverse=True)
-            cell = (rows[start:end] - first_row) * len(used) + column
-            inputs = np.bincount(cell, values[start:end], count * len(used))
-            yield used, inputs.reshape(count, len(used))
+        texts = record["sides"].flatten()
+        rows, ids, values = _entries(texts)
+        first = 0
+        while first < len(texts):
+            batches = min(1 + next(steps) // STEPS_PER_GROWTH, MAX_BATCHES_PER_STEP)
+            size = min(2 * BATCH_SIZE * batches, len(texts) - first)
+            span = slice(*np.searchsorted(rows, [first, first + size]))
+            used, column = np.unique(ids[span], return_inverse=True)
+            cells = (rows[span] - first) * len(used) + column
+            yield used, np.bincount(cells, values[span], size * len(used)).reshape(size, len(used))
+            first += size
 
 
 def _entries(features: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -27,23 +27,14 @@ def admit_payloads(df: DataFrame, column: str = "payload") -> DataFrame:
         .when(strict_json.is_empty_value(column), "refused")
         .otherwise("admitted")
     )
-    return (
-        strict_json.parse(df, column)
-        .withColumns(
-            {
-                "status": status,
-                "msg": F.when(status == "refused", REFUSAL),
-                "product_key": strict_json.integer("product_id").cast("string"),
-            }
-        )
-        .drop(strict_json.DOCUMENT)
-    )
+    product_key = strict_json.integer("product_id").cast("string")
+    judged = strict_json.extract(df, column, {"status": status, "product_key": product_key})
+    return judged.withColumn("msg", F.when(F.col("status") == "refused", REFUSAL))
 
 
 def flag_objects(df: DataFrame, column: str = "payload") -> DataFrame:
     """Add ``is_object``: whether the payload is a JSON object, whatever its fields."""
-    parsed = strict_json.parse(df, column)
-    return parsed.withColumn("is_object", strict_json.is_object()).drop(strict_json.DOCUMENT)
+    return strict_json.extract(df, column, {"is_object": strict_json.is_object()})
 
 
 def require_keys(
@@ -54,9 +45,5 @@ def require_keys(
     A key with a null value is present. A payload that is no object lacks every key.
     """
     missing = F.concat_ws(",", *(F.when(~strict_json.has_key(key), key) for key in keys))
-    return (
-        strict_json.parse(df, column)
-        .withColumn("missing_keys", missing)
-        .withColumn("is_valid", F.expr("missing_keys = ''"))
-        .drop(strict_json.DOCUMENT)
-    )
+    checked = strict_json.extract(df, column, {"missing_keys": missing})
+    return checked.withColumn("is_valid", F.expr("missing_keys = ''"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import strict_json, urls
+from starsift.functions.barrier import compute_once
 from starsift.operators import paging
 from starsift.operators.numbering import with_position
 
@@ -41,13 +42,13 @@ def parse_list_lines(lines: DataFrame) -> DataFrame:
 
 def explode_listings(pages: DataFrame) -> DataFrame:
     """One row per item of the listing pages whose ``url_path`` is a string, with its ``item_no``."""
-    items = strict_json.objects("data", "url_path: variant")
+    data = strict_json.objects("data", "url_path: variant")
     return (
-        strict_json.parse(pages, "body")
-        .select("*", F.posexplode(items).alias("at", "item"))
+        compute_once(strict_json.extract(pages, "body", {"data": data}), "data")
+        .selectExpr("*", "posexplode(data) AS (at, item)")
         .where("schema_of_variant(item.url_path) = 'STRING'")
         .selectExpr("*", "at + 1 AS item_no", "CAST(item.url_path AS STRING) AS url_path")
-        .drop("body", "items", "at", "item", strict_json.DOCUMENT)
+        .drop("body", "items", "data", "at", "item")
     )
 
 
@@ -69,12 +70,11 @@ def explode_reviews(pages: DataFrame) -> DataFrame:
     no row.
     """
     return (
-        strict_json.parse(pages, "body")
-        .withColumn("objects", strict_json.objects("data"))
+        strict_json.extract(pages, "body", {"objects": strict_json.objects("data")})
         .selectExpr("*", "posexplode(from_json(body, 'data array<string>').data) AS (at, payload)")
         .where("get(objects, at) IS NOT NULL")
         .withColumn("item_no", F.expr("at + 1"))
-        .drop("body", "items", "objects", "at", strict_json.DOCUMENT)
+        .drop("body", "items", "objects", "at")
     )
 
 

@@ -42,8 +42,8 @@ def term_counts(df: DataFrame, key: str, num_features: int = NUM_FEATURES) -> Da
     """One row per ``key`` and ``bucket`` that its content uses, with the token count ``tf``."""
     return (
         hashing_tf(df, num_features)
-        .selectExpr(key, "counts", "posexplode(buckets) AS (at, bucket)")
-        .selectExpr(key, "bucket", "CAST(counts[at] AS INT) AS tf")
+        .selectExpr(key, "inline(arrays_zip(buckets, counts)) AS (bucket, tf)")
+        .selectExpr(key, "bucket", "int(tf) AS tf")
     )
 
 

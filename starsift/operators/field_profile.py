@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from starsift.operators.admission import flag_objects
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?![\d.eE+-])"
+
+# Punctuation and keys up to the next string or number, and that value. Each match starts where the
+# last one ended, so matching ends at the first flaw and invalid JSON stays invalid.
+_NEXT_VALUE = rf'\G((?:[^"\d-]++|"{_CHARACTERS}"\s*+:)*+)(?:("){_CHARACTERS}"|{_NUMBER})'
+
 _JSON_TYPES = {dict: "object", str: "string", int: "number", bool: "boolean", type(None): "null"}
 _FIELDS = pa.list_(pa.struct([("field_path", pa.string()), ("json_type", pa.string())]))
 
@@ -21,13 +27,11 @@ def field_profile(messages: DataFrame) -> DataFrame:
     Items of an array take the array's path. ``mixed`` marks the paths that have more than one type
     besides null, which a search index could not map.
 
-    The JVM first blanks every string and number, leaving each document's outline. Outlines repeat
-    heavily, so only the distinct ones are shuffled and walked in Python.
+    Every string and number is first replaced by a zero, which leaves the document's outline.
+    Outlines repeat heavily, and only the distinct ones are shuffled, parsed and walked.
     """
-    # Each pattern passes over the strings that it keeps, so no match starts inside a string.
-    no_strings = F.regexp_replace("payload", rf'\G((?:[^"]++|{_STRING}\s*:)*+){_STRING}', '$1""')
-    outline = F.regexp_replace(no_strings, rf'\G((?:[^"\d-]++|{_STRING})*+)[\d.eE+-]++', r"$1\0")
-    outlines = flag_objects(messages).where("is_object").groupBy(outline.alias("outline")).count()
+    outline = F.regexp_replace("payload", _NEXT_VALUE, r"$1$2\0$2").alias("outline")
+    outlines = flag_objects(messages.groupBy(outline).count(), "outline").where("is_object")
 
     fields_of = F.arrow_udf(_fields_of, "array<struct<field_path: string, json_type: string>>")
     real_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field_path"))

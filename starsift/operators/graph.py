@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.skew import Salting, salted_join
-from starsift.session import materialize
+from starsift.session import checkpoint, materialize
 
 # Links followed between two checkpoints.
 _HOPS_PER_PASS = 4
@@ -58,7 +58,7 @@ def descendants(edges: DataFrame) -> DataFrame:
             .selectExpr("ancestor_url", "descendant_url", f"distance + {covered} AS distance")
         )
         pairs = known.union(longer).groupBy("ancestor_url", "descendant_url")
-        known = materialize(pairs.agg(F.min("distance").alias("distance")))
+        known = checkpoint(pairs.agg(F.min("distance").alias("distance")))
         covered *= 2
     return known
 
@@ -91,7 +91,7 @@ def cycles(edges: DataFrame) -> DataFrame:
 def _least_labels(links: DataFrame, hubs: Salting, seed: int) -> DataFrame:
     """Per ``url``, the least label among the URLs ``above`` it and ``below`` it, itself included."""
     both_ways = "stack(3, is_parent, other, true, url, false, url) AS (down, target)"
-    steps = materialize(_link_ends(links).selectExpr("url", both_ways).distinct())
+    steps = checkpoint(_link_ends(links).selectExpr("url", both_ways).distinct())
     own = steps.where("url = target").selectExpr(
         "down", "url", f"concat(hex(xxhash64({seed}, url)), ' ', url) AS value"
     )
@@ -142,6 +142,6 @@ def _spread_least(
         for _ in range(_HOPS_PER_PASS):
             sent = hubs.join(steps, state, ["target"], also_on=match).where("changed OR url = target")
             state = sent.groupBy(*apart, "target").agg(least, own).selectExpr(*result)
-        state = materialize(state)
+        state = checkpoint(state)
         if state.where("changed").isEmpty():
             return state.drop("changed")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import strict_json
+from starsift.functions.barrier import compute_once
 from starsift.operators.skew import Salting
 
 # Pages meet their key's stop in blocks of this many, so a very long run is shared among tasks.
@@ -128,9 +129,8 @@ def stop_audit(responses: DataFrame, key: str) -> DataFrame:
 
 
 def _with_item_count(responses: DataFrame) -> DataFrame:
-    parsed = strict_json.parse(responses, "body")
     items = F.array_size(strict_json.objects("data"))
-    return parsed.withColumn("items", items).drop(strict_json.DOCUMENT)
+    return compute_once(strict_json.extract(responses, "body", {"items": items}), "items")
 
 
 def _blocks_to_stop(stopped: DataFrame) -> DataFrame:

@@ -23,18 +23,13 @@ def parse_pairs(messages: DataFrame, anchor: str = "review", positive: str = "mo
 
     A message is a pair if both texts are non-empty JSON strings.
     """
-    return (
-        strict_json.parse(messages, "payload")
-        .withColumns(
-            {
-                "is_object": strict_json.is_object(),
-                "anchor": strict_json.string(anchor),
-                "positive": strict_json.string(positive),
-            }
-        )
-        .withColumn("is_pair", F.expr("coalesce(anchor != '' AND positive != '', false)"))
-        .drop(strict_json.DOCUMENT)
-    )
+    fields = {
+        "is_object": strict_json.is_object(),
+        "anchor": strict_json.string(anchor),
+        "positive": strict_json.string(positive),
+    }
+    parsed = strict_json.extract(messages, "payload", fields)
+    return parsed.withColumn("is_pair", F.expr("coalesce(anchor != '' AND positive != '', false)"))
 
 
 def text_pairs(parsed: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import strict_json, text
+from starsift.functions.barrier import compute_once
 from starsift.functions.dates import day_of, parse_created
 from starsift.schemas import PROCESSED_PAYLOAD
 
 # Ratings below this are negative.
 POSITIVE_FROM = 3
 MIN_TOKENS = 3
+REVIEW_FIELDS = ("content", "rating", "review_created_date")
 
 _MESSAGE_TIME = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 
@@ -22,34 +24,28 @@ def is_negative(threshold: int = POSITIVE_FROM) -> Column:
     return F.expr(f"rating < {threshold}")
 
 
-def parse_payloads(messages: DataFrame) -> DataFrame:
-    """Add the review fields of each JSON ``payload``; no row is dropped.
+def parse_payloads(messages: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
+    """Add ``fields`` of each JSON ``payload`` as columns; no row is dropped.
 
-    The new columns are ``is_object``, ``id``, ``customer_id``, ``content``, ``rating`` and
-    ``review_created_date``. A field that is missing or of the wrong type is null and leaves the
-    others intact. Fields that a query does not use are never extracted.
+    Besides the default ones there are ``id``, ``customer_id`` and ``is_object``. A field that is
+    missing or of the wrong type is null and leaves the others intact.
     """
-    return (
-        strict_json.parse(messages, "payload")
-        .withColumns(
-            {
-                "is_object": strict_json.is_object(),
-                "id": strict_json.integer("id"),
-                "customer_id": strict_json.integer("customer_id"),
-                "content": strict_json.text("content", "payload"),
-                "rating": strict_json.integer("rating", "int"),
-                "review_created_date": parse_created(
-                    strict_json.string("timeline.review_created_date")
-                ),
-            }
-        )
-        .drop(strict_json.DOCUMENT)
-    )
-
-
-def parse_reviews(messages: DataFrame) -> DataFrame:
+    readers = {
+        "content": lambda: strict_json.text("content", "payload"),
+        "rating": lambda: strict_json.integer("rating", "int"),
+        "review_created_date": lambda: parse_created(
+            strict_json.unquoted("timeline.review_created_date")
+        ),
+        "id": lambda: strict_json.integer("id"),
+        "customer_id": lambda: strict_json.integer("customer_id"),
+        "is_object": strict_json.is_object,
+    }
+    return strict_json.extract(messages, "payload", {name: readers[name]() for name in fields})
+
+
+def parse_reviews(messages: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
     """``parse_payloads`` plus ``arrival_day``: the UTC day of the message, not of the review."""
-    return parse_payloads(messages).withColumn("arrival_day", day_of("arrived_at"))
+    return parse_payloads(messages, fields).withColumn("arrival_day", day_of("arrived_at"))
 
 
 def clean_reviews(
@@ -62,7 +58,7 @@ def clean_reviews(
 
 def clean_messages(messages: DataFrame) -> DataFrame:
     """The parsed messages that are fit for the lake."""
-    return clean_reviews(parse_reviews(messages))
+    return clean_reviews(compute_once(parse_reviews(messages), *REVIEW_FIELDS))
 
 
 def usable_reviews(reviews: DataFrame) -> DataFrame:
@@ -95,8 +91,8 @@ def pack_value(reviews: DataFrame) -> DataFrame:
 
 
 def tokenize(reviews: DataFrame, column: str = "content") -> DataFrame:
-    """Add ``words_token``. It comes from a generator, so filters on it do not split again."""
-    return reviews.withColumn("words_token", F.explode(F.array(text.tokens(column))))
+    """Add ``words_token``."""
+    return compute_once(reviews.withColumn("words_token", text.tokens(column)), "words_token")
 
 
 def min_tokens(tokenized: DataFrame, n: int = MIN_TOKENS) -> DataFrame:
@@ -117,9 +113,9 @@ def decode_processed(messages: DataFrame) -> DataFrame:
     return decoded.select("*", "payload.*").drop("payload")
 
 
-def drop_reason() -> Column:
-    """The first rule that keeps a parsed message from being published, else ``'published'``."""
-    return (
+def with_outcome(messages: DataFrame) -> DataFrame:
+    """Parse messages and add ``outcome``: the first rule that stops each, or ``'published'``."""
+    outcome = (
         F.when(F.expr("NOT is_object"), "not_object")
         .when(F.expr("content IS NULL OR content = ''"), "no_content")
         .when(F.isnull("rating"), "bad_rating")
@@ -127,3 +123,4 @@ def drop_reason() -> Column:
         .when(F.size(text.tokens("content")) < MIN_TOKENS, "too_short")
         .otherwise("published")
     )
+    return parse_reviews(messages, ["is_object", *REVIEW_FIELDS]).withColumn("outcome", outcome)

@@ -2,13 +2,20 @@
 
 Nothing is removed by default: ready-made lists hold negations and words of praise, which are just
 what a sentiment model needs. ``stop_phrase_impact`` shows which entries would do such harm.
+
+An entry matches wherever consecutive tokens of ``words_token`` equal its words, and matches may
+overlap. A list of checked, small size travels to the tasks and is matched against whole Arrow
+batches, so reviews are not shuffled. A larger one is joined with the reviews' runs of tokens.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +23,12 @@ from starsift.functions import text
 from starsift.operators.reviews import is_negative
 from starsift.operators.skew import salted_join
 
-# A list within both limits becomes hash sets in the plan, and reviews need no shuffle.
-# A larger list is joined.
-MAX_INLINE_ENTRIES = 20_000
-MAX_INLINE_ENTRY_CHARS = 256
+MAX_SHIPPED_ENTRIES = 20_000
+MAX_SHIPPED_ENTRY_CHARS = 200
 
 
 def stop_entries(stop_list: DataFrame) -> DataFrame:
-    """The distinct entries of a list: ``phrase``, lower-cased and single-spaced, and its ``words``."""
+    """A list's distinct entries: ``phrase``, lower-cased and single-spaced, and its ``words``."""
     return (
         stop_list.select(text.terms("phrase").alias("terms"))
         .selectExpr("concat_ws(' ', terms) AS phrase", "array_size(terms) AS words")
@@ -38,20 +43,20 @@ def remove_stop_words(tokenized: DataFrame, stop_list: DataFrame, key: str) -> D
 
 
 def remove_stop_phrases(tokenized: DataFrame, stop_list: DataFrame, key: str) -> DataFrame:
-    """Add ``kept_tokens``, those of ``words_token`` that no entry covers, and the count ``removed``.
-
-    Entries match runs of the original tokens, and matches may overlap. ``key`` is unique.
-    """
+    """Add ``kept_tokens``, those that no entry covers, and the number ``removed``."""
     return _remove(tokenized, stop_entries(stop_list), key)
 
 
 def stop_phrase_impact(tokenized: DataFrame, stop_list: DataFrame, key: str) -> DataFrame:
     """Per entry, matched or not: the ``reviews`` that it touches and how many are negative."""
     entries = stop_entries(stop_list)
-    phrases = "transform(matches, m -> concat_ws(' ', slice(words_token, m.at + 1, m.words)))"
-    touched = _with_matches(tokenized, entries, key).select(
-        F.expr(f"explode(array_distinct({phrases})) AS phrase"), is_negative().alias("negative")
-    )
+    labelled = tokenized.withColumn("negative", is_negative())
+    if matcher := _Matcher.if_small(entries):
+        phrases_in = F.arrow_udf(matcher.phrases_in, "array<string>")
+        touched = labelled.select("negative", F.explode(phrases_in("words_token")).alias("phrase"))
+    else:
+        matches = _joined_matches(labelled, entries, key)
+        touched = matches.select(key, "negative", "phrase").distinct()
     return (
         touched.unionByName(entries.select("phrase"), allowMissingColumns=True)
         .groupBy("phrase")
@@ -61,57 +66,83 @@ def stop_phrase_impact(tokenized: DataFrame, stop_list: DataFrame, key: str) ->
 
 
 def _remove(tokenized: DataFrame, entries: DataFrame, key: str) -> DataFrame:
-    covered = "flatten(transform(matches, m -> sequence(m.at, m.at + m.words - 1)))"
-    free = f"array_except(transform(words_token, (token, at) -> at), {covered})"
-    return (
-        _with_matches(tokenized, entries, key)
-        .withColumn("kept_tokens", F.expr(f"transform({free}, at -> words_token[at])"))
-        .withColumn("removed", F.expr("size(words_token) - size(kept_tokens)"))
-        .drop("matches")
-    )
-
-
-def _with_matches(tokenized: DataFrame, entries: DataFrame, key: str) -> DataFrame:
-    """Add ``matches``: the start ``at`` and length in ``words`` of every occurrence of an entry."""
-    short = f"IF(length(phrase) <= {MAX_INLINE_ENTRY_CHARS}, phrase, NULL)"
-    phrases = [row[0] for row in entries.selectExpr(short).take(MAX_INLINE_ENTRIES + 1)]
-    if 0 < len(phrases) <= MAX_INLINE_ENTRIES and all(phrases):
-        return _match_inline(tokenized, phrases)
-    return _match_by_join(tokenized, entries, key)
-
-
-def _match_inline(tokenized: DataFrame, phrases: list[str]) -> DataFrame:
-    def length(phrase: str) -> int:
-        return phrase.count(" ") + 1
-
-    tests = ", ".join(
-        f"IF(concat_ws(' ', slice(words_token, at + 1, {words})) IN ({_literals(group)}), "
-        f"named_struct('at', at, 'words', {words}), NULL)"
-        for words, group in groupby(sorted(phrases, key=length), key=length)
-    )
-    openers = _literals({phrase.partition(" ")[0] for phrase in phrases})
-    per_token = f"(token, at) -> IF(token IN ({openers}), array({tests}), array())"
-    matches = f"array_compact(flatten(transform(words_token, {per_token})))"
-    return tokenized.withColumn("matches", F.expr(matches))
+    if matcher := _Matcher.if_small(entries):
+        uncovered = F.arrow_udf(matcher.uncovered, "array<string>")
+        kept = tokenized.withColumn("kept_tokens", uncovered("words_token"))
+    else:
+        spans = F.expr("flatten(collect_list(sequence(at, at + words - 1))) AS covered")
+        covered = _joined_matches(tokenized, entries, key).groupBy(key).agg(spans)
+        free = "array_except(transform(words_token, (token, at) -> at), coalesce(covered, array()))"
+        kept = (
+            tokenized.join(covered, key, "left")
+            .withColumn("kept_tokens", F.expr(f"transform({free}, at -> words_token[at])"))
+            .drop("covered")
+        )
+    return kept.withColumn("removed", F.expr("size(words_token) - size(kept_tokens)"))
 
 
-def _match_by_join(tokenized: DataFrame, entries: DataFrame, key: str) -> DataFrame:
-    lengths = entries.agg(F.collect_set("words")).scalar()
+def _joined_matches(tokenized: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """One row per match, with its ``phrase``, its start ``at`` and its length in ``words``."""
     runs = (
-        tokenized.select(key, "words_token", F.posexplode("words_token").alias("at", "token"))
-        .withColumn("lengths", lengths)
+        tokenized.withColumn("lengths", entries.agg(F.collect_set("words")).scalar())
+        .selectExpr("*", "posexplode(words_token) AS (at, token)")
         .withColumn("words", F.explode("lengths"))
         .where("at + words <= size(words_token)")
-        .selectExpr(
-            key, "at", "words", "concat_ws(' ', slice(words_token, at + 1, words)) AS phrase"
-        )
+        .withColumn("phrase", F.expr("concat_ws(' ', slice(words_token, at + 1, words))"))
     )
-    found = salted_join(runs, entries.select("phrase"), "phrase", [key, "at"])
-    matches = found.groupBy(key).agg(F.collect_list(F.struct("at", "words")).alias("matches"))
-    joined = tokenized.join(matches, key, "left")
-    return joined.withColumn("matches", F.coalesce("matches", F.array()))
-
-
-def _literals(values: Iterable[str]) -> str:
-    """SQL string constants, in hex so that no character of a user's list needs escaping."""
-    return ", ".join(f"CAST(X'{value.encode().hex()}' AS STRING)" for value in sorted(values))
+    return salted_join(runs, entries.select("phrase"), "phrase", [key, "at"])
+
+
+class _Matcher:
+    """Finds the entries in all token lists of an Arrow batch at once."""
+
+    def __init__(self, phrases: list[str]):
+        beginnings = (accumulate(phrase.split(" ")[:-1], "{} {}".format) for phrase in phrases)
+        self._phrases = pa.array(phrases, pa.string())
+        self._beginnings = pa.array(set().union(*beginnings), pa.string())
+
+    @classmethod
+    def if_small(cls, entries: DataFrame) -> _Matcher | None:
+        short = f"IF(length(phrase) <= {MAX_SHIPPED_ENTRY_CHARS}, phrase, NULL)"
+        phrases = [row[0] for row in entries.selectExpr(short).take(MAX_SHIPPED_ENTRIES + 1)]
+        return cls(phrases) if len(phrases) <= MAX_SHIPPED_ENTRIES and all(phrases) else None
+
+    def uncovered(self, lists: pa.Array) -> pa.Array:
+        tokens, rows = _flatten(lists)
+        keep = np.ones(len(tokens), bool)
+        for words, starts, _ in self._matches(tokens, rows):
+            keep[starts[:, None] + np.arange(words)] = False
+        return _regroup(tokens.filter(keep), rows[keep], lists)
+
+    def phrases_in(self, lists: pa.Array) -> pa.Array:
+        tokens, rows = _flatten(lists)
+        stride = len(self._phrases) + 1
+        hits = [rows[starts] * stride + found for _, starts, found in self._matches(tokens, rows)]
+        hit_rows, found = np.divmod(np.unique(np.concatenate([rows[:0], *hits])), stride)
+        return _regroup(self._phrases.take(found), hit_rows, lists)
+
+    def _matches(
+        self, tokens: pa.Array, rows: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length in words, where matches start and which entries they are.
+
+        A run of tokens grows by one for as long as it is the beginning of some entry.
+        """
+        has_next = np.append(rows[1:] == rows[:-1], False)
+        runs, starts, words = tokens, np.arange(len(tokens)), 1
+        while len(starts):
+            found = np.asarray(pc.index_in(runs, self._phrases).fill_null(-1))
+            yield words, starts[found >= 0], found[found >= 0]
+            grows = np.asarray(pc.is_in(runs, self._beginnings)) & has_next[starts + words - 1]
+            starts = starts[grows]
+            runs = pc.binary_join_element_wise(runs.filter(grows), tokens.take(starts + words), " ")
+            words += 1
+
+
+def _flatten(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    return lists.flatten().cast(pa.string()), np.asarray(pc.list_parent_indices(lists))
+
+
+def _regroup(values: pa.Array, rows: np.ndarray, like: pa.Array) -> pa.Array:
+    offsets = np.searchsorted(rows, np.arange(len(like) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values, mask=like.is_null())

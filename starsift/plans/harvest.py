@@ -91,7 +91,7 @@ def harvest_review_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
         materialize(lines.join(numbers, ["file_name", "position"])),
         read_table(spark, data_dir, "review_responses", spread=True),
     )
-    return parse_payloads(dumped).select(
+    return parse_payloads(dumped, ["id", "rating", "content"]).select(
         "category", "line_no", "page_no", "item_no", "product_key", "id", "rating", "content"
     )
 

@@ -46,12 +46,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once onto shared storage and cut its lineage."""
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` on shared storage, keeping its partitions as they are."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a scratch table, so that later reads are pruned and sized truly."""
+    path = f"{scratch_folder(df.sparkSession, 'table')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for several actions; lost blocks are recomputed from the lineage."""

@@ -81,14 +81,15 @@ class Folder:
     def set_modified(self, epoch_millis: int) -> None:
         self._fs.setTimes(self._handle, epoch_millis, -1)
 
-    def publish(self, name: str, write: Writer) -> None:
+    def publish(self, name: str, write: Writer) -> bool:
         """Have ``write`` fill a hidden draft, then reveal it as the entry ``name``.
 
         An entry that exists is complete and is left alone, so repeating the call is harmless.
+        Returns whether anything was written.
         """
         target = self / name
         if target.exists():
-            return
+            return False
         draft = self / f"_draft-{uuid.uuid4().hex}"
         try:
             write(draft.path)
@@ -96,6 +97,7 @@ class Folder:
         except Exception:
             self._fs.delete(draft._handle, True)
             raise
+        return True
 
 
 class Versions:

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,23 +32,25 @@ class Lake:
 
     def days(self) -> list[str]:
         """The days that have a folder, in order."""
-        return sorted(self._day_folders())
+        return sorted({_day(name) for _, names in self._locations() for name in names})
 
-    def read(self, days: Sequence[str] | None = None) -> DataFrame:
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of ``days``; no other day's folder is even listed."""
-        folders = self._day_folders()
-        paths = [
-            f"{self.root.path}/{name}"
-            for day, name in folders.items()
-            if days is None or day in days
-        ]
-        if not paths:
-            return literal_table(self.spark, LAKE_ROW)
-        return self.spark.read.schema(LAKE_ROW).option("basePath", self.root.path).parquet(*paths)
+        scans = []
+        for base, names in self._locations():
+            paths = [(base / name).path for name in names if days is None or _day(name) in days]
+            if paths:
+                reader = self.spark.read.schema(LAKE_ROW).option("basePath", base.path)
+                scans.append(reader.parquet(*paths))
+        return reduce(DataFrame.union, scans) if scans else literal_table(self.spark, LAKE_ROW)
 
     def read_day(self, day: str) -> DataFrame:
         return self.read([day])
 
+    def file_counts(self) -> dict[str, int]:
+        """The number of data files in each day's folder."""
+        return {_day(name): len((self.root / name).names()) for name in _day_folders(self.root)}
+
     def append(self, reviews: DataFrame, rows_per_file: int = 0) -> None:
         """Add reviews to the folders of their days; ``rows_per_file`` 0 sets no limit."""
         writer = pack_value(reviews).write.option("maxRecordsPerFile", rows_per_file)
@@ -60,81 +64,92 @@ class Lake:
         """
         appends = self.root / "_appends"
         appends.publish(batch_key, pack_value(reviews).write.partitionBy(DAY).parquet)
-        self._move_in(appends / batch_key, (appends / batch_key).names())
+        self._move_in(appends / batch_key, _day_folders(appends / batch_key))
 
     def add_missing(self, reviews: DataFrame, identity: Sequence[str] = ("review_id",)) -> None:
         """Append the reviews that the lake lacks. Days that gain nothing are not touched."""
-        self.finish_compactions()
-        missing = reviews.join(self.read().select(*identity), list(identity), "left_anti")
-        self.append(missing)
-
-    def file_counts(self) -> dict[str, int]:
-        """The number of data files of each day."""
-        return {day: len((self.root / name).names()) for day, name in self._day_folders().items()}
+        self.append(reviews.join(self.read().select(*identity), list(identity), "left_anti"))
 
     def compact(
-        self, days: Sequence[str] | None = None, file_bytes: int = TARGET_FILE_BYTES
+        self, days: Collection[str] | None = None, file_bytes: int = TARGET_FILE_BYTES
     ) -> list[str]:
         """Rewrite days that have too many files as files of about ``file_bytes``; return them.
 
         A day is swapped only if its rewritten files hold as many rows as its folder does then.
-        The old files are kept in ``_compactions/<run>/retired`` for the operator to expire.
-        Compact only days that no stream still writes to.
+        Setting the old folder aside is the one step that switches readers to the new files, so a
+        stop at any point loses and repeats nothing. Old files end up in ``_retired``, for the
+        storage's retention rule to expire. Run one compaction at a time, on days that no stream
+        still writes to.
         """
-        self.finish_compactions()
-        folders = self._day_folders()
-        wanted = {}
-        for day in folders if days is None else sorted(set(days) & set(folders)):
-            folder = self.root / folders[day]
-            files = max(1, math.ceil(folder.size() / file_bytes))
-            if files < len(folder.names()):
-                wanted[day] = files
-        if not wanted:
+        self._finish_swaps()
+        file_counts = {}
+        for name in _day_folders(self.root):
+            if days is None or _day(name) in days:
+                needed = max(1, math.ceil((self.root / name).size() / file_bytes))
+                if needed < len((self.root / name).names()):
+                    file_counts[_day(name)] = needed
+        if not file_counts:
             return []
 
-        run = self.root / "_compactions" / uuid.uuid4().hex
-        rewritten = Lake(self.spark, (run / "rewritten").path)
-        self._in_files(wanted).write.partitionBy(DAY).parquet(rewritten.root.path)
-        counts = [
-            dict(lake.read(list(wanted)).groupBy(DAY).count().collect())
-            for lake in (self, rewritten)
-        ]
-        changed = [day for day in wanted if counts[0].get(day) != counts[1].get(day)]
-        if changed:
-            raise RuntimeError(f"row counts of {changed} changed; no day was replaced")
-
-        (run / "retired").create()
-        for day in wanted:
-            (self.root / folders[day]).move_to(run / "retired" / folders[day])
-            self._move_in(rewritten.root, [folders[day]])
-        return list(wanted)
-
-    def finish_compactions(self) -> None:
-        """Move in the rewritten files of days that a stopped compaction had already retired."""
-        runs = self.root / "_compactions"
-        for name in runs.names():
-            self._move_in(runs / name / "rewritten", (runs / name / "retired").names())
-
-    def _in_files(self, files_per_day: dict[str, int]) -> DataFrame:
+        run = self.root / "_compacting" / uuid.uuid4().hex
+        rewritten = Lake(self.spark, (run / "new").path)
+        self._in_files(file_counts).write.partitionBy(DAY).parquet(rewritten.root.path)
+        before, after = (
+            dict(lake.read(file_counts).groupBy(DAY).count().collect()) for lake in (self, rewritten)
+        )
+        if changed := [day for day in file_counts if before.get(day) != after.get(day)]:
+            raise RuntimeError(f"the row counts of {changed} changed; no day was replaced")
+
+        (run / "old").create()
+        for name in _day_folders(rewritten.root):
+            (self.root / name).move_to(run / "old" / name)
+            self._move_in(rewritten.root, [name])
+        self._finish_swaps()
+        return list(file_counts)
+
+    def _in_files(self, file_counts: dict[str, int]) -> DataFrame:
         """The rows of the given days, dealt evenly into one partition per file to write."""
-        partition, first = F, 0
-        for day, files in files_per_day.items():
-            own = (F.pmod(F.xxhash64("review_id"), F.lit(files)) + first).cast("int")
-            partition = partition.when(F.col(DAY) == day, own)
-            first += files
-        rows = self.read(list(files_per_day)).repartitionById(first, partition)
-        return rows.sortWithinPartitions(DAY, "review_id")
+        firsts = accumulate(file_counts.values(), initial=0)
+        layout = literal_table(
+            self.spark,
+            f"{DAY} string, files int, first_file int",
+            zip(file_counts, file_counts.values(), firsts),
+        )
+        file = F.expr("int(first_file + pmod(xxhash64(review_id), files))")
+        return (
+            self.read(file_counts)
+            .join(layout, DAY)
+            .repartitionById(sum(file_counts.values()), file)
+            .drop("files", "first_file")
+            .sortWithinPartitions(DAY, "review_id")
+        )
+
+    def _locations(self) -> list[tuple[Folder, list[str]]]:
+        """Where day folders are: in the root, and in a compaction that has not finished its swap."""
+        swapping = [(run / "new", _day_folders(run / "old")) for _, run in self._compactions()]
+        return [(self.root, _day_folders(self.root)), *swapping]
+
+    def _compactions(self) -> list[tuple[str, Folder]]:
+        runs = self.root / "_compacting"
+        return [(name, runs / name) for name in runs.names()]
+
+    def _finish_swaps(self) -> None:
+        for name, run in self._compactions():
+            self._move_in(run / "new", _day_folders(run / "old"))
+            (self.root / "_retired").create()
+            run.move_to(self.root / "_retired" / name)
 
     def _move_in(self, source: Folder, day_folders: Sequence[str]) -> None:
         for name in day_folders:
             staged, live = source / name, self.root / name
-            files = staged.names()
-            if files:
-                live.create()
-            for file in files:
+            live.create()
+            for file in staged.names():
                 (staged / file).move_to(live / file)
 
-    def _day_folders(self) -> dict[str, str]:
-        prefix = f"{DAY}="
-        names = (name for name in self.root.names() if name.startswith(prefix))
-        return {unquote(name.removeprefix(prefix)): name for name in names}
+
+def _day_folders(parent: Folder) -> list[str]:
+    return [name for name in parent.names() if name.startswith(f"{DAY}=")]
+
+
+def _day(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2])

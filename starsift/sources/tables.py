@@ -40,9 +40,9 @@ def table_topic(spark: SparkSession, data_dir: str, name: str) -> FileTopic:
 
 
 def table_lake(spark: SparkSession, data_dir: str, root: str) -> Lake:
-    """Load the archive table into a new lake at ``root``, in files of even size however days differ."""
+    """Load the archive table into a new lake at ``root``."""
     lake = Lake(spark, root)
-    lake.append(read_table(spark, data_dir, "review_lake").hint("rebalance", "arrival_day"))
+    lake.append(read_table(spark, data_dir, "review_lake"))
     return lake
 
 

@@ -7,6 +7,7 @@ parts. Parts let many tasks share a huge list without losing its order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ _LINE = "file_name string, line_no bigint, line string"
 _CONTENTS = "file_name string, version int"
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """List many small folders with one task per core; Spark's default is one task per folder."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
+    tasks = str(task_slots(spark))
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 def write_lines(lines: DataFrame, path: str, order: Sequence[str], by: Sequence[str] = ()) -> None:
@@ -99,7 +101,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    with settings(spark, listing_settings(spark)):
+    with few_listing_tasks(spark):
         return _with_origin(spark.read.options(**_READ_OPTIONS).text(list(paths)))
 
 

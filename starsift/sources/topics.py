@@ -30,8 +30,8 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a stream, from the start of the log."""
 
-    def publish(self, messages: DataFrame, batch_key: str) -> None:
-        """Append a batch of messages. ``batch_key`` is the same when a batch is sent again."""
+    def publish(self, messages: DataFrame, batch_key: str) -> bool:
+        """Append a batch; returns false if the topic knew it by ``batch_key`` and skipped it."""
 
 
 @dataclass(frozen=True)
@@ -60,8 +60,8 @@ class FileTopic:
         """All messages published so far, as a table."""
         return read_parquet(self.spark, self.schema, self.path)
 
-    def publish(self, messages: DataFrame, batch_key: str) -> None:
-        Folder(self.spark, self.path).publish(batch_key, messages.write.parquet)
+    def publish(self, messages: DataFrame, batch_key: str) -> bool:
+        return Folder(self.spark, self.path).publish(batch_key, messages.write.parquet)
 
     def in_batches(self, spare_path: str, batches: int = REPLAY_BATCHES) -> FileTopic:
         """This log as a topic that streams in about ``batches`` steps, in no particular order.
@@ -113,9 +113,10 @@ class KafkaTopic:
         options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
         return self.from_records(self.spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, messages: DataFrame, batch_key: str) -> None:
+    def publish(self, messages: DataFrame, batch_key: str) -> bool:
         options = {"topic": self.name, "kafka.acks": "all", **self._connection()}
         self.to_records(messages).write.format("kafka").options(**options).save()
+        return True
 
     def from_records(self, records: DataFrame) -> DataFrame:
         """Kafka's envelope as messages."""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.admission import admit_payloads
-from starsift.session import cached, settings
+from starsift.session import cached
 from starsift.sources.folders import Folder, read_parquet
-from starsift.sources.text_files import listing_settings, number_lines, stream_lines
+from starsift.sources.text_files import number_lines, stream_lines
 from starsift.sources.topics import Topic
 from starsift.streaming.runner import Batch, start
 
@@ -52,9 +52,8 @@ class Gateway:
                 )
                 self._receipts.publish(str(batch.id), receipts.write.parquet)
 
-        with settings(self._spark, listing_settings(self._spark)):
-            lines = stream_lines(self._spark, folder, files_per_batch)
-            return start(lines, handle, self._checkpoint, interval)
+        lines = stream_lines(self._spark, folder, files_per_batch)
+        return start(lines, handle, self._checkpoint, interval)
 
     def receipts(self) -> DataFrame:
         """Every line's origin, offset and verdict, with the text of those turned away."""

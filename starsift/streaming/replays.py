@@ -13,7 +13,7 @@ from starsift.functions.text import digest
 from starsift.operators.admission import flag_objects
 from starsift.session import settings
 from starsift.sources.topics import Topic
-from starsift.streaming.runner import start
+from starsift.streaming.runner import Batch, start
 
 # State that never expires must live on disk and be checkpointed by its changes only.
 _STATE_ON_DISK = {
@@ -40,9 +40,15 @@ def drop_replays(
     source: Topic, output: Topic, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Pass each distinct payload of ``source`` on to ``output`` once."""
+
+    def handle(batch: Batch) -> None:
+        if not output.publish(batch.rows, batch.key):
+            # The state advances only when a batch is computed, even one that was already sent.
+            batch.rows.write.format("noop").mode("append").save()
+
     passed = first_copies(source.stream())
     with settings(passed.sparkSession, _STATE_ON_DISK):
-        return start(passed, lambda batch: output.publish(batch.rows, batch.key), checkpoint, interval)
+        return start(passed, handle, checkpoint, interval)
 
 
 def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

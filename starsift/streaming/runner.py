@@ -26,7 +26,6 @@ def start(
     handle: Callable[[Batch], None],
     checkpoint: str,
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each batch to ``handle``: every ``interval``, or without one until the input is read."""
 
@@ -37,7 +36,7 @@ def start(
         handle(Batch(rows, batch_id, f"{query_id}-{batch_id:010d}"))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
 
 

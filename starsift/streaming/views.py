@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators import features
-from starsift.operators.reviews import clean_reviews, is_negative, parse_reviews
+from starsift.operators.reviews import clean_messages, is_negative, parse_payloads
 from starsift.session import cached
 from starsift.sources.running_table import RunningTable
 from starsift.sources.topics import Quarantine, Topic
@@ -19,7 +19,7 @@ from starsift.streaming.runner import Batch, start
 
 
 class View:
-    """A stored aggregate of parsed messages. Subclasses say what a batch adds and how rows merge."""
+    """A stored aggregate of messages. Subclasses say what a batch adds and how rows merge."""
 
     schema: str
 
@@ -27,8 +27,7 @@ class View:
         self._table = RunningTable(spark, f"{root}/table", self.schema, self._merge)
 
     def start(self, source: Topic, interval: str | None = None) -> StreamingQuery:
-        rows = self._rows(parse_reviews(source.stream()))
-        return start(rows, self._add, self._table.checkpoint, interval)
+        return start(self._rows(source.stream()), self._add, self._table.checkpoint, interval)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -36,7 +35,7 @@ class View:
     def _add(self, batch: Batch) -> None:
         self._table.add(batch.rows, batch.id)
 
-    def _rows(self, parsed: DataFrame) -> DataFrame:
+    def _rows(self, messages: DataFrame) -> DataFrame:
         raise NotImplementedError
 
     def _merge(self, rows: DataFrame) -> DataFrame:
@@ -51,8 +50,8 @@ class DailyClassCounts(View):
     def read(self) -> DataFrame:
         return super().read().selectExpr("*", "negative / (negative + positive) AS negative_share")
 
-    def _rows(self, parsed: DataFrame) -> DataFrame:
-        flagged = clean_reviews(parsed).withColumn("negative", is_negative().cast("bigint"))
+    def _rows(self, messages: DataFrame) -> DataFrame:
+        flagged = clean_messages(messages).withColumn("negative", is_negative().cast("bigint"))
         return flagged.selectExpr("arrival_day", "negative", "1 - negative AS positive")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
@@ -75,8 +74,8 @@ class NegativeBursts(View):
             .selectExpr("product_key", "window.start AS window_start", "reviews", "negative")
         )
 
-    def _rows(self, parsed: DataFrame) -> DataFrame:
-        return clean_reviews(parsed.where("product_key IS NOT NULL")).select(
+    def _rows(self, messages: DataFrame) -> DataFrame:
+        return clean_messages(messages.where("product_key IS NOT NULL")).select(
             "product_key",
             F.window("arrived_at", self.slide).start.alias("period_start"),
             F.expr("1L AS reviews"),
@@ -95,8 +94,8 @@ class RunningIdf(View):
     def read(self) -> DataFrame:
         return features.with_idf(super().read())
 
-    def _rows(self, parsed: DataFrame) -> DataFrame:
-        return features.bucket_hits(clean_reviews(parsed))
+    def _rows(self, messages: DataFrame) -> DataFrame:
+        return features.bucket_hits(clean_messages(messages))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return _sums(rows, "bucket")
@@ -114,8 +113,8 @@ class LatestReviews(View):
         super().__init__(spark, root)
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
 
-    def _rows(self, parsed: DataFrame) -> DataFrame:
-        return parsed.selectExpr(
+    def _rows(self, messages: DataFrame) -> DataFrame:
+        return parse_payloads(messages, ["id", "rating", "content"]).selectExpr(
             "id",
             "msg_offset",
             "arrived_at",

@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.schemas import TABLES
+from starsift.sources.folders import literal_table
+
+START = datetime(2024, 6, 22, 23, 59, 59, 120999, UTC)
 
 
 def at(text):
@@ -65,3 +69,27 @@ def run_sql(folder, sql):
 
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def message_rows(payloads, first_offset=0):
+    """Messages five hours apart, with gaps in their offsets and a few products."""
+    return [
+        (first_offset + 3 * n, [None, "1", "2"][n % 3], START + timedelta(hours=5 * n), payload)
+        for n, payload in enumerate(payloads)
+    ]
+
+
+def frame(spark, schema, rows):
+    return literal_table(spark, TABLES.get(schema, schema), rows)
+
+
+def forget_last_commit(checkpoint):
+    """Make a stream deliver its last batch again, as after a crash just before the commit."""
+    commits = Path(checkpoint) / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def data_files(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
