@@ -42,7 +42,7 @@ class Lake:
             if paths:
                 reader = self.spark.read.schema(LAKE_ROW).option("basePath", base.path)
                 scans.append(reader.parquet(*paths))
-        return reduce(DataFrame.union, scans) if scans else literal_table(self.spark, LAKE_ROW)
+        return reduce(DataFrame.unionByName, scans, literal_table(self.spark, LAKE_ROW))
 
     def read_day(self, day: str) -> DataFrame:
         return self.read([day])
