@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsift.ml import classifiers
 from starsift.ml.classifiers import FAMILIES, LOGISTIC, Family
 from starsift.ml.store import ModelStore
-from starsift.operators.evaluation import evaluate, preview_predictions
+from starsift.operators.evaluation import evaluate
 from starsift.operators.reviews import usable_reviews
 from starsift.operators.sampling import assign_roles, rebalance, with_label
 from starsift.session import in_parallel
@@ -73,7 +73,7 @@ def daily_training(
         for family in families:
             store.require_absent(family.name, day)
     rows = labelled_with_roles(Lake(spark, lake_root).read_day(day))
-    sizes = role_sizes(rows)
+    sizes, test = role_sizes(rows), rows.where("role = 'test'")
     widths = sorted({width for family in families for width in family.widths})
 
     with classifiers.training_set(rows.where("role = 'train'"), widths) as train:
@@ -81,8 +81,7 @@ def daily_training(
         def run(family: Family) -> tuple:
             store.save(train.tune(family), family.name, day, overwrite)
             model = store.load(family.name, day)
-            scored = classifiers.score(model, rows.where("role = 'test'"))
-            preview(family.name, preview_predictions(scored))
+            preview(family.name, classifiers.preview_predictions(model, test))
             width = classifiers.hash_width(model)
             return (family.name, day, *sizes, width, *held_out_metrics(model, rows))
 

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import product
 from statistics import fmean
-from typing import Any, Literal
+from typing import Any, Literal, NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -83,8 +83,7 @@ FAMILIES = (LOGISTIC, FOREST, BOOSTED)
 UNTUNED_LOGISTIC = Candidate(50, {"regParam": 0.01})
 
 
-@dataclass(frozen=True)
-class Validation:
+class Validation(NamedTuple):
     """A candidate's score on each fold; ``None`` where either side of the fold lacks a class."""
 
     candidate: Candidate
@@ -208,6 +207,13 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", F.expr("int(probability > 0.5)"))
 
 
+def preview_predictions(
+    model: PipelineModel, df: DataFrame, key: str = "review_id", n: int = 5
+) -> DataFrame:
+    """The first ``n`` rows by ``key`` with their scores, for a look at what a model does."""
+    return score(model, df.select(key, "content", "rating").orderBy(key).limit(n))
+
+
 def predict_stars(model: PipelineModel, df: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: the rating that a model trained on star labels predicts."""
     return model.transform(df).select(*df.columns, F.col("class").cast("int").alias(name))

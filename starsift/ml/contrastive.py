@@ -182,7 +182,7 @@ def _log_chances(units: np.ndarray) -> np.ndarray:
 
 def _batches_by_task(batched: DataFrame, encoder: Encoder) -> DataFrame:
     """One row per batch with the features of its texts, in log order within each task."""
-    tasks = shuffle_width(batched.sparkSession)
+    tasks = shuffle_width(batched)
     task = F.expr(f"int(chunk_id DIV {CHUNKS_PER_RUN} % {tasks}) AS task")
     sides = [encoder.features("anchor", "review_vec"), encoder.features("positive", "movie_vec")]
     return (

@@ -93,6 +93,28 @@ def product_reviews(
     return explode_reviews(paging.page_prefix(review_responses, "product_key", listed, line_id))
 
 
+def list_changes(list_lines: DataFrame, categories: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per harvested category, the products ``added``, ``removed`` and ``unchanged`` by new entries.
+
+    Products are compared by key, so a renamed path or another offer of a product is no change.
+    """
+    stored = parse_list_lines(list_lines).selectExpr("category", "product_key", "false AS fresh")
+    fresh = entries.select("category", urls.product_key("url_path"), F.lit(True))
+    changes = (
+        stored.union(fresh)
+        .where("product_key IS NOT NULL")
+        .groupBy("category", "product_key")
+        .agg(F.expr("bool_or(NOT fresh) AS was_listed"), F.expr("bool_or(fresh) AS is_listed"))
+        .groupBy("category")
+        .agg(
+            F.expr("count_if(NOT was_listed) AS added"),
+            F.expr("count_if(NOT is_listed) AS removed"),
+            F.expr("count_if(was_listed AND is_listed) AS unchanged"),
+        )
+    )
+    return categories.join(changes, "category", "left").fillna(0, changes.columns[1:])
+
+
 def listing_requests(
     lines: DataFrame, listing_responses: DataFrame, api_root: str = urls.API_ROOT
 ) -> DataFrame:

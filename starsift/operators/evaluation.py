@@ -67,8 +67,3 @@ def baseline_scores(reviews: DataFrame) -> DataFrame:
                 AS score""",
         )
     )
-
-
-def preview_predictions(scored: DataFrame, key: str = "review_id", n: int = 5) -> DataFrame:
-    """The first ``n`` scored rows by ``key``, for a look at what a model does."""
-    return scored.select(key, "content", "rating", "probability", "prediction").orderBy(key).limit(n)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from starsift.session import checkpoint, materialize
 # Links followed between two checkpoints.
 _HOPS_PER_PASS = 4
 
+# How many times the work of following one link a longer stride may cost.
+_MAX_STRIDE_COST = 16
+
 
 def category_closure(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every ``url`` that the seeds' ``url`` values reach, themselves included, with its ``depth``.
@@ -35,32 +38,37 @@ def category_closure(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         Salting(steps, "url"),
         passed_on="value + int(url != target)",
     )
-    return depths.withColumnRenamed("value", "depth")
+    return materialize(depths.withColumnRenamed("value", "depth"))
 
 
 def descendants(edges: DataFrame) -> DataFrame:
     """Each ``ancestor_url`` with every other ``descendant_url`` below it and their ``distance``.
 
-    A pass extends the longest paths known by all paths known, which doubles the distance covered.
+    A pass extends the longest paths known by other known paths, which in a tree doubles the
+    distance covered.
     """
-    links = edges.where("parent_url != child_url")
     known = materialize(
-        links.selectExpr("parent_url AS ancestor_url", "child_url AS descendant_url", "1 AS distance")
+        edges.selectExpr("parent_url AS ancestor_url", "child_url AS descendant_url")
+        .where("ancestor_url != descendant_url")
         .distinct()
+        .withColumn("distance", F.lit(1))
     )
     covered = 1
-    while not (longest := known.where(f"distance = {covered}")).isEmpty():
-        heads = longest.selectExpr("ancestor_url", "descendant_url AS via")
+    while True:
+        heads = known.where(f"distance = {covered}")
+        heads = heads.selectExpr("ancestor_url", "descendant_url AS via")
         tails = known.withColumnRenamed("ancestor_url", "via")
+        stride = _affordable_stride(heads, tails)
+        if not stride:
+            return known
         longer = (
-            salted_join(heads, tails, "via", ["ancestor_url"])
+            salted_join(tails.where(f"distance <= {stride}"), heads, "via", ["descendant_url"])
             .where("ancestor_url != descendant_url")
             .selectExpr("ancestor_url", "descendant_url", f"distance + {covered} AS distance")
         )
         pairs = known.union(longer).groupBy("ancestor_url", "descendant_url")
-        known = checkpoint(pairs.agg(F.min("distance").alias("distance")))
-        covered *= 2
-    return known
+        known = materialize(pairs.agg(F.min("distance").alias("distance")))
+        covered += stride
 
 
 def cycles(edges: DataFrame) -> DataFrame:
@@ -88,6 +96,24 @@ def cycles(edges: DataFrame) -> DataFrame:
     return salted_join(members, groups, "pivot", ["url"]).drop("pivot")
 
 
+def _affordable_stride(heads: DataFrame, tails: DataFrame) -> int:
+    """By how many links ``heads`` can be extended at once; 0 if they lead nowhere.
+
+    Among densely linked pages, long strides would find each pair over and over. So a stride may
+    build only a few times as many paths as a single link would.
+    """
+    paths_by_length = (
+        tails.groupBy("via", "distance")
+        .agg(F.count("*").alias("tails"))
+        .join(heads.groupBy("via").agg(F.count("*").alias("heads")), "via")
+        .groupBy("distance")
+        .agg(F.expr("sum(double(heads) * tails)"))
+        .collect()
+    )
+    totals = list(accumulate(paths for _, paths in sorted(paths_by_length)))
+    return sum(total <= _MAX_STRIDE_COST * totals[0] for total in totals)
+
+
 def _least_labels(links: DataFrame, hubs: Salting, seed: int) -> DataFrame:
     """Per ``url``, the least label among the URLs ``above`` it and ``below`` it, itself included."""
     both_ways = "stack(3, is_parent, other, true, url, false, url) AS (down, target)"

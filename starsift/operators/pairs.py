@@ -98,7 +98,7 @@ def distinct_batches(pairs: DataFrame, batch_size: int = BATCH_SIZE) -> DataFram
         return chunk.append_column("batch_no", pa.array(_first_fit(texts, batch_size), pa.int32()))
 
     schema = StructType([*pairs.schema.toNullable(), StructField("batch_no", IntegerType())])
-    chunks = pairs.repartition(shuffle_width(pairs.sparkSession), "chunk_id").groupBy("chunk_id")
+    chunks = pairs.repartition(shuffle_width(pairs), "chunk_id").groupBy("chunk_id")
     return chunks.applyInArrow(pack, schema)
 
 

@@ -15,7 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions import text
+from starsift.functions import strict_json, text
+from starsift.functions.barrier import compute_once
+from starsift.operators.skew import salted_join
+from starsift.session import materialize
 
 # Class names that the shop's pages give to entries of the category tree.
 TREE_MARKERS = ("TreeItemStyled", "TreeSubItem")
@@ -92,6 +95,27 @@ def min_words(df: DataFrame, column: str = "comment", n: int = MIN_COMMENT_WORDS
     return df.where(text.word_count(column) >= n)
 
 
+def with_star_rating(scraped: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add the ``rating`` that most messages titled like a block's ``rate`` carry, if there are any.
+
+    Pages show a rating only in words, whereas API reviews have both the words and the number.
+    ``agreement`` is the share of those messages with that rating; the lower rating wins a tie.
+    """
+    fields = {"title": strict_json.string("title"), "rating": strict_json.integer("rating", "int")}
+    meanings = (
+        compute_once(strict_json.extract(messages, "payload", fields), *fields)
+        .where("rating IS NOT NULL")
+        .groupBy(text.squeeze_spaces("title").alias("rate"), "rating")
+        .count()
+        .groupBy("rate")
+        .agg(
+            F.expr("min_by(rating, struct(-count, rating)) AS rating"),
+            F.expr("max(count) / sum(count) AS agreement"),
+        )
+    )
+    return salted_join(materialize(scraped), meanings, "rate", ["snapshot_id"], "left")
+
+
 def _tree_links(html: str, markers: Sequence[str]) -> list[str]:
     links = {}
     for entry in _Page(html).root.find_all("div"):

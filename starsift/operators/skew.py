@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.session import estimated_bytes
 from starsift.sources.folders import literal_table
 
 ROWS_PER_SALT = 100_000
@@ -15,24 +16,30 @@ ROWS_PER_SALT = 100_000
 # holds less than 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 
+_HOT_KEY = "_hot_key bigint, _salts int"
+_BYTES_PER_KEY = 8
+
 
 class Salting:
     """The hot keys of a table, each with a number of salts in proportion to its rows.
 
     Making one counts the table's keys, or adds up the column ``weight`` if the counts are already
-    known. If no key is hot, joins keep their plain plan.
+    known. A table too small to fill one salt is not counted. Without hot keys, joins keep their
+    plain plan.
     """
 
     def __init__(self, facts: DataFrame, key: str, weight: str = "1"):
-        hot = (
-            facts.groupBy(F.xxhash64(key).alias("_hot_key"))
-            .agg(F.expr(f"int(ceil(sum({weight}) / {ROWS_PER_SALT})) AS _salts"))
-            .where("_salts > 1")
-            .orderBy(F.desc("_salts"))
-            .take(MAX_HOT_KEYS)
-        )
+        hot = []
+        if estimated_bytes(facts) > ROWS_PER_SALT * _BYTES_PER_KEY or weight != "1":
+            hot = (
+                facts.groupBy(F.xxhash64(key).alias("_hot_key"))
+                .agg(F.expr(f"int(ceil(sum({weight}) / {ROWS_PER_SALT})) AS _salts"))
+                .where("_salts > 1")
+                .orderBy(F.desc("_salts"))
+                .take(MAX_HOT_KEYS)
+            )
         self._key = key
-        self._hot = hot and literal_table(facts.sparkSession, "_hot_key bigint, _salts int", hot)
+        self._hot = literal_table(facts.sparkSession, _HOT_KEY, hot) if hot else None
 
     def join(
         self,
@@ -48,7 +55,7 @@ class Salting:
         its ``lookup`` rows are repeated for every salt.
         """
         on = [self._key, *also_on]
-        if not self._hot:
+        if self._hot is None:
             return facts.join(lookup, on, how)
         one_salt = f"int(pmod(xxhash64({', '.join(spread_by)}), _salts))"
         every_salt = "explode(sequence(0, _salts - 1))"

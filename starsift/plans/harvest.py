@@ -45,6 +45,14 @@ def scrape_page_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return scraping.min_words(scraping.html_reviews(pages))
 
 
+def scraped_review_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scraped comments with the number of stars that their rating titles stand for."""
+    messages = read_table(spark, data_dir, "raw_messages", spread=True)
+    return scraping.with_star_rating(scrape_page_reviews(spark, data_dir), messages).select(
+        "snapshot_id", "block_no", "product_key", "rate", "comment", "rating", "agreement"
+    )
+
+
 def listing_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing requests that a harvest makes, and which of them have an answer."""
     return catalogue.listing_requests(
@@ -79,6 +87,20 @@ def refresh_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the refresh: what each list would gain and lose, and why its paging stopped.
+
+    Many removals behind a stop that is not ``'empty'`` point to a broken fetch, not to delisting.
+    """
+    responses = read_table(spark, data_dir, "listing_responses")
+    categories = catalogue.categories_to_harvest(read_table(spark, data_dir, "category_urls"))
+    return catalogue.list_changes(
+        read_table(spark, data_dir, "product_lists"),
+        paging.with_stop(categories, responses, "category_key"),
+        catalogue.list_entries(catalogue.listed_products(categories, responses)),
+    ).select("category", "stop_reason", "added", "removed", "unchanged")
+
+
 def harvest_review_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the product list files and the landed review pages into a dump per category."""
     root = scratch_folder(spark, "harvest")

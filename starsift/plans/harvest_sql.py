@@ -48,6 +48,21 @@ UNION ALL
 SELECT category, row_number() OVER (PARTITION BY category ORDER BY line_no), line, 'kept'
 FROM list_lines ANTI JOIN categories USING (category)"""
 
+PRODUCT_LIST_CHANGES = rf"""
+WITH {_PAGES}, {LIST_LINES},
+old AS (SELECT DISTINCT category, product_key FROM list_lines WHERE product_key IS NOT NULL),
+fresh AS (
+    SELECT DISTINCT category, regexp_extract(url_path, '-p([0-9]+)\.html', 1) AS product_key
+    FROM new_lists WHERE product_key <> '')
+SELECT category, coalesce(reason, 'missing') AS stop_reason,
+    (SELECT count(*) FROM (FROM fresh EXCEPT FROM old) WHERE category = c.category) AS added,
+    (SELECT count(*) FROM (FROM old EXCEPT FROM fresh) WHERE category = c.category) AS removed,
+    (SELECT count(*) FROM (FROM old INTERSECT FROM fresh) WHERE category = c.category) AS unchanged
+FROM categories c
+LEFT JOIN runs r ON r.api = 'listing' AND r.request_key = category_key
+LEFT JOIN answers a
+    ON a.api = 'listing' AND a.request_key = category_key AND page_no = coalesce(run, 0) + 1"""
+
 HARVEST_REVIEW_DUMPS = f"""
 WITH {_PAGES}, {LIST_LINES},
 messages AS (

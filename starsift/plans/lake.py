@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from starsift.sources.folders import literal_table
 from starsift.sources.lake import Lake
 from starsift.sources.tables import read_table, table_lake
 
-# The lake is loaded in about this many small files before it is compacted.
-_SMALL_FILES = 48
+# Before it is compacted, the lake is loaded like a stream that appends this often a day.
+_APPENDS_PER_DAY = 3
 
 
 def merge_topic_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +31,12 @@ def merge_topic_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lake in small files, as a stream leaves it, compact it and take stock per day."""
+    """Store the lake in small appends, as a stream leaves it, compact it and take stock per day."""
     rows = read_table(spark, data_dir, "review_lake", spread=True)
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    lake.append(rows, rows_per_file=math.ceil(rows.count() / _SMALL_FILES))
+    time_of_day = F.expr(f"pmod(unix_seconds(arrived_at), 86400) * {_APPENDS_PER_DAY} DIV 86400")
+    for period in range(_APPENDS_PER_DAY):
+        lake.append(rows.where(time_of_day == period))
     before = lake.file_counts()
     lake.compact()
     files = [(day, before[day], after) for day, after in lake.file_counts().items()]

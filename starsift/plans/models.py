@@ -9,11 +9,24 @@ from pyspark.sql import functions as F
 
 from starsift.jobs import training
 from starsift.ml import classifiers
-from starsift.ml.classifiers import BOOSTED, FOREST, LOGISTIC, Family, UntrainableError
+from starsift.ml.classifiers import (
+    BOOSTED,
+    FOREST,
+    LOGISTIC,
+    UNTUNED_LOGISTIC,
+    Family,
+    UntrainableError,
+)
 from starsift.ml.store import ModelStore
+from starsift.operators.evaluation import evaluate
 from starsift.operators.features import NUM_FEATURES
-from starsift.operators.reviews import clean_reviews
-from starsift.operators.sampling import with_label
+from starsift.operators.reviews import (
+    clean_messages,
+    clean_reviews,
+    flatten_reviews,
+    usable_reviews,
+)
+from starsift.operators.sampling import rebalance, with_label
 from starsift.session import in_parallel, scratch_folder
 from starsift.sources.folders import literal_table
 from starsift.sources.lake import Lake
@@ -76,12 +89,11 @@ def cross_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with classifiers.training_set(_rows(spark, data_dir).where("role = 'train'")) as train:
         validations = train.cross_validate(LOGISTIC)
     chosen = classifiers.best(validations)
-    report = [
-        (each.candidate.num_features, each.candidate.params["regParam"], fold, rows, auc,
-         each.candidate == chosen)
-        for each in validations
-        for fold, (rows, auc) in enumerate(zip(each.fold_rows, each.fold_scores))
-    ]
+    report = []
+    for candidate, fold_rows, fold_scores in validations:
+        point = candidate.num_features, candidate.params["regParam"]
+        for fold, (rows, auc) in enumerate(zip(fold_rows, fold_scores)):
+            report.append((*point, fold, rows, auc, candidate == chosen))
     schema = (
         "num_features int, reg_param double, fold int, fold_rows bigint, auc double, chosen boolean"
     )
@@ -97,10 +109,11 @@ def feature_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
         def trial(width: int) -> tuple:
             try:
-                model = train.fit(LOGISTIC, replace(classifiers.UNTUNED_LOGISTIC, num_features=width))
+                model = train.fit(LOGISTIC, replace(UNTUNED_LOGISTIC, num_features=width))
             except UntrainableError:
                 return (width, *sizes, None, None)
-            return (width, *sizes, *training.held_out_metrics(model, rows))
+            auc, accuracy = training.held_out_metrics(model, rows)
+            return (width, *sizes, auc, None if auc is None else accuracy)
 
         results = in_parallel(spark, trial, widths)
     schema = (
@@ -150,8 +163,21 @@ def stream_to_daily_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("review_id AS msg_offset", "arrival_day", "label", "role", "probability")
 
 
+def daily_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how a model trained on the lake does on the messages that the lake lacks.
+
+    A falling ROC area says that it is time to retrain.
+    """
+    archive = read_table(spark, data_dir, "review_lake")
+    model = classifiers.train_untuned(rebalance(with_label(usable_reviews(archive))))
+    messages = read_table(spark, data_dir, "raw_messages", spread=True)
+    scored = classifiers.score(model, with_label(flatten_reviews(clean_messages(messages))))
+    unseen = scored.join(archive.select("review_id"), "review_id", "left_anti")
+    return evaluate(unseen, by=["arrival_day"])
+
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.labelled_with_roles(read_table(spark, data_dir, "review_lake"))
+    return training.labelled_with_roles(read_table(spark, data_dir, "review_lake", spread=True))
 
 
 def _tune_and_score(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.jobs.ingest import IngestFlow
 from starsift.operators.numbering import with_position
 from starsift.operators.reviews import decode_processed
-from starsift.session import scratch_folder
+from starsift.session import scratch_folder, shuffle_width
 from starsift.sources.lake import Lake
 from starsift.sources.search_index import FileIndex, indexed_offset
 from starsift.sources.tables import read_table, table_topic
@@ -102,7 +102,8 @@ def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "replays")
     output = FileTopic(spark, f"{root}/distinct")
     source = table_topic(spark, data_dir, "raw_messages").in_batches(f"{root}/topic")
-    drop_replays(source, output, f"{root}/checkpoint").awaitTermination()
+    width = shuffle_width(source.read())
+    drop_replays(source, output, f"{root}/checkpoint", state_partitions=width).awaitTermination()
     return output.read().select("payload", "msg_offset")
 
 

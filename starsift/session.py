@@ -17,6 +17,8 @@ from starsift.sources.folders import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_TASK_BYTES = 8 << 20
+
 
 def get_session(app_name: str = "starsift", master: str | None = None) -> SparkSession:
     """Open a session that shows times in UTC. Everything else comes from ``spark-submit``."""
@@ -90,12 +92,19 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Partitions for a shuffle whose tasks cost far more than their bytes suggest.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's guess of a table's size. It may steer parallelism, never results."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def shuffle_width(df: DataFrame) -> int:
+    """Partitions for shuffling ``df`` to tasks that cost far more than their bytes suggest.
 
-    Asking for a number keeps adaptive execution from merging such tasks into one.
+    Asking for a number keeps adaptive execution from merging such tasks into one. It is one per
+    core, and up to the session's shuffle partitions if the data is large.
     """
-    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(task_slots(df.sparkSession), min(configured, estimated_bytes(df) // _TASK_BYTES))
 
 
 def in_parallel(

@@ -51,10 +51,9 @@ class Lake:
         """The number of data files in each day's folder."""
         return {_day(name): len((self.root / name).names()) for name in _day_folders(self.root)}
 
-    def append(self, reviews: DataFrame, rows_per_file: int = 0) -> None:
-        """Add reviews to the folders of their days; ``rows_per_file`` 0 sets no limit."""
-        writer = pack_value(reviews).write.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self.root.path, mode="append", partitionBy=DAY)
+    def append(self, reviews: DataFrame) -> None:
+        """Add reviews to the folders of their days."""
+        pack_value(reviews).write.parquet(self.root.path, mode="append", partitionBy=DAY)
 
     def append_once(self, reviews: DataFrame, batch_key: str) -> None:
         """Add a stream's batch; sending it again only finishes what a crash left undone.

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.schemas import TABLES
-from starsift.session import task_slots
-from starsift.sources.folders import Folder
+from starsift.session import estimated_bytes, task_slots
 from starsift.sources.lake import Lake
 from starsift.sources.topics import FileTopic
 
@@ -24,12 +23,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     ``spread`` is for work that is heavy per row, such as parsing: a table too small to give every
     core a file is dealt out over all of them. Large tables are never shuffled for this.
     """
-    path = table_path(data_dir, name)
-    table = spark.read.schema(TABLES[name]).parquet(path)
-    if spread:
-        slots = task_slots(spark)
-        few_files = len(table.inputFiles()) < slots
-        if few_files and Folder(spark, path).size() < slots * _SPREAD_BYTES_PER_SLOT:
+    table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    if spread and len(table.inputFiles()) < (slots := task_slots(spark)):
+        if estimated_bytes(table) < slots * _SPREAD_BYTES_PER_SLOT:
             return table.repartition(slots)
     return table
 

@@ -28,8 +28,8 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
 
 def write_lines(lines: DataFrame, path: str, order: Sequence[str], by: Sequence[str] = ()) -> None:
     """Write the column ``line`` in ``order``, as one file for each value of the columns ``by``."""
-    tasks = shuffle_width(lines.sparkSession)
-    ordered = lines.repartitionByRange(tasks, *by, *order).sortWithinPartitions(*by, *order)
+    keys = [*by, *order]
+    ordered = lines.repartitionByRange(shuffle_width(lines), *keys).sortWithinPartitions(*keys)
     broken = F.raise_error("a line of a text file cannot hold a line feed")
     line = F.when(F.contains("line", F.lit("\n")), broken).otherwise(F.col("line"))
     ordered.select(*by, line.alias("line")).write.partitionBy(*by).text(path)

@@ -37,9 +37,16 @@ def first_copies(messages: DataFrame) -> DataFrame:
 
 
 def drop_replays(
-    source: Topic, output: Topic, checkpoint: str, interval: str | None = None
+    source: Topic,
+    output: Topic,
+    checkpoint: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Pass each distinct payload of ``source`` on to ``output`` once."""
+    """Pass each distinct payload of ``source`` on to ``output`` once.
+
+    The first run fixes ``state_partitions``, by default the session's shuffle partitions.
+    """
 
     def handle(batch: Batch) -> None:
         if not output.publish(batch.rows, batch.key):
@@ -47,7 +54,8 @@ def drop_replays(
             batch.rows.write.format("noop").mode("append").save()
 
     passed = first_copies(source.stream())
-    with settings(passed.sparkSession, _STATE_ON_DISK):
+    width = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with settings(passed.sparkSession, _STATE_ON_DISK | width):
         return start(passed, handle, checkpoint, interval)
 
 

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from datetime import timedelta
 from statistics import fmean
 
 import pytest
@@ -210,3 +211,18 @@ def test_serving_on_unseen_sample_reviews(spark, sample_dir):
     assert any(row.label is None for row in latest)
     assert area([row for row in latest if row.label is not None]) >= 0.75
     assert area(queries.stream_score_reviews(spark, sample_dir).collect()) >= 0.78
+
+
+def test_drift_shows_on_the_day_that_words_change_their_meaning(spark, tmp_path):
+    write_table(tmp_path, "review_lake", planted())
+    moods = [("lovely", 5), ("broken", 1), ("lovely", 1), ("broken", 5)]
+    rows = [
+        (900 + n, None, START + timedelta(days=n // 2), review_json(*mood))
+        for n, mood in enumerate(moods)
+    ]
+    archived = (0, None, START, review_json("lovely", 1))
+    write_table(tmp_path, "raw_messages", [*rows, archived])
+    assert rows_of(queries.daily_model_drift(spark, str(tmp_path))) == [
+        ("2024-06-22", 1, 0, 1, 0, 1.0, 1.0),
+        ("2024-06-23", 0, 1, 0, 1, 0.0, 0.0),
+    ]

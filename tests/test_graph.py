@@ -74,3 +74,11 @@ def test_rollup_counts_everything_once_per_root(spark):
         frame(spark, "product_key string, rating int, content string", reviews),
     )
     assert rows_of(rollup) == [("/a/c1", 4, 2, 2, 1), ("/b/c3", 1, 2, 2, 1), ("/none/c9", 1, 0, 0, 0)]
+
+
+def test_descendants_fall_back_to_single_links_where_strides_cost_too_much(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_MAX_STRIDE_COST", 1)
+    ring = frame(spark, EDGE, [(str(n), str((n + 1) % 6)) for n in range(6)])
+    assert rows_of(graph.descendants(ring)) == [
+        (str(a), str(b), (b - a) % 6) for a in range(6) for b in range(6) if a != b
+    ]

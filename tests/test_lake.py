@@ -6,6 +6,7 @@ import pytest
 
 from starsift.operators import ratings
 from starsift.plans import lake as queries
+from starsift.session import settings
 from starsift.sources.folders import Folder
 from starsift.sources.lake import Lake
 from tests.support import START, at, data_files, frame, rows_of, run_sql
@@ -31,7 +32,8 @@ def crash_at_move(patch, number):
 @pytest.fixture
 def lake(spark, tmp_path):
     filled = Lake(spark, str(tmp_path))
-    filled.append(reviews(spark, range(12)), rows_per_file=1)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        filled.append(reviews(spark, range(12)))
     return filled
 
 

@@ -6,7 +6,7 @@ import re
 from starsift.operators import scraping
 from starsift.plans import harvest, lake
 from tests import brute_force
-from tests.support import START, frame, in_order, rows_of, table_rows
+from tests.support import START, frame, in_order, message_rows, review_json, rows_of, table_rows
 
 TREE_PAGE = """
 <script>row = '<div class="TreeSubItem"><a href="/script">x</a></div>'</script>
@@ -80,3 +80,15 @@ def test_walks_over_the_sample_pages(spark, sample_dir):
     assert [row[:2] for row in rows_of(lake.category_tree_rollup(spark, sample_dir))] == in_order(
         (root, len(brute_force.depths_from(edges, [root]))) for root in roots
     )
+
+
+def test_rating_titles_take_the_stars_that_messages_mostly_give_them(spark):
+    titled = [("Very  Good", 5)] * 3 + [("Very Good", 1), ("So-so", 3), ("So-so", 2), ("New", "5")]
+    payloads = [review_json(rating=rating, title=title) for title, rating in titled]
+    scraped = frame(spark, "snapshot_id int, rate string", enumerate(["Very Good", "So-so", "New"]))
+    rated = scraping.with_star_rating(scraped, frame(spark, "raw_messages", message_rows(payloads)))
+    assert rows_of(rated.select("rate", "rating", "agreement")) == [
+        ("New", None, None),
+        ("So-so", 2, 0.5),
+        ("Very Good", 5, 0.75),
+    ]
