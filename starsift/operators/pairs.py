@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,13 +53,16 @@ def with_vectors(messages: DataFrame) -> DataFrame:
     return messages.where(is_vector("review_vec")).where(is_vector("movie_vec"))
 
 
-def cut_chunks(df: DataFrame, order: str = "msg_offset", size: int = CHUNK_SIZE) -> DataFrame:
-    """Add ``chunk_id`` and ``position`` by the unique ``order``, and whether the chunk is ``released``.
+def cut_chunks(
+    df: DataFrame, order: str = "msg_offset", size: int = CHUNK_SIZE, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``chunk_id``, ``position`` in the chunk and ``released``, by the unique ``order``.
 
-    A chunk is released only once a further row follows it, so the last chunk always waits.
+    A chunk is released only once a further row follows it, so the last chunk always waits. Each
+    group of ``by``, such as a topic partition, is a log of its own.
     """
     return (
-        with_position(df, order)
+        with_position(df, order, by)
         .withColumns(
             {
                 "chunk_id": F.expr(f"position DIV {size}"),
@@ -69,9 +74,11 @@ def cut_chunks(df: DataFrame, order: str = "msg_offset", size: int = CHUNK_SIZE)
     )
 
 
-def count_chunks(df: DataFrame, order: str = "msg_offset", size: int = CHUNK_SIZE) -> DataFrame:
+def count_chunks(
+    df: DataFrame, order: str = "msg_offset", size: int = CHUNK_SIZE, by: Sequence[str] = ()
+) -> DataFrame:
     """The rows of released chunks: a tumbling count window over a stored log."""
-    return cut_chunks(df, order, size).where("released").drop("released")
+    return cut_chunks(df, order, size, by).where("released").drop("released")
 
 
 def consecutive_batches(df: DataFrame, order: str = "msg_offset", size: int = BATCH_SIZE) -> DataFrame:
@@ -121,7 +128,7 @@ def training_schedule(
     )
 
 
-def _first_fit(pairs, batch_size: int) -> list[int | None]:
+def _first_fit(pairs: Iterable[tuple[str, str]], batch_size: int) -> list[int | None]:
     numbers, filling, filled = [], [], 0
     for row, texts in enumerate(pairs):
         numbers.append(None)

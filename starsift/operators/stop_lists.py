@@ -16,17 +16,24 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import text
 from starsift.operators.reviews import is_negative
 from starsift.operators.skew import salted_join
+from starsift.sources.folders import literal_table
 
 MAX_SHIPPED_ENTRIES = 20_000
 MAX_SHIPPED_ENTRY_CHARS = 200
 
 
+def builtin_stop_list(spark: SparkSession, language: str = "english") -> DataFrame:
+    """One of the stop lists that MLlib ships, in the form that the functions here take."""
+    return literal_table(spark, "phrase string", zip(StopWordsRemover.loadDefaultStopWords(language)))
+
+
 def stop_entries(stop_list: DataFrame) -> DataFrame:
     """A list's distinct entries: ``phrase``, lower-cased and single-spaced, and its ``words``."""
     return (

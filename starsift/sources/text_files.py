@@ -16,6 +16,16 @@ from starsift.session import settings, shuffle_width, task_slots
 from starsift.sources.folders import Folder, Versions, literal_table
 
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+
+# On local disks Hadoop adds a checksum file to each file, which breaks once a list is edited.
+_PLAIN = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+# Ranges hold equal numbers of lines but not of files, so finer ones even out the work.
+_TASKS_PER_SHARE = 3
+
 _LINE = "file_name string, line_no bigint, line string"
 _CONTENTS = "file_name string, version int"
 
@@ -29,10 +39,11 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
 def write_lines(lines: DataFrame, path: str, order: Sequence[str], by: Sequence[str] = ()) -> None:
     """Write the column ``line`` in ``order``, as one file for each value of the columns ``by``."""
     keys = [*by, *order]
-    ordered = lines.repartitionByRange(shuffle_width(lines), *keys).sortWithinPartitions(*keys)
+    tasks = shuffle_width(lines) * (_TASKS_PER_SHARE if by else 1)
+    ordered = lines.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
     broken = F.raise_error("a line of a text file cannot hold a line feed")
     line = F.when(F.contains("line", F.lit("\n")), broken).otherwise(F.col("line"))
-    ordered.select(*by, line.alias("line")).write.partitionBy(*by).text(path)
+    ordered.select(*by, line.alias("line")).write.options(**_PLAIN).partitionBy(*by).text(path)
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:

@@ -33,6 +33,8 @@ def start(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("streams need PySpark's pinned threads; unset PYSPARK_PIN_THREAD")
+        # A batch is cached for seconds only. This is the stream's own copy of the session.
+        rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         handle(Batch(rows, batch_id, f"{query_id}-{batch_id:010d}"))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

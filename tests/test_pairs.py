@@ -57,6 +57,12 @@ def test_a_chunk_is_released_only_when_a_row_follows(spark, rows, chunks):
     ]
 
 
+def test_each_partition_can_be_chunked_on_its_own(spark):
+    log = frame(spark, "part int, msg_offset int", [(0, 5), (0, 6), (0, 9), (1, 5), (1, 6)])
+    chunks = pairs.count_chunks(log, size=2, by=["part"])
+    assert rows_of(chunks.select("part", "msg_offset", "chunk_id")) == [(0, 5, 0), (0, 6, 0)]
+
+
 def test_a_pair_needs_two_non_empty_strings(spark):
     texts = [("a", "a"), (" ", "b"), ("", "b"), ("a", None), (1, "b"), ("a", ["b"])]
     payloads = [json.dumps({"review": review, "movie": movie}) for review, movie in texts]

@@ -6,7 +6,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.ml.feature import IDF, HashingTF, Tokenizer
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 
 from starsift.functions import text
 from starsift.operators import features, skew, stop_lists, vocabulary
@@ -105,6 +105,13 @@ def test_stop_lists_match_brute_force(spark, monkeypatch, shipped_entries):
     assert rows_of(run(stop_lists.stop_phrase_impact)) == in_order(map(impact, entries))
 
 
+def test_the_builtin_list_removes_what_mllib_removes(spark):
+    reviews = tokenize(frame(spark, "n int, content string", [(1, "The box  is NOT the box, I'd say")]))
+    ours = stop_lists.remove_stop_words(reviews, stop_lists.builtin_stop_list(spark), "n")
+    theirs = StopWordsRemover(inputCol="words_token", outputCol="kept_tokens").transform(reviews)
+    assert ours.first().kept_tokens == theirs.first().kept_tokens == ["box", "", "box,", "say"]
+
+
 def test_an_empty_stop_list_removes_nothing(spark):
     reviews = tokenize(frame(spark, "n int, rating int, content string", [(1, 1, "a  b"), (2, 1, None)]))
     blank = frame(spark, "stop_phrases", [(" ",)])
