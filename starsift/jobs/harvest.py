@@ -64,7 +64,9 @@ class Harvest:
         products = listed.select("category", "line_no", "product_key")
         return self._dump(products, ["line_no"], review_responses, categories=listed)
 
-    def write_pending_requests(self, list_lines: DataFrame, review_responses: DataFrame) -> DataFrame:
+    def write_pending_requests(
+        self, list_lines: DataFrame, review_responses: DataFrame
+    ) -> DataFrame:
         """List the review requests with which a stopped harvest goes on, and return them."""
         pending = materialize(catalogue.pending_review_requests(list_lines, review_responses))
         self.pending_requests.replace(pending.selectExpr("request_url AS line"), ["line"])

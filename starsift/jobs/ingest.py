@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ class IngestFlow:
         self._monitor = monitor
 
     def run(self, folder: str, stages: Sequence[str] = STAGES, interval: str | None = None) -> None:
-        """Work off the files in ``folder`` stage by stage, or with ``interval`` keep following it."""
+        """Work off ``folder`` stage by stage or, given an ``interval``, keep following it."""
         running = []
         with few_listing_tasks(self._spark):
             for stage in sorted(stages, key=STAGES.index):
@@ -66,14 +67,16 @@ class IngestFlow:
             await_all(running)
 
     def account(self) -> DataFrame:
-        """Per file and day, how many lines each stage wrote; needs file-backed topics and indexes."""
-        written = (
-            self.topics["raw"].read().selectExpr("msg_offset", "'admitted' AS stage")
-            .union(self.indexes["raw"].read().select(indexed_offset(), F.lit("indexed")))
-            .union(self.lake.read().select("review_id", F.lit("archived")))
-            .union(self.topics["committed-processed"].read().select("msg_offset", F.lit("published")))
-        )
-        stages = ["admitted", "indexed", "archived", "published"]
+        """Per file and day, how many lines each stage wrote to its file-backed output."""
+        offsets = {
+            "admitted": self.topics["raw"].read().select("msg_offset"),
+            "indexed": self.indexes["raw"].read().select(indexed_offset()),
+            "archived": self.lake.read().select("review_id"),
+            "published": self.topics["committed-processed"].read().select("msg_offset"),
+        }
+        stages = list(offsets)
+        tagged = (rows.withColumn("stage", F.lit(stage)) for stage, rows in offsets.items())
+        written = reduce(DataFrame.union, tagged)
         per_line = written.groupBy("msg_offset").agg(
             *(F.expr(f"count_if(stage = '{stage}') AS {stage}") for stage in stages)
         )

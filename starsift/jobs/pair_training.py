@@ -27,7 +27,7 @@ def fit_vector_map(messages: DataFrame, store: WeightStore) -> np.ndarray:
 
 
 def fit_on_pairs(numbered: DataFrame, encoder: Encoder, store: WeightStore) -> np.ndarray:
-    """Train on text pairs that have a ``position`` in the log, in batches without repeated texts."""
+    """Train on pairs that have a ``position`` in the log, in batches without repeated texts."""
     chunked = numbered.withColumn("chunk_id", F.expr(f"position DIV {pairs.CHUNK_SIZE}"))
     weights = fit_encoder(pairs.distinct_batches(chunked), encoder, store.load())
     store.save(weights)
@@ -35,7 +35,7 @@ def fit_on_pairs(numbered: DataFrame, encoder: Encoder, store: WeightStore) -> n
 
 
 class PairTrainer:
-    """Keeps training ``VECTOR_MAP`` on the chunks that a stream releases; all is kept under ``root``."""
+    """Keeps training ``VECTOR_MAP`` on the chunks that a stream releases, all under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, chunk_size: int = pairs.CHUNK_SIZE):
         self.chunker = Chunker(spark, f"{root}/chunks", chunk_size)
@@ -45,7 +45,7 @@ class PairTrainer:
         return self.chunker.start(source, interval, on_release=self._train)
 
     def report(self) -> DataFrame:
-        """Per released chunk, its schedule and its mean batch loss before and after all training."""
+        """Per released chunk, its schedule and its mean batch loss before and after training."""
         released = self.chunker.released()
         untrained, trained = VECTOR_MAP.initial_weights(), self.store.load()
         maps = {"base_loss": untrained, "final_loss": untrained if trained is None else trained}

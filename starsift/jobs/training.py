@@ -40,7 +40,8 @@ def labelled_with_roles(reviews: DataFrame) -> DataFrame:
 
 def role_sizes(rows: DataFrame) -> Row:
     """The numbers of all rows, of training rows and of test rows."""
-    return rows.selectExpr("count(*)", "count_if(role = 'train')", "count_if(role = 'test')").first()
+    sizes = rows.selectExpr("count(*)", "count_if(role = 'train')", "count_if(role = 'test')")
+    return sizes.first()
 
 
 def held_out_metrics(model: PipelineModel, rows: DataFrame) -> tuple[float | None, float | None]:

@@ -122,7 +122,7 @@ def training_set(
         min(math.ceil(total / _MIN_ROWS_PER_TASK), task_slots(rows.sparkSession)),
         math.ceil(total / _MAX_ROWS_PER_TASK),
     )
-    laid_out = rows.select(key, "content", "label").repartition(tasks, key).sortWithinPartitions(key)
+    laid_out = rows.repartition(tasks, key).sortWithinPartitions(key)
     hashed = PipelineModel([_tokenizer(), *map(_hasher, widths)]).transform(laid_out)
     vectors = hashed.selectExpr(
         f"double(array_position(array({', '.join(map(str, classes))}), label) - 1) AS label",
@@ -179,7 +179,8 @@ class TrainingSet:
             return _evaluator(metric).evaluate(scored)
 
         candidates = family.candidates()
-        scores = iter(in_parallel(self._vectors.sparkSession, fold_score, product(candidates, folds)))
+        trials = product(candidates, folds)
+        scores = iter(in_parallel(self._vectors.sparkSession, fold_score, trials))
         fold_rows = [counts.total() for counts in held_out]
         return [Validation(each, fold_rows, [next(scores) for _ in folds]) for each in candidates]
 

@@ -64,7 +64,7 @@ class Encoder:
         return np.random.default_rng(0).normal(0.0, 0.1, shape)
 
     def features(self, text_column: str, vector_column: str | None) -> Column:
-        """One side of a pair: its ``base`` vector, if usable, and the feature ids of its ``words``."""
+        """One side of a pair: its ``base`` vector, if usable, and the ids of its ``words``."""
         base = words = F.array()
         if self.base_size:
             base = F.when(is_vector(vector_column, self.base_size), F.col(vector_column))
@@ -118,7 +118,7 @@ def embed(
     text_column: str,
     vector_column: str | None = None,
 ) -> DataFrame:
-    """Add ``embedding``: the unit vector for a text and, if the encoder reads one, its base vector."""
+    """Add ``embedding``: the unit vector of a text and, if the encoder needs it, base vector."""
     shared = df.sparkSession.sparkContext.broadcast(np.ascontiguousarray(weights.T))
 
     @F.arrow_udf("array<double>")

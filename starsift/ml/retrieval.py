@@ -35,8 +35,9 @@ def own_ranks(
     ``films`` has one ``embedding`` per ``movie``. With ``ties_win`` a review's film ranks before
     those tied with it, otherwise after them.
     """
-    films = materialize(films.select(digest("movie").alias("film"), F.col("embedding").alias("own")))
-    reviews = reviews.select("msg_offset", "movie", "embedding", digest("movie").alias("film"))
+    film = digest("movie").alias("film")
+    films = materialize(films.select(film, F.col("embedding").alias("own")))
+    reviews = reviews.select("msg_offset", "movie", "embedding", film)
     margin = TOLERANCE if ties_win else -TOLERANCE
     film_count = films.count()
     if 0 < film_count <= tile_rows:
@@ -86,7 +87,9 @@ def _count_by_tiles(
     )
 
 
-def _count_ahead(embedding: pa.Array, own: pa.Array, films: np.ndarray, margin: float) -> np.ndarray:
+def _count_ahead(
+    embedding: pa.Array, own: pa.Array, films: np.ndarray, margin: float
+) -> np.ndarray:
     """Per review, the films whose cosine exceeds that of its ``own`` film by over ``margin``."""
     reviews, films = unit(to_matrix(embedding)), unit(films).T
     bars = (reviews * unit(to_matrix(own))).sum(axis=1, keepdims=True) + margin

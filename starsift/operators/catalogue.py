@@ -41,7 +41,7 @@ def parse_list_lines(lines: DataFrame) -> DataFrame:
 
 
 def explode_listings(pages: DataFrame) -> DataFrame:
-    """One row per item of the listing pages whose ``url_path`` is a string, with its ``item_no``."""
+    """One row per listing item whose ``url_path`` is a string, with its ``item_no``."""
     data = strict_json.objects("data", "url_path: variant")
     return (
         compute_once(strict_json.extract(pages, "body", {"data": data}), "data")

@@ -53,17 +53,12 @@ def baseline_scores(reviews: DataFrame) -> DataFrame:
     Returns counts for ``evaluate_counts``. Reviews are counted per product and day first, so the
     window holds one row per day however many reviews a product has.
     """
-    earlier = "OVER (PARTITION BY product_key ORDER BY arrival_day)"
+    so_far = "OVER (PARTITION BY product_key ORDER BY arrival_day)"
+    share = f"(sum(positive) {so_far} - positive + 1) / (sum(reviews) {so_far} - reviews + 2)"
     return (
         reviews.groupBy("product_key", "arrival_day")
         .agg(F.count("*").alias("reviews"), F.count_if(is_negative()).alias("negative"))
         .withColumn("positive", F.expr("reviews - negative"))
-        .selectExpr(
-            "arrival_day",
-            "positive",
-            "negative",
-            f"""IF(product_key IS NULL, 0.5D,
-                   (sum(positive) {earlier} - positive + 1) / (sum(reviews) {earlier} - reviews + 2))
-                AS score""",
-        )
+        .withColumn("score", F.expr(f"IF(product_key IS NULL, 0.5D, {share})"))
+        .select("arrival_day", "positive", "negative", "score")
     )

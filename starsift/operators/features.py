@@ -79,7 +79,7 @@ def fit_idf(
 
 
 def tfidf(df: DataFrame, key: str, idf: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """``weight`` per ``key`` and ``bucket``: the count times the ``fit_idf`` weight, unnormalised."""
+    """``weight`` per ``key`` and ``bucket``: the count times its ``fit_idf``, not normalised."""
     weights = idf.select("bucket", "idf")
     if num_features <= _MAX_BROADCAST_BUCKETS:
         weights = F.broadcast(weights)

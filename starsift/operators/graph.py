@@ -7,10 +7,12 @@ are salted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import accumulate, count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ _HOPS_PER_PASS = 4
 # How many times the work of following one link a longer stride may cost.
 _MAX_STRIDE_COST = 16
 
+# A fragment of the graph with at most this many links is finished inside one task.
+_MAX_FRAGMENT_LINKS = 50_000
+
 
 def category_closure(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every ``url`` that the seeds' ``url`` values reach, themselves included, with its ``depth``.
@@ -30,8 +35,9 @@ def category_closure(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     Other columns of ``seeds`` name separate walks; without any, all seeds share one walk. The
     depth is the fewest links from a seed of the walk.
     """
-    links = edges.selectExpr("stack(2, parent_url, child_url, child_url, child_url) AS (url, target)")
-    steps = materialize(links.union(seeds.select("url", "url")).distinct())
+    onward_and_in_place = "stack(2, parent_url, child_url, child_url, child_url) AS (url, target)"
+    steps = edges.selectExpr(onward_and_in_place).union(seeds.select("url", "url"))
+    steps = materialize(steps.distinct())
     depths = _spread_least(
         seeds.withColumn("value", F.lit(0)),
         steps,
@@ -75,27 +81,65 @@ def cycles(edges: DataFrame) -> DataFrame:
     """Every ``url`` on a cycle, with the least URL and the size of its strongly connected group.
 
     Listing who reaches whom would be quadratic in a large group, so each URL only learns the
-    least pseudo-random label above it and the least below it. Where the two agree, the URL shares
-    a cycle with the label's owner and its group is settled. Links between URLs whose labels differ
-    lie on no cycle and are dropped. That shatters the rest, so few attempts are needed.
+    least pseudo-random label above it and the least below it. Links between URLs whose labels
+    differ lie on no cycle, and dropping them shatters the graph into fragments. A fragment whose
+    two labels agree is one group, however large. Of the others, small ones are finished by one
+    task each, and large ones are shattered again.
     """
     links = materialize(edges.select("parent_url", "child_url").distinct())
     hubs = Salting(_link_ends(links), "url")
-    settled = []
-    for attempt in count():
-        inner = materialize(_links_within(links, _least_labels(links, hubs, attempt), hubs))
-        settled.append(inner.where("above = below").selectExpr("parent_url AS url", "above AS pivot"))
-        links = inner.where("above != below").select("parent_url", "child_url")
+    found = []
+    for seed in count():
+        fragments = _fragments(links, _least_labels(links, hubs, seed), hubs)
+        unsettled, small = fragments.where("above != below"), F.col("links") <= _MAX_FRAGMENT_LINKS
+        by_fragment = unsettled.where(small).groupBy("fragment")
+        found += [
+            fragments.where("above = below").selectExpr("parent_url AS url", "above AS pivot"),
+            by_fragment.applyInArrow(_groups_within, "url string, pivot string"),
+        ]
+        links = unsettled.where(~small).select("parent_url", "child_url")
         if links.isEmpty():
             break
 
-    members = reduce(DataFrame.union, settled).distinct()
+    members = materialize(reduce(DataFrame.union, found).distinct())
     groups = members.groupBy("pivot").agg(
         F.min("url").alias("group_url"), F.count("*").alias("group_size")
     )
     return salted_join(members, groups, "pivot", ["url"]).drop("pivot")
 
 
+def _spread_least(
+    state: DataFrame,
+    steps: DataFrame,
+    hubs: Salting,
+    passed_on: str = "value",
+    match: Sequence[str] = (),
+) -> DataFrame:
+    """Send each ``value`` from ``url`` to ``target`` until every URL holds the least it can get.
+
+    Every URL needs a step to itself, which carries its own value along; that way the state occurs
+    once in a hop's plan, and hops can be chained. Further columns of ``state`` keep values apart,
+    and those in ``match`` also choose the steps.
+    """
+    apart = [name for name in state.columns if name not in ("url", "value")]
+    least = F.expr(f"min({passed_on}) AS least")
+    own = F.expr("min(value) FILTER (WHERE url = target) AS own")
+    result = [*apart, "target AS url", "least AS value", "least IS DISTINCT FROM own AS changed"]
+    state = state.withColumn("changed", F.lit(True))
+    while True:
+        for _ in range(_HOPS_PER_PASS):
+            state = (
+                hubs.join(steps, state, ["target"], also_on=match)
+                .where("changed OR url = target")
+                .groupBy(*apart, "target")
+                .agg(least, own)
+                .selectExpr(*result)
+            )
+        state = checkpoint(state)
+        if state.where("changed").isEmpty():
+            return state.drop("changed")
+
+
 def _affordable_stride(heads: DataFrame, tails: DataFrame) -> int:
     """By how many links ``heads`` can be extended at once; 0 if they lead nowhere.
 
@@ -114,8 +158,13 @@ def _affordable_stride(heads: DataFrame, tails: DataFrame) -> int:
     return sum(total <= _MAX_STRIDE_COST * totals[0] for total in totals)
 
 
+def _link_ends(links: DataFrame) -> DataFrame:
+    ends = "stack(2, true, parent_url, child_url, false, child_url, parent_url)"
+    return links.selectExpr("*", f"{ends} AS (is_parent, url, other)")
+
+
 def _least_labels(links: DataFrame, hubs: Salting, seed: int) -> DataFrame:
-    """Per ``url``, the least label among the URLs ``above`` it and ``below`` it, itself included."""
+    """Per ``url``, the least label of itself and the URLs ``above`` it, and likewise ``below``."""
     both_ways = "stack(3, is_parent, other, true, url, false, url) AS (down, target)"
     steps = checkpoint(_link_ends(links).selectExpr("url", both_ways).distinct())
     own = steps.where("url = target").selectExpr(
@@ -131,43 +180,43 @@ def _least_labels(links: DataFrame, hubs: Salting, seed: int) -> DataFrame:
     )
 
 
-def _links_within(links: DataFrame, labels: DataFrame, hubs: Salting) -> DataFrame:
-    """The links whose two ends have the same labels, with those labels."""
-    return (
+def _fragments(links: DataFrame, labels: DataFrame, hubs: Salting) -> DataFrame:
+    """The links whose ends have equal labels, with their ``fragment`` and its ``links``."""
+    inner = materialize(
         hubs.join(_link_ends(links), labels, ["other"])
         .groupBy("parent_url", "child_url", "above", "below")
         .count()
         .where("count = 2")
+        .withColumn("fragment", F.xxhash64("above", "below"))
     )
-
-
-def _link_ends(links: DataFrame) -> DataFrame:
-    ends = "stack(2, true, parent_url, child_url, false, child_url, parent_url)"
-    return links.selectExpr("*", f"{ends} AS (is_parent, url, other)")
-
-
-def _spread_least(
-    state: DataFrame,
-    steps: DataFrame,
-    hubs: Salting,
-    passed_on: str = "value",
-    match: Sequence[str] = (),
-) -> DataFrame:
-    """Send each ``value`` from ``url`` to ``target`` until every URL holds the least it can get.
-
-    Every URL needs a step to itself, which carries its own value along; that way the state occurs
-    once in a hop's plan, and hops can be chained. Further columns of ``state`` keep values apart,
-    and those in ``match`` also choose the steps.
-    """
-    apart = [name for name in state.columns if name not in ("url", "value")]
-    least = F.expr(f"min({passed_on}) AS least")
-    own = F.expr("min(value) FILTER (WHERE url = target) AS own")
-    result = [*apart, "target AS url", "least AS value", "least IS DISTINCT FROM own AS changed"]
-    state = state.withColumn("changed", F.lit(True))
-    while True:
-        for _ in range(_HOPS_PER_PASS):
-            sent = hubs.join(steps, state, ["target"], also_on=match).where("changed OR url = target")
-            state = sent.groupBy(*apart, "target").agg(least, own).selectExpr(*result)
-        state = checkpoint(state)
-        if state.where("changed").isEmpty():
-            return state.drop("changed")
+    sizes = inner.groupBy("fragment").agg(F.count("*").alias("links"))
+    return materialize(salted_join(inner, sizes, "fragment", ["parent_url", "child_url"]))
+
+
+def _groups_within(fragment: pa.Table) -> pa.Table:
+    """The URLs on cycles, each with a ``pivot`` that names its group (Kosaraju's algorithm)."""
+    links = list(zip(fragment["parent_url"].to_pylist(), fragment["child_url"].to_pylist()))
+    children, parents = defaultdict(list), defaultdict(list)
+    for parent, child in links:
+        children[parent].append(child)
+        parents[child].append(parent)
+
+    seen = set()
+    finished = [url for parent, _ in links for url in _post_order(parent, children, seen)]
+    seen = set()
+    pivots = {url: top for top in reversed(finished) for url in _post_order(top, parents, seen)}
+    urls = list({parent for parent, child in links if pivots[parent] == pivots[child]})
+    columns = {"url": urls, "pivot": [f"within {pivots[url]}" for url in urls]}
+    return pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string())))
+
+
+def _post_order(start: str, links: Mapping[str, list[str]], seen: set[str]) -> Iterator[str]:
+    """The URLs not yet ``seen`` that ``start`` leads to, each after those below it."""
+    pending = [(start, False)]
+    while pending:
+        url, explored = pending.pop()
+        if explored:
+            yield url
+        elif url not in seen:
+            seen.add(url)
+            pending += [(url, True), *((target, False) for target in links[url])]

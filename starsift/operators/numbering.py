@@ -1,4 +1,4 @@
-"""Running totals and row numbers over a whole table or a huge group, without sorting it in one task.
+"""Running totals and row numbers over a whole table or a huge group, shared among many tasks.
 
 The 64 bits of the ordering column are cut into three levels of nested ranges. A row is ranked only
 within its smallest range, and the totals of the ranges before it are added. Since ordering values
@@ -13,17 +13,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The innermost ranges span 2^18 values; the next level and the remaining top one have 2^23 each.
+# A smallest range spans 2^18 values and a middle one 2^23 of those. The one window above them
+# sees a row for every 2^41 values, which for real offsets is a single row.
 _LEVEL_BITS = (18, 23)
 
 
-def with_running_total(
-    df: DataFrame, value: str, order: str, by: Sequence[str] = (), levels=_LEVEL_BITS
-) -> DataFrame:
+def with_running_total(df: DataFrame, value: str, order: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``before``, the sum of ``value`` over the rows of lesser ``order``, and ``total``.
 
-    Both are taken within each group of ``by``, where the integer ``order`` must be unique.
+    Both are taken within each group of the non-null columns ``by``, in which the integer ``order``
+    must be unique.
     """
+    return _totals(df, value, order, by, _LEVEL_BITS)
+
+
+def with_position(df: DataFrame, order: str, by: Sequence[str] = (), start: int = 0) -> DataFrame:
+    """Add ``position``, the rank by the unique integer ``order``, and the group's ``total``."""
+    numbered = with_running_total(df, "1", order, by)
+    return numbered.withColumn("position", F.expr(f"before + {start}")).drop("before")
+
+
+def _totals(
+    df: DataFrame, value: str, order: str, by: Sequence[str], levels: Sequence[int]
+) -> DataFrame:
     if not levels:
         return df.selectExpr(
             "*",
@@ -37,7 +49,8 @@ def with_running_total(
     shifted = f"shiftright(coalesce(bigint({order}), 0), {levels[0]})"
     rows = df.selectExpr("*", f"{shifted} AS {range_id}")
     ranges = rows.groupBy(*group).agg(F.expr(f"sum({value}) AS _sum"))
-    starts = with_running_total(ranges, "_sum", range_id, by, levels[1:]).drop("_sum")
+    starts = _totals(ranges, "_sum", range_id, by, levels[1:]).drop("_sum")
+    # The window has already partitioned and sorted the rows as a merge join needs them.
     return (
         rows.selectExpr("*", f"{_sum_before(value, order, group)} AS _in_range")
         .join(starts.hint("merge"), group)
@@ -46,12 +59,6 @@ def with_running_total(
     )
 
 
-def with_position(df: DataFrame, order: str, by: Sequence[str] = (), start: int = 0) -> DataFrame:
-    """Add ``position``, the row's rank by the unique integer ``order``, and the group's ``total``."""
-    numbered = with_running_total(df, "1", order, by)
-    return numbered.withColumn("position", F.expr(f"before + {start}")).drop("before")
-
-
 def _partition(by: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(by)}" if by else ""
 

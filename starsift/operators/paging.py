@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions import strict_json
 from starsift.functions.barrier import compute_once
-from starsift.operators.skew import Salting
+from starsift.operators.skew import Salting, salted_join
 
 # Pages meet their key's stop in blocks of this many, so a very long run is shared among tasks.
 PAGES_PER_BLOCK = 256
@@ -75,7 +75,8 @@ def stops(pages: DataFrame, key: str) -> DataFrame:
 
 def with_stop(owners: DataFrame, responses: DataFrame, key: str) -> DataFrame:
     """Add the ``stops`` columns to ``owners``; a key never asked for stops at a missing page 1."""
-    found = owners.join(stops(page_states(responses, key), key), key, "left")
+    stopped = stops(page_states(responses, key), key)
+    found = salted_join(owners, stopped, key, owners.columns, "left")
     return found.fillna({"stop_page": 1, "attempts": 0, "stop_reason": "missing"})
 
 
@@ -110,7 +111,7 @@ def requested_pages(stopped: DataFrame) -> DataFrame:
 
 
 def stop_audit(responses: DataFrame, key: str) -> DataFrame:
-    """Per key: the pages and items kept, why paging stopped, and the good pages lost behind that."""
+    """Per key: the pages and items kept, why paging stopped, and the good pages lost after it."""
     pages = page_states(responses, key)
     runs = _blocks_to_stop(stops(pages, key).select(key, "stop_page", "stop_reason"))
     return (

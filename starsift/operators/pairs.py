@@ -81,7 +81,9 @@ def count_chunks(
     return cut_chunks(df, order, size, by).where("released").drop("released")
 
 
-def consecutive_batches(df: DataFrame, order: str = "msg_offset", size: int = BATCH_SIZE) -> DataFrame:
+def consecutive_batches(
+    df: DataFrame, order: str = "msg_offset", size: int = BATCH_SIZE
+) -> DataFrame:
     """Add ``batch_id`` to rows taken ``size`` at a time; an incomplete last batch is left out."""
     return (
         with_position(df, order)
@@ -112,7 +114,7 @@ def distinct_batches(pairs: DataFrame, batch_size: int = BATCH_SIZE) -> DataFram
 def training_schedule(
     chunks: DataFrame, batch_size: int = BATCH_SIZE, epochs: int = EPOCHS
 ) -> DataFrame:
-    """Per chunk of parsed messages: its ``last_offset``, ``pairs`` and the steps to train on them."""
+    """Per chunk of parsed messages: its ``last_offset``, ``pairs`` and steps of training."""
     steps = f"(pairs DIV {batch_size})"
     return (
         chunks.groupBy("chunk_id")

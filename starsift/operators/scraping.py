@@ -174,7 +174,9 @@ class _Page(HTMLParser):
         self._open = [self.root]
         self._open_tags = Counter()
         self.feed(html)
-        self.close()
+        # As in a browser, a tag or comment that never ends is dropped and not read as text.
+        if not self.rawdata.startswith("<"):
+            self.close()
 
     def handle_starttag(self, tag, attrs):
         # Of a repeated attribute the first counts.

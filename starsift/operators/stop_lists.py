@@ -31,7 +31,8 @@ MAX_SHIPPED_ENTRY_CHARS = 200
 
 def builtin_stop_list(spark: SparkSession, language: str = "english") -> DataFrame:
     """One of the stop lists that MLlib ships, in the form that the functions here take."""
-    return literal_table(spark, "phrase string", zip(StopWordsRemover.loadDefaultStopWords(language)))
+    words = StopWordsRemover.loadDefaultStopWords(language)
+    return literal_table(spark, "phrase string", zip(words))
 
 
 def stop_entries(stop_list: DataFrame) -> DataFrame:

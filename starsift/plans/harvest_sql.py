@@ -23,7 +23,8 @@ answers AS (
     FROM responses GROUP BY ALL),
 url_parts AS (
     SELECT line_no,
-        regexp_extract(regexp_replace(line, {_PADDING}), '/([^/]+)/c([0-9]+)$', ['slug', 'id']) AS part
+        regexp_extract(regexp_replace(line, {_PADDING}), '/([^/]+)/c([0-9]+)$',
+                       ['slug', 'id']) AS part
     FROM category_urls),
 url_lines AS (
     SELECT line_no, regexp_replace(part.slug, {_PADDING}) AS category, part.id AS category_key
@@ -35,7 +36,8 @@ listed AS (
     FROM categories JOIN kept_items ON api = 'listing' AND request_key = category_key
     WHERE json_type(item, '$.url_path') = 'VARCHAR'),
 new_lists AS (
-    SELECT category, row_number() OVER (PARTITION BY category ORDER BY page_no, item_no) AS position,
+    SELECT category,
+        row_number() OVER (PARTITION BY category ORDER BY page_no, item_no) AS position,
         category_key, page_no, url_path
     FROM listed WHERE regexp_full_match(url_path, '[^\r\n]+'))"""
 
@@ -131,7 +133,8 @@ totals AS (
 SELECT t.api, t.request_key, kept_pages, kept_items, coalesce(reason, 'missing') AS stop_reason,
     lost_pages, lost_items
 FROM totals t
-LEFT JOIN answers a ON a.api = t.api AND a.request_key = t.request_key AND page_no = kept_pages + 1"""
+LEFT JOIN answers a
+    ON a.api = t.api AND a.request_key = t.request_key AND page_no = kept_pages + 1"""
 
 PRODUCT_ID_AUDIT = r"""
 SELECT file_name, line_no,

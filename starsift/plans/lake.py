@@ -22,12 +22,10 @@ def merge_topic_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.add_missing(reviews.flatten_reviews(reviews.clean_messages(messages)))
 
     known = read_table(spark, data_dir, "review_lake").selectExpr("review_id", "'lake' AS origin")
-    return (
-        lake.read()
-        .select("review_id", "arrival_day", "product_key", "review_created_date", "rating", "content")
-        .join(known, "review_id", "left")
-        .fillna({"origin": "topic"})
+    merged = lake.read().select(
+        "review_id", "arrival_day", "product_key", "review_created_date", "rating", "content"
     )
+    return merged.join(known, "review_id", "left").fillna({"origin": "topic"})
 
 
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +71,7 @@ def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products and reviews rolled up to each root, counted once despite cycles and shared children."""
+    """Products and reviews below each root, counted once despite cycles and shared children."""
     return ratings.tree_rollup(
         read_table(spark, data_dir, "root_categories"),
         scraping.page_links(read_table(spark, data_dir, "category_pages", spread=True)),

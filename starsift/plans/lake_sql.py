@@ -40,8 +40,8 @@ WITH {LIST_LINES}, {USABLE_REVIEWS},
 per_product AS (
     SELECT category, product_key, count(rating) AS n, count(*) FILTER (rating < 3) AS bad,
         sum(rating) AS stars
-    FROM (SELECT DISTINCT category, product_key FROM list_lines) LEFT JOIN usable USING (product_key)
-    GROUP BY ALL)
+    FROM (SELECT DISTINCT category, product_key FROM list_lines)
+    LEFT JOIN usable USING (product_key) GROUP BY ALL)
 SELECT category, count(product_key) AS products, count(*) FILTER (n > 0) AS reviewed_products,
     sum(n)::BIGINT AS reviews, sum(bad)::BIGINT AS negative, sum(stars) / sum(n) AS avg_rating,
     first(product_key ORDER BY bad DESC, product_key) FILTER (bad > 0) AS worst_product

@@ -28,7 +28,8 @@ FROM parsed GROUP BY ALL"""
 PAYLOAD_FIELD_PROFILE = f"""
 WITH RECURSIVE {RAW_MESSAGES},
 nodes AS (
-    SELECT msg_offset, NULL::VARCHAR AS field_path, doc::JSON AS node FROM parsed WHERE doc IS NOT NULL
+    SELECT msg_offset, NULL::VARCHAR AS field_path, doc::JSON AS node
+    FROM parsed WHERE doc IS NOT NULL
     UNION ALL
     SELECT msg_offset,
         CASE WHEN json_type(node) = 'ARRAY' THEN field_path

@@ -160,7 +160,9 @@ def stream_to_daily_model(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         ModelStore(spark, f"{root}/models").save(model, LOGISTIC.name, day)
         scored = classifiers.score(model, rows)
-    return scored.selectExpr("review_id AS msg_offset", "arrival_day", "label", "role", "probability")
+    return scored.selectExpr(
+        "review_id AS msg_offset", "arrival_day", "label", "role", "probability"
+    )
 
 
 def daily_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +185,7 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tune_and_score(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
     rows = _rows(spark, data_dir)
     store = ModelStore(spark, scratch_folder(spark, "models"))
-    store.save(classifiers.train_tuned(rows.where("role = 'train'"), family), family.name, _ALL_DAYS)
+    model = classifiers.train_tuned(rows.where("role = 'train'"), family)
+    store.save(model, family.name, _ALL_DAYS)
     scored = classifiers.score(store.load(family.name, _ALL_DAYS), rows)
     return scored.select("review_id", "label", "role", "probability", "prediction")

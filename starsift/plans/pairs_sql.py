@@ -14,7 +14,8 @@ numbered AS (
     FROM parsed WHERE doc IS NOT NULL),
 released AS (SELECT *, n // 300 AS chunk_id FROM numbered WHERE n // 300 < (total - 1) // 300),
 with_vectors AS (
-    SELECT msg_offset, positive, review_vec::DOUBLE[] AS review_vec, movie_vec::DOUBLE[] AS movie_vec
+    SELECT msg_offset, positive, review_vec::DOUBLE[] AS review_vec,
+        movie_vec::DOUBLE[] AS movie_vec
     FROM parsed
     WHERE list_bool_and(list_transform([review_vec, movie_vec], lambda v: coalesce(
         len(v) = 16 AND len(list_filter(v, lambda x: isfinite(x))) = 16
@@ -69,5 +70,6 @@ used AS (SELECT *, positive AS movie FROM with_vectors WHERE positive <> ''),
 films AS (SELECT movie, arg_min(movie_vec, msg_offset) AS vec FROM used GROUP BY movie)
 SELECT msg_offset, used.movie,
     (1 + count(*) FILTER (list_cosine_similarity(review_vec, other.vec)
-                          > list_cosine_similarity(review_vec, own.vec) + 1e-9))::INTEGER AS own_rank
+                          > list_cosine_similarity(review_vec, own.vec) + 1e-9))::INTEGER
+        AS own_rank
 FROM used JOIN films own USING (movie), films other GROUP BY ALL"""

@@ -97,5 +97,6 @@ landed AS (
 bodies AS (SELECT * EXCLUDE (payload), {JSON_OBJECT} AS doc FROM landed),
 responses AS (
     SELECT * EXCLUDE (doc),
-        CASE WHEN json_type(doc, '$.data') = 'ARRAY' THEN json_extract(doc, '$.data[*]') END AS items
+        CASE WHEN json_type(doc, '$.data') = 'ARRAY'
+             THEN json_extract(doc, '$.data[*]') END AS items
     FROM bodies)"""

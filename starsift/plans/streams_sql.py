@@ -20,7 +20,8 @@ FROM verdicts"""
 
 INGEST_TO_LAKE = f"""
 WITH {_VERDICTS},
-messages AS (SELECT line_id, file_name, status, landed_at AS arrived_at, line AS payload FROM verdicts),
+messages AS (
+    SELECT line_id, file_name, status, landed_at AS arrived_at, line AS payload FROM verdicts),
 {PARSE_MESSAGES}
 SELECT p.file_name, p.arrival_day, count(*) AS lines,
     count(*) FILTER (p.status = 'admitted') AS admitted,

@@ -48,7 +48,8 @@ WITH {USABLE_REVIEWS}, vocabulary AS (SELECT DISTINCT unnest(tokens) AS token FR
 {TOKEN_HASHES},
 widths AS (SELECT unnest([10, 50, 10000]) AS num_features),
 loads AS (
-    SELECT num_features, (hash % num_features + num_features) % num_features AS bucket, count(*) AS n
+    SELECT num_features, (hash % num_features + num_features) % num_features AS bucket,
+        count(*) AS n
     FROM hashes, widths GROUP BY ALL)
 SELECT num_features, coalesce(sum(n), 0)::BIGINT AS tokens, count(n) AS used_buckets,
     coalesce(sum(n) FILTER (n > 1), 0)::BIGINT AS colliding_tokens,

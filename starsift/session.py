@@ -21,24 +21,26 @@ _TASK_BYTES = 8 << 20
 
 
 def get_session(app_name: str = "starsift", master: str | None = None) -> SparkSession:
-    """Open a session that shows times in UTC. Everything else comes from ``spark-submit``."""
+    """Open a session that shows times in UTC. Resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``.
+    """The folder that ``spark.checkpoint.dir`` names, made ready for checkpoints.
 
     A local session without that setting gets a temporary folder. A cluster must name storage
     that every executor reaches and that outlives any of them.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="starsift-"))
-    return context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="starsift-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

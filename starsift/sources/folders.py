@@ -61,6 +61,10 @@ class Folder:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._handle).getLength()
 
+    def file_count(self) -> int:
+        """The number of files below this folder."""
+        return self._fs.getContentSummary(self._handle).getFileCount()
+
     def create(self) -> None:
         if not self.exists():
             self._fs.mkdirs(self._handle)

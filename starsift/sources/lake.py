@@ -49,7 +49,7 @@ class Lake:
 
     def file_counts(self) -> dict[str, int]:
         """The number of data files in each day's folder."""
-        return {_day(name): len((self.root / name).names()) for name in _day_folders(self.root)}
+        return {_day(name): (self.root / name).file_count() for name in _day_folders(self.root)}
 
     def append(self, reviews: DataFrame) -> None:
         """Add reviews to the folders of their days."""
@@ -85,7 +85,7 @@ class Lake:
         for name in _day_folders(self.root):
             if days is None or _day(name) in days:
                 needed = max(1, math.ceil((self.root / name).size() / file_bytes))
-                if needed < len((self.root / name).names()):
+                if needed < (self.root / name).file_count():
                     file_counts[_day(name)] = needed
         if not file_counts:
             return []
@@ -94,7 +94,8 @@ class Lake:
         rewritten = Lake(self.spark, (run / "new").path)
         self._in_files(file_counts).write.partitionBy(DAY).parquet(rewritten.root.path)
         before, after = (
-            dict(lake.read(file_counts).groupBy(DAY).count().collect()) for lake in (self, rewritten)
+            dict(lake.read(file_counts).groupBy(DAY).count().collect())
+            for lake in (self, rewritten)
         )
         if changed := [day for day in file_counts if before.get(day) != after.get(day)]:
             raise RuntimeError(f"the row counts of {changed} changed; no day was replaced")
@@ -124,7 +125,7 @@ class Lake:
         )
 
     def _locations(self) -> list[tuple[Folder, list[str]]]:
-        """Where day folders are: in the root, and in a compaction that has not finished its swap."""
+        """Where day folders are: in the root, and in a compaction that is still swapping."""
         swapping = [(run / "new", _day_folders(run / "old")) for _, run in self._compactions()]
         return [(self.root, _day_folders(self.root)), *swapping]
 

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.folders import Folder, read_parquet
-
-_ENTRY = re.compile(r"batches-(\d+)-(\d+)")
+from starsift.sources.folders import Folder, literal_table
 
 
 class RunningTable:
     """Mergeable rows per key, such as sums or the latest version, over all batches so far.
 
-    ``merge`` combines rows of equal key and must be associative. A batch stores only its own
-    merged rows, so its cost does not depend on the table's size, and no executor holds state.
-    Every ``fan_in`` batches are folded into one entry, every ``fan_in`` of those into a larger
-    one, and so on, which keeps both reading and rewriting logarithmic in the number of batches.
+    ``merge`` combines rows of equal key and must be associative. Each batch publishes one entry,
+    ``batches-<first>-<last>``, and no executor holds state.
+
+    With a ``fan_in`` of 1 every entry is the whole table, which suits small tables. Otherwise an
+    entry usually holds only its own batch, so that a batch's cost does not depend on the table's
+    size. Every ``fan_in`` batches are folded into one entry, every ``fan_in`` of those into a
+    larger one, and so on, which keeps reading and rewriting logarithmic in the number of batches.
     """
 
     def __init__(
@@ -27,7 +27,7 @@ class RunningTable:
         root: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        fan_in: int = 8,
+        fan_in: int,
     ):
         self._spark = spark
         self._root = Folder(spark, root)
@@ -41,25 +41,31 @@ class RunningTable:
         return f"{self._root.path}/_checkpoint"
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table. A batch that is already in it changes nothing."""
-        span = 1
-        while (batch_id + 1) % (span * self._fan_in) == 0:
-            span *= self._fan_in
-        first = batch_id + 1 - span
-        if span > 1:
+        """Upsert a batch into the table. A batch that is already in it changes nothing."""
+        first = self._first_in_entry(batch_id)
+        if first < batch_id:
             rows = rows.unionByName(self._stored(first, batch_id - 1))
         self._root.publish(f"batches-{first}-{batch_id}", self._merge(rows).write.parquet)
 
     def read(self) -> DataFrame:
-        return self._merge(self._stored())
+        lasts = [int(name.rpartition("-")[2]) for name in self._root.names()]
+        if not lasts:
+            return literal_table(self._spark, self._schema)
+        return self._merge(self._stored(0, max(lasts)))
+
+    def _first_in_entry(self, last: int) -> int:
+        if self._fan_in == 1:
+            return 0
+        span = 1
+        while (last + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return last + 1 - span
 
-    def _stored(self, first: int = 0, last: float = float("inf")) -> DataFrame:
-        """Batches ``first`` to ``last``, each from the widest entry that holds it."""
-        matches = filter(None, map(_ENTRY.fullmatch, self._root.names()))
-        widest_first = sorted((int(match[1]), -int(match[2]), match[0]) for match in matches)
-        paths, upcoming = [], first
-        for start, minus_end, name in widest_first:
-            if upcoming <= start and -minus_end <= last:
-                paths.append(f"{self._root.path}/{name}")
-                upcoming = 1 - minus_end
-        return read_parquet(self._spark, self._schema, *paths)
+    def _stored(self, first: int, last: int) -> DataFrame:
+        """The batches ``first`` to ``last``, from the fewest entries that hold them."""
+        paths = []
+        while last >= first:
+            start = self._first_in_entry(last)
+            paths.append(f"{self._root.path}/batches-{start}-{last}")
+            last = start - 1
+        return self._spark.read.schema(self._schema).parquet(*paths)

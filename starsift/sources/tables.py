@@ -44,4 +44,5 @@ def table_lake(spark: SparkSession, data_dir: str, root: str) -> Lake:
 
 def latest_day(spark: SparkSession, data_dir: str) -> str:
     """The greatest arrival day of the archive table; empty text if it has no rows."""
-    return read_table(spark, data_dir, "review_lake").selectExpr("max(arrival_day)").first()[0] or ""
+    archive = read_table(spark, data_dir, "review_lake")
+    return archive.selectExpr("max(arrival_day)").first()[0] or ""

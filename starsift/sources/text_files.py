@@ -26,6 +26,7 @@ _PLAIN = {
 # Ranges hold equal numbers of lines but not of files, so finer ones even out the work.
 _TASKS_PER_SHARE = 3
 
+_PART = r"/part-\d+-[^/]*\z"
 _LINE = "file_name string, line_no bigint, line string"
 _CONTENTS = "file_name string, version int"
 
@@ -66,28 +67,28 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
     ``line_no`` counts from 1 within a file and ``position`` from 0 over all files, oldest first.
     ``landed_at`` comes from a folder ``landed_at=<epoch microseconds>``, else from the file's time.
+    """
+    return _lines_of(_splits(lines), lines)
+
 
-    Lines are ranked only within their input split. The windows over whole files and over
-    everything see one row per split, no more than Spark's own file listing holds.
+def _splits(lines: DataFrame) -> DataFrame:
+    """One row per input split, with the numbers of lines before it in its file and overall.
+
+    These windows see no more rows than Spark's own file listing holds.
     """
-    is_part = F.col("path").rlike(r"/part-\d+-[^/]*\z")
+    is_part = F.col("path").rlike(_PART)
+    landed = F.timestamp_micros(_number_after("/landed_at="))
     splits = (
         lines.groupBy("path", "split_start", "modified")
         .count()
-        .withColumns(
-            {
-                "file": F.regexp_replace("path", r"/part-\d+-[^/]*\z", ""),
-                "part": F.when(is_part, _number_after("/part-")),
-                "landed_at": F.coalesce(
-                    F.timestamp_micros(_number_after("/landed_at=")), "modified"
-                ),
-            }
-        )
+        .withColumn("file", F.regexp_replace("path", _PART, ""))
+        .withColumn("part", F.when(is_part, _number_after("/part-")))
+        .withColumn("landed_at", F.coalesce(landed, "modified"))
     )
     in_file = Window.partitionBy("file").orderBy("part", "path", "split_start")
     file_time = F.min("landed_at").over(Window.partitionBy("file"))
     overall = Window.orderBy(file_time, "file", "part", "path", "split_start")
-    starts = splits.select(
+    return splits.select(
         "path",
         "split_start",
         "landed_at",
@@ -95,19 +96,19 @@ def number_lines(lines: DataFrame) -> DataFrame:
         (F.sum("count").over(in_file) - F.col("count")).alias("before_in_file"),
         (F.sum("count").over(overall) - F.col("count")).alias("before_overall"),
     )
+
+
+def _lines_of(splits: DataFrame, lines: DataFrame) -> DataFrame:
+    """The numbered lines of ``splits``. A line is ranked only within its own split."""
     in_split = Window.partitionBy("path", "split_start").orderBy("scan_order")
     return (
-        lines.withColumn("scan_order", F.monotonically_increasing_id())
+        lines.select("path", "split_start", "line")
+        .withColumn("scan_order", F.monotonically_increasing_id())
         .withColumn("in_split", F.row_number().over(in_split))
-        .join(starts.hint("merge"), ["path", "split_start"])
-        .selectExpr(
-            "path",
-            "file_name",
-            "landed_at",
-            "before_in_file + in_split AS line_no",
-            "before_overall + in_split - 1 AS position",
-            "line",
-        )
+        .join(splits.hint("merge"), ["path", "split_start"])
+        .withColumn("line_no", F.expr("before_in_file + in_split"))
+        .withColumn("position", F.expr("before_overall + in_split - 1"))
+        .drop("path", "split_start", "scan_order", "in_split", "before_in_file", "before_overall")
     )
 
 
@@ -200,9 +201,9 @@ class TextFiles:
             return literal_table(self._spark, f"{_LINE}, version int")
         scanned = _scan(self._spark, [self._versions.path(number) for number in live])
         version = F.regexp_extract("path", r"/v(\d+)/[^/]+/[^/]+\z", 1).cast("int")
-        lines = number_lines(scanned).withColumn("version", version)
-        in_force = lines.join(contents, ["file_name", "version"], "left_semi")
-        return in_force.select("file_name", "line_no", "line", "version")
+        splits = _splits(scanned).withColumn("version", version)
+        in_force = splits.join(contents, ["file_name", "version"], "left_semi")
+        return _lines_of(in_force, scanned).select("file_name", "line_no", "line", "version")
 
     def _contents(self, number: int) -> DataFrame:
         if not number:

@@ -42,7 +42,7 @@ class Chunker:
         interval: str | None = None,
         on_release: Callable[[Batch], None] | None = None,
     ) -> StreamingQuery:
-        """Start chunking; ``on_release`` gets the messages of the chunks that each batch completes."""
+        """Start chunking; ``on_release`` gets the messages of the chunks that a batch ends."""
 
         def handle(batch: Batch) -> None:
             with cached(batch.rows) as parsed:

@@ -40,8 +40,8 @@ class Gateway:
     ) -> StreamingQuery:
         def handle(batch: Batch) -> None:
             offset = F.col("position") + self._first_offset(batch.id)
-            lines = admit_payloads(number_lines(batch.rows), "line").withColumn("msg_offset", offset)
-            with cached(lines.drop("path", "position")) as judged:
+            lines = number_lines(batch.rows).withColumn("msg_offset", offset).drop("position")
+            with cached(admit_payloads(lines, "line")) as judged:
                 messages = judged.where("status = 'admitted'").selectExpr(
                     "msg_offset", "product_key", "landed_at AS arrived_at", "line AS payload"
                 )

@@ -29,8 +29,9 @@ class LiveScores:
         def append(batch: Batch) -> None:
             self._table.publish(batch.key, batch.rows.write.parquet)
 
-        reviews = with_label(clean_messages(source.stream())).select("msg_offset", "label", "content")
-        return start(score(model, reviews).drop("content"), append, self._checkpoint, interval)
+        scored = score(model, with_label(clean_messages(source.stream())))
+        scores = scored.select("msg_offset", "label", "probability", "prediction")
+        return start(scores, append, self._checkpoint, interval)
 
     def read(self) -> DataFrame:
         return read_parquet(self._table.spark, SCORE, self._table.path)

@@ -23,8 +23,11 @@ class View:
 
     schema: str
 
+    # Views with a row per day or bucket are rewritten whole; larger ones fold their batches.
+    fan_in = 1
+
     def __init__(self, spark: SparkSession, root: str):
-        self._table = RunningTable(spark, f"{root}/table", self.schema, self._merge)
+        self._table = RunningTable(spark, f"{root}/table", self.schema, self._merge, self.fan_in)
 
     def start(self, source: Topic, interval: str | None = None) -> StreamingQuery:
         return start(self._rows(source.stream()), self._add, self._table.checkpoint, interval)
@@ -62,6 +65,7 @@ class NegativeBursts(View):
     """Products whose reviews are mostly negative within 24 hours, looked at every 6 hours."""
 
     schema = "product_key string, period_start timestamp, reviews bigint, negative bigint"
+    fan_in = 8
     window, slide, min_reviews = "24 hours", "6 hours", 3
 
     def read(self) -> DataFrame:
@@ -108,6 +112,7 @@ class LatestReviews(View):
         "id bigint, msg_offset bigint, arrived_at timestamp, rating int, content string, "
         "messages bigint"
     )
+    fan_in = 8
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

@@ -119,12 +119,12 @@ def test_daily_training_replaces_models_only_on_request(spark, tmp_path):
     lake, previews = Lake(spark, f"{tmp_path}/lake"), []
     lake.append(frame(spark, "review_lake", planted() + planted(50, "2024-06-02", first_id=900)))
 
-    def run(day="2024-06-01", **options):
+    def run(day="2024-06-01", overwrite=False):
         def preview(family, rows):
             previews.append((family, rows.count()))
 
         places = lake.root.path, day, f"{tmp_path}/models"
-        return training.daily_training(spark, *places, families=UNTUNED[:1], preview=preview, **options)
+        return training.daily_training(spark, *places, overwrite, UNTUNED[:1], preview)
 
     first = run().first()
     assert first.usable_rows == 200 and first.auc > 0.85 and previews == [("logistics", 5)]
@@ -139,7 +139,8 @@ def test_daily_training_replaces_models_only_on_request(spark, tmp_path):
 def test_backfill_skips_thin_days_and_resumes(spark, tmp_path):
     lake, models = Lake(spark, f"{tmp_path}/lake"), tmp_path / "models"
     unusable = [(999, None, None, None, None, START, "day3")]
-    lake.append(frame(spark, "review_lake", planted(80, "day1") + planted(30, "day2", [5], 100) + unusable))
+    one_class = planted(30, "day2", [5], first_id=100)
+    lake.append(frame(spark, "review_lake", planted(80, "day1") + one_class + unusable))
     training.backfill(spark, lake.root.path, str(models), UNTUNED[0])
     finished = data_files(models)
 
@@ -202,7 +203,8 @@ def test_tuning_reports_on_the_sample_lake(spark, sample_dir):
     means = report.groupBy("num_features", "reg_param", "chosen").agg(F.avg("auc").alias("auc"))
     winner = means.orderBy(F.desc("auc")).first()
     assert winner.chosen and winner.auc >= 0.78
-    areas = {row.num_features: row.auc for row in queries.feature_width_sweep(spark, sample_dir).collect()}
+    sweep = queries.feature_width_sweep(spark, sample_dir).collect()
+    areas = {row.num_features: row.auc for row in sweep}
     assert areas[10] >= 0.65 and min(areas[50], areas[10_000]) >= 0.75
 
 

@@ -22,11 +22,13 @@ def test_from_root_urls_to_a_model(spark, tmp_path):
     (tmp_path / "roots.txt").write_text("/home/c1\n")
     link = '<div class="TreeSubItem"><a href="/lamps/c2">Lamps</a></div>'
     write_table(tmp_path, "category_pages", [(1, "/home/c1", START, link)])
-    write_table(tmp_path, "listing_responses", [(1, "2", 1, START, '{"data":[{"url_path":"a-p3.html"}]}')])
+    listing = '{"data":[{"url_path":"a-p3.html"}]}'
+    write_table(tmp_path, "listing_responses", [(1, "2", 1, START, listing)])
     write_table(tmp_path, "review_responses", [(1, "3", 1, START, json.dumps({"data": reviews}))])
 
     run("discover", tmp_path / "roots.txt", tmp_path / "category_pages.parquet", harvest)
-    run("product-lists", harvest / "categories/v000001", tmp_path / "listing_responses.parquet", harvest)
+    urls = harvest / "categories/v000001"
+    run("product-lists", urls, tmp_path / "listing_responses.parquet", harvest)
     run("review-dumps", tmp_path / "review_responses.parquet", harvest)
     run("ingest", harvest / "review_dumps", flow)
     run("merge", flow / "topics/committed-raw", flow / "lake")

@@ -1,12 +1,16 @@
 import random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from starsift.operators import graph, ratings, skew
 from tests import brute_force
 from tests.support import frame, in_order, rows_of
 
 EDGE = "parent_url string, child_url string"
+SEED = "url string"
 
 
 def tangle():
@@ -19,6 +23,13 @@ def tangle():
     return [*ring, *ring, *hub, *noise, *small, ("r5", "hub"), ("sink", "z")]
 
 
+def cycle_groups(edges):
+    urls = {url for edge in edges for url in edge}
+    below = {u: brute_force.depths_from(edges, [c for p, c in edges if p == u]) for u in urls}
+    groups = {url: {other for other in below[url] if url in below[other]} for url in urls}
+    return {url: group for url, group in groups.items() if group}
+
+
 @pytest.fixture(params=[10, 1000], ids=["salted", "plain"])
 def edges(request, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", request.param)
@@ -27,7 +38,7 @@ def edges(request, monkeypatch):
 
 def test_closure_gives_the_fewest_links_from_any_seed(spark, edges):
     seeds = ["r0", "r0", "y", "unlinked"]
-    reached = graph.category_closure(frame(spark, EDGE, edges), frame(spark, "url string", zip(seeds)))
+    reached = graph.category_closure(frame(spark, EDGE, edges), frame(spark, SEED, zip(seeds)))
     assert rows_of(reached) == in_order(brute_force.depths_from(edges, seeds).items())
 
 
@@ -41,19 +52,27 @@ def test_descendants(spark, edges):
     assert rows_of(graph.descendants(frame(spark, EDGE, edges))) == in_order(expected)
 
 
-def test_cycles(spark, edges):
-    urls = {url for edge in edges for url in edge}
-    below = {u: brute_force.depths_from(edges, [c for p, c in edges if p == u]) for u in urls}
-    groups = {url: [other for other in below[url] if url in below[other]] for url in urls}
-    expected = [(url, min(group), len(group)) for url, group in groups.items() if group]
+def test_cycles(spark, edges, monkeypatch):
+    # The salted run has to shatter every fragment; the plain one finishes them in tasks.
+    monkeypatch.setattr(graph, "_MAX_FRAGMENT_LINKS", 0 if skew.ROWS_PER_SALT == 10 else 1000)
+    expected = [(url, min(group), len(group)) for url, group in cycle_groups(edges).items()]
     assert rows_of(graph.cycles(frame(spark, EDGE, edges))) == in_order(expected)
 
 
+@given(st.lists(st.tuples(*[st.sampled_from("abcdefgh")] * 2), min_size=1, max_size=14))
+@settings(deadline=None, derandomize=True, database=None)
+def test_groups_within_a_fragment(edges):
+    fragment = pa.table(list(zip(*edges)), ["parent_url", "child_url"])
+    pivots = dict(rows_of(graph._groups_within(fragment)))
+    groups = {url: {other for other in pivots if pivots[other] == pivots[url]} for url in pivots}
+    assert groups == cycle_groups(edges)
+
+
 def test_walks_without_links(spark):
     nothing = frame(spark, EDGE, [])
     assert graph.cycles(nothing).isEmpty()
     assert graph.descendants(nothing).isEmpty()
-    assert rows_of(graph.category_closure(nothing, frame(spark, "url string", [("a",)]))) == [("a", 0)]
+    assert rows_of(graph.category_closure(nothing, frame(spark, SEED, [("a",)]))) == [("a", 0)]
 
 
 def test_rollup_counts_everything_once_per_root(spark):
@@ -73,7 +92,11 @@ def test_rollup_counts_everything_once_per_root(spark):
         frame(spark, "product_lists", lists),
         frame(spark, "product_key string, rating int, content string", reviews),
     )
-    assert rows_of(rollup) == [("/a/c1", 4, 2, 2, 1), ("/b/c3", 1, 2, 2, 1), ("/none/c9", 1, 0, 0, 0)]
+    assert rows_of(rollup) == [
+        ("/a/c1", 4, 2, 2, 1),
+        ("/b/c3", 1, 2, 2, 1),
+        ("/none/c9", 1, 0, 0, 0),
+    ]
 
 
 def test_descendants_fall_back_to_single_links_where_strides_cost_too_much(spark, monkeypatch):

@@ -2,7 +2,6 @@
 
 import json
 import random
-from pathlib import Path
 
 import pytest
 
@@ -31,7 +30,7 @@ def responses(monkeypatch):
     monkeypatch.setattr(paging, "PAGES_PER_BLOCK", 4)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
     chance = random.Random(9)
-    bodies = [*FAILURES, '{"data":[]}', '{"data":[1]} x', *[f'{{"data":{[0] * n}}}' for n in range(1, 15)]]
+    bodies = [*FAILURES, '{"data":[1]} x', *(json.dumps({"data": [0] * n}) for n in range(15))]
     rows = [
         (fetch_id, f"k{chance.randrange(30)}", chance.randint(-1, 6), START, chance.choice(bodies))
         for fetch_id in range(400)
@@ -82,7 +81,8 @@ def test_requests_run_up_to_the_stop_page(spark, responses):
 
 
 def test_the_last_well_formed_line_of_a_category_wins(spark):
-    lines = ["/a/c1", "\thttps://x/ a /c02 ", "/a/c3/", "/a/c4?x", "b/c5", "/ /c6", "/b/c", "", "/A/c7"]
+    lines = ["/a/c1", "\thttps://x/ a /c02 ", "/A/c7"]
+    lines += ["/a/c3/", "/a/c4?x", "b/c5", "/ /c6", "/b/c", ""]
     chosen = catalogue.categories_to_harvest(frame(spark, "category_urls", enumerate(lines)))
     assert rows_of(chosen) == [("A", "7"), ("a", "02")]
 
@@ -135,8 +135,8 @@ def test_dumps_keep_the_line_numbers_and_item_places(spark, tmp_path):
 
 
 def test_harvest_to_lake_can_be_rerun_and_its_dumps_ingested(spark, tmp_path):
-    items = [json.loads(review_json("très\nbien fait", rating, extra=[{"x": None}])) for rating in (1, 5)]
-    items.append({"content": "undated"})
+    payloads = [review_json("très\nbien fait", rating, extra=[{"x": None}]) for rating in (1, 5)]
+    items = [*map(json.loads, payloads), {"content": "undated"}]
     tables = (
         frame(spark, "category_urls", [(1, "/a/c1"), (2, "/empty/c2")]),
         frame(spark, "listing_responses", [page(1, "1", 1, *paths("x-p7.html", "x", "x-p7.html"))]),
@@ -165,7 +165,7 @@ def test_lines_without_a_product_are_reported(spark, tmp_path):
 
 def test_pending_requests_are_written_one_per_line(spark, tmp_path):
     harvest = Harvest(spark, str(tmp_path))
-    lines = frame(spark, "product_lists", [("a", n, f"x-p{key}.html") for n, key in enumerate("1123")])
+    lines = frame(spark, "product_lists", [("a", n, f"x-p{n % 3 + 1}.html") for n in range(4)])
     landed = [page(1, "1", 1, {}), (2, "1", 2, START, None), page(3, "2", 1)]
     harvest.write_pending_requests(lines, frame(spark, "review_responses", landed))
     assert "".join(path.read_text() for path in sorted(data_files(tmp_path))) == (
@@ -175,7 +175,7 @@ def test_pending_requests_are_written_one_per_line(spark, tmp_path):
 
 
 def test_discovery_replaces_the_category_list(spark, tmp_path):
-    harvest = Harvest(spark, str(Path(tmp_path) / "harvest"))
+    harvest = Harvest(spark, str(tmp_path))
     link = '<div class="TreeSubItem"><a href="/b/c2">b</a></div>'
     pages = frame(spark, "category_pages", [(1, "/z/c1", START, link), (2, "/b/c2", START, None)])
     harvest.discover_categories(frame(spark, "root_categories", [("/old/c0",)]), pages)

@@ -66,15 +66,18 @@ def test_each_partition_can_be_chunked_on_its_own(spark):
 def test_a_pair_needs_two_non_empty_strings(spark):
     texts = [("a", "a"), (" ", "b"), ("", "b"), ("a", None), (1, "b"), ("a", ["b"])]
     payloads = [json.dumps({"review": review, "movie": movie}) for review, movie in texts]
-    parsed = pairs.parse_pairs(frame(spark, "payload string", zip([*payloads, '{"Review":"a"}', None])))
-    assert rows_of(pairs.text_pairs(parsed).select("anchor", "positive")) == [(" ", "b"), ("a", "a")]
+    messages = frame(spark, "payload string", zip([*payloads, '{"Review":"a"}', None]))
+    found = pairs.text_pairs(pairs.parse_pairs(messages))
+    assert rows_of(found.select("anchor", "positive")) == [(" ", "b"), ("a", "a")]
 
 
 def test_only_whole_finite_non_zero_vectors_are_usable(spark):
-    endings = [[1.0], [-1.0], [0.0], [-0.0], [None], [math.nan], [math.inf], [-math.inf], [], [1.0] * 2]
+    last_values = [1.0, -1.0, 0.0, -0.0, None, math.nan, math.inf, -math.inf]
+    endings = [[], [1.0, 1.0], *([value] for value in last_values)]
     vectors = [None, *([fill] * 15 + end for end in endings for fill in (0.0, 1.0))]
     usable = frame(spark, "n int, v array<float>", enumerate(vectors)).where(pairs.is_vector("v"))
-    assert rows_of(usable.select("n")) == [(n,) for n, v in enumerate(vectors) if brute_force.is_vector(v)]
+    expected = [(n,) for n, vector in enumerate(vectors) if brute_force.is_vector(vector)]
+    assert rows_of(usable.select("n")) == expected
 
 
 def test_batches_are_full_and_share_no_text(spark):
@@ -99,7 +102,8 @@ def test_batches_are_full_and_share_no_text(spark):
 
 
 def test_ranking_loss_matches_brute_force(spark):
-    rows = film_reviews(16) + [(10**9 + n, START, None, [n + 1.0] * 16, [2.0] * 16) for n in range(11)]
+    rows = film_reviews(16)
+    rows += [(10**9 + n, START, None, [n + 1.0] * 16, [2.0] * 16) for n in range(11)]
     batched = pairs.consecutive_batches(frame(spark, "pair_messages", rows))
     assert_same_rows(
         rows_of(contrastive.ranking_loss(batched, ["batch_id"])),
@@ -123,7 +127,7 @@ def test_the_gradient_matches_finite_differences():
 
 def test_training_goes_on_from_the_saved_weights(spark, tmp_path):
     rows, store = film_reviews(240), WeightStore(spark, str(tmp_path))
-    train, too_few = frame(spark, "pair_messages", rows[:80]), frame(spark, "pair_messages", rows[:7])
+    train, too_few = (frame(spark, "pair_messages", rows[:count]) for count in (80, 7))
     assert (fit_vector_map(too_few, store) == np.eye(16)).all()
     first, second = fit_vector_map(train, store), fit_vector_map(train, store)
     assert mean_loss(rows[80:], first.T) < 0.7 * mean_loss(rows[80:], np.eye(16))
@@ -138,7 +142,7 @@ def test_ranks_match_brute_force(spark, ties_win, tile_rows):
     films = {f"film {n}": chance.integers(-1, 2, 3).astype(float).tolist() for n in range(25)}
     films["blank"] = [0.0] * 3
     titles = chance.choice(list(films), 60).tolist()
-    reviews = [(n, title, chance.integers(-1, 2, 3).astype(float).tolist()) for n, title in enumerate(titles)]
+    reviews = list(zip(range(60), titles, chance.integers(-1, 2, (60, 3)).astype(float).tolist()))
 
     def rank(title, vector):
         own = brute_force.cosine(vector, films[title])

@@ -15,7 +15,10 @@ from tests.support import physical_plan
 @pytest.fixture(autouse=True)
 def as_for_large_tables(spark, monkeypatch):
     monkeypatch.setattr(tables, "_SPREAD_BYTES_PER_SLOT", 0)
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with settings(spark, large):
         yield
 
@@ -24,7 +27,7 @@ def test_the_speed_layer_is_one_pass_in_the_jvm(spark, sample_dir):
     clean = reviews.clean_messages(read_table(spark, sample_dir, "raw_messages"))
     plan = physical_plan(reviews.encode_processed(reviews.min_tokens(reviews.tokenize(clean))))
     assert "Exchange" not in plan and "Python" not in plan
-    assert (plan.count("parseJson"), plan.count("split("), plan.count("regexp_extract")) == (1, 1, 1)
+    assert [plan.count(step) for step in ("parseJson", "split(", "regexp_extract")] == [1, 1, 1]
 
 
 @pytest.mark.parametrize(
@@ -33,7 +36,7 @@ def test_the_speed_layer_is_one_pass_in_the_jvm(spark, sample_dir):
         (messages.daily_rating_token_stats, 1, "parseJson", 1),
         (messages.cleaning_drop_reasons, 1, "parseJson", 1),
         (messages.approx_product_reach, 1, "parseJson", 1),
-        (messages.harvest_delivery_check, 4, "parseJson", 2),
+        (messages.harvest_delivery_check, 3, "parseJson", 1),
         (lake.product_rating_view, 3, "parseJson", 1),
         (harvest.scrape_page_reviews, 1, "ArrowEvalPython", 1),
         (pairs.require_review_keys, 0, "parseJson", 1),
@@ -43,7 +46,7 @@ def test_the_speed_layer_is_one_pass_in_the_jvm(spark, sample_dir):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_shuffles_and_costly_steps_are_not_repeated(spark, sample_dir, query, shuffles, costly, times):
+def test_no_needless_shuffles_or_repeated_work(spark, sample_dir, query, shuffles, costly, times):
     plan = physical_plan(query(spark, sample_dir))
     assert (plan.count("Exchange"), plan.count(costly)) == (shuffles, times)
     assert not re.search("BatchEvalPython|Cartesian|NestedLoop", plan)

@@ -19,16 +19,22 @@ TREE_PAGE = """
 <li class="TreeSubItem"><a href="/list">x</a></li>
 <div class="TreeSubItem"><b>left open</div><a href="/outside">x</a>
 <div class=TreeSubItem><a href=/first?a=1&amp;b=2>again, and cut off
+<!-- never closed <b> <div class=TreeSubItem><a href=/open-comment>
 """
 
+TITLE = '<div class="review-comment__title"> Very&nbsp;Good</div>'
 
-def block(body, title='<div class="review-comment__title"> Very&nbsp;Good</div>', name="review-comment"):
+# Enough to read the regular markup of the sample pages.
+SAMPLE_LINK = r"""(?i)Tree(?:ItemStyled|SubItem)[^>]*>(?:[^<]|<img[^>]*>)*<a href=(["'])(.+?)\1"""
+
+
+def block(body, title=TITLE, name="review-comment"):
     content = "" if body is None else f'<div class="t review-comment__content">{body}</div>'
     return f'<div class="card {name}"><div>{title}{content}</div></div>'
 
 
 def test_links_are_first_direct_anchors_of_tree_entries(spark):
-    pages = [(1, "/p", START, TREE_PAGE)] * 2 + [(2, "/p", START, TREE_PAGE), (3, "/q", START, None)]
+    pages = [(n, "/p", START, TREE_PAGE) for n in (1, 1, 2)] + [(3, "/q", START, None)]
     assert rows_of(scraping.category_links(frame(spark, "category_pages", pages))) == [
         ("/p", " /Padded ", 2),
         ("/p", "/after-nested", 2),
@@ -39,13 +45,13 @@ def test_links_are_first_direct_anchors_of_tree_entries(spark):
 def test_review_blocks(spark):
     page = "".join(
         [
-            f"<!-- {block('in a comment of the page')} --><script>'{block('in a page script too')}'",
-            "</script>",
+            f"<!-- {block('in a comment of the page')} -->",
+            f"<script>'{block('in a page script too')}'</script>",
             block("only looks like a block", name="review-comments"),
             block("one<br>two <b>th</b>ree&nbsp;&lt;4&gt; <i>left open"),
             block(None),
             block("this block has no title", title=""),
-            block('<span>shown <span>part of</span> it</span> <span class="x show-more-content">more'),
+            block('<span>shown <span>part of</span> it</span><span class=show-more-content>more'),
             block("<span>a span</span> but no expander<script>hidden()</script>"),
             block("three  words\u2003only"),
         ]
@@ -63,12 +69,11 @@ def test_review_blocks(spark):
 
 
 def test_walks_over_the_sample_pages(spark, sample_dir):
-    entry = re.compile(r"""Tree(?:ItemStyled|SubItem)[^>]*>(?:[^<]|<img[^>]*>)*<a href=(["'])(.+?)\1""", re.I)
     pages = [row for row in table_rows(sample_dir, "category_pages") if row["html"] is not None]
     edges = {
         (page["url"], html.unescape(match[2]))
         for page in pages
-        for match in entry.finditer(re.sub(r"<!--.*?-->|<script>.*?</script>", "", page["html"]))
+        for match in re.finditer(SAMPLE_LINK, page["html"].partition("<main>")[2])
     }
     roots = {row["root_url"] for row in table_rows(sample_dir, "root_categories")}
     stored = {page["url"] for page in pages}

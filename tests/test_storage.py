@@ -25,7 +25,7 @@ def test_a_failed_write_leaves_the_earlier_version_and_nothing_else(spark, tmp_p
     table.replace(spark.range(1))
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(spark.range(9).selectExpr("IF(id = 8, raise_error('disk on fire'), id) AS id"))
+        table.replace(spark.range(9).selectExpr("IF(id = 8, raise_error('disk on fire'), id)"))
     assert rows_of(table.read()) == [(0,), (1,)]
     assert Folder(spark, str(tmp_path)).names() == ["notes.txt", "v000001", "v000002"]
 
@@ -38,7 +38,8 @@ def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "a"), scratch_folder(spark, "a")
     assert first != second
-    assert first.startswith(spark.sparkContext.getCheckpointDir())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert second.startswith(shared.rstrip("/") + "/")
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -53,7 +54,7 @@ def test_plain_files_are_numbered_across_input_splits(spark, tmp_path):
         (tmp_path / name).write_bytes("\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         assert rows_of(read_lines(spark, str(tmp_path))) == in_order(
-            (name, n, line) for name, lines in files.items() for n, line in enumerate(lines, start=1)
+            (name, n + 1, line) for name, lines in files.items() for n, line in enumerate(lines)
         )
 
 
@@ -118,7 +119,8 @@ def test_bulk_requests_are_bounded_and_hold_every_document(spark, tmp_path):
         return lambda body: Path(folder, uuid.uuid4().hex).write_bytes(body)
 
     documents = [{"n": n, "text": "é\n"} for n in range(40)]
-    messages = frame(spark, "raw_messages", message_rows(json.dumps(d, indent=1) for d in documents))
+    payloads = [json.dumps(document, indent=1) for document in documents]
+    messages = frame(spark, "raw_messages", message_rows(payloads))
     BulkIndex("raw", connect, 400).write(index_actions(messages.coalesce(2), "raw", "input"), "key")
 
     bodies = [Path(folder, name).read_bytes() for name in os.listdir(folder)]

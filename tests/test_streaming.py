@@ -3,13 +3,14 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsift.jobs.ingest import STAGES, IngestFlow
 from starsift.operators import features
-from starsift.operators.reviews import clean_messages, decode_processed
+from starsift.operators.reviews import REVIEW_FIELDS, clean_messages, decode_processed
 from starsift.plans import streams as queries
 from starsift.sources.lake import Lake
 from starsift.sources.search_index import FileIndex
@@ -35,23 +36,23 @@ from tests.support import (
 
 
 def stage_counts(lines):
-    admitted = [brute_force.json_value(l) for l in lines if brute_force.status_of(l) == "admitted"]
-    indexed = [value for value in admitted if isinstance(value, dict)]
+    admitted = [line for line in lines if brute_force.status_of(line) == "admitted"]
+    indexed = list(filter(None, map(brute_force.json_object, admitted)))
     archived = [brute_force.content_of(each) for each in indexed if brute_force.is_clean(each)]
     published = [text for text in archived if len(brute_force.tokens(text)) >= 3]
     return tuple(map(len, [lines, admitted, indexed, archived, published]))
 
 
 def shuffled_messages():
-    """Edits and copies of a few reviews, with neither offsets nor times in the order of delivery."""
+    """Edits and copies of a few reviews, delivered in no order of offset or time."""
     chance = random.Random(2)
     payloads = [
-        review_json(chance.choice(["a b", "b c d", None]), chance.randint(1, 4), id=chance.randrange(9))
-        for _ in range(90)
+        review_json(content, chance.randint(1, 4), id=chance.randrange(9))
+        for content in chance.choices(["a b", "b c d", None], k=90)
     ]
     rows = [
-        (offset, chance.choice(["p", "q", None]), START + timedelta(hours=chance.randrange(90)), text)
-        for offset, text in enumerate([*payloads, *ODD_PAYLOADS[::4], None])
+        (n, chance.choice(["p", "q", None]), START + timedelta(hours=chance.randrange(90)), text)
+        for n, text in enumerate([*payloads, *ODD_PAYLOADS[::4], None])
     ]
     return chance.sample(rows, len(rows))
 
@@ -97,9 +98,10 @@ def test_gateway_publishes_admitted_lines_unchanged(spark, tmp_path):
     lines = [(7 * n, f"f{n % 2}.jsonl", START, line) for n, line in enumerate(ODD_PAYLOADS * 2)]
     write_table(tmp_path, "ingest_lines", lines)
     result = queries.ingest_review_files(spark, str(tmp_path))
+    statuses = map(brute_force.status_of, ODD_PAYLOADS * 2)
     assert rows_of(result.drop("msg")) == [
-        (line_id, name, status := brute_force.status_of(line), line if status == "admitted" else None)
-        for line_id, name, _, line in lines
+        (line_id, name, status, line if status == "admitted" else None)
+        for (line_id, name, _, line), status in zip(lines, statuses)
     ]
 
 
@@ -161,15 +163,19 @@ def test_each_output_of_the_speed_layer_restarts_on_its_own(spark, tmp_path):
     for batch, crashed in enumerate(["archive", "publisher", None]):
         source.publish(frame(spark, "raw_messages", rows[batch::3]), f"batch-{batch}")
         arguments = source, lake, processed, f"{tmp_path}/checkpoints"
-        await_all(review_stream(*arguments, monitor=lambda parsed: monitored.append(parsed.count())))
+        await_all(review_stream(*arguments, monitor=lambda df: monitored.append(df.count())))
         if crashed:
             forget_last_commit(tmp_path / "checkpoints" / crashed)
 
     reviews = {row[0]: brute_force.json_object(row[3]) for row in rows}
-    clean = [(n, *brute_force.review_fields(r)) for n, r in reviews.items() if brute_force.is_clean(r)]
+    clean = [
+        (offset, *brute_force.review_fields(review))
+        for offset, review in reviews.items()
+        if brute_force.is_clean(review)
+    ]
     tokenized = [(offset, brute_force.tokens(content)) for offset, content, _, _ in clean]
     assert sum(monitored) == len(rows)
-    assert rows_of(lake.read().select("review_id", "content", "rating", "review_created_date")) == clean
+    assert rows_of(lake.read().select("review_id", *REVIEW_FIELDS)) == clean
     assert rows_of(decode_processed(processed.read()).select("msg_offset", "words_token")) == [
         row for row in tokenized if len(row[1]) >= 3
     ]
@@ -187,7 +193,8 @@ def test_a_failing_query_stops_those_that_would_run_forever(spark, tmp_path):
 
 def test_replays_are_dropped_across_restarts(spark, tmp_path):
     output, checkpoint = FileTopic(spark, f"{tmp_path}/out"), f"{tmp_path}/checkpoint"
-    deliver_with_restarts(spark, tmp_path, lambda t: drop_replays(t, output, checkpoint), checkpoint)
+    run = partial(drop_replays, output=output, checkpoint=checkpoint)
+    deliver_with_restarts(spark, tmp_path, run, checkpoint)
     objects = [row[3] for row in MESSAGES if brute_force.json_object(row[3]) is not None]
     passed = rows_of(output.read())
     assert sorted(row[3] for row in passed) == sorted(set(objects)) != sorted(objects)

@@ -39,11 +39,8 @@ def test_tokens_equal_those_that_saved_models_use(spark, texts):
 
 def test_words_split_at_any_white_space(spark):
     df = frame(spark, "t string", [("\u00a0a  b\u2003c,\x1c\n",)])
-    assert df.select(text.word_count("t"), text.squeeze_spaces("t"), text.bare_words("t")).first() == (
-        3,
-        "a b c,",
-        ["a", "b", "c"],
-    )
+    row = df.select(text.word_count("t"), text.squeeze_spaces("t"), text.bare_words("t")).first()
+    assert row == (3, "a b c,", ["a", "b", "c"])
 
 
 def test_buckets_are_standard_murmur3(spark):
@@ -53,7 +50,8 @@ def test_buckets_are_standard_murmur3(spark):
 
 def test_tfidf_equals_mllib(spark):
     df = frame(spark, REVIEW, random_reviews(12))
-    hashed = HashingTF(inputCol="words_token", outputCol="tf", numFeatures=50).transform(tokenize(df))
+    hasher = HashingTF(inputCol="words_token", outputCol="tf", numFeatures=50)
+    hashed = hasher.transform(tokenize(df))
     model = IDF(inputCol="tf", outputCol="weights", minDocFreq=10).fit(hashed)
     doc_freq = IDF(inputCol="tf", outputCol="weights").fit(hashed).docFreq
 
@@ -88,7 +86,8 @@ def test_stop_lists_match_brute_force(spark, monkeypatch, shipped_entries):
     def without(chosen):
         for key, *_, content in rows:
             tokens = brute_force.tokens(content)
-            gone = {i + k for entry in chosen for i in starts(entry, tokens) for k in range(len(entry))}
+            spans = [range(i, i + len(entry)) for entry in chosen for i in starts(entry, tokens)]
+            gone = set().union(*spans)
             yield key, [token for i, token in enumerate(tokens) if i not in gone], len(gone)
 
     def impact(entry):
@@ -106,17 +105,19 @@ def test_stop_lists_match_brute_force(spark, monkeypatch, shipped_entries):
 
 
 def test_the_builtin_list_removes_what_mllib_removes(spark):
-    reviews = tokenize(frame(spark, "n int, content string", [(1, "The box  is NOT the box, I'd say")]))
+    rows = [(1, "The box  is NOT the box, I'd say")]
+    reviews = tokenize(frame(spark, "n int, content string", rows))
     ours = stop_lists.remove_stop_words(reviews, stop_lists.builtin_stop_list(spark), "n")
     theirs = StopWordsRemover(inputCol="words_token", outputCol="kept_tokens").transform(reviews)
     assert ours.first().kept_tokens == theirs.first().kept_tokens == ["box", "", "box,", "say"]
 
 
 def test_an_empty_stop_list_removes_nothing(spark):
-    reviews = tokenize(frame(spark, "n int, rating int, content string", [(1, 1, "a  b"), (2, 1, None)]))
+    rows = [(1, 1, "a  b"), (2, 1, None)]
+    reviews = tokenize(frame(spark, "n int, rating int, content string", rows))
     blank = frame(spark, "stop_phrases", [(" ",)])
     kept = stop_lists.remove_stop_phrases(reviews.coalesce(1), blank, "n")
-    assert rows_of(kept.select("n", "kept_tokens", "removed")) == [(1, ["a", "", "b"], 0), (2, None, None)]
+    assert rows_of(kept.select("kept_tokens", "removed")) == [(None, None), (["a", "", "b"], 0)]
     assert stop_lists.stop_phrase_impact(reviews, blank, "n").isEmpty()
 
 
@@ -128,9 +129,10 @@ def test_product_keywords_with_salted_terms(spark, monkeypatch):
     for product in "pq":
         used = [term for key, terms in documents if key == product for term in terms]
         doc_freq = {term: sum(term in terms for _, terms in documents) for term in set(used)}
-        weights = {t: used.count(t) * math.log((len(rows) + 1) / (n + 1)) for t, n in doc_freq.items()}
+        idf = {term: math.log((len(rows) + 1) / (n + 1)) for term, n in doc_freq.items()}
+        weights = {term: used.count(term) * idf[term] for term in idf}
         best = sorted(weights, key=lambda term: (-weights[term], term))[:5]
-        expected += [(product, n, t, used.count(t), weights[t]) for n, t in enumerate(best, start=1)]
+        expected += [(product, n + 1, t, used.count(t), weights[t]) for n, t in enumerate(best)]
     assert_same_rows(rows_of(vocabulary.product_keywords(frame(spark, REVIEW, rows))), expected)
 
 
