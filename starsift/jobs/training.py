@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from starsift.ml import classifiers
 from starsift.ml.classifiers import FAMILIES, LOGISTIC, Family
 from starsift.ml.store import ModelStore
-from starsift.operators.evaluation import evaluate
 from starsift.operators.reviews import usable_reviews
 from starsift.operators.sampling import assign_roles, rebalance, with_label
 from starsift.session import in_parallel
@@ -46,8 +45,7 @@ def role_sizes(rows: DataFrame) -> Row:
 
 def held_out_metrics(model: PipelineModel, rows: DataFrame) -> tuple[float | None, float | None]:
     """The model's ROC area and accuracy on the rows whose role is ``'test'``."""
-    metrics = evaluate(classifiers.score(model, rows.where("role = 'test'"))).first()
-    return metrics.auc, metrics.accuracy
+    return classifiers.area_and_accuracy(model, rows.where("role = 'test'"))
 
 
 def show_preview(family: str, rows: DataFrame) -> None:

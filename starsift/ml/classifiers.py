@@ -18,7 +18,11 @@ from typing import Any, Literal, NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import (
+    BinaryClassificationEvaluator,
+    Evaluator,
+    MulticlassClassificationEvaluator,
+)
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -208,6 +212,16 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", F.expr("int(probability > 0.5)"))
 
 
+def area_and_accuracy(model: PipelineModel, df: DataFrame) -> tuple[float | None, float | None]:
+    """The exact ROC area and the accuracy on labelled rows; ``None`` where one is undefined."""
+    with cached(score(model, df).select("label", "probability", "prediction")) as scored:
+        both_classes, accuracy = scored.selectExpr(
+            "min(label) < max(label)", "avg(int(label = prediction))"
+        ).first()
+        evaluator = _evaluator("auc").setRawPredictionCol("probability")
+        return evaluator.evaluate(scored) if both_classes else None, accuracy
+
+
 def preview_predictions(
     model: PipelineModel, df: DataFrame, key: str = "review_id", n: int = 5
 ) -> DataFrame:
@@ -243,7 +257,7 @@ def _idf(width: int) -> IDF:
     return IDF(inputCol=f"tf_{width}", outputCol="features", minDocFreq=MIN_DOC_FREQ)
 
 
-def _evaluator(metric: Metric):
+def _evaluator(metric: Metric) -> Evaluator:
     if metric == "auc":
         return BinaryClassificationEvaluator(numBins=0)
     return MulticlassClassificationEvaluator(metricName="accuracy")

@@ -25,8 +25,11 @@ def evaluate_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     in the right order, ties counting half, and null if a class is absent. It comes from running
     totals over the distinct scores, which are told apart down to 2^-62.
     """
-    levels = counts.groupBy(*by, F.expr("CAST(score * pow(2, 62) AS BIGINT) AS level")).agg(
-        F.sum("positive").alias("positive"), F.sum("negative").alias("negative")
+    # The filter needs both sums, so every use of ``levels`` has one plan and shares one scan.
+    levels = (
+        counts.groupBy(*by, F.expr("CAST(score * pow(2, 62) AS BIGINT) AS level"))
+        .agg(F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
+        .where("positive + negative > 0")
     )
     return (
         with_running_total(levels, "negative", "level", by)
