@@ -19,36 +19,38 @@ from pyspark.sql import functions as F
 
 from starsift.functions.barrier import compute_once
 
-_DOCUMENT = "_document"
+_TEXT, _DOCUMENT = "_json_text", "_json_document"
 
-# The text is parsed as ``[<text>,{"<seal>":0}]``. The seal is the array's second element only if
+# The text is parsed as ``[<text>,{"<seal>":"é"}]``. The seal is the array's second element only if
 # the text is one whole value, and a text cannot forge a seal that it cannot guess.
 _SEAL = secrets.token_hex(8)
+_IS_SEALED = f"try_variant_get({_DOCUMENT}, '$[1].{_SEAL}') IS NOT NULL"
+
+# Spark 4.1 decodes a variant's strings in the JVM's default charset. Where that is not UTF-8, the
+# seal's accent shows it, and strings are taken from the text instead.
+_KEEPS_ACCENTS = f"try_variant_get({_DOCUMENT}, '$[1].{_SEAL}', 'string') = 'é'"
 
 # Every spelling of an empty object, array or string, of false, null and zero.
 _EMPTY_VALUE = r'^\s*(\{\s*\}|\[\s*\]|""|false|null|-?0(\.0+)?([eE][+-]?\d+)?)\s*\z'
 
 
 def extract(df: DataFrame, source: str, fields: Mapping[str, Column]) -> DataFrame:
-    """Parse the column ``source`` and add ``fields``, built from the functions of this module."""
+    """Parse the column ``source`` and add ``fields``, built from the functions of this module.
+
+    This lets variants have repeated keys in the whole session, since Spark has no narrower switch.
+    """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = f"""try_parse_json(concat('[', CAST(`{source}` AS STRING), ',{{"{_SEAL}":0}}]'))"""
-    if_sealed = f"IF(try_variant_get({_DOCUMENT}, '$[1].{_SEAL}') IS NULL, NULL, {_DOCUMENT})"
+    text = f"CAST(`{source}` AS STRING)"
+    sealed = f"""concat('[', {text}, ',{{"{_SEAL}":"é"}}]')"""
     return (
-        compute_once(df.withColumn(_DOCUMENT, F.expr(parsed)), _DOCUMENT)
-        .withColumn(_DOCUMENT, F.expr(if_sealed))
+        compute_once(df.selectExpr("*", f"try_parse_json({sealed}) AS {_DOCUMENT}"), _DOCUMENT)
+        .selectExpr(
+            f"* EXCEPT ({_DOCUMENT})",
+            f"IF({_IS_SEALED}, {_DOCUMENT}, NULL) AS {_DOCUMENT}",
+            f"{text} AS {_TEXT}",
+        )
         .withColumns(dict(fields))
-        .drop(_DOCUMENT)
-    )
-
-
-def _get(path: str, as_type: str = "variant") -> str:
-    return f"try_variant_get({_DOCUMENT}, '$[0]{'.' if path else ''}{path}', '{as_type}')"
-
-
-def _get_if(path: str, json_type: str, as_type: str) -> Column:
-    return F.expr(
-        f"IF(schema_of_variant({_get(path)}) = '{json_type}', {_get(path, as_type)}, NULL)"
+        .drop(_DOCUMENT, _TEXT)
     )
 
 
@@ -59,12 +61,12 @@ def is_valid() -> Column:
 
 def is_object() -> Column:
     """Whether the text is a JSON object."""
-    return F.expr(f"{_get('', 'struct<>')} IS NOT NULL")
+    return F.expr(f"try_variant_get({_DOCUMENT}, '$[0]', 'struct<>') IS NOT NULL")
 
 
-def is_empty_value(source: str) -> Column:
-    """Whether the valid JSON in ``source`` is null, false, zero or an empty string or container."""
-    return F.col(source).cast("string").rlike(_EMPTY_VALUE)
+def is_empty_value() -> Column:
+    """Whether a valid text is null, false, zero or an empty string or container."""
+    return F.col(_TEXT).rlike(_EMPTY_VALUE)
 
 
 def has_key(key: str) -> Column:
@@ -74,29 +76,40 @@ def has_key(key: str) -> Column:
 
 def integer(path: str, as_type: str = "bigint") -> Column:
     """The number at ``path`` if it has no quotes, fraction or exponent and fits ``as_type``."""
-    return _get_if(path, "BIGINT", as_type)
-
-
-def string(path: str) -> Column:
-    """The value at ``path`` if it is a JSON string."""
-    return _get_if(path, "STRING", "string")
+    return F.expr(f"IF({_type(path)} = 'BIGINT', {_get(path, as_type)}, NULL)")
 
 
-def unquoted(path: str) -> Column:
-    """The value at ``path`` as text; cheaper than ``string`` where only a string could pass."""
-    return F.expr(_get(path, "string"))
+def string(key: str) -> Column:
+    """The value under a top-level ``key`` if it is a JSON string."""
+    value = f"IF({_KEEPS_ACCENTS}, {_get(key, 'string')}, {_from_text(key)})"
+    return F.expr(f"IF({_type(key)} = 'STRING', {value}, NULL)")
 
 
-def text(key: str, source: str) -> Column:
+def text(key: str) -> Column:
     """The string under a top-level ``key``, or the compact JSON text of any other value.
 
-    A variant sorts keys and normalises numbers, so the rare values that are not strings are
-    taken from ``source`` again.
+    A variant sorts keys and normalises numbers, so the rare other values come from the text.
     """
-    other = F.expr(f"from_json(CAST(`{source}` AS STRING), '`{key}` string').`{key}`")
-    return F.coalesce(string(key), F.when(has_key(key), other))
+    return F.coalesce(string(key), F.when(has_key(key), F.expr(_from_text(key))))
+
+
+def ascii_text(path: str) -> Column:
+    """The value at ``path`` as text, for callers that accept only a fixed ASCII form of it."""
+    return F.expr(_get(path, "string"))
 
 
 def objects(path: str, fields: str = "") -> Column:
     """The array at ``path`` as structs of ``fields``; an item that is no object becomes null."""
     return F.expr(_get(path, f"array<struct<{fields}>>"))
+
+
+def _get(path: str, as_type: str) -> str:
+    return f"try_variant_get({_DOCUMENT}, '$[0].{path}', '{as_type}')"
+
+
+def _type(path: str) -> str:
+    return f"schema_of_variant({_get(path, 'variant')})"
+
+
+def _from_text(key: str) -> str:
+    return f"from_json({_TEXT}, '`{key}` string').`{key}`"

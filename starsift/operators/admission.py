@@ -24,7 +24,7 @@ def admit_payloads(df: DataFrame, column: str = "payload") -> DataFrame:
     """
     status = (
         F.when(~strict_json.is_valid(), "malformed")
-        .when(strict_json.is_empty_value(column), "refused")
+        .when(strict_json.is_empty_value(), "refused")
         .otherwise("admitted")
     )
     product_key = strict_json.integer("product_id").cast("string")

@@ -40,18 +40,28 @@ def parse_list_lines(lines: DataFrame) -> DataFrame:
     ).where("category IS NOT NULL")
 
 
-def explode_listings(pages: DataFrame) -> DataFrame:
-    """One row per listing item whose ``url_path`` is a string, with its ``item_no``."""
-    data = strict_json.objects("data", "url_path: variant")
+def explode_items(pages: DataFrame) -> DataFrame:
+    """One row per object in the pages' ``data``: its JSON text ``payload`` and its ``item_no``.
+
+    The text keeps every field and is on one line. Items that are no objects are counted but give
+    no row.
+    """
     return (
-        compute_once(strict_json.extract(pages, "body", {"data": data}), "data")
-        .selectExpr("*", "posexplode(data) AS (at, item)")
-        .where("schema_of_variant(item.url_path) = 'STRING'")
-        .selectExpr("*", "at + 1 AS item_no", "CAST(item.url_path AS STRING) AS url_path")
-        .drop("body", "items", "data", "at", "item")
+        strict_json.extract(pages, "body", {"objects": strict_json.objects("data")})
+        .selectExpr("*", "posexplode(from_json(body, 'data array<string>').data) AS (at, payload)")
+        .where("get(objects, at) IS NOT NULL")
+        .withColumn("item_no", F.expr("at + 1"))
+        .drop("body", "items", "objects", "at")
     )
 
 
+def explode_listings(pages: DataFrame) -> DataFrame:
+    """One row per listing item, with its ``item_no`` and, if that is a string, its ``url_path``."""
+    fields = {"url_path": strict_json.string("url_path")}
+    listed = strict_json.extract(explode_items(pages), "payload", fields)
+    return compute_once(listed.drop("payload"), "url_path")
+
+
 def list_entries(products: DataFrame) -> DataFrame:
     """The listing items that a text list can hold: their path is one non-empty line."""
     return products.where(F.col("url_path").rlike(r"^[^\r\n]+\z"))
@@ -63,21 +73,6 @@ def with_list_position(entries: DataFrame) -> DataFrame:
     return with_position(ordered, "place", by=["category"], start=1).drop("place", "total")
 
 
-def explode_reviews(pages: DataFrame) -> DataFrame:
-    """One row per review object on the pages: its JSON text ``payload`` and its ``item_no``.
-
-    The text keeps every field and is on one line. Items that are no objects are counted but give
-    no row.
-    """
-    return (
-        strict_json.extract(pages, "body", {"objects": strict_json.objects("data")})
-        .selectExpr("*", "posexplode(from_json(body, 'data array<string>').data) AS (at, payload)")
-        .where("get(objects, at) IS NOT NULL")
-        .withColumn("item_no", F.expr("at + 1"))
-        .drop("body", "items", "objects", "at")
-    )
-
-
 def listed_products(categories: DataFrame, listing_responses: DataFrame) -> DataFrame:
     """The product paths of each category, from the kept pages of its listing."""
     return explode_listings(
@@ -90,7 +85,7 @@ def product_reviews(
 ) -> DataFrame:
     """The reviews on the kept pages of each listed product, once for every line that lists it."""
     listed = products.where("product_key IS NOT NULL")
-    return explode_reviews(paging.page_prefix(review_responses, "product_key", listed, line_id))
+    return explode_items(paging.page_prefix(review_responses, "product_key", listed, line_id))
 
 
 def list_changes(list_lines: DataFrame, categories: DataFrame, entries: DataFrame) -> DataFrame:

@@ -61,7 +61,10 @@ def inverse_frequency(documents: Column, min_doc_freq: int = MIN_DOC_FREQ) -> Co
 
 
 def with_idf(frequencies: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
-    """Add ``idf`` to ``bucket_hits`` summed per bucket: a table no longer than the hash width."""
+    """Add ``idf`` to ``bucket_hits`` summed per bucket.
+
+    The window sees one row per bucket at most, and saves a second pass to count the documents.
+    """
     documents = F.expr("max(doc_freq) OVER ()")
     weights = frequencies.withColumn("idf", inverse_frequency(documents, min_doc_freq))
     return weights.where(f"bucket != {ALL_DOCUMENTS}")

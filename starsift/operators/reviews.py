@@ -31,10 +31,10 @@ def parse_payloads(messages: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -
     missing or of the wrong type is null and leaves the others intact.
     """
     readers = {
-        "content": lambda: strict_json.text("content", "payload"),
+        "content": lambda: strict_json.text("content"),
         "rating": lambda: strict_json.integer("rating", "int"),
         "review_created_date": lambda: parse_created(
-            strict_json.unquoted("timeline.review_created_date")
+            strict_json.ascii_text("timeline.review_created_date")
         ),
         "id": lambda: strict_json.integer("id"),
         "customer_id": lambda: strict_json.integer("customer_id"),

@@ -69,3 +69,14 @@ def test_chunking_scans_twice_and_ranks_rows_only_within_ranges(spark, sample_di
 def test_keywords_are_cut_to_the_top_before_the_last_shuffle(spark, sample_dir):
     plan = physical_plan(text.product_keywords(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "query", [text.idf_weights, text.approx_frequent_terms, training_sets.evaluate_baseline_scores]
+)
+def test_totals_share_the_scan_of_the_rows_that_they_sum(spark, sample_dir, query):
+    result = query(spark, sample_dir)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().executedPlan().toString()
+    final = re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1 .*\n)*", "", plan)
+    assert len(re.findall(r"FileScan .*review_lake", final)) == 1
