@@ -1,4 +1,7 @@
-"""The command line: one subcommand per job. Input tables are Parquet files or folders."""
+"""One subcommand per job.
+
+Tables are Parquet files or folders. A topic is a folder or kafka://SERVERS/NAME?partitions=N.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +18,16 @@ from starsift.jobs import training
 from starsift.jobs.harvest import Harvest
 from starsift.jobs.ingest import STAGES, IngestFlow
 from starsift.jobs.pair_training import PairTrainer
+from starsift.ml.contrastive import TEXT_ENCODER, VECTOR_MAP
 from starsift.operators import reviews, scraping
+from starsift.operators.pairs import CHUNK_SIZE
 from starsift.schemas import PAIR_MESSAGE, TABLES
 from starsift.session import get_session, materialize
 from starsift.sources.folders import Snapshot
 from starsift.sources.lake import Lake
+from starsift.sources.search_index import http_index
 from starsift.sources.text_files import read_lines
-from starsift.sources.topics import FileTopic, KafkaTopic
+from starsift.sources.topics import KafkaTopic, open_topic
 from starsift.streaming import views
 from starsift.streaming.gateway import Gateway
 from starsift.streaming.replays import drop_replays
@@ -37,14 +44,17 @@ _VIEWS = {
 }
 
 _OPTIONS = {
+    "--chunk-size": {"type": int, "default": CHUNK_SIZE, "help": "messages per training chunk"},
     "--day": {"help": "arrival day as yyyy-MM-dd; today in UTC by default"},
     "--days": {"nargs": "+", "help": "arrival days as yyyy-MM-dd; all by default"},
+    "--from-text": {"action": "store_true", "help": "learn from words, without base vectors"},
     "--interval": {"help": "keep running with this trigger interval, such as '10 seconds'"},
     "--kafka": {"metavar": "SERVERS", "help": "keep the topics in Kafka instead of in folders"},
     "--monitor": {"action": "store_true", "help": "print parsed rows before cleaning"},
     "--output": {"help": "write the result here instead of printing its first rows"},
     "--overwrite": {"action": "store_true", "help": "supersede the day's saved models"},
     "--partitions": {"type": int, "default": 1, "help": "most partitions of a Kafka topic"},
+    "--search": {"metavar": "URL", "help": "index through this server's bulk API, not in folders"},
     "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES},
     "view": {"choices": _VIEWS},
 }
@@ -127,29 +137,33 @@ def scrape(spark: SparkSession, args: argparse.Namespace) -> None:
     Snapshot(spark, args.output).replace(comments)
 
 
-@command("folder", "root", "--stages", "--interval", "--monitor", "--kafka", "--partitions")
+@command(
+    "folder", "root", "--stages", "--interval", "--monitor", "--kafka", "--partitions", "--search"
+)
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the flow from JSON-lines files to the lake and both indexes."""
-
-    def kafka_topic(name: str) -> KafkaTopic:
-        return KafkaTopic(spark, args.kafka, name, args.partitions)
-
-    monitor = show_rows if args.monitor else None
-    flow = IngestFlow(spark, args.root, kafka_topic if args.kafka else None, monitor=monitor)
+    kafka_topic = partial(KafkaTopic, spark, args.kafka, partitions=args.partitions)
+    flow = IngestFlow(
+        spark,
+        args.root,
+        make_topic=kafka_topic if args.kafka else None,
+        make_index=partial(http_index, args.search) if args.search else None,
+        monitor=show_rows if args.monitor else None,
+    )
     flow.run(args.folder, args.stages, args.interval)
 
 
 @command("folder", "topic", "root", "--interval")
 def gateway(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the admitted lines of JSON-lines files to a topic."""
-    topic = FileTopic(spark, args.topic)
+    topic = open_topic(spark, args.topic)
     Gateway(spark, args.root).start(args.folder, topic, args.interval).awaitTermination()
 
 
 @command("topic", "lake", "processed_topic", "checkpoints", "--interval")
 def speed_layer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive the clean reviews of a topic and publish their tokens."""
-    source, processed = FileTopic(spark, args.topic), FileTopic(spark, args.processed_topic)
+    source, processed = open_topic(spark, args.topic), open_topic(spark, args.processed_topic)
     lake = Lake(spark, args.lake)
     await_all(review_stream(source, lake, processed, args.checkpoints, args.interval))
 
@@ -157,7 +171,7 @@ def speed_layer(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("topic", "output_topic", "checkpoint", "--interval")
 def deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pass each distinct payload of a topic on once."""
-    source, output = FileTopic(spark, args.topic), FileTopic(spark, args.output_topic)
+    source, output = open_topic(spark, args.topic), open_topic(spark, args.output_topic)
     drop_replays(source, output, args.checkpoint, args.interval).awaitTermination()
 
 
@@ -165,14 +179,14 @@ def deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
 def update_view(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a stored view of a topic up to date."""
     view = _VIEWS[args.view](spark, args.root)
-    view.start(FileTopic(spark, args.topic), args.interval).awaitTermination()
+    view.start(open_topic(spark, args.topic), args.interval).awaitTermination()
     view.read().show()
 
 
 @command("topic", "lake")
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the clean messages of a topic that the lake lacks."""
-    clean = reviews.clean_messages(FileTopic(spark, args.topic).read())
+    clean = reviews.clean_messages(open_topic(spark, args.topic).read())
     Lake(spark, args.lake).add_missing(reviews.flatten_reviews(clean))
 
 
@@ -198,15 +212,16 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("lake", "topic", "root", "--interval")
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a topic with a model trained on the lake."""
-    archive, source = Lake(spark, args.lake).read(), FileTopic(spark, args.topic)
+    archive, source = Lake(spark, args.lake).read(), open_topic(spark, args.topic)
     training.score_stream(archive, source, args.root, args.interval)
 
 
-@command("topic", "root", "--interval")
+@command("topic", "root", "--interval", "--chunk-size", "--from-text")
 def train_pairs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep training the pair encoder on a topic of film reviews."""
-    trainer = PairTrainer(spark, args.root)
-    trainer.start(FileTopic(spark, args.topic, PAIR_MESSAGE), args.interval).awaitTermination()
+    encoder = TEXT_ENCODER if args.from_text else VECTOR_MAP
+    trainer = PairTrainer(spark, args.root, args.chunk_size, encoder)
+    trainer.start(open_topic(spark, args.topic, PAIR_MESSAGE), args.interval).awaitTermination()
     trainer.report().orderBy("chunk_id").show()
 
 

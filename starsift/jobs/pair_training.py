@@ -35,11 +35,21 @@ def fit_on_pairs(numbered: DataFrame, encoder: Encoder, store: WeightStore) -> n
 
 
 class PairTrainer:
-    """Keeps training ``VECTOR_MAP`` on the chunks that a stream releases, all under ``root``."""
+    """Keeps training an encoder on the chunks that a stream releases, all under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, chunk_size: int = pairs.CHUNK_SIZE):
+    ``VECTOR_MAP`` needs messages that carry base vectors; ``TEXT_ENCODER`` needs only their text.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        chunk_size: int = pairs.CHUNK_SIZE,
+        encoder: Encoder = VECTOR_MAP,
+    ):
         self.chunker = Chunker(spark, f"{root}/chunks", chunk_size)
         self.store = WeightStore(spark, f"{root}/weights")
+        self._encoder = encoder
 
     def start(self, source: Topic, interval: str | None = None) -> StreamingQuery:
         return self.chunker.start(source, interval, on_release=self._train)
@@ -47,22 +57,24 @@ class PairTrainer:
     def report(self) -> DataFrame:
         """Per released chunk, its schedule and its mean batch loss before and after training."""
         released = self.chunker.released()
-        untrained, trained = VECTOR_MAP.initial_weights(), self.store.load()
-        maps = {"base_loss": untrained, "final_loss": untrained if trained is None else trained}
+        untrained, trained = self._encoder.initial_weights(), self.store.load()
+        weights = {"base_loss": untrained, "final_loss": untrained if trained is None else trained}
         losses = (
-            ranking_loss(self._batches(released), ["chunk_id", "batch_no"], maps)
+            ranking_loss(self._batches(released), ["chunk_id", "batch_no"], self._encoder, weights)
             .groupBy("chunk_id")
-            .agg(*(F.avg(name).alias(name) for name in maps))
+            .agg(*(F.avg(name).alias(name) for name in weights))
         )
         return pairs.training_schedule(released).join(losses, "chunk_id", "left")
 
     def _train(self, batch: Batch) -> None:
         if not self.store.was_saved_by(batch.key) and not batch.rows.isEmpty():
-            weights = update_encoder(self._batches(batch.rows), VECTOR_MAP, self.store.load())
+            weights = update_encoder(self._batches(batch.rows), self._encoder, self.store.load())
             self.store.save(weights, batch.key)
 
-    @staticmethod
-    def _batches(released: DataFrame) -> DataFrame:
-        usable = pairs.with_vectors(pairs.text_pairs(released))
-        columns = ["chunk_id", "msg_offset", "anchor", "positive", "review_vec", "movie_vec"]
-        return pairs.distinct_batches(usable.select(*columns)).where("batch_no IS NOT NULL")
+    def _batches(self, released: DataFrame) -> DataFrame:
+        usable = pairs.text_pairs(released).select(
+            "chunk_id", "msg_offset", "anchor", "positive", "review_vec", "movie_vec"
+        )
+        if not self._encoder.word_buckets:
+            usable = pairs.with_vectors(usable)
+        return pairs.distinct_batches(usable).where("batch_no IS NOT NULL")

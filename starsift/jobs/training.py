@@ -30,6 +30,7 @@ BACKFILL_METRICS = (
     "arrival_day string, usable_rows bigint, negative_rows bigint, train_negative bigint, "
     "train_positive bigint, status string, auc double"
 )
+_PREVIEWED = "review_id bigint, content string, rating int"
 
 
 def labelled_with_roles(reviews: DataFrame) -> DataFrame:
@@ -48,6 +49,28 @@ def held_out_metrics(model: PipelineModel, rows: DataFrame) -> tuple[float | Non
     return classifiers.area_and_accuracy(model, rows.where("role = 'test'"))
 
 
+def save_and_reload(
+    model: PipelineModel,
+    store: ModelStore,
+    family: str,
+    day: str,
+    rows: DataFrame,
+    overwrite: bool = False,
+) -> tuple[PipelineModel, DataFrame]:
+    """Save a model and load it back; returns it with a preview of its scores on ``rows``.
+
+    Raises if the loaded model does not give the previewed rows the same scores as the original.
+    """
+    store.save(model, family, day, overwrite)
+    reloaded = store.load(family, day)
+    expected = classifiers.preview_predictions(model, rows).collect()
+    previewed = literal_table(rows.sparkSession, _PREVIEWED, (row[:3] for row in expected))
+    preview = classifiers.score(reloaded, previewed)
+    if preview.collect() != expected:
+        raise RuntimeError(f"the saved {family} model of {day} does not predict like the original")
+    return reloaded, preview
+
+
 def show_preview(family: str, rows: DataFrame) -> None:
     rows.select(F.lit(family).alias("family"), "*").show(truncate=60)
 
@@ -78,9 +101,9 @@ def daily_training(
     with classifiers.training_set(rows.where("role = 'train'"), widths) as train:
 
         def run(family: Family) -> tuple:
-            store.save(train.tune(family), family.name, day, overwrite)
-            model = store.load(family.name, day)
-            preview(family.name, classifiers.preview_predictions(model, test))
+            tuned = train.tune(family)
+            model, scored = save_and_reload(tuned, store, family.name, day, test, overwrite)
+            preview(family.name, scored)
             width = classifiers.hash_width(model)
             return (family.name, day, *sizes, width, *held_out_metrics(model, rows))
 

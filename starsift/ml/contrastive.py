@@ -44,6 +44,9 @@ MAX_BATCHES_PER_STEP = 6
 # Chunks go to tasks in runs of this many: averaging many barely trained models would learn little.
 CHUNKS_PER_RUN = 16
 
+# Sorted, so that sums over a batch come out the same to the last bit on every run.
+_BATCH_SIDES = "flatten(sort_array(collect_list(sides))) AS sides"
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -75,6 +78,11 @@ class Encoder:
             )
         return F.struct(base, words).cast("struct<base: array<float>, words: array<int>>")
 
+    def sides(self) -> Column:
+        """The ``features`` of a pair's review and of its film."""
+        review = self.features("anchor", "review_vec")
+        return F.array(review, self.features("positive", "movie_vec"))
+
 
 # A linear map on the base encoder's vectors.
 VECTOR_MAP = Encoder(base_size=VECTOR_SIZE)
@@ -119,41 +127,43 @@ def embed(
     vector_column: str | None = None,
 ) -> DataFrame:
     """Add ``embedding``: the unit vector of a text and, if the encoder needs it, base vector."""
-    shared = df.sparkSession.sparkContext.broadcast(np.ascontiguousarray(weights.T))
+    shared = df.sparkSession.sparkContext.broadcast(weights)
 
     @F.arrow_udf("array<double>")
     def embedding(features: pa.Array) -> pa.Array:
-        rows, ids, values = _entries(features)
-        dimensions = [np.bincount(rows, each[ids] * values, len(features)) for each in shared.value]
-        return from_matrix(unit(np.column_stack(dimensions).astype(np.float64)))
+        return from_matrix(unit(_encode(features, shared.value)))
 
     return df.withColumn("embedding", embedding(encoder.features(text_column, vector_column)))
 
 
 def ranking_loss(
-    batched: DataFrame, batch: Sequence[str], maps: Mapping[str, np.ndarray] | None = None
+    batched: DataFrame,
+    batch: Sequence[str],
+    encoder: Encoder = VECTOR_MAP,
+    weights: Mapping[str, np.ndarray] | None = None,
 ) -> DataFrame:
-    """Per full batch of ``review_vec`` and ``movie_vec``: its ``first_offset`` and its loss.
+    """Per full batch, named by the columns ``batch``: its ``first_offset`` and its loss.
 
-    There is one loss column for each named ``VECTOR_MAP`` matrix; by default ``loss``, that of the
-    vectors as they are.
+    There is one loss column for each named matrix of ``weights``; by default only ``loss``, that
+    of the untrained encoder. For ``VECTOR_MAP`` this is the loss of the base vectors as they are.
     """
-    maps = maps or {"loss": VECTOR_MAP.initial_weights()}
+    weights = weights or {"loss": encoder.initial_weights()}
+    shared = batched.sparkSession.sparkContext.broadcast(weights)
 
-    def loss_under(weights: np.ndarray) -> Column:
+    def loss_under(name: str) -> Column:
         @F.arrow_udf("double")
-        def loss(vectors: pa.Array) -> pa.Array:
-            sides = to_matrix(vectors).reshape(len(vectors), -1, len(weights))
-            return pa.array(batch_loss(sides @ weights))
+        def loss(sides: pa.Array) -> pa.Array:
+            vectors = _encode(sides.flatten(), shared.value[name])
+            return pa.array(batch_loss(vectors.reshape(len(sides), -1, vectors.shape[1])))
 
-        return loss("vectors")
+        return loss("sides")
 
-    batches = batched.groupBy(*batch).agg(
-        F.min("msg_offset").alias("first_offset"),
-        F.expr("flatten(sort_array(collect_list(concat(review_vec, movie_vec)))) AS vectors"),
+    batches = (
+        batched.withColumn("sides", encoder.sides())
+        .groupBy(*batch)
+        .agg(F.min("msg_offset").alias("first_offset"), F.expr(_BATCH_SIDES))
     )
-    losses = {name: loss_under(weights) for name, weights in maps.items()}
-    return batches.withColumns(losses).drop("vectors")
+    return batches.withColumns({name: loss_under(name) for name in weights}).drop("sides")
 
 
 def batch_loss(vectors: np.ndarray) -> np.ndarray:
@@ -184,13 +194,12 @@ def _batches_by_task(batched: DataFrame, encoder: Encoder) -> DataFrame:
     """One row per batch with the features of its texts, in log order within each task."""
     tasks = shuffle_width(batched)
     task = F.expr(f"int(chunk_id DIV {CHUNKS_PER_RUN} % {tasks}) AS task")
-    sides = [encoder.features("anchor", "review_vec"), encoder.features("positive", "movie_vec")]
     return (
         batched.where("batch_no IS NOT NULL")
-        .select(task, "chunk_id", "batch_no", F.array(*sides).alias("sides"))
+        .select(task, "chunk_id", "batch_no", encoder.sides().alias("sides"))
         .repartitionById(tasks, "task")
         .groupBy("task", "chunk_id", "batch_no")
-        .agg(F.expr("flatten(collect_list(sides)) AS sides"))
+        .agg(F.expr(_BATCH_SIDES))
         .sortWithinPartitions("chunk_id", "batch_no")
         .select("sides")
     )
@@ -247,16 +256,31 @@ def _step_inputs(records: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
             first += size
 
 
-def _entries(features: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``Encoder.features`` as the row, feature id and value of every entry, ordered by row.
+def _encode(features: pa.StructArray, weights: np.ndarray) -> np.ndarray:
+    """The vector of each text: its ``_entries`` times the weights."""
+    vectors = np.zeros((len(features), weights.shape[1]))
+    rows, ids, values = _word_entries(features)
+    for dimension, column in enumerate(weights.T):
+        vectors[:, dimension] = np.bincount(rows, column[ids] * values, len(features))
+    has_base = np.asarray(pc.list_value_length(features.field("base")).fill_null(0)) > 0
+    if has_base.any():
+        base = to_matrix(features.field("base").filter(has_base))
+        vectors[has_base] += base @ weights[: base.shape[1]]
+    return vectors
 
-    A text's words together weigh as much as a unit vector.
-    """
-    base, words = features.field("base"), features.field("words")
-    base_rows, word_rows = (np.asarray(pc.list_parent_indices(each)) for each in (base, words))
-    base_ids = np.arange(len(base_rows)) - np.searchsorted(base_rows, base_rows)
-    rows = np.concatenate([base_rows, word_rows])
-    ids = np.concatenate([base_ids, words.flatten()])
-    values = np.concatenate([base.flatten(), 1 / np.sqrt(np.bincount(word_rows)[word_rows])])
+
+def _entries(features: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``Encoder.features`` as the row, feature id and value of every entry, ordered by row."""
+    base = features.field("base")
+    rows = np.asarray(pc.list_parent_indices(base))
+    base_entries = rows, np.arange(len(rows)) - np.searchsorted(rows, rows), base.flatten()
+    rows, ids, values = map(np.concatenate, zip(base_entries, _word_entries(features)))
     order = np.argsort(rows, kind="stable")
     return rows[order], ids[order], values[order]
+
+
+def _word_entries(features: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries of the words. Those of one text together weigh as much as a unit vector."""
+    words = features.field("words")
+    rows = np.asarray(pc.list_parent_indices(words))
+    return rows, np.asarray(words.flatten()), 1 / np.sqrt(np.bincount(rows)[rows])

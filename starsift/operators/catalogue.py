@@ -47,11 +47,12 @@ def explode_items(pages: DataFrame) -> DataFrame:
     no row.
     """
     return (
-        strict_json.extract(pages, "body", {"objects": strict_json.objects("data")})
-        .selectExpr("*", "posexplode(from_json(body, 'data array<string>').data) AS (at, payload)")
-        .where("get(objects, at) IS NOT NULL")
-        .withColumn("item_no", F.expr("at + 1"))
-        .drop("body", "items", "objects", "at")
+        strict_json.extract(pages, "body", {"object": strict_json.objects("data")})
+        .withColumn("json", F.expr("from_json(body, 'data array<string>').data"))
+        .selectExpr("*", "posexplode(arrays_zip(object, json)) AS (at, item)")
+        .where("item.object IS NOT NULL")
+        .selectExpr("*", "at + 1 AS item_no", "item.json AS payload")
+        .drop("body", "items", "object", "json", "at", "item")
     )
 
 

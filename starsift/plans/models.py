@@ -185,7 +185,8 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tune_and_score(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
     rows = _rows(spark, data_dir)
     store = ModelStore(spark, scratch_folder(spark, "models"))
-    model = classifiers.train_tuned(rows.where("role = 'train'"), family)
-    store.save(model, family.name, _ALL_DAYS)
-    scored = classifiers.score(store.load(family.name, _ALL_DAYS), rows)
+    tuned = classifiers.train_tuned(rows.where("role = 'train'"), family)
+    test = rows.where("role = 'test'")
+    model, _ = training.save_and_reload(tuned, store, family.name, _ALL_DAYS, test)
+    scored = classifiers.score(model, rows)
     return scored.select("review_id", "label", "role", "probability", "prediction")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from base64 import b64encode
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import unquote, urlsplit
+from urllib.request import Request, urlopen
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -85,3 +89,22 @@ class BulkIndex:
         source = F.translate("_source", "\r\n", "  ")
         entries = actions.select(F.format_string("%s\n%s\n", header, source).cast("binary"))
         entries.foreachPartition(send_partition)
+
+
+def http_index(server_url: str, name: str, timeout_seconds: float = 60) -> BulkIndex:
+    """An index behind ``<server_url>/_bulk``; a user and password in the URL log in."""
+    url = urlsplit(server_url)
+    login, _, host = url.netloc.rpartition("@")
+    endpoint = f"{url.scheme}://{host}{url.path.rstrip('/')}/_bulk"
+    headers = {"Content-Type": "application/x-ndjson"}
+    if login:
+        headers["Authorization"] = f"Basic {b64encode(unquote(login).encode()).decode()}"
+
+    def send(body: bytes) -> None:
+        with urlopen(Request(endpoint, body, headers), timeout=timeout_seconds) as response:
+            reply = json.load(response)
+        if reply["errors"]:
+            refused = next(item["index"] for item in reply["items"] if "error" in item["index"])
+            raise OSError(f"{name} refused document {refused['_id']}: {refused['error']}")
+
+    return BulkIndex(name, lambda: send)

@@ -7,9 +7,11 @@ import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starsift.schemas import MESSAGE, REJECTED_MESSAGE
 from starsift.session import task_slots
@@ -30,6 +32,9 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a stream, from the start of the log."""
 
+    def read(self) -> DataFrame:
+        """All messages published so far, as a table."""
+
     def publish(self, messages: DataFrame, batch_key: str) -> bool:
         """Append a batch; returns false if the topic knew it by ``batch_key`` and skipped it."""
 
@@ -57,7 +62,6 @@ class FileTopic:
         return reader.parquet(f"{folder.path}{{,}}" if folder.is_file() else folder.path)
 
     def read(self) -> DataFrame:
-        """All messages published so far, as a table."""
         return read_parquet(self.spark, self.schema, self.path)
 
     def publish(self, messages: DataFrame, batch_key: str) -> bool:
@@ -110,8 +114,10 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
-        return self.from_records(self.spark.readStream.format("kafka").options(**options).load())
+        return self._subscribe(self.spark.readStream)
+
+    def read(self) -> DataFrame:
+        return self._subscribe(self.spark.read)
 
     def publish(self, messages: DataFrame, batch_key: str) -> bool:
         options = {"topic": self.name, "kafka.acks": "all", **self._connection()}
@@ -134,10 +140,24 @@ class KafkaTopic:
         """Messages as Kafka records; the broker gives them new offsets and times."""
         return messages.selectExpr("product_key AS key", "payload AS value")
 
+    def _subscribe(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+        return self.from_records(reader.format("kafka").options(**options).load())
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
+def open_topic(spark: SparkSession, location: str, schema: str = MESSAGE) -> Topic:
+    """The topic at ``kafka://<servers>/<name>?partitions=<n>&<option>=<value>`` or in a folder."""
+    url = urlsplit(location)
+    if url.scheme != "kafka":
+        return FileTopic(spark, location, schema)
+    options = dict(parse_qsl(url.query))
+    partitions = int(options.pop("partitions", 1))
+    return KafkaTopic(spark, url.netloc, url.path.strip("/"), partitions, options)
+
+
 class Quarantine:
     """Where a stream sets aside the messages that it cannot use, each with the reason."""
 

@@ -6,6 +6,8 @@ ever-growing executor state, each batch is reduced on its own and merged into a
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ from starsift.sources.topics import Quarantine, Topic
 from starsift.streaming.runner import Batch, start
 
 
-class View:
+class View(ABC):
     """A stored aggregate of messages. Subclasses say what a batch adds and how rows merge."""
 
     schema: str
@@ -38,11 +40,13 @@ class View:
     def _add(self, batch: Batch) -> None:
         self._table.add(batch.rows, batch.id)
 
+    @abstractmethod
     def _rows(self, messages: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """What each message adds to the table."""
 
+    @abstractmethod
     def _merge(self, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """One row per key."""
 
 
 class DailyClassCounts(View):

@@ -106,6 +106,14 @@ def test_a_reloaded_model_predicts_the_same(spark, tmp_path, family):
     assert model.stages[2].numDocs == 120
 
 
+def test_a_model_that_loads_back_differently_is_refused(spark, tmp_path, monkeypatch):
+    rows, store = labelled(spark, planted(40)), ModelStore(spark, str(tmp_path))
+    other = classifiers.train_untuned(rows.where("review_id < 20"))
+    monkeypatch.setattr(store, "load", lambda family, day: other)
+    with pytest.raises(RuntimeError, match="does not predict like the original"):
+        training.save_and_reload(classifiers.train_untuned(rows), store, "logistics", "day", rows)
+
+
 def test_star_predictions_are_ratings_seen_in_training(spark):
     rows = with_label(frame(spark, "review_lake", planted(ratings=[2, 5])), "stars")
     with classifiers.training_set(rows, [50]) as train:

@@ -23,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     forget_last_commit,
     frame,
+    message_rows,
     rows_of,
     table_rows,
     write_table,
@@ -197,6 +198,19 @@ def test_a_restart_trains_on_no_chunk_twice(spark, tmp_path):
     assert without_vectors == (2, rows[119][0], 40, 5, 15, 1, None, None)
 
 
+def test_the_stream_trainer_can_learn_from_text_alone(spark, tmp_path):
+    payloads = [
+        json.dumps({"review": f"clue{n % 20}, take {n}", "movie": f"film{n % 20}"})
+        for n in range(161)
+    ]
+    topic = FileTopic(spark, f"{tmp_path}/topic")
+    topic.publish(frame(spark, "raw_messages", message_rows(payloads)), "only")
+    trainer = PairTrainer(spark, f"{tmp_path}/trainer", 80, contrastive.TEXT_ENCODER)
+    trainer.start(topic).awaitTermination()
+    chunks = trainer.report().collect()
+    assert [chunk.final_loss < 0.2 * chunk.base_loss for chunk in chunks] == [True, True]
+
+
 def test_encoders_accept_a_log_without_pairs(spark, tmp_path):
     write_table(tmp_path, "pair_messages", [(1, START, '{"review":"!"}', None, None)])
     assert queries.pair_retrieval_ranks(spark, str(tmp_path)).isEmpty()

@@ -1,8 +1,10 @@
 """Publishing, text files, topics, indexes and running tables."""
 
+import io
 import json
 import os
 import uuid
+from base64 import b64decode
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,11 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.session import checkpoint_root, scratch_folder, settings
+from starsift.sources import search_index
 from starsift.sources.folders import Folder, Snapshot
 from starsift.sources.running_table import RunningTable
 from starsift.sources.search_index import BulkIndex, FileIndex, index_actions
 from starsift.sources.text_files import TextFiles, read_lines, write_lines
-from starsift.sources.topics import FileTopic, KafkaTopic
+from starsift.sources.topics import FileTopic, KafkaTopic, open_topic
 from starsift.streaming.runner import start
 from tests.support import START, frame, in_order, message_rows, rows_of, write_table
 
@@ -132,6 +135,32 @@ def test_bulk_requests_are_bounded_and_hold_every_document(spark, tmp_path):
     ]
 
 
+def test_the_bulk_api_raises_for_a_refused_document(monkeypatch):
+    requests = []
+    refusal = {"index": {"_id": "raw:7", "error": "bad mapping"}}
+    replies = [{"errors": False}, {"errors": True, "items": [{"index": {}}, refusal]}]
+
+    def urlopen(request, timeout):
+        requests.append(request)
+        return io.StringIO(json.dumps(replies.pop(0)))
+
+    monkeypatch.setattr(search_index, "urlopen", urlopen)
+    # The login is made up for the test.
+    send = search_index.http_index("https://me:p%40ss@search.example:9200/", "raw").connect()
+    send(b"first")
+    with pytest.raises(OSError, match="raw:7: bad mapping"):
+        send(b"second")
+    assert requests[0].full_url == "https://search.example:9200/_bulk"
+    assert b64decode(requests[0].headers["Authorization"].split()[1]) == b"me:p@ss"
+
+
+def test_a_topic_is_opened_by_its_location(spark):
+    assert open_topic(spark, "hdfs://name/raw") == FileTopic(spark, "hdfs://name/raw")
+    assert open_topic(spark, "kafka://a:1,b:2/raw?partitions=4&maxOffsetsPerTrigger=9") == (
+        KafkaTopic(spark, "a:1,b:2", "raw", 4, {"maxOffsetsPerTrigger": "9"})
+    )
+
+
 def test_a_running_table_folds_its_batches_and_ignores_replays(spark, tmp_path):
     def merge(rows):
         return rows.groupBy("k").agg(F.sum("v").alias("v"))
