@@ -35,16 +35,16 @@ def category_closure(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     Other columns of ``seeds`` name separate walks; without any, all seeds share one walk. The
     depth is the fewest links from a seed of the walk.
     """
-    onward_and_in_place = "stack(2, parent_url, child_url, child_url, child_url) AS (url, target)"
+    onward_and_in_place = "stack(2, parent_url, child_url, child_url, child_url) AS (node, target)"
     steps = edges.selectExpr(onward_and_in_place).union(seeds.select("url", "url"))
     steps = materialize(steps.distinct())
     depths = _spread_least(
-        seeds.withColumn("value", F.lit(0)),
+        seeds.withColumnRenamed("url", "node").withColumn("value", F.lit(0)),
         steps,
-        Salting(steps, "url"),
-        passed_on="value + int(url != target)",
+        Salting(steps, "node"),
+        passed_on="value + int(node != target)",
     )
-    return materialize(depths.withColumnRenamed("value", "depth"))
+    return materialize(depths.withColumnsRenamed({"node": "url", "value": "depth"}))
 
 
 def descendants(edges: DataFrame) -> DataFrame:
@@ -84,17 +84,21 @@ def cycles(edges: DataFrame) -> DataFrame:
     least pseudo-random label above it and the least below it. Links between URLs whose labels
     differ lie on no cycle, and dropping them shatters the graph into fragments. A fragment whose
     two labels agree is one group, however large. Of the others, small ones are finished by one
-    task each, and large ones are shattered again.
+    task each, and large ones are shattered again. A seed that gives two URLs one label is skipped.
     """
     links = materialize(edges.select("parent_url", "child_url").distinct())
-    hubs = Salting(_link_ends(links), "url")
     found = []
     for seed in count():
-        fragments = _fragments(links, _least_labels(links, hubs, seed), hubs)
-        unsettled, small = fragments.where("above != below"), F.col("links") <= _MAX_FRAGMENT_LINKS
+        ends = _link_ends(links, seed)
+        if ends.selectExpr("count(DISTINCT node) < count(DISTINCT url)").first()[0]:
+            continue
+        hubs = Salting(ends, "node")
+        fragments = _fragments(ends, _least_labels(ends, hubs), hubs)
+        settled, unsettled = fragments.where("above = below"), fragments.where("above != below")
+        small = F.col("links") <= _MAX_FRAGMENT_LINKS
         by_fragment = unsettled.where(small).groupBy("fragment")
         found += [
-            fragments.where("above = below").selectExpr("parent_url AS url", "above AS pivot"),
+            settled.selectExpr("parent_url AS url", "concat('label ', above) AS pivot"),
             by_fragment.applyInArrow(_groups_within, "url string, pivot string"),
         ]
         links = unsettled.where(~small).select("parent_url", "child_url")
@@ -115,22 +119,22 @@ def _spread_least(
     passed_on: str = "value",
     match: Sequence[str] = (),
 ) -> DataFrame:
-    """Send each ``value`` from ``url`` to ``target`` until every URL holds the least it can get.
+    """Send each ``value`` from ``node`` to ``target`` until every node holds the least it can get.
 
-    Every URL needs a step to itself, which carries its own value along; that way the state occurs
+    Every node needs a step to itself, which carries its own value along; that way the state occurs
     once in a hop's plan, and hops can be chained. Further columns of ``state`` keep values apart,
     and those in ``match`` also choose the steps.
     """
-    apart = [name for name in state.columns if name not in ("url", "value")]
+    apart = [name for name in state.columns if name not in ("node", "value")]
     least = F.expr(f"min({passed_on}) AS least")
-    own = F.expr("min(value) FILTER (WHERE url = target) AS own")
-    result = [*apart, "target AS url", "least AS value", "least IS DISTINCT FROM own AS changed"]
+    own = F.expr("min(value) FILTER (WHERE node = target) AS own")
+    result = [*apart, "target AS node", "least AS value", "least IS DISTINCT FROM own AS changed"]
     state = state.withColumn("changed", F.lit(True))
     while True:
         for _ in range(_HOPS_PER_PASS):
             state = (
                 hubs.join(steps, state, ["target"], also_on=match)
-                .where("changed OR url = target")
+                .where("changed OR node = target")
                 .groupBy(*apart, "target")
                 .agg(least, own)
                 .selectExpr(*result)
@@ -158,21 +162,22 @@ def _affordable_stride(heads: DataFrame, tails: DataFrame) -> int:
     return sum(total <= _MAX_STRIDE_COST * totals[0] for total in totals)
 
 
-def _link_ends(links: DataFrame) -> DataFrame:
+def _link_ends(links: DataFrame, seed: int) -> DataFrame:
+    """Each link once from either end. An end's ``node``, the hash of its URL, is also its label."""
     ends = "stack(2, true, parent_url, child_url, false, child_url, parent_url)"
-    return links.selectExpr("*", f"{ends} AS (is_parent, url, other)")
+    return links.selectExpr("*", f"{ends} AS (is_parent, url, other_url)").selectExpr(
+        "*", f"xxhash64({seed}, url) AS node", f"xxhash64({seed}, other_url) AS other"
+    )
 
 
-def _least_labels(links: DataFrame, hubs: Salting, seed: int) -> DataFrame:
-    """Per ``url``, the least label of itself and the URLs ``above`` it, and likewise ``below``."""
-    both_ways = "stack(3, is_parent, other, true, url, false, url) AS (down, target)"
-    steps = checkpoint(_link_ends(links).selectExpr("url", both_ways).distinct())
-    own = steps.where("url = target").selectExpr(
-        "down", "url", f"concat(hex(xxhash64({seed}, url)), ' ', url) AS value"
-    )
+def _least_labels(ends: DataFrame, hubs: Salting) -> DataFrame:
+    """Per ``node``, the least label of itself and those ``above`` it, and likewise ``below``."""
+    both_ways = "stack(3, is_parent, other, true, node, false, node) AS (down, target)"
+    steps = materialize(ends.selectExpr("node", both_ways).distinct())
+    own = steps.where("node = target").selectExpr("down", "node", "node AS value")
     return (
         _spread_least(own, steps, hubs, match=["down"])
-        .groupBy("url")
+        .groupBy("node")
         .agg(
             F.expr("min(value) FILTER (WHERE down) AS above"),
             F.expr("min(value) FILTER (WHERE NOT down) AS below"),
@@ -180,10 +185,10 @@ def _least_labels(links: DataFrame, hubs: Salting, seed: int) -> DataFrame:
     )
 
 
-def _fragments(links: DataFrame, labels: DataFrame, hubs: Salting) -> DataFrame:
+def _fragments(ends: DataFrame, labels: DataFrame, hubs: Salting) -> DataFrame:
     """The links whose ends have equal labels, with their ``fragment`` and its ``links``."""
     inner = materialize(
-        hubs.join(_link_ends(links), labels, ["other"])
+        hubs.join(ends, labels, ["other"])
         .groupBy("parent_url", "child_url", "above", "below")
         .count()
         .where("count = 2")
@@ -206,7 +211,7 @@ def _groups_within(fragment: pa.Table) -> pa.Table:
     seen = set()
     pivots = {url: top for top in reversed(finished) for url in _post_order(top, parents, seen)}
     urls = list({parent for parent, child in links if pivots[parent] == pivots[child]})
-    columns = {"url": urls, "pivot": [f"within {pivots[url]}" for url in urls]}
+    columns = {"url": urls, "pivot": [f"url {pivots[url]}" for url in urls]}
     return pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string())))
 
 
