@@ -24,10 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     core a file is dealt out over all of them. Large tables are never shuffled for this.
     """
     table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    if spread and len(table.inputFiles()) < (slots := task_slots(spark)):
-        if estimated_bytes(table) < slots * _SPREAD_BYTES_PER_SLOT:
-            return table.repartition(slots)
-    return table
+    return table.repartition(task_slots(spark)) if spread and _underfills(table) else table
 
 
 def table_topic(spark: SparkSession, data_dir: str, name: str) -> FileTopic:
@@ -46,3 +43,10 @@ def latest_day(spark: SparkSession, data_dir: str) -> str:
     """The greatest arrival day of the archive table; empty text if it has no rows."""
     archive = read_table(spark, data_dir, "review_lake")
     return archive.selectExpr("max(arrival_day)").first()[0] or ""
+
+
+def _underfills(table: DataFrame) -> bool:
+    """Whether scanning the table would probably leave cores idle."""
+    slots = task_slots(table.sparkSession)
+    small = estimated_bytes(table) < slots * _SPREAD_BYTES_PER_SLOT
+    return small and len(table.inputFiles()) < slots

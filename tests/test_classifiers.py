@@ -1,6 +1,5 @@
 """Training, tuning, saving and serving the sentiment classifiers."""
 
-import random
 from dataclasses import replace
 from datetime import timedelta
 from statistics import fmean
@@ -19,7 +18,7 @@ from starsift.operators.sampling import with_label
 from starsift.plans import models as queries
 from starsift.sources.lake import Lake
 from starsift.sources.topics import FileTopic
-from tests import brute_force
+from tests.planted import QUICK_FAMILIES, area, planted
 from tests.support import (
     START,
     data_files,
@@ -32,30 +31,13 @@ from tests.support import (
     write_table,
 )
 
-# The real families with one candidate each, where a test is not about tuning.
-UNTUNED = [replace(family, widths=[50], grid={}, folds=2) for family in FAMILIES]
-
-
-def planted(count=200, day="2024-06-01", ratings=(1, 2, 4, 5), first_id=0):
-    """Reviews in which one word mostly gives the mood away."""
-    chance = random.Random(8)
-    rows = []
-    for n in range(first_id, first_id + count):
-        rating = ratings[n % len(ratings)]
-        mood = "Lovely" if (rating >= 3) != (chance.random() < 0.05) else "broken"
-        text = " ".join([*chance.choices(["the", "box", "came", "", "today"], k=4), mood])
-        rows.append((n, None, None, text, rating, START, day))
-    return rows
+QUICK_LOGISTIC = QUICK_FAMILIES[0]
 
 
 def labelled(spark, rows):
     return with_label(frame(spark, "review_lake", rows))
 
 
-def area(rows):
-    return brute_force.roc_area([row.label for row in rows], [row.probability for row in rows])
-
-
 def test_fold_scores_equal_those_of_mllib_cross_validation(spark):
     family = replace(LOGISTIC, widths=[10], grid={"regParam": [0.1]}, folds=3)
     rows = labelled(spark, planted())
@@ -132,7 +114,7 @@ def test_daily_training_replaces_models_only_on_request(spark, tmp_path):
             previews.append((family, rows.count()))
 
         places = lake.root.path, day, f"{tmp_path}/models"
-        return training.daily_training(spark, *places, overwrite, UNTUNED[:1], preview)
+        return training.daily_training(spark, *places, overwrite, [QUICK_LOGISTIC], preview)
 
     first = run().first()
     assert first.usable_rows == 200 and first.auc > 0.85 and previews == [("logistics", 5)]
@@ -149,11 +131,11 @@ def test_backfill_skips_thin_days_and_resumes(spark, tmp_path):
     unusable = [(999, None, None, None, None, START, "day3")]
     one_class = planted(30, "day2", [5], first_id=100)
     lake.append(frame(spark, "review_lake", planted(80, "day1") + one_class + unusable))
-    training.backfill(spark, lake.root.path, str(models), UNTUNED[0])
+    training.backfill(spark, lake.root.path, str(models), QUICK_LOGISTIC)
     finished = data_files(models)
 
     lake.append(frame(spark, "review_lake", planted(80, "day4", first_id=200)))
-    metrics = training.backfill(spark, lake.root.path, str(models), UNTUNED[0])
+    metrics = training.backfill(spark, lake.root.path, str(models), QUICK_LOGISTIC)
     assert rows_of(metrics.selectExpr("arrival_day", "usable_rows", "status", "auc > 0.7")) == [
         ("day1", 80, "trained", True),
         ("day2", 30, "skipped", None),
