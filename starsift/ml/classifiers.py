@@ -121,11 +121,10 @@ def training_set(
     """
     sizes = dict(rows.groupBy("label").count().collect())
     classes, total = sorted(sizes), sum(sizes.values())
-    tasks = max(
-        1,
-        min(math.ceil(total / _MIN_ROWS_PER_TASK), task_slots(rows.sparkSession)),
-        math.ceil(total / _MAX_ROWS_PER_TASK),
-    )
+    slots = task_slots(rows.sparkSession)
+    tasks = math.ceil(max(1, min(total / _MIN_ROWS_PER_TASK, slots), total / _MAX_ROWS_PER_TASK))
+    # Each running fit caches its own copy of the rows, so few run at once if one fills the cluster.
+    fits_at_once = 2 if tasks > slots else 8
     laid_out = rows.repartition(tasks, key).sortWithinPartitions(key)
     hashed = PipelineModel([_tokenizer(), *map(_hasher, widths)]).transform(laid_out)
     vectors = hashed.selectExpr(
@@ -134,15 +133,16 @@ def training_set(
         *(f"tf_{width}" for width in widths),
     )
     with cached(vectors):
-        yield TrainingSet(vectors, classes)
+        yield TrainingSet(vectors, classes, fits_at_once)
 
 
 class TrainingSet:
     """Cached term vectors on which candidates are fitted and compared; see ``training_set``."""
 
-    def __init__(self, vectors: DataFrame, classes: list[int]):
+    def __init__(self, vectors: DataFrame, classes: list[int], fits_at_once: int):
         self._vectors = vectors
         self._classes = classes
+        self._fits_at_once = fits_at_once
 
     def fit(self, family: Family, candidate: Candidate) -> PipelineModel:
         """Fit one candidate on all rows; raises ``UntrainableError`` without two classes."""
@@ -183,8 +183,8 @@ class TrainingSet:
             return _evaluator(metric).evaluate(scored)
 
         candidates = family.candidates()
-        trials = product(candidates, folds)
-        scores = iter(in_parallel(self._vectors.sparkSession, fold_score, trials))
+        spark, trials = self._vectors.sparkSession, product(candidates, folds)
+        scores = iter(in_parallel(spark, fold_score, trials, self._fits_at_once))
         fold_rows = [counts.total() for counts in held_out]
         return [Validation(each, fold_rows, [next(scores) for _ in folds]) for each in candidates]
 

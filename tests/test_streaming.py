@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -134,6 +136,32 @@ def test_the_flow_accounts_for_every_line_across_restarts(spark, tmp_path):
     )
 
 
+def test_all_stages_can_follow_a_folder_at_once(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    flow = IngestFlow(spark, f"{tmp_path}/flow")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(flow.run, str(landing), interval="200 milliseconds")
+        try:
+            for files in (1, 2):
+                (landing / "_draft").write_text(f"{review_json()}\n{{bad\n")
+                (landing / "_draft").rename(landing / f"{files}.jsonl")
+                deadline = monotonic() + 120
+                while flow.topics["committed-processed"].read().count() < files:
+                    assert monotonic() < deadline and not running.done()
+                    sleep(0.3)
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    running.result()
+    assert rows_of(flow.account().drop("arrival_day")) == [
+        ("1.jsonl", 2, 1, 1, 1, 1),
+        ("2.jsonl", 2, 1, 1, 1, 1),
+    ]
+
+
 def test_nothing_is_forwarded_before_it_is_indexed(spark, tmp_path):
     source, committed = FileTopic(spark, f"{tmp_path}/raw"), FileTopic(spark, f"{tmp_path}/out")
     index, quarantine = FileIndex(spark, str(tmp_path), "index"), Quarantine(spark, f"{tmp_path}/q")
