@@ -18,13 +18,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table with its declared schema.
+    """Read a table with its declared schema; for ``spread``, see ``spread_out``."""
+    table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spread_out(table) if spread else table
+
 
-    ``spread`` is for work that is heavy per row, such as parsing: a table too small to give every
-    core a file is dealt out over all of them. Large tables are never shuffled for this.
+def spread_out(table: DataFrame) -> DataFrame:
+    """Prepare a scan for work that is heavy per row, such as parsing.
+
+    A table too small to give every core a file is dealt out over all of them. Large tables are
+    never shuffled for this.
     """
-    table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    return table.repartition(task_slots(spark)) if spread and _underfills(table) else table
+    return table.repartition(task_slots(table.sparkSession)) if _underfills(table) else table
 
 
 def table_topic(spark: SparkSession, data_dir: str, name: str) -> FileTopic:
