@@ -17,10 +17,11 @@ from tokenizers import Tokenizer
 from starsift.llm.batches import binary_column, bounds_of, flat_bytes
 from starsift.llm.corpus import utf8
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 4 << 20
 
-_REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 2048
+_REMEMBERED_BYTES = 48 << 20
+_TEXTS_PER_CALL = 256
+_WORDS_PER_RUN = 64
 _IDS = pa.list_(pa.uint32())
 
 # The bytes that can begin the UTF-8 form of a white-space character.
@@ -64,8 +65,8 @@ class Encoder:
 
     def _id_lists(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _IDS)]
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            strings = texts.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_pylist()
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            strings = texts.slice(first, _TEXTS_PER_CALL).cast(pa.string()).to_pylist()
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
@@ -74,8 +75,9 @@ class Encoder:
 class ByteLevelEncoder(Encoder):
     """Gives the same results for a byte-level BPE, but runs it only on words not seen before.
 
-    Such a tokenizer always starts a token at a space that something other than white space
-    follows, so the tokens of a text are those of its stretches between these points.
+    Such a tokenizer never looks back, and always starts a token at a space that something other
+    than white space follows, and where a letter meets a non-letter. So the tokens of a text are
+    those of its stretches between these points, which are called words here.
     """
 
     def __init__(self, definition: str):
@@ -101,8 +103,10 @@ class ByteLevelEncoder(Encoder):
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) & ~is_cut[:-2])
         is_cut[spaces] = self._opens_word[data[spaces + 1]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
@@ -124,15 +128,28 @@ class ByteLevelEncoder(Encoder):
         matches = pc.index_in(self._words, value_set=words)
         place = np.full(len(words), -1)
         place[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
-        unseen = np.flatnonzero(place < 0)
+
+        data, bounds = flat_bytes(words)
+        spaced = (data[bounds[:-1]] == ord(" ")) & (np.diff(bounds) > 1)
+        spaced[spaced] = self._opens_word[data[bounds[:-1][spaced] + 1]]
+        joinable, lone = (np.flatnonzero((place < 0) & kind) for kind in (spaced, ~spaced))
+        new_ids = [self._ids_of_runs(words.take(joinable)), self._id_lists(words.take(lone))]
+        unseen = np.concatenate([joinable, lone])
         place[unseen] = len(self._words) + np.arange(len(unseen))
-        new_words = words.take(unseen)
         self._words, self._word_ids = (
-            pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._word_ids, self._id_lists(new_words)]),
+            pa.concat_arrays([self._words, words.take(unseen)]),
+            pa.concat_arrays([self._word_ids, *new_ids]),
         )
         return self._word_ids.take(place)
 
+    def _ids_of_runs(self, words: pa.Array) -> pa.ListArray:
+        """Encode words that each start with their space many to a string, which halves the cost."""
+        data, bounds = flat_bytes(words)
+        runs = binary_column(data, np.append(bounds[::_WORDS_PER_RUN], bounds[-1]))
+        ids = self._id_lists(runs).flatten()
+        offsets = np.searchsorted(bounds_of(self._token_bytes[ids.to_numpy()]), bounds)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
 
 def share_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """Broadcast the vocabulary at the driver's ``path``; tasks call the result for their encoder.
