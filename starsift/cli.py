@@ -18,7 +18,7 @@ from starsift.jobs import training
 from starsift.jobs.harvest import Harvest
 from starsift.jobs.ingest import STAGES, IngestFlow
 from starsift.jobs.pair_training import PairTrainer
-from starsift.ml.contrastive import TEXT_ENCODER, VECTOR_MAP
+from starsift.ml.encoders import TEXT_ENCODER, VECTOR_MAP
 from starsift.operators import reviews, scraping
 from starsift.operators.pairs import CHUNK_SIZE
 from starsift.schemas import PAIR_MESSAGE, TABLES

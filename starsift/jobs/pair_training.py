@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.ml.contrastive import VECTOR_MAP, Encoder, fit_encoder, ranking_loss, update_encoder
+from starsift.ml.contrastive import CHUNKS_PER_SHARD, fit_encoder, ranking_loss, update_encoder
+from starsift.ml.encoders import VECTOR_MAP, Encoder
 from starsift.ml.store import WeightStore
 from starsift.operators import pairs
 from starsift.sources.topics import Topic
@@ -16,20 +17,15 @@ from starsift.streaming.runner import Batch
 
 
 def fit_vector_map(messages: DataFrame, store: WeightStore) -> np.ndarray:
-    """Train ``VECTOR_MAP`` on consecutive batches of all messages with vectors, and save it."""
-    batches_per_chunk = pairs.CHUNK_SIZE // pairs.BATCH_SIZE
-    batched = pairs.consecutive_batches(pairs.with_vectors(messages)).selectExpr(
-        "*", "batch_id AS batch_no", f"batch_id DIV {batches_per_chunk} AS chunk_id"
-    )
-    weights = fit_encoder(batched, VECTOR_MAP, store.load())
-    store.save(weights)
-    return weights
+    """Train ``VECTOR_MAP`` on all messages with vectors, whatever their texts, and save it."""
+    # With its offset for a text, a message can share a batch with any other.
+    texts = dict.fromkeys(["anchor", "positive"], F.col("msg_offset"))
+    return fit_on_pairs(pairs.with_vectors(messages).withColumns(texts), VECTOR_MAP, store)
 
 
-def fit_on_pairs(numbered: DataFrame, encoder: Encoder, store: WeightStore) -> np.ndarray:
-    """Train on pairs that have a ``position`` in the log, in batches without repeated texts."""
-    chunked = numbered.withColumn("chunk_id", F.expr(f"position DIV {pairs.CHUNK_SIZE}"))
-    weights = fit_encoder(pairs.distinct_batches(chunked), encoder, store.load())
+def fit_on_pairs(text_pairs: DataFrame, encoder: Encoder, store: WeightStore) -> np.ndarray:
+    """Train on all pairs, in batches without repeated texts, and save the weights."""
+    weights = fit_encoder(text_pairs, encoder, store.load())
     store.save(weights)
     return weights
 
@@ -38,6 +34,7 @@ class PairTrainer:
     """Keeps training an encoder on the chunks that a stream releases, all under ``root``.
 
     ``VECTOR_MAP`` needs messages that carry base vectors; ``TEXT_ENCODER`` needs only their text.
+    Runs of ``chunks_per_shard`` chunks train side by side and are averaged after each stream batch.
     """
 
     def __init__(
@@ -46,10 +43,12 @@ class PairTrainer:
         root: str,
         chunk_size: int = pairs.CHUNK_SIZE,
         encoder: Encoder = VECTOR_MAP,
+        chunks_per_shard: int = CHUNKS_PER_SHARD,
     ):
         self.chunker = Chunker(spark, f"{root}/chunks", chunk_size)
         self.store = WeightStore(spark, f"{root}/weights")
         self._encoder = encoder
+        self._chunks_per_shard = chunks_per_shard
 
     def start(self, source: Topic, interval: str | None = None) -> StreamingQuery:
         return self.chunker.start(source, interval, on_release=self._train)
@@ -68,13 +67,14 @@ class PairTrainer:
 
     def _train(self, batch: Batch) -> None:
         if not self.store.was_saved_by(batch.key) and not batch.rows.isEmpty():
-            weights = update_encoder(self._batches(batch.rows), self._encoder, self.store.load())
+            saved = self.store.load()
+            weights = update_encoder(batch.rows, self._encoder, saved, self._chunks_per_shard)
             self.store.save(weights, batch.key)
 
     def _batches(self, released: DataFrame) -> DataFrame:
         usable = pairs.text_pairs(released).select(
             "chunk_id", "msg_offset", "anchor", "positive", "review_vec", "movie_vec"
         )
-        if not self._encoder.word_buckets:
+        if self._encoder.reads_vectors:
             usable = pairs.with_vectors(usable)
         return pairs.distinct_batches(usable).where("batch_no IS NOT NULL")

@@ -1,17 +1,18 @@
 """Contrastive training of one encoder that reviews and film titles share.
 
 Each review must pick its own film among the films of its batch by scaled cosine (in-batch
-negatives: Henderson et al. 2017, arXiv:1705.00652). An encoder is a linear map from features to
-vectors. It is trained by iterative parameter mixing (McDonald, Hall and Mann 2010): in every epoch
-each task trains on its share of the batches from the same weights, and Spark averages the changes.
-Only the weight matrix, whose size is fixed, is broadcast and collected.
+negatives: Henderson et al. 2017, arXiv:1705.00652), and every batch is one step. Training is by
+iterative parameter mixing (McDonald, Hall and Mann 2010): each shard of the pairs trains from the
+same weights with an optimiser of its own, and Spark averages the changes. The data alone decides
+what a shard holds and tasks merely carry shards, so every cluster gives the same weights. Only the
+weight matrix, whose size is fixed, is broadcast and collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import count
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,104 +20,134 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions import text
 from starsift.ml.arrays import from_matrix, inverse_lengths, to_matrix, unit
+from starsift.ml.encoders import VECTOR_MAP, Encoder
 from starsift.operators.pairs import (
     BATCH_SIZE,
-    CHUNK_SIZE,
     EPOCHS,
-    VECTOR_SIZE,
-    WARMUP_PERCENT,
-    is_vector,
+    covering_batches,
+    full_batches,
+    has_vectors,
+    texts_of,
+    warmup_steps,
 )
-from starsift.session import checkpoint, shuffle_width
+from starsift.session import materialize, shuffle_width
 
 SCALE = 20.0
-LEARNING_RATE = 0.1
 
-# The learning rate rises over as many steps as the schedule gives a full chunk.
-WARMUP_STEPS = CHUNK_SIZE // BATCH_SIZE * EPOCHS * WARMUP_PERCENT // 100
+# Shards are large because averaging many barely trained models would learn little.
+CHUNKS_PER_SHARD = 16
+PAIRS_PER_SHARD = 4800
 
-# Later steps add up the gradients of several batches, which is steadier and saves overhead.
-STEPS_PER_GROWTH = 40
-MAX_BATCHES_PER_STEP = 6
+CURVE_LEARNING_RATE = 0.01
 
-# Chunks go to tasks in runs of this many: averaging many barely trained models would learn little.
-CHUNKS_PER_RUN = 16
+# Changes are rounded to multiples of this, so that their sum is exact in any order.
+_GRAIN = 2.0**-20
 
 # Sorted, so that sums over a batch come out the same to the last bit on every run.
 _BATCH_SIDES = "flatten(sort_array(collect_list(sides))) AS sides"
 
+_CURVE = "chunk_id bigint, epoch int, steps int, warmup_steps int, loss double"
 
-@dataclass(frozen=True)
-class Encoder:
-    """The form of an encoder: which features it reads and how long its vectors are.
-
-    Features are the values of a base encoder's vector, the hashed words of the text, or both.
-    """
-
-    base_size: int = 0
-    word_buckets: int = 0
-    size: int = VECTOR_SIZE
-
-    def initial_weights(self) -> np.ndarray:
-        """One row per feature. With a base vector, the untrained encoder returns just that."""
-        shape = (self.base_size + self.word_buckets, self.size)
-        if self.base_size:
-            return np.eye(*shape)
-        return np.random.default_rng(0).normal(0.0, 0.1, shape)
-
-    def features(self, text_column: str, vector_column: str | None) -> Column:
-        """One side of a pair: its ``base`` vector, if usable, and the ids of its ``words``."""
-        base = words = F.array()
-        if self.base_size:
-            base = F.when(is_vector(vector_column, self.base_size), F.col(vector_column))
-        if self.word_buckets:
-            words = F.transform(
-                F.array_distinct(text.bare_words(text_column)),
-                lambda word: F.pmod(F.hash(word), F.lit(self.word_buckets)) + self.base_size,
-            )
-        return F.struct(base, words).cast("struct<base: array<float>, words: array<int>>")
-
-    def sides(self) -> Column:
-        """The ``features`` of a pair's review and of its film."""
-        review = self.features("anchor", "review_vec")
-        return F.array(review, self.features("positive", "movie_vec"))
 
+class Lesson(NamedTuple):
+    """The features of whole batches, review and film in turn, and how to step through them."""
 
-# A linear map on the base encoder's vectors.
-VECTOR_MAP = Encoder(base_size=VECTOR_SIZE)
-
-# A bag of word embeddings, learned from text alone.
-TEXT_ENCODER = Encoder(word_buckets=1 << 14, size=64)
-
-# The base encoder, frozen, with a learned map on top and a learned correction per word.
-ADAPTED_ENCODER = Encoder(base_size=VECTOR_SIZE, word_buckets=1 << 14)
+    sides: pa.Array
+    epochs: int
+    warmup_steps: int
 
 
 def fit_encoder(
-    batched: DataFrame, encoder: Encoder, weights: np.ndarray | None = None, epochs: int = EPOCHS
+    pairs: DataFrame,
+    encoder: Encoder,
+    weights: np.ndarray | None = None,
+    epochs: int = EPOCHS,
+    pairs_per_shard: int = PAIRS_PER_SHARD,
 ) -> np.ndarray:
-    """Train on the full batches given by ``chunk_id`` and ``batch_no``; returns the new weights.
+    """Train on a table of pairs, going on from ``weights`` if given; returns the new weights.
 
-    Training goes on from ``weights`` if they are given. Rows without a ``batch_no`` are ignored.
+    Each epoch deals the pairs into shards anew by a hash of ``msg_offset``, and packs each shard
+    into ``covering_batches``, so no pair that can be batched is left out of any epoch.
     """
     weights = encoder.initial_weights() if weights is None else weights
-    batches = checkpoint(_batches_by_task(batched, encoder))
-    for _ in range(epochs):
-        weights = _train_and_mix(batches, weights, repeats=1)
+    sides = encoder.sides().alias("sides")
+    rows = materialize(pairs.select("msg_offset", "anchor", "positive", sides))
+    shards = max(1, math.ceil(rows.count() / pairs_per_shard))
+    for epoch in range(epochs):
+        draw = F.xxhash64(F.lit(epoch), "msg_offset")
+        dealt = rows.withColumns({"draw": draw, "shard": F.pmod(draw, F.lit(shards))})
+        weights = _train_and_mix(dealt, _shuffled_lesson, encoder, weights)
     return weights
 
 
 def update_encoder(
-    batched: DataFrame, encoder: Encoder, weights: np.ndarray | None = None, epochs: int = EPOCHS
+    chunks: DataFrame,
+    encoder: Encoder,
+    weights: np.ndarray | None = None,
+    chunks_per_shard: int = CHUNKS_PER_SHARD,
 ) -> np.ndarray:
-    """Like ``fit_encoder`` in a single pass: tasks run all epochs before their weights are mixed.
+    """Train on the parsed messages of released chunks; returns the new weights.
 
-    That suits a stream, whose every update mixes the weights anyway.
+    A shard takes its chunks in log order, and gives each all its epochs and the warm-up of
+    ``training_schedule`` before it turns to the next.
     """
     weights = encoder.initial_weights() if weights is None else weights
-    return _train_and_mix(_batches_by_task(batched, encoder), weights, repeats=epochs)
+    shard = F.expr(f"chunk_id DIV {chunks_per_shard}")
+    rows = _chunk_rows(chunks, encoder).withColumn("shard", shard)
+    return _train_and_mix(rows, chunk_lessons, encoder, weights)
+
+
+def learning_curves(chunks: DataFrame, rate: float = CURVE_LEARNING_RATE) -> DataFrame:
+    """Train a ``VECTOR_MAP`` on each chunk alone; per ``epoch`` from 0, its ``steps`` and ``loss``.
+
+    This is plain gradient descent whose rate rises to ``rate`` over the chunk's ``warmup_steps``
+    and then falls to zero. The loss is the mean over the chunk's batches, null without any.
+    """
+
+    def curve(chunk: pa.Table) -> pa.Table:
+        (lesson,) = chunk_lessons(chunk)
+        epochs = np.arange(lesson.epochs + 1, dtype=np.int32)
+        losses = _plain_descent(lesson, rate) if len(lesson.sides) else [None] * len(epochs)
+        return pa.table(
+            {
+                "chunk_id": pa.repeat(chunk["chunk_id"][0], len(epochs)),
+                "epoch": epochs,
+                "steps": epochs * (len(lesson.sides) // (2 * BATCH_SIZE)),
+                "warmup_steps": np.full_like(epochs, lesson.warmup_steps),
+                "loss": pa.array(losses, pa.float64()),
+            }
+        )
+
+    rows = _chunk_rows(chunks, VECTOR_MAP).repartition(shuffle_width(chunks), "chunk_id")
+    return rows.groupBy("chunk_id").applyInArrow(curve, _CURVE)
+
+
+def chunk_lessons(shard: pa.Table) -> Iterator[Lesson]:
+    """A lesson for each chunk. Its warm-up follows from all its pairs, usable or not."""
+    shard = shard.sort_by("msg_offset")
+    for chunk_id in pc.unique(shard["chunk_id"]):
+        chunk = shard.filter(pc.equal(shard["chunk_id"], chunk_id))
+        usable = chunk.filter(chunk["usable"])
+        sides = _sides_of(usable, full_batches(texts_of(usable)))
+        yield Lesson(sides, EPOCHS, warmup_steps(pc.sum(chunk["is_pair"]).as_py()))
+
+
+def descend(lessons: Iterator[Lesson], encoder: Encoder, weights: np.ndarray) -> int:
+    """Change ``weights`` by one AdaGrad step per batch and epoch; returns the number of steps."""
+    energy, steps = np.full((len(weights), 1), 1e-12), 0
+    for sides, epochs, warmup in lessons:
+        for step, (used, inputs) in enumerate([*_batch_inputs(sides, encoder)] * epochs, start=1):
+            sums = inputs @ weights[used]
+            by_output = loss_gradient(encoder.head(sums, weights))
+            by_sum, by_head = encoder.head_gradients(sums, weights, by_output)
+            rows = np.concatenate([used, np.arange(len(weights) - len(by_head), len(weights))])
+            gradient = np.concatenate([inputs.T @ by_sum, by_head])
+            energy[rows] += (gradient * gradient).mean(axis=1, keepdims=True)
+            rate = encoder.learning_rate * min(1.0, step / (warmup + 1))
+            weights[rows] -= gradient * (rate / np.sqrt(energy[rows]))
+            steps += 1
+    return steps
 
 
 def embed(
@@ -126,12 +157,12 @@ def embed(
     text_column: str,
     vector_column: str | None = None,
 ) -> DataFrame:
-    """Add ``embedding``: the unit vector of a text and, if the encoder needs it, base vector."""
+    """Add ``embedding``: the unit vector of a text or base vector; zeros if it encodes to zero."""
     shared = df.sparkSession.sparkContext.broadcast(weights)
 
     @F.arrow_udf("array<double>")
     def embedding(features: pa.Array) -> pa.Array:
-        return from_matrix(unit(_encode(features, shared.value)))
+        return from_matrix(unit(encoder.encode(features, shared.value)))
 
     return df.withColumn("embedding", embedding(encoder.features(text_column, vector_column)))
 
@@ -153,7 +184,7 @@ def ranking_loss(
     def loss_under(name: str) -> Column:
         @F.arrow_udf("double")
         def loss(sides: pa.Array) -> pa.Array:
-            vectors = _encode(sides.flatten(), shared.value[name])
+            vectors = encoder.encode(sides.flatten(), shared.value[name])
             return pa.array(batch_loss(vectors.reshape(len(sides), -1, vectors.shape[1])))
 
         return loss("sides")
@@ -190,35 +221,43 @@ def _log_chances(units: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=-1, keepdims=True))
 
 
-def _batches_by_task(batched: DataFrame, encoder: Encoder) -> DataFrame:
-    """One row per batch with the features of its texts, in log order within each task."""
-    tasks = shuffle_width(batched)
-    task = F.expr(f"int(chunk_id DIV {CHUNKS_PER_RUN} % {tasks}) AS task")
-    return (
-        batched.where("batch_no IS NOT NULL")
-        .select(task, "chunk_id", "batch_no", encoder.sides().alias("sides"))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "chunk_id", "batch_no")
-        .agg(F.expr(_BATCH_SIDES))
-        .sortWithinPartitions("chunk_id", "batch_no")
-        .select("sides")
-    )
+def _chunk_rows(chunks: DataFrame, encoder: Encoder) -> DataFrame:
+    usable = F.col("is_pair") & has_vectors() if encoder.reads_vectors else F.col("is_pair")
+    texts = chunks.withColumns({"usable": usable, "sides": encoder.sides()})
+    return texts.select("chunk_id", "msg_offset", "anchor", "positive", "is_pair", "usable", "sides")
+
+
+def _shuffled_lesson(shard: pa.Table) -> Iterator[Lesson]:
+    shard = shard.sort_by([("draw", "ascending"), ("msg_offset", "ascending")])
+    sides = _sides_of(shard, covering_batches(texts_of(shard)))
+    yield Lesson(sides, 1, warmup_steps(len(shard), epochs=1))
 
 
-def _train_and_mix(batches: DataFrame, weights: np.ndarray, repeats: int) -> np.ndarray:
-    """Move each feature's weights by their mean change over the tasks that changed them."""
-    shared = batches.sparkSession.sparkContext.broadcast(weights)
+def _sides_of(pairs: pa.Table, batches: list[list[int]]) -> pa.Array:
+    return pairs["sides"].combine_chunks().take(np.array(batches, np.int64).ravel()).flatten()
+
+
+def _train_and_mix(
+    rows: DataFrame,
+    lessons_of: Callable[[pa.Table], Iterator[Lesson]],
+    encoder: Encoder,
+    weights: np.ndarray,
+) -> np.ndarray:
+    """Move each feature's weights by their mean change over the shards that changed them."""
+    shared = rows.sparkSession.sparkContext.broadcast(weights)
     dimensions = [f"d{index}" for index in range(weights.shape[1])]
 
-    def train(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated = (record for record in records for _ in range(repeats))
-        steps, change = _descend(repeated, shared.value)
-        features = np.flatnonzero(change.any(axis=1))
-        columns = [features, np.full(len(features), steps), *(change[features] * steps).T]
-        yield pa.record_batch(columns, ["feature", "steps", *dimensions])
+    def train(shard: pa.Table) -> pa.Table:
+        trained = shared.value.copy()
+        steps = descend(lessons_of(shard), encoder, trained)
+        features = np.flatnonzero((trained != shared.value).any(axis=1))
+        change = np.round((trained - shared.value)[features] * steps / _GRAIN) * _GRAIN
+        columns = [features, np.full(len(features), steps), *change.T]
+        return pa.table(columns, ["feature", "steps", *dimensions])
 
     schema = ", ".join(["feature bigint, steps bigint", *(f"{name} double" for name in dimensions)])
-    sums = batches.mapInArrow(train, schema).groupBy("feature").sum("steps", *dimensions)
+    shards = rows.repartition(shuffle_width(rows), "shard").groupBy("shard")
+    sums = shards.applyInArrow(train, schema).groupBy("feature").sum("steps", *dimensions)
     features, steps, *changes = map(np.asarray, sums.toArrow().columns)
     shared.destroy()
     mixed = weights.copy()
@@ -226,61 +265,28 @@ def _train_and_mix(batches: DataFrame, weights: np.ndarray, repeats: int) -> np.
     return mixed
 
 
-def _descend(records: Iterator[pa.RecordBatch], start: np.ndarray) -> tuple[int, np.ndarray]:
-    """Run AdaGrad over a task's batches; returns the number of steps and the weights' change."""
-    weights, energy, step = start.copy(), np.full((len(start), 1), 1e-12), 0
-    for step, (used, inputs) in enumerate(_step_inputs(records), start=1):
-        vectors = inputs @ weights[used]
-        by_vector = loss_gradient(vectors.reshape(-1, 2 * BATCH_SIZE, start.shape[1]))
-        gradient = inputs.T @ by_vector.reshape(vectors.shape)
-        energy[used] += (gradient * gradient).mean(axis=1, keepdims=True)
-        rate = LEARNING_RATE * min(1.0, step / WARMUP_STEPS)
-        weights[used] -= gradient * (rate / np.sqrt(energy[used]))
-    return step, weights - start
-
-
-def _step_inputs(records: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per step, the features that its batches use and their values in each text."""
-    steps = count()
-    for record in records:
-        texts = record["sides"].flatten()
-        rows, ids, values = _entries(texts)
-        first = 0
-        while first < len(texts):
-            batches = min(1 + next(steps) // STEPS_PER_GROWTH, MAX_BATCHES_PER_STEP)
-            size = min(2 * BATCH_SIZE * batches, len(texts) - first)
-            span = slice(*np.searchsorted(rows, [first, first + size]))
-            used, column = np.unique(ids[span], return_inverse=True)
-            cells = (rows[span] - first) * len(used) + column
-            yield used, np.bincount(cells, values[span], size * len(used)).reshape(size, len(used))
-            first += size
-
-
-def _encode(features: pa.StructArray, weights: np.ndarray) -> np.ndarray:
-    """The vector of each text: its ``_entries`` times the weights."""
-    vectors = np.zeros((len(features), weights.shape[1]))
-    rows, ids, values = _word_entries(features)
-    for dimension, column in enumerate(weights.T):
-        vectors[:, dimension] = np.bincount(rows, column[ids] * values, len(features))
-    has_base = np.asarray(pc.list_value_length(features.field("base")).fill_null(0)) > 0
-    if has_base.any():
-        base = to_matrix(features.field("base").filter(has_base))
-        vectors[has_base] += base @ weights[: base.shape[1]]
-    return vectors
-
-
-def _entries(features: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``Encoder.features`` as the row, feature id and value of every entry, ordered by row."""
-    base = features.field("base")
-    rows = np.asarray(pc.list_parent_indices(base))
-    base_entries = rows, np.arange(len(rows)) - np.searchsorted(rows, rows), base.flatten()
-    rows, ids, values = map(np.concatenate, zip(base_entries, _word_entries(features)))
-    order = np.argsort(rows, kind="stable")
-    return rows[order], ids[order], values[order]
-
-
-def _word_entries(features: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The entries of the words. Those of one text together weigh as much as a unit vector."""
-    words = features.field("words")
-    rows = np.asarray(pc.list_parent_indices(words))
-    return rows, np.asarray(words.flatten()), 1 / np.sqrt(np.bincount(rows)[rows])
+def _batch_inputs(sides: pa.Array, encoder: Encoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per batch, the features that it uses and their values in each of its texts."""
+    if not len(sides):
+        return
+    rows, ids, values = encoder.entries(sides)
+    size = 2 * BATCH_SIZE
+    for first in range(0, len(sides), size):
+        span = slice(*np.searchsorted(rows, [first, first + size]))
+        used, column = np.unique(ids[span], return_inverse=True)
+        cells = (rows[span] - first) * len(used) + column
+        yield used, np.bincount(cells, values[span], size * len(used)).reshape(size, len(used))
+
+
+def _plain_descent(lesson: Lesson, peak_rate: float) -> list[float]:
+    """The mean loss of a linear map that starts as the identity, before and after each epoch."""
+    matrix = VECTOR_MAP.initial_weights()
+    batches = to_matrix(lesson.sides).reshape(-1, 2 * BATCH_SIZE, len(matrix))
+    total, warmup = lesson.epochs * len(batches), lesson.warmup_steps
+    losses = [batch_loss(batches @ matrix).mean()]
+    for epoch in range(lesson.epochs):
+        for step, batch in enumerate(batches, start=epoch * len(batches)):
+            share = step / warmup if step < warmup else (total - step) / (total - warmup)
+            matrix -= peak_rate * share * batch.T @ loss_gradient(batch @ matrix)
+        losses.append(batch_loss(batches @ matrix).mean())
+    return losses

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from itertools import cycle, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -48,9 +49,13 @@ def is_vector(column: str, size: int = VECTOR_SIZE) -> Column:
     )
 
 
+def has_vectors() -> Column:
+    """Whether the base encoder gave a usable vector of both texts of a message."""
+    return is_vector("review_vec") & is_vector("movie_vec")
+
+
 def with_vectors(messages: DataFrame) -> DataFrame:
-    """The messages for which the base encoder gave a usable vector of both texts."""
-    return messages.where(is_vector("review_vec")).where(is_vector("movie_vec"))
+    return messages.where(has_vectors())
 
 
 def cut_chunks(
@@ -103,8 +108,10 @@ def distinct_batches(pairs: DataFrame, batch_size: int = BATCH_SIZE) -> DataFram
 
     def pack(chunk: pa.Table) -> pa.Table:
         chunk = chunk.sort_by("msg_offset")
-        texts = zip(chunk["anchor"].to_pylist(), chunk["positive"].to_pylist())
-        return chunk.append_column("batch_no", pa.array(_first_fit(texts, batch_size), pa.int32()))
+        batches = full_batches(texts_of(chunk), batch_size)
+        numbers = {row: number for number, batch in enumerate(batches) for row in batch}
+        batch_no = pa.array(map(numbers.get, range(len(chunk))), pa.int32())
+        return chunk.append_column("batch_no", batch_no)
 
     schema = StructType([*pairs.schema.toNullable(), StructField("batch_no", IntegerType())])
     chunks = pairs.repartition(shuffle_width(pairs), "chunk_id").groupBy("chunk_id")
@@ -130,19 +137,44 @@ def training_schedule(
     )
 
 
-def _first_fit(pairs: Iterable[tuple[str, str]], batch_size: int) -> list[int | None]:
-    numbers, filling, filled = [], [], 0
-    for row, texts in enumerate(pairs):
-        numbers.append(None)
-        slot = next((i for i, (seen, _) in enumerate(filling) if seen.isdisjoint(texts)), None)
+def warmup_steps(pairs: int, epochs: int = EPOCHS) -> int:
+    """The warm-up that ``training_schedule`` gives so many pairs."""
+    return pairs // BATCH_SIZE * epochs * WARMUP_PERCENT // 100
+
+
+def texts_of(pairs: pa.Table) -> list[tuple[str, str]]:
+    return list(zip(pairs["anchor"].to_pylist(), pairs["positive"].to_pylist()))
+
+
+def full_batches(texts: Sequence[tuple], batch_size: int = BATCH_SIZE) -> list[list[int]]:
+    """The rows of each batch that first fit fills, in the order in which the batches were opened."""
+    return [rows for _, rows in _first_fit(texts, batch_size) if len(rows) == batch_size]
+
+
+def covering_batches(texts: Sequence[tuple], batch_size: int = BATCH_SIZE) -> list[list[int]]:
+    """Like ``full_batches``, but an unfilled batch borrows pairs from the others instead of being
+    dropped, so the pairs of a very frequent film are all trained on."""
+    batches, lenders = _first_fit(texts, batch_size), cycle(enumerate(texts))
+    for seen, rows in batches:
+        offers = (each for each in islice(lenders, len(texts)) if seen.isdisjoint(each[1]))
+        for row, pair in islice(offers, batch_size - len(rows)):
+            seen.update(pair)
+            rows.append(row)
+    return [rows for _, rows in batches if len(rows) == batch_size]
+
+
+def _first_fit(texts: Sequence[tuple], batch_size: int) -> list[tuple[set, list[int]]]:
+    """Put each pair into the first batch with room and without its texts; gives texts and rows."""
+    batches, filling = [], []
+    for row, pair in enumerate(texts):
+        slot = next((i for i, (seen, _) in enumerate(filling) if seen.isdisjoint(pair)), None)
         if slot is None:
             slot = len(filling)
-            filling.append((set(), []))
-        seen, members = filling[slot]
-        seen.update(texts)
-        members.append(row)
-        if len(members) == batch_size:
-            for member in filling.pop(slot)[1]:
-                numbers[member] = filled
-            filled += 1
-    return numbers
+            batches.append((set(), []))
+            filling.append(batches[-1])
+        seen, rows = filling[slot]
+        seen.update(pair)
+        rows.append(row)
+        if len(rows) == batch_size:
+            del filling[slot]
+    return batches

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.jobs import pair_training
 from starsift.ml import contrastive
-from starsift.ml.contrastive import ADAPTED_ENCODER, TEXT_ENCODER
+from starsift.ml.encoders import TEXT_ENCODER, SentenceEncoder
 from starsift.ml.retrieval import own_ranks
 from starsift.ml.store import WeightStore
 from starsift.operators import pairs
@@ -87,19 +87,26 @@ def train_text_pair_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fine_tune_pretrained_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adapt the pretrained base encoder to all pairs, then embed every review with the result.
+    """Tune every weight of the stored sentence encoder on all pairs, then embed every review.
 
-    The base encoder stays frozen and is used through the vectors that messages carry. What is
-    trained is a map on top of it and a correction for each word.
+    An embedding has length 1, or is null if the encoder gives the review no direction at all.
     """
-    columns = ["msg_offset", "anchor", "positive", "review_vec", "movie_vec"]
-    numbered = with_position(_all_pairs(spark, data_dir).select(*columns), "msg_offset")
+    encoder = SentenceEncoder(
+        read_table(spark, data_dir, "encoder_vocab"), read_table(spark, data_dir, "encoder_units")
+    )
     store = WeightStore(spark, scratch_folder(spark, "encoder"))
-    weights = pair_training.fit_on_pairs(numbered, ADAPTED_ENCODER, store)
+    weights = pair_training.fit_on_pairs(_all_pairs(spark, data_dir), encoder, store)
 
     reviews = pairs.parse_pairs(_messages(spark, data_dir)).where("anchor != ''")
-    embedded = contrastive.embed(reviews, ADAPTED_ENCODER, weights, "anchor", "review_vec")
-    return embedded.select("msg_offset", "embedding")
+    has_direction = F.exists("embedding", lambda value: value != 0)
+    return contrastive.embed(reviews, encoder, weights, "anchor").select(
+        "msg_offset", F.when(has_direction, F.col("embedding")).alias("embedding")
+    )
+
+
+def chunk_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on each released chunk alone, with its warm-up, and show the loss after every epoch."""
+    return contrastive.learning_curves(_chunks(spark, data_dir))
 
 
 def stream_count_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,4 +38,8 @@ TABLES = {
     "review_lake": REVIEW,
     "pair_messages": PAIR_MESSAGE,
     "stop_phrases": "phrase string",
+    "encoder_vocab": "word_id bigint, word string, vector array<float>",
+    "encoder_units": (
+        "unit_id bigint, in_weights array<float>, bias float, out_weights array<float>"
+    ),
 }

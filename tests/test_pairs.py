@@ -3,18 +3,25 @@
 import json
 import math
 import random
+import unicodedata
 from collections import defaultdict
+from itertools import groupby
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starsift.jobs.pair_training import PairTrainer, fit_vector_map
 from starsift.ml import contrastive, retrieval
+from starsift.ml.arrays import unit
+from starsift.ml.encoders import TEXT_ENCODER, VECTOR_MAP, HashedWords, SentenceEncoder
 from starsift.ml.store import WeightStore
 from starsift.operators import pairs
 from starsift.plans import pairs as queries
 from starsift.schemas import PAIR_MESSAGE
+from starsift.session import settings
+from starsift.sources.tables import read_table
 from starsift.sources.topics import FileTopic
 from starsift.streaming.chunker import Chunker
 from tests import brute_force
@@ -205,7 +212,7 @@ def test_the_stream_trainer_can_learn_from_text_alone(spark, tmp_path):
     ]
     topic = FileTopic(spark, f"{tmp_path}/topic")
     topic.publish(frame(spark, "raw_messages", message_rows(payloads)), "only")
-    trainer = PairTrainer(spark, f"{tmp_path}/trainer", 80, contrastive.TEXT_ENCODER)
+    trainer = PairTrainer(spark, f"{tmp_path}/trainer", 80, TEXT_ENCODER)
     trainer.start(topic).awaitTermination()
     chunks = trainer.report().collect()
     assert [chunk.final_loss < 0.2 * chunk.base_loss for chunk in chunks] == [True, True]
@@ -216,7 +223,11 @@ def test_encoders_accept_a_log_without_pairs(spark, tmp_path):
     assert queries.pair_retrieval_ranks(spark, str(tmp_path)).isEmpty()
     assert queries.train_text_pair_encoder(spark, str(tmp_path)).isEmpty()
     assert queries.pair_trainer_stream(spark, str(tmp_path)).isEmpty()
-    assert rows_of(queries.fine_tune_pretrained_encoder(spark, str(tmp_path))) == [(1, [0.0] * 16)]
+    write_table(tmp_path, "encoder_vocab", [(1, "word", [1.0, 0.0])])
+    for bias, embedding in [(0.5, [0.0, 1.0]), (0.0, None)]:
+        write_table(tmp_path, "encoder_units", [(1, [1.0, 1.0], bias, [0.0, 2.0])])
+        (found,) = queries.fine_tune_pretrained_encoder(spark, str(tmp_path)).collect()
+        assert found.embedding == pytest.approx(embedding)
 
 
 @pytest.fixture(scope="module")
@@ -241,14 +252,115 @@ def test_the_text_encoder_finds_the_films_of_held_out_reviews(spark, sample_dir)
     assert fmean(1 / row.own_rank for row in ranks) > 0.06
 
 
-def test_adapted_embeddings_bring_reviews_of_a_film_together(spark, sample_dir, sample_vectors):
-    adapted = dict(queries.fine_tune_pretrained_encoder(spark, sample_dir).collect())
-    rows = list({row[2]: row for row in sample_vectors if row[0] in adapted}.values())
-    films = np.array([json.loads(row[2]).get("movie") for row in rows])
-
-    def nearest_has_the_same_film(vectors):
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        return (films[(units @ units.T - 2 * np.eye(len(units))).argmax(axis=1)] == films).mean()
-
-    before = nearest_has_the_same_film(np.array([row[3] for row in rows]))
-    assert nearest_has_the_same_film(np.array([adapted[row[0]] for row in rows])) > 1.2 * before
+@pytest.fixture(scope="module")
+def pretrained(spark, sample_dir):
+    tables = (read_table(spark, sample_dir, name) for name in ("encoder_vocab", "encoder_units"))
+    return SentenceEncoder(*tables)
+
+
+def test_the_pretrained_encoder_follows_its_formula(sample_dir, pretrained):
+    vectors = {row["word"]: row["vector"] for row in table_rows(sample_dir, "encoder_vocab")}
+    a, b = sorted(word for word in vectors if not word.isascii())[:2]
+    texts = ["", "?", f"{a} {a},{b}7unknownword", unicodedata.normalize("NFD", b.upper())]
+    for text, found in zip(texts, pretrained.encode(pa.array(texts), pretrained.initial_weights())):
+        runs = groupby(unicodedata.normalize("NFC", text.lower()), str.isalpha)
+        known = [vectors[word] for _, run in runs if (word := "".join(run)) in vectors]
+        mean = np.mean(known or [[0.0] * 32], axis=0)
+        layer = sum(
+            np.array(row["out_weights"]) * math.tanh(mean @ row["in_weights"] + row["bias"])
+            for row in table_rows(sample_dir, "encoder_units")
+        )
+        assert found == pytest.approx(mean + layer)
+
+
+def test_the_gradients_of_the_hidden_layer_match_finite_differences(pretrained):
+    chance, weights = np.random.default_rng(4), pretrained.initial_weights()
+    sums, by_output, sum_nudge = chance.normal(size=(3, 5, 32)) / 8
+    weight_nudge = chance.normal(size=weights.shape)
+    by_sum, by_layer = pretrained.head_gradients(sums, weights, by_output)
+    above, below = (
+        (pretrained.head(sums + step * sum_nudge, weights + step * weight_nudge) * by_output).sum()
+        for step in (1e-6, -1e-6)
+    )
+    slope = (by_sum * sum_nudge).sum() + (by_layer * weight_nudge[-len(by_layer) :]).sum()
+    assert slope == pytest.approx((above - below) / 2e-6)
+
+
+def test_fine_tuning_beats_the_pretrained_encoder_on_unseen_reviews(spark, sample_dir, pretrained):
+    found = pairs.text_pairs(pairs.parse_pairs(read_table(spark, sample_dir, "pair_messages")))
+    tuned = contrastive.fit_encoder(found.where("pmod(hash(anchor), 5) > 0"), pretrained)
+    unseen = found.where("pmod(hash(anchor), 5) = 0").select("anchor", "positive").toArrow()
+    films, own = np.unique(unseen["positive"], return_inverse=True)
+
+    def mean_reciprocal_rank(weights):
+        reviews = unit(pretrained.encode(unseen["anchor"], weights))
+        cosines = reviews @ unit(pretrained.encode(pa.array(films), weights)).T
+        return fmean(1 / (row >= row[film]).sum() for row, film in zip(cosines, own))
+
+    assert mean_reciprocal_rank(tuned) > 1.5 * mean_reciprocal_rank(pretrained.initial_weights())
+    assert (tuned != pretrained.initial_weights())[-3 * 64 :, 0].all()
+
+
+def released_chunks(spark, rows, size):
+    parsed = pairs.parse_pairs(frame(spark, "pair_messages", rows).drop("arrived_at"))
+    return pairs.count_chunks(parsed.where("is_object"), size=size)
+
+
+def test_weights_do_not_depend_on_tasks_or_arrow_batches(spark, monkeypatch):
+    chunks = released_chunks(spark, film_reviews(500), 40).cache()
+
+    def train(tasks, arrow_rows):
+        monkeypatch.setattr(contrastive, "shuffle_width", lambda df: tasks)
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(arrow_rows)}):
+            rows = chunks.repartition(tasks)
+            return (
+                contrastive.fit_encoder(rows, HashedWords(512, 8), pairs_per_shard=100).tolist(),
+                contrastive.update_encoder(rows, VECTOR_MAP, chunks_per_shard=2).tolist(),
+            )
+
+    assert train(1, 10_000) == train(5, 7)
+    chunks.unpersist()
+
+
+def test_each_chunk_gets_all_its_steps_and_the_warm_up_that_is_reported(spark):
+    rows = film_reviews(601)
+    rows[300:400] = [(*row[:2], "{}", *row[3:]) for row in rows[300:400]]
+    chunks = released_chunks(spark, rows, 300)
+    shard = chunks.withColumns({"usable": chunks.is_pair, "sides": VECTOR_MAP.sides()}).toArrow()
+    lessons = list(contrastive.chunk_lessons(shard))
+    reported = rows_of(pairs.training_schedule(chunks).select("chunk_id", "warmup_steps"))
+    assert list(enumerate(each.warmup_steps for each in lessons)) == reported == [(0, 11), (1, 7)]
+    batched = pairs.distinct_batches(pairs.text_pairs(chunks)).where("batch_no IS NOT NULL")
+    assert contrastive.descend(lessons, VECTOR_MAP, np.eye(16)) == 3 * batched.count() // 8
+
+
+def test_the_pairs_of_a_hot_film_are_all_batched():
+    texts = [(f"review {n}", f"film {n % 50 if n % 3 else 'hot'}") for n in range(301)]
+    batches = pairs.covering_batches(texts)
+    assert {row for batch in batches for row in batch} == set(range(301))
+    assert {len({text for row in batch for text in texts[row]}) for batch in batches} == {16}
+    assert pairs.covering_batches([(n, n % 7 + 0.5) for n in range(50)]) == []
+
+
+def test_learning_curves_match_descent_by_finite_differences(spark):
+    rows = film_reviews(113)
+    rows[3] = (*rows[3][:2], '{"review":""}', *rows[3][3:])
+    rows[22:112] = [(*row[:3], None, row[4]) for row in rows[22:112]]
+    opened = []
+    for row in rows[:3] + rows[4:22]:
+        fitting = (b for b in opened if len(b) < 8 and all(other[4] != row[4] for other in b))
+        if not (batch := next(fitting, None)):
+            opened.append(batch := [])
+        batch.append(row)
+    batches = [batch for batch in opened if len(batch) == 8]
+
+    matrix, nudges = np.eye(16), 1e-6 * np.eye(256).reshape(-1, 16, 16)
+    losses = [mean_loss(sum(batches, []), matrix)]
+    for rate, batch in zip([0, 0.01, 0.008, 0.006, 0.004, 0.002], batches * 3, strict=True):
+        rises = [mean_loss(batch, matrix + d) - mean_loss(batch, matrix - d) for d in nudges]
+        matrix = matrix - rate * np.reshape(rises, (16, 16)) / 2e-6
+        losses.append(mean_loss(sum(batches, []), matrix))
+    assert rows_of(contrastive.learning_curves(released_chunks(spark, rows, 56))) == [
+        *((0, epoch, 2 * epoch, 1, pytest.approx(losses[2 * epoch])) for epoch in range(4)),
+        *((1, epoch, 0, 2, None) for epoch in range(4)),
+    ]
