@@ -15,19 +15,20 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import training
+from starsift.jobs.backlog import BACKLOG_BATCH_BYTES, Backlog
 from starsift.jobs.harvest import Harvest
 from starsift.jobs.ingest import STAGES, IngestFlow
 from starsift.jobs.pair_training import PairTrainer
 from starsift.ml.encoders import TEXT_ENCODER, VECTOR_MAP
 from starsift.operators import reviews, scraping
 from starsift.operators.pairs import CHUNK_SIZE
-from starsift.schemas import PAIR_MESSAGE, TABLES
-from starsift.session import get_session, materialize
+from starsift.schemas import MESSAGE, PAIR_MESSAGE, TABLES
+from starsift.session import get_session
 from starsift.sources.folders import Snapshot
 from starsift.sources.lake import Lake
 from starsift.sources.search_index import http_index
 from starsift.sources.text_files import read_lines
-from starsift.sources.topics import KafkaTopic, open_topic
+from starsift.sources.topics import BATCH_BYTES, KafkaTopic, Topic, open_topic
 from starsift.streaming import views
 from starsift.streaming.gateway import Gateway
 from starsift.streaming.replays import drop_replays
@@ -43,7 +44,10 @@ _VIEWS = {
     "idf": views.RunningIdf,
 }
 
+_STREAMING = ("--interval", "--batch-bytes")
+
 _OPTIONS = {
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "input of one stream batch"},
     "--chunk-size": {"type": int, "default": CHUNK_SIZE, "help": "messages per training chunk"},
     "--day": {"help": "arrival day as yyyy-MM-dd; today in UTC by default"},
     "--days": {"nargs": "+", "help": "arrival days as yyyy-MM-dd; all by default"},
@@ -54,6 +58,7 @@ _OPTIONS = {
     "--output": {"help": "write the result here instead of printing its first rows"},
     "--overwrite": {"action": "store_true", "help": "supersede the day's saved models"},
     "--partitions": {"type": int, "default": 1, "help": "most partitions of a Kafka topic"},
+    "--payload-bytes": {"type": int, "default": BACKLOG_BATCH_BYTES, "help": "limit of a batch"},
     "--search": {"metavar": "URL", "help": "index through this server's bulk API, not in folders"},
     "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES},
     "view": {"choices": _VIEWS},
@@ -96,7 +101,7 @@ def discover(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("urls_file", "listing_responses", "harvest_root")
 def product_lists(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a list of product paths for each category URL in a text file."""
-    lines = materialize(read_lines(spark, args.urls_file))
+    lines = read_lines(spark, args.urls_file)
     responses = _table(spark, args, "listing_responses")
     Harvest(spark, args.harvest_root).write_product_lists(lines, responses)
 
@@ -104,7 +109,7 @@ def product_lists(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("lists_folder", "harvest_root")
 def import_lists(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take over the <category>.txt product lists that another harvester left in a folder."""
-    lines = materialize(read_lines(spark, args.lists_folder))
+    lines = read_lines(spark, args.lists_folder)
     Harvest(spark, args.harvest_root).product_lists.replace(lines, ["line_no"])
 
 
@@ -112,7 +117,7 @@ def import_lists(spark: SparkSession, args: argparse.Namespace) -> None:
 def review_dumps(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a JSON-lines dump for each product list, and the requests that are still open."""
     harvest = Harvest(spark, args.harvest_root)
-    lines = materialize(harvest.product_lists.read())
+    lines = harvest.product_lists.read()
     responses = _table(spark, args, "review_responses")
     harvest.write_review_dumps(lines, responses)
     harvest.write_pending_requests(lines, responses)
@@ -122,7 +127,7 @@ def review_dumps(spark: SparkSession, args: argparse.Namespace) -> None:
 def harvest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run both harvests and archive their clean reviews."""
     counts = Harvest(spark, args.harvest_root).load_lake(
-        materialize(read_lines(spark, args.urls_file)),
+        read_lines(spark, args.urls_file),
         _table(spark, args, "listing_responses"),
         _table(spark, args, "review_responses"),
         Lake(spark, args.lake),
@@ -138,48 +143,59 @@ def scrape(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 @command(
-    "folder", "root", "--stages", "--interval", "--monitor", "--kafka", "--partitions", "--search"
+    "folder", "root", *_STREAMING, "--stages", "--monitor", "--kafka", "--partitions", "--search"
 )
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the flow from JSON-lines files to the lake and both indexes."""
-    kafka_topic = partial(KafkaTopic, spark, args.kafka, partitions=args.partitions)
+    kafka_topic = partial(
+        KafkaTopic, spark, args.kafka, partitions=args.partitions, batch_bytes=args.batch_bytes
+    )
     flow = IngestFlow(
         spark,
         args.root,
         make_topic=kafka_topic if args.kafka else None,
         make_index=partial(http_index, args.search) if args.search else None,
         monitor=show_rows if args.monitor else None,
+        batch_bytes=args.batch_bytes,
     )
     flow.run(args.folder, args.stages, args.interval)
 
 
-@command("folder", "topic", "root", "--interval")
+@command("folder", "topic", "root", *_STREAMING)
 def gateway(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the admitted lines of JSON-lines files to a topic."""
-    topic = open_topic(spark, args.topic)
-    Gateway(spark, args.root).start(args.folder, topic, args.interval).awaitTermination()
+    job, topic = Gateway(spark, args.root), open_topic(spark, args.topic)
+    job.start(args.folder, topic, args.interval, args.batch_bytes).awaitTermination()
+
 
+@command("topic", "committed_topic", "root", "--payload-bytes", "--search")
+def drain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Index and forward a topic's backlog in offset order, in batches of bounded size."""
+    index = http_index(args.search, "raw") if args.search else None
+    backlog = Backlog(spark, args.root, index, open_topic(spark, args.committed_topic))
+    backlog.drain(open_topic(spark, args.topic), args.payload_bytes)
 
-@command("topic", "lake", "processed_topic", "checkpoints", "--interval")
+
+@command("topic", "lake", "processed_topic", "checkpoints", *_STREAMING)
 def speed_layer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive the clean reviews of a topic and publish their tokens."""
-    source, processed = open_topic(spark, args.topic), open_topic(spark, args.processed_topic)
+    source, processed = _source(spark, args), open_topic(spark, args.processed_topic)
     lake = Lake(spark, args.lake)
     await_all(review_stream(source, lake, processed, args.checkpoints, args.interval))
 
 
-@command("topic", "output_topic", "checkpoint", "--interval")
+@command("topic", "output_topic", "checkpoint", *_STREAMING)
 def deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pass each distinct payload of a topic on once."""
-    source, output = open_topic(spark, args.topic), open_topic(spark, args.output_topic)
+    source, output = _source(spark, args), open_topic(spark, args.output_topic)
     drop_replays(source, output, args.checkpoint, args.interval).awaitTermination()
 
 
-@command("view", "topic", "root", "--interval")
+@command("view", "topic", "root", *_STREAMING)
 def update_view(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a stored view of a topic up to date."""
     view = _VIEWS[args.view](spark, args.root)
-    view.start(open_topic(spark, args.topic), args.interval).awaitTermination()
+    view.start(_source(spark, args), args.interval).awaitTermination()
     view.read().show()
 
 
@@ -209,19 +225,19 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     training.backfill(spark, args.lake, args.model_root).orderBy("arrival_day").show()
 
 
-@command("lake", "topic", "root", "--interval")
+@command("lake", "topic", "root", *_STREAMING)
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a topic with a model trained on the lake."""
-    archive, source = Lake(spark, args.lake).read(), open_topic(spark, args.topic)
+    archive, source = Lake(spark, args.lake).read(), _source(spark, args)
     training.score_stream(archive, source, args.root, args.interval)
 
 
-@command("topic", "root", "--interval", "--chunk-size", "--from-text")
+@command("topic", "root", *_STREAMING, "--chunk-size", "--from-text")
 def train_pairs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep training the pair encoder on a topic of film reviews."""
     encoder = TEXT_ENCODER if args.from_text else VECTOR_MAP
     trainer = PairTrainer(spark, args.root, args.chunk_size, encoder)
-    trainer.start(open_topic(spark, args.topic, PAIR_MESSAGE), args.interval).awaitTermination()
+    trainer.start(_source(spark, args, PAIR_MESSAGE), args.interval).awaitTermination()
     trainer.report().orderBy("chunk_id").show()
 
 
@@ -236,5 +252,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _source(spark: SparkSession, args: argparse.Namespace, schema: str = MESSAGE) -> Topic:
+    return open_topic(spark, args.topic, schema, args.batch_bytes)
+
+
 def _table(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(getattr(args, name))

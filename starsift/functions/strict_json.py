@@ -7,6 +7,9 @@ types are never coerced.
 
 ``extract`` reads a column into a variant; the other functions describe what to take from it.
 A ``path`` is a chain of keys joined by dots.
+
+Spark's parser also has limits that JSON has not. A text beyond them yields no fields, like an
+invalid one, and ``is_oversized`` tells the two apart.
 """
 
 from __future__ import annotations
@@ -33,6 +36,13 @@ _KEEPS_ACCENTS = f"try_variant_get({_DOCUMENT}, '$[1].{_SEAL}', 'string') = 'é'
 # Every spelling of an empty object, array or string, of false, null and zero.
 _EMPTY_VALUE = r'^\s*(\{\s*\}|\[\s*\]|""|false|null|-?0(\.0+)?([eE][+-]?\d+)?)\s*\z'
 
+# The parser's limits. It allows 1,000 levels, of which the seal's array takes one.
+_MAX_DEPTH, _MAX_DIGITS, _MAX_KEY_CHARS, _MAX_STRING_CHARS = 999, 1000, 50_000, 20_000_000
+
+OVERSIZED = "beyond the JSON parser's limits of depth or length"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def extract(df: DataFrame, source: str, fields: Mapping[str, Column]) -> DataFrame:
     """Parse the column ``source`` and add ``fields``, built from the functions of this module.
@@ -59,6 +69,26 @@ def is_valid() -> Column:
     return F.isnotnull(_DOCUMENT)
 
 
+def is_oversized() -> Column:
+    """Whether the text was not read because it nests too deep, or a part of it is too long."""
+    bare = F.regexp_replace(_TEXT, rf'{_STRING}?', '""')
+    brackets = F.split(F.translate(F.regexp_replace(bare, r"[^\[\]{}]+", ""), "{}", "[]"), "")
+
+    def deeper(depth: Column, bracket: Column) -> Column:
+        """Once too deep, it stays so."""
+        return F.when((bracket == "[") | (depth > _MAX_DEPTH), depth + 1).otherwise(depth - 1)
+
+    keys = F.regexp_extract_all(_TEXT, F.lit(rf"({_STRING})\s*+:|{_STRING}?"))
+    beyond = (
+        (F.length(_TEXT) > _MAX_STRING_CHARS)
+        | F.translate(bare, ".eE+-", "").rlike(rf"(?<!\d)\d{{{_MAX_DIGITS + 1}}}")
+        | F.exists(keys, lambda key: F.length(key) - 2 > _MAX_KEY_CHARS)
+        | (F.aggregate(brackets, F.lit(0), deeper) > _MAX_DEPTH)
+    )
+    closed = F.regexp_count(bare, F.lit(r"[\[{]")) == F.regexp_count(bare, F.lit(r"[\]}]"))
+    return F.when(~is_valid() & (F.length(_TEXT) > _MAX_DIGITS), closed & beyond).otherwise(False)
+
+
 def is_object() -> Column:
     """Whether the text is a JSON object."""
     return F.expr(f"try_variant_get({_DOCUMENT}, '$[0]', 'struct<>') IS NOT NULL")

@@ -18,7 +18,7 @@ from starsift.functions.dates import day_of
 from starsift.sources.lake import Lake
 from starsift.sources.search_index import FileIndex, SearchIndex, indexed_offset
 from starsift.sources.text_files import few_listing_tasks
-from starsift.sources.topics import FileTopic, Quarantine, Topic
+from starsift.sources.topics import BATCH_BYTES, FileTopic, Quarantine, Topic
 from starsift.streaming.gateway import Gateway
 from starsift.streaming.indexer import index_then_forward
 from starsift.streaming.runner import await_all
@@ -31,7 +31,7 @@ class IngestFlow:
     """The stages of the flow and what they write under ``root``.
 
     Topics and indexes are folders there unless ``make_topic`` and ``make_index`` supply others by
-    name. Every stage reads only what the one before it wrote.
+    name. Every stage reads only what the one before it wrote, at most ``batch_bytes`` at a time.
     """
 
     def __init__(
@@ -41,8 +41,12 @@ class IngestFlow:
         make_topic: Callable[[str], Topic] | None = None,
         make_index: Callable[[str], SearchIndex] | None = None,
         monitor: Monitor | None = None,
+        batch_bytes: int = BATCH_BYTES,
     ):
-        make_topic = make_topic or (lambda name: FileTopic(spark, f"{root}/topics/{name}"))
+        def folder_topic(name: str) -> Topic:
+            return FileTopic(spark, f"{root}/topics/{name}", batch_bytes=batch_bytes)
+
+        make_topic = make_topic or folder_topic
         make_index = make_index or (lambda name: FileIndex(spark, f"{root}/indexes", name))
         kinds = ("raw", "processed")
         self.gateway = Gateway(spark, f"{root}/gateway")
@@ -55,6 +59,7 @@ class IngestFlow:
         self._spark = spark
         self._checkpoints = f"{root}/checkpoints"
         self._monitor = monitor
+        self._batch_bytes = batch_bytes
 
     def run(self, folder: str, stages: Sequence[str] = STAGES, interval: str | None = None) -> None:
         """Work off ``folder`` stage by stage or, given an ``interval``, keep following it."""
@@ -91,7 +96,7 @@ class IngestFlow:
     def _start(self, stage: str, folder: str, interval: str | None) -> list[StreamingQuery]:
         checkpoint = f"{self._checkpoints}/{stage}"
         if stage == "gateway":
-            return [self.gateway.start(folder, self.topics["raw"], interval)]
+            return [self.gateway.start(folder, self.topics["raw"], interval, self._batch_bytes)]
         if stage == "speed-layer":
             source, processed = self.topics["committed-raw"], self.topics["processed"]
             return review_stream(source, self.lake, processed, checkpoint, interval, self._monitor)

@@ -20,10 +20,12 @@ def admit_payloads(df: DataFrame, column: str = "payload") -> DataFrame:
     """Add each payload's ``status``, the reply ``msg`` and the ``product_key`` that it is about.
 
     Text that is not one JSON value is ``'malformed'``. Null, false, zero and empty strings or
-    containers are ``'refused'``. Any other value is ``'admitted'``, object or not.
+    containers are ``'refused'``. Any other value is ``'admitted'``, object or not. Text that
+    may be JSON but is beyond the parser's limits is ``'oversized'``.
     """
     status = (
-        F.when(~strict_json.is_valid(), "malformed")
+        F.when(strict_json.is_oversized(), "oversized")
+        .when(~strict_json.is_valid(), "malformed")
         .when(strict_json.is_empty_value(), "refused")
         .otherwise("admitted")
     )
@@ -37,6 +39,12 @@ def flag_objects(df: DataFrame, column: str = "payload") -> DataFrame:
     return strict_json.extract(df, column, {"is_object": strict_json.is_object()})
 
 
+def with_reject_reason(non_objects: DataFrame, column: str = "payload") -> DataFrame:
+    """Add the ``reason`` why each payload was not read as an object."""
+    reason = F.when(strict_json.is_oversized(), strict_json.OVERSIZED).otherwise("not a JSON object")
+    return strict_json.extract(non_objects, column, {"reason": reason})
+
+
 def require_keys(
     df: DataFrame, keys: Sequence[str] = FILM_REVIEW_KEYS, column: str = "payload"
 ) -> DataFrame:

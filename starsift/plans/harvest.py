@@ -66,7 +66,7 @@ def harvest_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "harvest")
     write_lines(read_table(spark, data_dir, "category_urls"), f"{root}/urls", ["line_no"])
     products = Harvest(spark, root).write_product_lists(
-        materialize(read_lines(spark, f"{root}/urls")),
+        read_lines(spark, f"{root}/urls"),
         read_table(spark, data_dir, "listing_responses"),
     )
     entries = catalogue.with_list_position(catalogue.list_entries(products))

@@ -34,7 +34,7 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, scratch_folder(spark, "lake"))
     time_of_day = F.expr(f"pmod(unix_seconds(arrived_at), 86400) * {_APPENDS_PER_DAY} DIV 86400")
     for period in range(_APPENDS_PER_DAY):
-        lake.append(rows.where(time_of_day == period))
+        lake.append(rows.where(time_of_day == period), rebalance=False)
     before = lake.file_counts()
     lake.compact()
     files = [(day, before[day], after) for day, after in lake.file_counts().items()]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.jobs.backlog import BACKLOG_BATCH_BYTES, Backlog
 from starsift.jobs.ingest import IngestFlow
 from starsift.operators.numbering import with_position
 from starsift.operators.reviews import decode_processed
@@ -13,7 +14,7 @@ from starsift.sources.lake import Lake
 from starsift.sources.search_index import FileIndex, indexed_offset
 from starsift.sources.tables import read_table, table_topic
 from starsift.sources.text_files import write_lines
-from starsift.sources.topics import FileTopic, Quarantine
+from starsift.sources.topics import FileTopic, Quarantine, payload_bytes
 from starsift.streaming import speed_layer, views
 from starsift.streaming.indexer import index_then_forward
 from starsift.streaming.replays import drop_replays
@@ -61,6 +62,15 @@ def index_raw_and_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     ).unionByName(rejected.selectExpr("msg_offset", "'rejected' AS outcome"), True)
 
 
+def drain_topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up on the raw topic, a fifth of its bytes at most at a time; each message's batch."""
+    source = table_topic(spark, data_dir, "raw_messages")
+    total = source.read().agg(F.sum(payload_bytes())).first()[0] or 1
+    backlog = Backlog(spark, scratch_folder(spark, "raw-index"))
+    backlog.drain(source, min(-(-total // 5), BACKLOG_BATCH_BYTES))
+    return backlog.receipts()
+
+
 def speed_layer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the speed layer: the archived reviews, with their tokens if they were published."""
     root = scratch_folder(spark, "speed-layer")

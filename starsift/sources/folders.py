@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 
 Writer = Callable[[str], None]
 
+_CALLS_AT_ONCE = 32
+
 
 class Folder:
     """A path on local disk, HDFS or an object store."""
@@ -57,6 +60,9 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._handle))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def children(self) -> list[Folder]:
+        return [self / name for name in self.names()]
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._handle).getLength()
@@ -76,6 +82,10 @@ class Folder:
         self._fs.mkdirs(self._handle)
         self._fs.deleteOnExit(self._handle)
 
+    def discard(self) -> None:
+        """Delete this folder. Only for one that the caller has itself made in this run."""
+        self._fs.delete(self._handle, True)
+
     def move_to(self, target: Folder) -> None:
         if target.exists():
             raise FileExistsError(target.path)
@@ -99,7 +109,7 @@ class Folder:
             write(draft.path)
             draft.move_to(target)
         except Exception:
-            self._fs.delete(draft._handle, True)
+            draft.discard()
             raise
         return True
 
@@ -147,6 +157,13 @@ class Snapshot:
         return self._spark.read.parquet(path)
 
 
+def for_each(call: Callable[..., None], arguments: Iterable[Sequence]) -> None:
+    """Make many file system calls side by side, as each mostly waits for the storage."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        for future in [pool.submit(call, *each) for each in arguments]:
+            future.result()
+
+
 def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A few rows, or none, as a constant of the plan; reading it starts no Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

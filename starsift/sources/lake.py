@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.reviews import pack_value
 from starsift.schemas import LAKE_ROW
-from starsift.sources.folders import Folder, literal_table
+from starsift.sources.folders import Folder, for_each, literal_table
 
 DAY = "arrival_day"
 TARGET_FILE_BYTES = 128 << 20
@@ -29,6 +29,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
+        self._own_records: dict[str, Folder] = {}
 
     def days(self) -> list[str]:
         """The days that have a folder, in order."""
@@ -51,19 +52,25 @@ class Lake:
         """The number of data files in each day's folder."""
         return {_day(name): (self.root / name).file_count() for name in _day_folders(self.root)}
 
-    def append(self, reviews: DataFrame) -> None:
-        """Add reviews to the folders of their days."""
-        pack_value(reviews).write.parquet(self.root.path, mode="append", partitionBy=DAY)
+    def append(self, reviews: DataFrame, rebalance: bool = True) -> None:
+        """Add reviews to their days' folders; without ``rebalance``, a file per task and day."""
+        rows = _by_day(reviews) if rebalance else pack_value(reviews)
+        rows.write.parquet(self.root.path, mode="append", partitionBy=DAY)
 
     def append_once(self, reviews: DataFrame, batch_key: str) -> None:
-        """Add a stream's batch; sending it again only finishes what a crash left undone.
+        """Add the batch ``<stream>-<number>``; sending it again finishes what a crash left undone.
 
-        The batch is written aside in full and its files are then moved in. The emptied folder
-        stays as the record that the batch was written.
+        The batch is written aside in full and its files are then moved in. The emptied folder is
+        the record that the batch was written. A stream only ever repeats its last batch, so a run
+        drops its own record when the next batch comes.
         """
-        appends = self.root / "_appends"
-        appends.publish(batch_key, pack_value(reviews).write.partitionBy(DAY).parquet)
+        appends, stream = self.root / "_appends", batch_key.rpartition("-")[0]
+        is_new = appends.publish(batch_key, _by_day(reviews).write.partitionBy(DAY).parquet)
         self._move_in(appends / batch_key, _day_folders(appends / batch_key))
+        if is_new:
+            if stream in self._own_records:
+                self._own_records[stream].discard()
+            self._own_records[stream] = appends / batch_key
 
     def add_missing(self, reviews: DataFrame, identity: Sequence[str] = ("review_id",)) -> None:
         """Append the reviews that the lake lacks. Days that gain nothing are not touched."""
@@ -140,11 +147,19 @@ class Lake:
             run.move_to(self.root / "_retired" / name)
 
     def _move_in(self, source: Folder, day_folders: Sequence[str]) -> None:
-        for name in day_folders:
-            staged, live = source / name, self.root / name
+        moves = []
+
+        def prepare(staged: Folder, live: Folder) -> None:
             live.create()
-            for file in staged.names():
-                (staged / file).move_to(live / file)
+            moves.extend([(staged / file, live / file) for file in staged.names()])
+
+        for_each(prepare, ((source / name, self.root / name) for name in day_folders))
+        for_each(Folder.move_to, moves)
+
+
+def _by_day(reviews: DataFrame) -> DataFrame:
+    """Lake rows in tasks of few days each, with large days split, so that files are few and large."""
+    return pack_value(reviews.hint("rebalance", DAY))
 
 
 def _day_folders(parent: Folder) -> list[str]:

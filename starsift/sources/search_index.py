@@ -3,25 +3,44 @@
 from __future__ import annotations
 
 import json
+import re
 from base64 import b64encode
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import unquote, urlsplit
 from urllib.request import Request, urlopen
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.schemas import INDEX_ACTION
+from starsift.session import materialize
 from starsift.sources.folders import Folder, read_parquet
 
+# Sends one request body and returns the ids that were refused for good, each with the reason.
+Sender = Callable[[bytes], Mapping[str, str]]
+
+# Names that a search server keeps for itself and refuses at the top of a document.
+_METADATA_KEYS = frozenset(
+    "_field_names _id _ignored _index _routing _seq_no _source _type _version".split()
+)
+
+# HTTP statuses with which a server turns down one document as such, however often it is sent.
+_LASTING_REFUSALS = (400, 409, 413)
+
+_BETWEEN_VALUES = re.compile(r"[\s,:]*")
+
 
 class SearchIndex(Protocol):
     name: str
 
-    def write(self, actions: DataFrame, batch_key: str) -> None:
-        """Store every document or raise. Writing an id again replaces its document."""
+    def write(self, actions: DataFrame, batch_key: str) -> DataFrame | None:
+        """Store the documents or raise. Writing an id again replaces its document.
+
+        An index that can refuse single documents for good returns their ``_id`` and ``reason``.
+        """
 
 
 def index_actions(messages: DataFrame, index: str, topic: str) -> DataFrame:
@@ -63,32 +82,25 @@ class FileIndex:
 class BulkIndex:
     """An index behind a bulk API that takes newline-delimited JSON.
 
-    Each task calls ``connect`` once. It returns a function that sends one request body and raises
-    unless every document in it was stored.
+    Each task calls ``connect`` once for a ``Sender``, which raises on any error that may pass.
+    Documents are sent without the top-level keys that the server keeps for itself.
     """
 
     name: str
-    connect: Callable[[], Callable[[bytes], None]]
+    connect: Callable[[], Sender]
     request_bytes: int = 5 << 20
 
-    def write(self, actions: DataFrame, batch_key: str) -> None:
+    def write(self, actions: DataFrame, batch_key: str) -> DataFrame:
         connect, request_bytes = self.connect, self.request_bytes
 
-        def send_partition(entries: Iterator[Row]) -> None:
-            send, body = connect(), bytearray()
-            for (entry,) in entries:
-                if body and len(body) + len(entry) > request_bytes:
-                    send(bytes(body))
-                    body.clear()
-                body += entry
-            if body:
-                send(bytes(body))
+        def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            send = connect()
+            entries = (_bulk_entry(**action) for batch in batches for action in batch.to_pylist())
+            for body in _bodies(entries, request_bytes):
+                if refused := send(body):
+                    yield pa.record_batch({"_id": list(refused), "reason": list(refused.values())})
 
-        header = F.to_json(F.struct(F.struct("_index", "_id").alias("index")))
-        # In valid JSON a raw line break is only ever padding.
-        source = F.translate("_source", "\r\n", "  ")
-        entries = actions.select(F.format_string("%s\n%s\n", header, source).cast("binary"))
-        entries.foreachPartition(send_partition)
+        return materialize(actions.mapInArrow(send_partition, "_id string, reason string"))
 
 
 def http_index(server_url: str, name: str, timeout_seconds: float = 60) -> BulkIndex:
@@ -100,11 +112,44 @@ def http_index(server_url: str, name: str, timeout_seconds: float = 60) -> BulkI
     if login:
         headers["Authorization"] = f"Basic {b64encode(unquote(login).encode()).decode()}"
 
-    def send(body: bytes) -> None:
+    def send(body: bytes) -> dict[str, str]:
         with urlopen(Request(endpoint, body, headers), timeout=timeout_seconds) as response:
-            reply = json.load(response)
-        if reply["errors"]:
-            refused = next(item["index"] for item in reply["items"] if "error" in item["index"])
-            raise OSError(f"{name} refused document {refused['_id']}: {refused['error']}")
+            items = json.load(response).get("items", ())
+        failures = [item["index"] for item in items if "error" in item["index"]]
+        for failure in failures:
+            if failure.get("status") not in _LASTING_REFUSALS:
+                raise OSError(f"{name} could not store document {failure['_id']}: {failure['error']}")
+        return {failure["_id"]: f"refused by {name}: {failure['error']}" for failure in failures}
 
     return BulkIndex(name, lambda: send)
+
+
+def _bodies(entries: Iterable[bytes], limit: int) -> Iterator[bytes]:
+    body = bytearray()
+    for entry in entries:
+        if body and len(body) + len(entry) > limit:
+            yield bytes(body)
+            body.clear()
+        body += entry
+    if body:
+        yield bytes(body)
+
+
+def _bulk_entry(_index: str, _id: str, _source: str) -> bytes:
+    header = json.dumps({"index": {"_index": _index, "_id": _id}})
+    # In valid JSON a raw line break is only ever padding.
+    source = _without_metadata(_source).replace("\r", " ").replace("\n", " ")
+    return f"{header}\n{source}\n".encode()
+
+
+def _without_metadata(source: str) -> str:
+    """Cut members out of a JSON object's text, so that the others keep their exact spelling."""
+    if '"_' not in source and "\\u005" not in source:
+        return source
+    decoder, members, at = json.JSONDecoder(), [], source.index("{") + 1
+    while source[start := _BETWEEN_VALUES.match(source, at).end()] != "}":
+        key, at = decoder.raw_decode(source, start)
+        _, at = decoder.raw_decode(source, _BETWEEN_VALUES.match(source, at).end())
+        if key not in _METADATA_KEYS:
+            members.append(source[start:at])
+    return f"{{{','.join(members)}}}"

@@ -2,6 +2,11 @@
 
 A *file* is either a plain file or, as Spark writes it, a folder ``file_name=<name>`` of numbered
 parts. Parts let many tasks share a huge list without losing its order.
+
+Whatever is written is read back unchanged. The rare line that plain text would alter, one with a
+line feed or a leading byte order mark, is stored in a part as ``ESC hex:<name>:<line>``, with the
+line in hexadecimal. A file whose name no folder can have is stored under the name's digest, and
+each of its lines in that form, with the name too. Plain files are never decoded.
 """
 
 from __future__ import annotations
@@ -12,8 +17,9 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.session import settings, shuffle_width, task_slots
+from starsift.session import materialize, settings, shuffle_width, task_slots
 from starsift.sources.folders import Folder, Versions, literal_table
+from starsift.sources.topics import ANY_FILE_AGE, BATCH_BYTES
 
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
@@ -26,6 +32,15 @@ _PLAIN = {
 # Ranges hold equal numbers of lines but not of files, so finer ones even out the work.
 _TASKS_PER_SHARE = 3
 
+_MAX_BROADCAST_SPLITS = 100_000
+
+_ESCAPE = "\x1bhex:"
+_ESCAPED_LINE = rf"^{_ESCAPE}(=[0-9A-F]*+)?:([0-9A-F]*+)\z"
+
+# Names that Spark hides or takes for null, and the bytes that a name may have once escaped.
+_RESERVED_NAME = r"^(__HIVE_DEFAULT_PARTITION__)?\z|\._COPYING_\z|\x00"
+_MAX_NAME_BYTES = 240
+
 _PART = r"/part-\d+-[^/]*\z"
 _LINE = "file_name string, line_no bigint, line string"
 _CONTENTS = "file_name string, version int"
@@ -41,38 +56,67 @@ def write_lines(lines: DataFrame, path: str, order: Sequence[str], by: Sequence[
     """Write the column ``line`` in ``order``, as one file for each value of the columns ``by``."""
     keys = [*by, *order]
     tasks = shuffle_width(lines) * (_TASKS_PER_SHARE if by else 1)
-    ordered = lines.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
-    broken = F.raise_error("a line of a text file cannot hold a line feed")
-    line = F.when(F.contains("line", F.lit("\n")), broken).otherwise(F.col("line"))
-    ordered.select(*by, line.alias("line")).write.options(**_PLAIN).partitionBy(*by).text(path)
+    stored = lines.withColumns(_storable(named="file_name" in by))
+    ordered = stored.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+    ordered.select(*by, "line").write.options(**_PLAIN).partitionBy(*by).text(path)
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line`` of every text file below ``paths``."""
+    """``file_name``, ``line_no`` (from 1) and ``line`` of every text file below ``paths``.
+
+    The files are read once, at the time of the call.
+    """
     return number_lines(_scan(spark, paths)).select("file_name", "line_no", "line")
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of files as they land in ``folder``; apply ``number_lines`` to each batch."""
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The lines of files as they land in ``folder``, in batches of whole files up to ``batch_bytes``."""
     Folder(spark, folder).create()
-    # Files keep their old times when they are copied in, and none may be skipped for its age.
-    reader = spark.readStream.options(**_READ_OPTIONS, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder))
+    limits = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": batch_bytes}
+    return _with_origin(spark.readStream.options(**_READ_OPTIONS, **limits).text(folder))
+
+
+def with_scan_order(lines: DataFrame) -> DataFrame:
+    """Add ``scan_order``, which rises by one from line to line of an input split."""
+    return lines.withColumn("scan_order", F.monotonically_increasing_id())
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give scanned lines their ``file_name``, ``landed_at``, ``line_no`` and ``position``.
+    """Give lines their ``file_name``, ``landed_at``, ``line_no`` and ``position``.
+
+    ``lines`` is the cached or stored result of ``with_scan_order``. Only counts per input split are
+    shuffled, unless there are too many splits to broadcast.
 
     ``line_no`` counts from 1 within a file and ``position`` from 0 over all files, oldest first.
     ``landed_at`` comes from a folder ``landed_at=<epoch microseconds>``, else from the file's time.
     """
-    return _lines_of(_splits(lines), lines)
+    splits = _splits(lines)
+    few = splits.limit(_MAX_BROADCAST_SPLITS + 1).toArrow()
+    if few.num_rows <= _MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(lines.sparkSession.createDataFrame(few, splits.schema))
+    return (
+        lines.join(splits, ["path", "split_start"])
+        .withColumn("line_no", F.expr("scan_order + to_line_no"))
+        .withColumn("position", F.expr("scan_order + to_position"))
+        .drop("split_start", "modified", "stored_name", "scan_order", "to_line_no", "to_position")
+    )
+
+
+def _storable(named: bool) -> dict[str, Column]:
+    """The ``line`` and, if the files are ``named``, the ``file_name`` in the form that is stored."""
+    altered, name, columns = F.col("line").rlike(f"\n|^\ufeff|^{_ESCAPE}"), F.lit(""), {}
+    if named:
+        escaped_bytes = F.octet_length(F.regexp_replace("file_name", r"[\x00-\x7f&&[^\w.-]]", "%XX"))
+        unfit = F.col("file_name").rlike(_RESERVED_NAME) | (escaped_bytes > _MAX_NAME_BYTES)
+        name = F.when(unfit, F.concat(F.lit("="), F.hex("file_name"))).otherwise("")
+        columns["file_name"] = F.when(unfit, F.sha2("file_name", 256)).otherwise(F.col("file_name"))
+        altered |= unfit
+    escaped = F.concat(F.lit(_ESCAPE), name, F.lit(":"), F.hex("line"))
+    return columns | {"line": F.when(altered, escaped).otherwise(F.col("line"))}
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """One row per input split, with the numbers of lines before it in its file and overall.
+    """One row per input split, with what turns its ``scan_order`` into line numbers.
 
     These windows see no more rows than Spark's own file listing holds.
     """
@@ -80,7 +124,11 @@ def _splits(lines: DataFrame) -> DataFrame:
     landed = F.timestamp_micros(_number_after("/landed_at="))
     splits = (
         lines.groupBy("path", "split_start", "modified")
-        .count()
+        .agg(
+            F.count("*").alias("count"),
+            F.min("scan_order").alias("first"),
+            F.max("stored_name").alias("stored_name"),
+        )
         .withColumn("file", F.regexp_replace("path", _PART, ""))
         .withColumn("part", F.when(is_part, _number_after("/part-")))
         .withColumn("landed_at", F.coalesce(landed, "modified"))
@@ -92,37 +140,29 @@ def _splits(lines: DataFrame) -> DataFrame:
         "path",
         "split_start",
         "landed_at",
-        _file_name().alias("file_name"),
-        (F.sum("count").over(in_file) - F.col("count")).alias("before_in_file"),
-        (F.sum("count").over(overall) - F.col("count")).alias("before_overall"),
-    )
-
-
-def _lines_of(splits: DataFrame, lines: DataFrame) -> DataFrame:
-    """The numbered lines of ``splits``. A line is ranked only within its own split."""
-    in_split = Window.partitionBy("path", "split_start").orderBy("scan_order")
-    return (
-        lines.select("path", "split_start", "line")
-        .withColumn("scan_order", F.monotonically_increasing_id())
-        .withColumn("in_split", F.row_number().over(in_split))
-        .join(splits.hint("merge"), ["path", "split_start"])
-        .withColumn("line_no", F.expr("before_in_file + in_split"))
-        .withColumn("position", F.expr("before_overall + in_split - 1"))
-        .drop("path", "split_start", "scan_order", "in_split", "before_in_file", "before_overall")
+        F.coalesce("stored_name", _file_name()).alias("file_name"),
+        (F.sum("count").over(in_file) - F.expr("count + first - 1")).alias("to_line_no"),
+        (F.sum("count").over(overall) - F.expr("count + first")).alias("to_position"),
     )
 
 
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     with few_listing_tasks(spark):
-        return _with_origin(spark.read.options(**_READ_OPTIONS).text(list(paths)))
+        lines = _with_origin(spark.read.options(**_READ_OPTIONS).text(list(paths)))
+    return materialize(with_scan_order(lines))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "value AS line",
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "_metadata.file_modification_time AS modified",
+    value, path = F.col("value"), F.col("_metadata.file_path")
+    is_escaped = value.startswith(_ESCAPE) & value.rlike(_ESCAPED_LINE) & path.rlike(_PART)
+    name, line = (F.regexp_extract(value, _ESCAPED_LINE, group) for group in (1, 2))
+    stored_name = F.unhex(F.substr(name, F.lit(2))).cast("string")
+    return text.select(
+        F.when(is_escaped, F.unhex(line).cast("string")).otherwise(value).alias("line"),
+        F.when(is_escaped & (name != ""), stored_name).alias("stored_name"),
+        path.alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").alias("modified"),
     )
 
 
@@ -201,9 +241,9 @@ class TextFiles:
             return literal_table(self._spark, f"{_LINE}, version int")
         scanned = _scan(self._spark, [self._versions.path(number) for number in live])
         version = F.regexp_extract("path", r"/v(\d+)/[^/]+/[^/]+\z", 1).cast("int")
-        splits = _splits(scanned).withColumn("version", version)
-        in_force = splits.join(contents, ["file_name", "version"], "left_semi")
-        return _lines_of(in_force, scanned).select("file_name", "line_no", "line", "version")
+        lines = number_lines(scanned).withColumn("version", version)
+        in_force = lines.join(contents, ["file_name", "version"], "left_semi")
+        return in_force.select("file_name", "line_no", "line", "version")
 
     def _contents(self, number: int) -> DataFrame:
         if not number:

@@ -9,19 +9,27 @@ from dataclasses import dataclass, field, replace
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from starsift.operators.numbering import with_running_total
 from starsift.schemas import MESSAGE, REJECTED_MESSAGE
-from starsift.session import task_slots
-from starsift.sources.folders import Folder, read_parquet
+from starsift.session import shuffle_width
+from starsift.sources.folders import Folder, for_each, read_parquet
+
+# A stream takes at most about this much input at once, however large its backlog.
+BATCH_BYTES = 8 << 30
+
+# Files keep their old times when they are copied in, and none may be skipped for its age.
+ANY_FILE_AGE = "365000d"
 
 REPLAY_BATCHES = 3
 
-# A replay gives every core a segment file of each batch, within these limits of file size.
-_MIN_SEGMENT_BYTES = 256 << 10
-_MAX_SEGMENT_BYTES = 128 << 20
+_SEGMENT_BYTES = 256 << 20
+
+# Kafka limits batches by count, so bytes are converted with this size of a message.
+_KAFKA_MESSAGE_BYTES = 1 << 10
 
 
 class Topic(Protocol):
@@ -41,11 +49,15 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic kept as Parquet files. A batch appears whole, and once however often it is sent."""
+    """A topic kept as Parquet files. A batch appears whole, and once however often it is sent.
+
+    A stream takes whole files up to ``batch_bytes`` at a time, or else ``files_per_batch`` files.
+    """
 
     spark: SparkSession
     path: str
     schema: str = MESSAGE
+    batch_bytes: int = BATCH_BYTES
     files_per_batch: int | None = None
 
     @property
@@ -55,9 +67,12 @@ class FileTopic:
     def stream(self) -> DataFrame:
         folder = Folder(self.spark, self.path)
         folder.create()
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self.schema)
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         # A file stream accepts folders and patterns only, so a lone file is named by a pattern.
         return reader.parquet(f"{folder.path}{{,}}" if folder.is_file() else folder.path)
 
@@ -72,30 +87,69 @@ class FileTopic:
 
         It is read in place unless it has too few files; only then is it copied to ``spare_path``.
         """
-        files = len(self.read().inputFiles())
-        if files < batches:
-            return self.in_ordered_batches(spare_path, batches)
-        return replace(self, files_per_batch=math.ceil(files / batches))
+        topic = self
+        if len(self.read().inputFiles()) < batches:
+            topic = replace(self, path=spare_path)
+            topic.publish(self.read().repartition(batches, "msg_offset"), "replay")
+        share = math.ceil(Folder(self.spark, topic.path).size() / (batches - 0.5))
+        return replace(topic, batch_bytes=max(1, min(self.batch_bytes, share)))
 
     def in_ordered_batches(self, path: str, batches: int = REPLAY_BATCHES) -> FileTopic:
-        """Copy this log to a topic that streams it in offset order, in about ``batches`` steps."""
-        batch_bytes = Folder(self.spark, self.path).size() / batches
-        segments = max(
-            1,
-            min(task_slots(self.spark), int(batch_bytes / _MIN_SEGMENT_BYTES)),
-            math.ceil(batch_bytes / _MAX_SEGMENT_BYTES),
-        )
+        """Copy this log to a topic that streams it in offset order, in about ``batches`` steps.
+
+        It takes more steps if a batch would otherwise exceed ``batch_bytes``.
+        """
+        total, largest = self.read().agg(F.sum(payload_bytes()), F.max(payload_bytes())).first()
+        share = math.ceil((total or 1) / batches) + (largest or 0)
+        return ordered_topic(self.read(), path, min(self.batch_bytes, share))
+
 
-        def write(draft: str) -> None:
-            self.read().repartitionByRange(batches * segments, "msg_offset").write.parquet(draft)
-            # A file stream takes the oldest files first, so file times must follow the offsets.
-            folder = Folder(self.spark, draft)
-            names = folder.names()
-            for millis, name in enumerate(names, start=int(time.time() * 1000) - len(names)):
-                (folder / name).set_modified(millis)
+def payload_bytes() -> Column:
+    """The UTF-8 length of a message's payload, 0 for null."""
+    return F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long")
 
-        Folder(self.spark, path).publish("replay", write)
-        return FileTopic(self.spark, path, self.schema, segments)
+
+def ordered_topic(messages: DataFrame, path: str, batch_bytes: int) -> FileTopic:
+    """Copy messages to a topic that streams them in offset order, ``batch_bytes`` of payload at most.
+
+    The cuts depend on the messages alone. A batch is one segment file, or several where the limit
+    is above 256 MiB, and only a segment of a single message can exceed its part of the limit.
+    """
+    if batch_bytes < 1:
+        raise ValueError("batch_bytes must be positive")
+    spark, files = messages.sparkSession, math.ceil(batch_bytes / _SEGMENT_BYTES)
+
+    def write(draft: str) -> None:
+        segmented = _with_segment(messages, batch_bytes // files)
+        dealt = segmented.repartition(shuffle_width(messages), "segment")
+        writer = dealt.sortWithinPartitions("segment", "msg_offset").write
+        writer.option("maxRecordsPerFile", 0).partitionBy("segment").parquet(draft)
+        # A file stream takes the oldest files first, so file times must follow the offsets.
+        segments = Folder(spark, draft).children()
+        times = enumerate(segments, start=int(time.time()) - len(segments))
+        for_each(lambda second, segment: segment.children()[0].set_modified(1000 * second), times)
+
+    Folder(spark, path).publish("segments", write)
+    return FileTopic(spark, path, messages.schema.toNullable().toDDL(), files_per_batch=files)
+
+
+def _with_segment(messages: DataFrame, limit: int) -> DataFrame:
+    """Add ``segment``, a name that sorts like the offsets, for at most ``limit`` bytes of payload.
+
+    A message of over a quarter of the limit stands alone. The runs between such messages are cut
+    by their running total, in steps that leave room for the message that crosses a step.
+    """
+    sized = messages.withColumn("size", payload_bytes())
+    sized = sized.withColumn("large", F.expr(f"int(size > {limit // 4})"))
+    any_large, crossing = sized.selectExpr("max(large)", "max(size * (1 - large))").first()
+    if any_large:
+        counted = with_running_total(sized, "large", "msg_offset")
+        sized = counted.withColumn("run", F.expr("2 * before + large")).drop("before", "total")
+    runs = ["run"] if any_large else []
+    step = F.expr(f"before DIV {limit - (crossing or 0) + 1}")
+    name = F.concat_ws("-", *(F.format_string("%019d", part) for part in [*runs, step]))
+    summed = with_running_total(sized, "size", "msg_offset", runs)
+    return summed.select(*messages.columns, name.alias("segment"))
 
 
 @dataclass(frozen=True)
@@ -104,7 +158,7 @@ class KafkaTopic:
 
     ``partitions`` is at least the topic's partition count and must never change: it interleaves
     the partitions' offsets into one unique ``msg_offset``. ``options`` go to the connector, for
-    example ``maxOffsetsPerTrigger`` or security settings.
+    example security settings, or a ``maxOffsetsPerTrigger`` that overrides ``batch_bytes``.
     """
 
     spark: SparkSession
@@ -112,9 +166,11 @@ class KafkaTopic:
     name: str
     partitions: int = 1
     options: Mapping[str, str] = field(default_factory=dict)
+    batch_bytes: int = BATCH_BYTES
 
     def stream(self) -> DataFrame:
-        return self._subscribe(self.spark.readStream)
+        messages = max(1, self.batch_bytes // _KAFKA_MESSAGE_BYTES)
+        return self._subscribe(self.spark.readStream.option("maxOffsetsPerTrigger", messages))
 
     def read(self) -> DataFrame:
         return self._subscribe(self.spark.read)
@@ -148,14 +204,16 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
-def open_topic(spark: SparkSession, location: str, schema: str = MESSAGE) -> Topic:
+def open_topic(
+    spark: SparkSession, location: str, schema: str = MESSAGE, batch_bytes: int = BATCH_BYTES
+) -> Topic:
     """The topic at ``kafka://<servers>/<name>?partitions=<n>&<option>=<value>`` or in a folder."""
     url = urlsplit(location)
     if url.scheme != "kafka":
-        return FileTopic(spark, location, schema)
+        return FileTopic(spark, location, schema, batch_bytes)
     options = dict(parse_qsl(url.query))
     partitions = int(options.pop("partitions", 1))
-    return KafkaTopic(spark, url.netloc, url.path.strip("/"), partitions, options)
+    return KafkaTopic(spark, url.netloc, url.path.strip("/"), partitions, options, batch_bytes)
 
 
 class Quarantine:
@@ -164,7 +222,7 @@ class Quarantine:
     def __init__(self, spark: SparkSession, path: str):
         self._log = FileTopic(spark, path, REJECTED_MESSAGE)
 
-    def add(self, messages: DataFrame, reason: str, batch_key: str) -> None:
+    def add(self, messages: DataFrame, reason: Column | str, batch_key: str) -> None:
         rejects = messages.select(
             "msg_offset", "arrived_at", "payload", F.lit(reason).alias("reason")
         )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.operators.admission import with_reject_reason
 from starsift.operators.pairs import CHUNK_SIZE, cut_chunks, parse_pairs
 from starsift.session import cached
 from starsift.sources.folders import Folder, read_parquet
@@ -46,7 +47,8 @@ class Chunker:
 
         def handle(batch: Batch) -> None:
             with cached(batch.rows) as parsed:
-                self.quarantine.add(parsed.where("NOT is_object"), "not a JSON object", batch.key)
+                rejects = with_reject_reason(parsed.where("NOT is_object"))
+                self.quarantine.add(rejects, F.col("reason"), batch.key)
                 objects = parsed.where("is_object")
                 self._batches.publish(
                     str(batch.id), lambda draft: self._cut(objects, batch.id).write.parquet(draft)

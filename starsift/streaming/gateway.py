@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.operators.admission import admit_payloads
 from starsift.session import cached
 from starsift.sources.folders import Folder, read_parquet
-from starsift.sources.text_files import number_lines, stream_lines
-from starsift.sources.topics import Topic
+from starsift.sources.text_files import number_lines, stream_lines, with_scan_order
+from starsift.sources.topics import BATCH_BYTES, Topic
 from starsift.streaming.runner import Batch, start
 
 RECEIPT = (
@@ -36,23 +36,23 @@ class Gateway:
         folder: str,
         topic: Topic,
         interval: str | None = None,
-        files_per_batch: int | None = None,
+        batch_bytes: int = BATCH_BYTES,
     ) -> StreamingQuery:
         def handle(batch: Batch) -> None:
             offset = F.col("position") + self._first_offset(batch.id)
-            lines = number_lines(batch.rows).withColumn("msg_offset", offset).drop("position")
-            with cached(admit_payloads(lines, "line")) as judged:
+            with cached(admit_payloads(with_scan_order(batch.rows), "line")) as scanned:
+                judged = number_lines(scanned).withColumn("msg_offset", offset)
                 messages = judged.where("status = 'admitted'").selectExpr(
                     "msg_offset", "product_key", "landed_at AS arrived_at", "line AS payload"
                 )
                 topic.publish(messages, batch.key)
                 receipts = judged.selectExpr(
-                    "* EXCEPT (line, product_key)",
+                    "* EXCEPT (line, product_key, path, position)",
                     "IF(status = 'admitted', NULL, line) AS rejected_line",
                 )
                 self._receipts.publish(str(batch.id), receipts.write.parquet)
 
-        lines = stream_lines(self._spark, folder, files_per_batch)
+        lines = stream_lines(self._spark, folder, batch_bytes)
         return start(lines, handle, self._checkpoint, interval)
 
     def receipts(self) -> DataFrame:

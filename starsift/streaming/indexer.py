@@ -6,17 +6,22 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.operators.admission import flag_objects
+from starsift.operators.admission import flag_objects, with_reject_reason
 from starsift.session import cached
-from starsift.sources.search_index import SearchIndex, index_actions
+from starsift.sources.search_index import SearchIndex, index_actions, indexed_offset
 from starsift.sources.topics import Quarantine, Topic
 from starsift.streaming.runner import Batch, start
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Retries:
@@ -25,7 +30,7 @@ class Retries:
     attempts: int = 3
     pause_seconds: float = 5.0
 
-    def run(self, action: Callable[[], None]) -> None:
+    def run(self, action: Callable[[], Result]) -> Result:
         for attempt in range(1, self.attempts):
             try:
                 return action()
@@ -48,10 +53,31 @@ def index_then_forward(
 
     def handle(batch: Batch) -> None:
         with cached(batch.rows) as messages:
-            quarantine.add(messages.where("NOT is_object"), "not a JSON object", batch.key)
-            documents = messages.where("is_object").drop("is_object")
-            actions = index_actions(documents, index.name, source.name)
-            retries.run(lambda: index.write(actions, batch.key))
-            committed.publish(documents, batch.key)
+            deliver(messages, batch.key, source.name, index, committed, quarantine, retries)
 
     return start(flag_objects(source.stream()), handle, checkpoint, interval)
+
+
+def deliver(
+    messages: DataFrame,
+    batch_key: str,
+    topic_name: str,
+    index: SearchIndex,
+    committed: Topic,
+    quarantine: Quarantine,
+    retries: Retries,
+) -> None:
+    """Index and forward one batch of messages flagged ``is_object``; repeating it is harmless.
+
+    A document that the index refuses for good is quarantined too, and the others go on.
+    """
+    rejects = with_reject_reason(messages.where("NOT is_object"))
+    documents = messages.where("is_object").drop("is_object")
+    actions = index_actions(documents, index.name, topic_name)
+    refused = retries.run(lambda: index.write(actions, batch_key))
+    if refused is not None:
+        refused = refused.select(indexed_offset(), "reason")
+        rejects = rejects.drop("is_object").unionByName(documents.join(refused, "msg_offset"))
+        documents = documents.join(refused, "msg_offset", "left_anti")
+    quarantine.add(rejects, F.col("reason"), batch_key)
+    committed.publish(documents, batch_key)

@@ -1,7 +1,7 @@
 """The speed layer: one stream of raw messages feeds a monitor, the lake and the processed topic.
 
-Nothing here shuffles or keeps state. Each output is a query with its own checkpoint, so it can
-fall behind, fail and catch up without the others.
+Nothing here keeps state, and only the lake's rows are shuffled, by day. Each output is a query with
+its own checkpoint, so it can fall behind, fail and catch up without the others.
 """
 
 from __future__ import annotations

@@ -57,6 +57,12 @@ def test_an_interrupted_append_is_completed_once(spark, tmp_path, monkeypatch, m
         assert rows_of(lake.read().drop("value")) == rows_of(reviews(spark, range(6)))
 
 
+def test_rows_from_many_tasks_become_one_file_per_day(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.append_once(reviews(spark, range(60)).repartition(8), "stream-0")
+    assert set(lake.file_counts().values()) == {1}
+
+
 def test_merging_adds_only_missing_rows_and_touches_no_other_day(spark, tmp_path, lake):
     before = data_files(tmp_path)
     for _ in range(2):

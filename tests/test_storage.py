@@ -3,6 +3,7 @@
 import io
 import json
 import os
+import time
 import uuid
 from base64 import b64decode
 from pathlib import Path
@@ -12,14 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.session import checkpoint_root, scratch_folder, settings
-from starsift.sources import search_index
+from starsift.sources import search_index, text_files
 from starsift.sources.folders import Folder, Snapshot
 from starsift.sources.running_table import RunningTable
 from starsift.sources.search_index import BulkIndex, FileIndex, index_actions
 from starsift.sources.text_files import TextFiles, read_lines, write_lines
 from starsift.sources.topics import FileTopic, KafkaTopic, open_topic
 from starsift.streaming.runner import start
-from tests.support import START, frame, in_order, message_rows, rows_of, write_table
+from tests.support import START, frame, in_order, message_rows, physical_plan, rows_of, write_table
 
 
 def test_a_failed_write_leaves_the_earlier_version_and_nothing_else(spark, tmp_path):
@@ -71,10 +72,23 @@ def test_a_list_written_by_many_tasks_keeps_its_order(spark, tmp_path):
     )
 
 
-def test_a_line_with_a_line_feed_is_refused(spark, tmp_path):
-    lines = frame(spark, "category_urls", [(1, "two\nlines")])
-    with pytest.raises(Exception, match="cannot hold a line feed"):
-        write_lines(lines, f"{tmp_path}/out", ["line_no"])
+@pytest.mark.parametrize("broadcast_splits", [100, 1])
+def test_any_line_in_a_file_of_any_name_is_read_back_unchanged(
+    spark, tmp_path, monkeypatch, broadcast_splits
+):
+    monkeypatch.setattr(text_files, "_MAX_BROADCAST_SPLITS", broadcast_splits)
+    names = ["a.txt", "", "a._COPYING_", "__HIVE_DEFAULT_PARTITION__", "x" * 300, "/" * 90, "\0", ".."]
+    lines = ["\ufeffmarked"] * 5 + ["two\nlines", "\n", "", "\x1bhex::41", "\x1bhex:=41:41", "é\r\n"]
+    rows = [(name, n, line) for name in names for n, line in enumerate(lines, start=1)]
+    write_lines(frame(spark, "product_lists", rows), f"{tmp_path}/out", ["line_no"], ["file_name"])
+    assert rows_of(read_lines(spark, f"{tmp_path}/out")) == in_order(rows)
+
+
+def test_plain_files_are_numbered_without_decoding_or_shuffling_a_line(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("\x1bhex::41\n")
+    lines = read_lines(spark, str(tmp_path))
+    assert "hashpartitioning" not in physical_plan(lines)
+    assert rows_of(lines) == [("a.txt", 1, "\x1bhex::41")]
 
 
 def test_files_of_another_program_are_not_hidden_by_a_new_version(spark, tmp_path):
@@ -96,6 +110,24 @@ def test_a_replayed_log_arrives_in_offset_order(spark, tmp_path):
     assert sum(batches, []) == list(range(0, 270, 3))
 
 
+def test_a_backlog_comes_in_bounded_batches_and_an_old_file_is_read_once(spark, tmp_path):
+    topic, rows, batches = FileTopic(spark, f"{tmp_path}/t", batch_bytes=1), message_rows("abcd"), []
+
+    def run():
+        stream, checkpoint = topic.stream(), f"{tmp_path}/checkpoint"
+        start(stream, lambda batch: batches.append(rows_of(batch.rows)), checkpoint).awaitTermination()
+
+    for row in rows[:3]:
+        topic.publish(frame(spark, "raw_messages", [row]), row[3])
+    run()
+    topic.publish(frame(spark, "raw_messages", rows[3:]), "old")
+    for file in (tmp_path / "t/old").iterdir():
+        os.utime(file, (0, time.time() - 30 * 86_400))
+    run()
+    run()
+    assert sorted(batches) == [[row] for row in rows]
+
+
 def test_kafka_records_become_messages_with_unique_offsets(spark):
     envelope = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = frame(spark, envelope, [(b"p", "é".encode(), 0, 5, START), (None, None, 1, 5, START)])
@@ -118,8 +150,12 @@ def test_a_document_sent_twice_is_indexed_once(spark, tmp_path):
 def test_bulk_requests_are_bounded_and_hold_every_document(spark, tmp_path):
     folder = str(tmp_path)
 
+    def send(body):
+        Path(folder, uuid.uuid4().hex).write_bytes(body)
+        return {}
+
     def connect():
-        return lambda body: Path(folder, uuid.uuid4().hex).write_bytes(body)
+        return send
 
     documents = [{"n": n, "text": "é\n"} for n in range(40)]
     payloads = [json.dumps(document, indent=1) for document in documents]
@@ -135,10 +171,15 @@ def test_bulk_requests_are_bounded_and_hold_every_document(spark, tmp_path):
     ]
 
 
-def test_the_bulk_api_raises_for_a_refused_document(monkeypatch):
+def test_the_bulk_api_reports_lasting_refusals_and_raises_for_passing_ones(monkeypatch):
     requests = []
-    refusal = {"index": {"_id": "raw:7", "error": "bad mapping"}}
-    replies = [{"errors": False}, {"errors": True, "items": [{"index": {}}, refusal]}]
+    refusal = {"index": {"_id": "raw:7", "status": 400, "error": "bad mapping"}}
+    overload = {"index": {"_id": "raw:8", "status": 429, "error": "queue full"}}
+    replies = [
+        {"errors": False},
+        {"errors": True, "items": [{"index": {}}, refusal]},
+        {"errors": True, "items": [refusal, overload]},
+    ]
 
     def urlopen(request, timeout):
         requests.append(request)
@@ -147,9 +188,10 @@ def test_the_bulk_api_raises_for_a_refused_document(monkeypatch):
     monkeypatch.setattr(search_index, "urlopen", urlopen)
     # The login is made up for the test.
     send = search_index.http_index("https://me:p%40ss@search.example:9200/", "raw").connect()
-    send(b"first")
-    with pytest.raises(OSError, match="raw:7: bad mapping"):
-        send(b"second")
+    assert send(b"first") == {}
+    assert send(b"second") == {"raw:7": "refused by raw: bad mapping"}
+    with pytest.raises(OSError, match="raw:8: queue full"):
+        send(b"third")
     assert requests[0].full_url == "https://search.example:9200/_bulk"
     assert b64decode(requests[0].headers["Authorization"].split()[1]) == b"me:p@ss"
 

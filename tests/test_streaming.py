@@ -1,5 +1,6 @@
 """Streams equal their batch meaning, whatever the batch sizes, retries and restarts."""
 
+import json
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -10,12 +11,15 @@ from time import monotonic, sleep
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starsift.functions.strict_json import OVERSIZED
+from starsift.jobs.backlog import Backlog
 from starsift.jobs.ingest import STAGES, IngestFlow
 from starsift.operators import features
+from starsift.operators.admission import admit_payloads, with_reject_reason
 from starsift.operators.reviews import REVIEW_FIELDS, clean_messages, decode_processed
 from starsift.plans import streams as queries
 from starsift.sources.lake import Lake
-from starsift.sources.search_index import FileIndex
+from starsift.sources.search_index import BulkIndex, FileIndex
 from starsift.sources.topics import FileTopic, Quarantine
 from starsift.streaming import views
 from starsift.streaming.indexer import Retries, index_then_forward
@@ -107,6 +111,47 @@ def test_gateway_publishes_admitted_lines_unchanged(spark, tmp_path):
     ]
 
 
+def test_gateway_judges_every_line_whatever_its_marks_breaks_or_file_name(spark, tmp_path):
+    texts = ["\ufeff[1]"] * 30 + ['{"a":\n1}\n', "1\n2"]
+    names = ["", "a._COPYING_", "_hidden"]
+    lines = [(n, names[n % 3], START, line) for n, line in enumerate(texts * 3)]
+    write_table(tmp_path, "ingest_lines", lines)
+    assert rows_of(queries.ingest_review_files(spark, str(tmp_path)).drop("msg")) == [
+        (n, name, *(("admitted", line) if line[0] == "{" else ("malformed", None)))
+        for n, name, _, line in lines
+    ]
+
+
+def test_json_beyond_the_parser_is_set_aside_under_that_reason(spark):
+    def extremes(excess):
+        depth = 998 + excess
+        return [
+            f'{{"a":{"[" * depth}{"]" * depth}}}',
+            f'{{"a":{"7" * (1000 + excess)}}}',
+            f'{{"{"k" * (50_000 + excess)}":1}}',
+        ]
+
+    malformed = ["[" * 2000, f'{{"a":"{"[7" * 1500}{"]" * 1500}",}}', '"' + '\\"' * 3000]
+    payloads = frame(spark, "n int, payload string", enumerate(extremes(0) + extremes(1) + malformed))
+    statuses = [status for _, status in rows_of(admit_payloads(payloads).select("n", "status"))]
+    assert statuses == ["admitted"] * 3 + ["oversized"] * 3 + ["malformed"] * 3
+    reasons = with_reject_reason(payloads.where("n IN (3, 6)")).select("n", "reason")
+    assert rows_of(reasons) == [(3, OVERSIZED), (6, "not a JSON object")]
+
+
+def test_a_small_batch_limit_gives_more_batches_and_the_same_rows(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    files = {f"{n}.jsonl": ODD_PAYLOADS[n::3] for n in range(3)}
+    for name, lines in files.items():
+        (tmp_path / "landing" / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    flow = IngestFlow(spark, f"{tmp_path}/flow", batch_bytes=1)
+    flow.run(f"{tmp_path}/landing")
+    counts = [(name, *stage_counts(lines)) for name, lines in files.items()]
+    assert rows_of(flow.account().drop("arrival_day")) == counts
+    assert [len(list(topic.iterdir())) for topic in (tmp_path / "flow/topics").iterdir()] == [3] * 4
+    assert len(list((tmp_path / "flow/lake/_appends").iterdir())) == 1
+
+
 def test_one_file_name_may_land_on_several_days(spark, tmp_path):
     times = [START, START + timedelta(seconds=1)]
     write_table(tmp_path, "ingest_lines", [(n, "f", times[n % 2], review_json()) for n in range(3)])
@@ -184,6 +229,71 @@ def test_nothing_is_forwarded_before_it_is_indexed(spark, tmp_path):
     assert rows_of(quarantine.read().select("payload", "reason")) == [("[1]", "not a JSON object")]
 
 
+def test_a_refused_document_is_set_aside_and_the_others_go_on(spark, tmp_path):
+    def send(body):
+        lines = body.decode().splitlines()
+        ids = (json.loads(header)["index"]["_id"] for header in lines[::2])
+        welcome = ('{"a": 1e400,"b":{"_id":1}}', "{}")
+        return {key: "bad mapping" for key, source in zip(ids, lines[1::2]) if source not in welcome}
+
+    source, committed = FileTopic(spark, f"{tmp_path}/raw"), FileTopic(spark, f"{tmp_path}/out")
+    index, quarantine = BulkIndex("raw", lambda: send), Quarantine(spark, f"{tmp_path}/q")
+    payloads = ['{"a": 1e400, "_index" : "x","b":{"_id":1}}', '{"a":"?"}', ' {"\\u005fid":2} ', "1"]
+    rows = message_rows(payloads)
+    source.publish(frame(spark, "raw_messages", rows), "only")
+    index_then_forward(source, index, committed, quarantine, f"{tmp_path}/c").awaitTermination()
+    assert rows_of(committed.read()) == [rows[0], rows[2]]
+    assert rows_of(quarantine.read().select("payload", "reason")) == [
+        ("1", "not a JSON object"),
+        ('{"a":"?"}', "bad mapping"),
+    ]
+
+
+def assert_bounded_batches(receipts, limit):
+    numbers = [row[1] for row in receipts]
+    assert numbers == sorted(numbers) and len(set(numbers)) == numbers[-1] - numbers[0] + 1
+    sizes = [[row[2] for row in receipts if row[1] == number] for number in sorted(set(numbers))]
+    assert all(sum(batch) <= limit or len(batch) == 1 for batch in sizes)
+    assert all(sum(left + right) > limit / 4 for left, right in zip(sizes, sizes[1:]))
+
+
+def test_the_backlog_is_drained_in_offset_order_within_the_limit(spark, tmp_path):
+    huge = [review_json("é" * size) for size in (9000, 1500, 1500, 4000)]
+    payloads = [None, "1", huge[0], "2", *huge[1:3], *ODD_PAYLOADS * 2, huge[3], ""]
+    rows = message_rows(payloads, first_offset=-9)
+    write_table(tmp_path, "raw_messages", rows[::-1])
+    receipts = rows_of(queries.drain_topic_backlog(spark, str(tmp_path)))
+    assert [(row[0], row[2], row[3] == "rejected") for row in receipts] == [
+        (offset, len((text or "").encode()), brute_force.json_object(text) is None)
+        for offset, _, _, text in rows
+    ]
+    assert receipts[0][1] == 0
+    assert_bounded_batches(receipts, -(-sum(row[2] for row in receipts) // 5))
+
+
+def test_a_drain_resumes_after_a_crash_under_another_limit(spark, tmp_path, monkeypatch):
+    source, rows = FileTopic(spark, f"{tmp_path}/raw"), message_rows(['{"a":1234}'] * 30)
+    source.publish(frame(spark, "raw_messages", rows), "only")
+    publish = FileTopic.publish
+
+    def crash_after_the_second_batch(topic, messages, key):
+        publish(topic, messages, key)
+        if topic.name == "committed" and topic.read().count() > 10:
+            raise ConnectionError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(FileTopic, "publish", crash_after_the_second_batch)
+        Backlog(spark, f"{tmp_path}/job").drain(source, 100)
+    backlog = Backlog(spark, f"{tmp_path}/job")
+    assert backlog.receipts().count() == 10
+    for _ in range(2):
+        backlog.drain(source, 50)
+    receipts = rows_of(backlog.receipts())
+    assert rows_of(backlog.committed.read()) == rows and backlog.index.read().count() == 30
+    assert_bounded_batches(receipts, 100)
+    assert_bounded_batches([row for row in receipts if row[1] >= 2], 50)
+
+
 def test_each_output_of_the_speed_layer_restarts_on_its_own(spark, tmp_path):
     source, processed = FileTopic(spark, f"{tmp_path}/raw"), FileTopic(spark, f"{tmp_path}/out")
     lake, monitored = Lake(spark, f"{tmp_path}/lake"), []
