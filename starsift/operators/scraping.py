@@ -6,7 +6,7 @@ tolerant parser runs over Arrow batches instead, on just the pages that mention
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -28,6 +28,12 @@ MIN_COMMENT_WORDS = 4
 # HTML elements that never have content or an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# HTML elements whose end tag also ends a div that was left open inside them.
+_CONTAINERS = frozenset(
+    """article aside blockquote body button dd details div dl dt fieldset figure footer form header
+    html li main nav ol section table tbody td tfoot th thead tr ul""".split()
+)
+
 
 @dataclass(frozen=True)
 class ReviewMarkers:
@@ -166,13 +172,16 @@ class _Element:
 
 
 class _Page(HTMLParser):
-    """The element tree of a page. An end tag also closes whatever was left open inside it."""
+    """The element tree of a page. An end tag also closes whatever was left open inside it.
+
+    As in a browser, the end tag of an inline element never ends a div, and ``</br>`` is a break.
+    """
 
     def __init__(self, html: str):
         super().__init__()
         self.root = _Element("", {})
         self._open = [self.root]
-        self._open_tags = Counter()
+        self._depths = defaultdict(lambda: [0])
         self.feed(html)
         # As in a browser, a tag or comment that never ends is dropped and not read as text.
         if not self.rawdata.startswith("<"):
@@ -183,14 +192,16 @@ class _Page(HTMLParser):
         element = _Element(tag, dict(reversed(attrs)))
         self._open[-1].children.append(" " if tag == "br" else element)
         if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
             self._open.append(element)
-            self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
-        closed = None
-        while self._open_tags[tag] and closed != tag:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+        depth = self._depths[tag][-1]
+        if tag == "br":
+            self.handle_starttag(tag, [])
+        elif depth and (tag in _CONTAINERS or depth > self._depths["div"][-1]):
+            while len(self._open) > depth:
+                self._depths[self._open.pop().tag].pop()
 
     def handle_data(self, data):
         if self._open[-1].tag not in ("script", "style"):

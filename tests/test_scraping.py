@@ -97,3 +97,12 @@ def test_rating_titles_take_the_stars_that_messages_mostly_give_them(spark):
         ("So-so", 2, 0.5),
         ("Very Good", 5, 0.75),
     ]
+
+
+def test_a_stray_inline_end_tag_does_not_cut_a_comment(spark):
+    html = (
+        '<span><p><div class="review-comment"><div class="review-comment__title">Good</div>'
+        '<div class="review-comment__content">one two </span>three</br>four</p> five</div></div>'
+    )
+    found = scraping.html_reviews(frame(spark, "product_pages", [(1, "7", START, html)]))
+    assert rows_of(found.select("comment")) == [("one two three four five",)]
