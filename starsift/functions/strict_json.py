@@ -133,6 +133,29 @@ def objects(path: str, fields: str = "") -> Column:
     return F.expr(_get(path, f"array<struct<{fields}>>"))
 
 
+def object_texts(key: str) -> Column:
+    """Per item of the array under a top-level ``key``: its JSON text, or null if it is no object.
+
+    A variant sorts keys, so the items are cut from the text.
+    """
+    return F.expr(
+        f"zip_with({_get(key, 'array<struct<>>')}, {_from_text(key, as_type='array<string>')}, "
+        "(item, json) -> IF(item IS NULL, NULL, json))"
+    )
+
+
+def member_strings(key: str, member: str) -> Column:
+    """Per item of the array under a top-level ``key``: its ``member`` if that is a string."""
+    items = _get(key, f"array<struct<`{member}`: variant>>")
+    is_string = f"schema_of_variant(item.`{member}`) = 'STRING'"
+    from_variant = f"transform({items}, item -> IF({is_string}, string(item.`{member}`), NULL))"
+    from_text = (
+        f"zip_with({items}, {_from_text(key, as_type='array<string>')}, "
+        f"(item, json) -> IF({is_string}, {_from_text(member, 'json')}, NULL))"
+    )
+    return F.expr(f"IF({_KEEPS_ACCENTS}, {from_variant}, {from_text})")
+
+
 def _get(path: str, as_type: str) -> str:
     return f"try_variant_get({_DOCUMENT}, '$[0].{path}', '{as_type}')"
 
@@ -141,5 +164,5 @@ def _type(path: str) -> str:
     return f"schema_of_variant({_get(path, 'variant')})"
 
 
-def _from_text(key: str) -> str:
-    return f"from_json({_TEXT}, '`{key}` string').`{key}`"
+def _from_text(key: str, source: str = _TEXT, as_type: str = "string") -> str:
+    return f"from_json({source}, '`{key}` {as_type}').`{key}`"

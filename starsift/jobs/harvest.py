@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions import urls
@@ -82,7 +82,8 @@ class Harvest:
         """Write lists and dumps, and archive the clean reviews on the day they were fetched.
 
         Returns per category its ``products``, their ``reviews``, and how many of those are
-        ``archived`` and ``negative``. A rerun adds nothing to the lake.
+        ``archived`` and ``negative``. A later harvest adds only the reviews that the lake lacks,
+        however listings and pages have shifted.
         """
         categories = catalogue.categories_to_harvest(url_lines).select("category")
         products = self.write_product_lists(url_lines, listing_responses).select(
@@ -94,14 +95,9 @@ class Harvest:
         listing_place = ["listing_page", "listing_item"]
         dumped = self._dump(products, listing_place, review_responses, categories)
 
-        # A harvested review is known by its place in the harvest. The id is negative, so it never
-        # meets a topic offset.
-        place = F.xxhash64("category", *listing_place, "fetch_id", "item_no")
-        messages = dumped.withColumns(
-            {"msg_offset": place.bitwiseOR(F.lit(-(1 << 63))), "arrived_at": F.col("fetched_at")}
-        )
-        clean = reviews.clean_messages(messages)
-        lake.add_missing(reviews.flatten_reviews(clean), ["review_id", "product_key", "arrived_at"])
+        clean = reviews.clean_messages(dumped.withColumnRenamed("fetched_at", "arrived_at"), ["id"])
+        identified = _with_stable_id(clean, [*listing_place, "page_no", "item_no"])
+        lake.add_missing(reviews.flatten_reviews(identified), ["review_id", "product_key"])
 
         return (
             categories.unionByName(products.select("category", "product_key"), True)
@@ -128,5 +124,18 @@ class Harvest:
         return dumped
 
 
+def _with_stable_id(clean: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Add a ``msg_offset`` that a review keeps from one harvest to the next.
+
+    It is a hash of the category, the product, the review's own id or else its fields, and its number
+    among such equals. It is negative, so it never meets a topic's offset.
+    """
+    fields = F.when(F.isnull("id"), F.xxhash64(*reviews.REVIEW_FIELDS))
+    identity = [F.col("category"), F.col("product_key"), F.col("id"), fields]
+    occurrence = F.row_number().over(Window.partitionBy(*identity).orderBy(*place))
+    offset = F.xxhash64(*identity, occurrence).bitwiseOR(F.lit(-(1 << 63)))
+    return clean.withColumn("msg_offset", offset)
+
+
 def _named(df: DataFrame, extension: str) -> DataFrame:
     return df.withColumn("file_name", F.concat("category", F.lit(extension)))

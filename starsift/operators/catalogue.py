@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import strict_json, urls
-from starsift.functions.barrier import compute_once
 from starsift.operators import paging
 from starsift.operators.numbering import with_position
 
@@ -40,29 +39,19 @@ def parse_list_lines(lines: DataFrame) -> DataFrame:
     ).where("category IS NOT NULL")
 
 
-def explode_items(pages: DataFrame) -> DataFrame:
-    """One row per object in the pages' ``data``: its JSON text ``payload`` and its ``item_no``.
+def explode_items(pages: DataFrame, name: str) -> DataFrame:
+    """One row per entry of the pages' ``data``, as the column ``name``, with its ``item_no``.
 
-    The text keeps every field and is on one line. Items that are no objects are counted but give
-    no row.
+    Null entries are counted but give no row.
     """
     return (
-        strict_json.extract(pages, "body", {"object": strict_json.objects("data")})
-        .withColumn("json", F.expr("from_json(body, 'data array<string>').data"))
-        .selectExpr("*", "posexplode(arrays_zip(object, json)) AS (at, item)")
-        .where("item.object IS NOT NULL")
-        .selectExpr("*", "at + 1 AS item_no", "item.json AS payload")
-        .drop("body", "items", "object", "json", "at", "item")
+        pages.selectExpr("*", f"posexplode(data) AS (at, {name})")
+        .where(F.isnotnull(name))
+        .withColumn("item_no", F.col("at") + 1)
+        .drop("data", "items", "at")
     )
 
 
-def explode_listings(pages: DataFrame) -> DataFrame:
-    """One row per listing item, with its ``item_no`` and, if that is a string, its ``url_path``."""
-    fields = {"url_path": strict_json.string("url_path")}
-    listed = strict_json.extract(explode_items(pages), "payload", fields)
-    return compute_once(listed.drop("payload"), "url_path")
-
-
 def list_entries(products: DataFrame) -> DataFrame:
     """The listing items that a text list can hold: their path is one non-empty line."""
     return products.where(F.col("url_path").rlike(r"^[^\r\n]+\z"))
@@ -76,17 +65,21 @@ def with_list_position(entries: DataFrame) -> DataFrame:
 
 def listed_products(categories: DataFrame, listing_responses: DataFrame) -> DataFrame:
     """The product paths of each category, from the kept pages of its listing."""
-    return explode_listings(
-        paging.page_prefix(listing_responses, "category_key", categories, ["category"])
-    )
+    paths = strict_json.member_strings("data", "url_path")
+    pages = paging.page_prefix(listing_responses, "category_key", categories, ["category"], paths)
+    return explode_items(pages, "url_path")
 
 
 def product_reviews(
     products: DataFrame, review_responses: DataFrame, line_id: Sequence[str]
 ) -> DataFrame:
-    """The reviews on the kept pages of each listed product, once for every line that lists it."""
+    """The reviews on the kept pages of each listed product, once for every line that lists it.
+
+    A review's ``payload`` keeps every field and is on one line.
+    """
     listed = products.where("product_key IS NOT NULL")
-    return explode_items(paging.page_prefix(review_responses, "product_key", listed, line_id))
+    pages = paging.page_prefix(review_responses, "product_key", listed, line_id)
+    return explode_items(pages, "payload")
 
 
 def list_changes(list_lines: DataFrame, categories: DataFrame, entries: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import strict_json
 from starsift.functions.barrier import compute_once
 from starsift.operators.skew import Salting, salted_join
+from starsift.session import materialize
 
 # Pages meet their key's stop in blocks of this many, so a very long run is shared among tasks.
 PAGES_PER_BLOCK = 256
@@ -31,7 +32,13 @@ def page_states(responses: DataFrame, key: str) -> DataFrame:
     Every response also stands for a request of page 1, and every good one for a request of the
     next page. Gaps thus show up as rows, and no key's pages need to be sorted to find them.
     """
-    events = _with_item_count(responses).selectExpr(
+    items = F.array_size(strict_json.objects("data"))
+    counted = compute_once(strict_json.extract(responses, "body", {"items": items}), "items")
+    return _states(counted, key)
+
+
+def _states(counted: DataFrame, key: str) -> DataFrame:
+    events = counted.selectExpr(
         key,
         """inline(array(
             named_struct('page_no', page_no, 'fetch_id', fetch_id, 'items', items),
@@ -81,25 +88,36 @@ def with_stop(owners: DataFrame, responses: DataFrame, key: str) -> DataFrame:
 
 
 def page_prefix(
-    responses: DataFrame, key: str, owners: DataFrame, owner_id: Sequence[str]
+    responses: DataFrame,
+    key: str,
+    owners: DataFrame,
+    owner_id: Sequence[str],
+    data: Column | None = None,
 ) -> DataFrame:
     """Pair each row of ``owners`` with the best response of every kept page of its key.
 
-    A key with very many pages is split by page block, and a key with very many owners by the
-    columns ``owner_id``.
+    In place of the body it has ``data``, a ``strict_json`` array with an entry per item: by default
+    the items' JSON texts. Bodies are parsed once, pages are chosen on narrow rows, and ``data`` is
+    shuffled only to meet its owners. A key with very many pages is split by page block, and a key
+    with very many owners by the columns ``owner_id``.
     """
-    salting = Salting(owners, key)
-    runs = _blocks_to_stop(stops(page_states(responses, key), key).select(key, "stop_page"))
+    data = strict_json.object_texts("data") if data is None else data
+    fields = {"items": F.array_size(strict_json.objects("data")), "data": data}
+    parsed = strict_json.extract(responses, "body", fields).drop("body")
+    parsed = materialize(parsed.withColumn("response", F.monotonically_increasing_id()))
+
+    runs = _blocks_to_stop(stops(_states(parsed, key), key).select(key, "stop_page"))
     best = (
-        _with_item_count(responses)
-        .where("items > 0 AND page_no >= 1")
+        parsed.where("items > 0 AND page_no >= 1")
         .groupBy(key, "page_no")
-        .agg(F.expr("max_by(struct(fetch_id, fetched_at, items, body), fetch_id) AS best"))
-        .selectExpr(key, "page_no", "best.*", f"page_no DIV {PAGES_PER_BLOCK} AS block")
+        .agg(F.max_by("response", "fetch_id").alias("response"))
+        .withColumn("block", F.expr(f"page_no DIV {PAGES_PER_BLOCK}"))
     )
+    salting = Salting(owners, key)
     blocks = salting.join(owners, runs, owner_id)
-    pages = salting.join(blocks, best, owner_id, also_on=["block"])
-    return pages.where("page_no < stop_page").drop("block", "stop_page")
+    kept = salting.join(blocks, best, owner_id, also_on=["block"]).where("page_no < stop_page")
+    pages = salting.join(kept, parsed.drop("page_no"), owner_id, also_on=["response"])
+    return pages.drop("block", "stop_page", "response")
 
 
 def requested_pages(stopped: DataFrame) -> DataFrame:
@@ -129,11 +147,6 @@ def stop_audit(responses: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _with_item_count(responses: DataFrame) -> DataFrame:
-    items = F.array_size(strict_json.objects("data"))
-    return compute_once(strict_json.extract(responses, "body", {"items": items}), "items")
-
-
 def _blocks_to_stop(stopped: DataFrame) -> DataFrame:
     blocks = f"explode(sequence(0L, stop_page DIV {PAGES_PER_BLOCK})) AS block"
     return stopped.selectExpr("*", blocks)

@@ -56,9 +56,10 @@ def clean_reviews(
     return reviews.where(" AND ".join(checks))
 
 
-def clean_messages(messages: DataFrame) -> DataFrame:
+def clean_messages(messages: DataFrame, more_fields: Sequence[str] = ()) -> DataFrame:
     """The parsed messages that are fit for the lake."""
-    return clean_reviews(compute_once(parse_reviews(messages), *REVIEW_FIELDS))
+    parsed = parse_reviews(messages, [*REVIEW_FIELDS, *more_fields])
+    return clean_reviews(compute_once(parsed, *REVIEW_FIELDS))
 
 
 def usable_reviews(reviews: DataFrame) -> DataFrame:

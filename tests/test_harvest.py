@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import timedelta
 
 import pytest
 
@@ -155,6 +156,27 @@ def test_harvest_to_lake_can_be_rerun_and_its_dumps_ingested(spark, tmp_path):
     assert rows_of(receipts) == [("a.jsonl", "admitted", 6)]
 
 
+def test_a_later_harvest_of_shifted_pages_adds_only_the_new_reviews(spark, tmp_path):
+    def review(text, **more):
+        return json.loads(review_json(text, **more))
+
+    def harvest(listing, *pages):
+        Harvest(spark, f"{tmp_path}/harvest").load_lake(
+            frame(spark, "category_urls", [(1, "/a/c1")]),
+            frame(spark, "listing_responses", [page(1, "1", 1, *paths(*listing))]),
+            frame(spark, "review_responses", pages),
+            lake := Lake(spark, f"{tmp_path}/lake"),
+        )
+        return [content for (content,) in rows_of(lake.read().select("content"))]
+
+    old = [review("known", id=1), review("no id"), review("no id")]
+    assert harvest(["x-p7.html"], page(1, "7", 1, *old)) == ["known", "no id", "no id"]
+    thanked = [each | {"thank_count": 3} for each in old]
+    refetched = [page(8, "7", 1, review("new", id=2), thanked[0]), page(9, "7", 2, *thanked[1:])]
+    later = [(*row[:3], START + timedelta(days=1), row[4]) for row in refetched]
+    assert harvest(["y-p8.html", "x-p7.html"], *later) == ["known", "new", "no id", "no id"]
+
+
 def test_lines_without_a_product_are_reported(spark, tmp_path):
     harvest = Harvest(spark, str(tmp_path))
     lines = frame(spark, "product_lists", [("a.txt", 1, "no id"), ("a.txt", 2, "x-p1.html")])
