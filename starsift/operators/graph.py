@@ -8,7 +8,7 @@ are salted.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from itertools import accumulate, count
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.skew import Salting, salted_join
-from starsift.session import checkpoint, materialize
+from starsift.session import GrowingTable, checkpoint, materialize
 
 # Links followed between two checkpoints.
 _HOPS_PER_PASS = 4
@@ -33,27 +33,30 @@ def category_closure(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every ``url`` that the seeds' ``url`` values reach, themselves included, with its ``depth``.
 
     Other columns of ``seeds`` name separate walks; without any, all seeds share one walk. The
-    depth is the fewest links from a seed of the walk.
+    depth is the fewest links from a seed of the walk. Each hop follows only the links of the URLs
+    that the last one found, and stores only those that are new.
     """
-    onward_and_in_place = "stack(2, parent_url, child_url, child_url, child_url) AS (node, target)"
-    steps = edges.selectExpr(onward_and_in_place).union(seeds.select("url", "url"))
-    steps = materialize(steps.distinct())
-    depths = _spread_least(
-        seeds.withColumnRenamed("url", "node").withColumn("value", F.lit(0)),
-        steps,
-        Salting(steps, "node"),
-        passed_on="value + int(node != target)",
-    )
-    return materialize(depths.withColumnsRenamed({"node": "url", "value": "depth"}))
+    links = materialize(edges.selectExpr("parent_url AS url", "child_url").distinct())
+    hubs = Salting(links, "url")
+    reached = GrowingTable(seeds.distinct().withColumn("depth", F.lit(0)))
+    frontier = reached.read()
+    while not frontier.isEmpty():
+        onward = hubs.join(links, frontier, ["child_url"]).withColumns(
+            {"url": F.col("child_url"), "depth": F.col("depth") + 1}
+        )
+        new = onward.join(reached.read(), seeds.columns, "left_anti")
+        frontier = reached.add(new.select(*frontier.columns).distinct())
+    return reached.read()
 
 
 def descendants(edges: DataFrame) -> DataFrame:
     """Each ``ancestor_url`` with every other ``descendant_url`` below it and their ``distance``.
 
     A pass extends the longest paths known by other known paths, which in a tree doubles the
-    distance covered.
+    distance covered. It stores only the pairs that are new.
     """
-    known = materialize(
+    pair = ["ancestor_url", "descendant_url"]
+    closure = GrowingTable(
         edges.selectExpr("parent_url AS ancestor_url", "child_url AS descendant_url")
         .where("ancestor_url != descendant_url")
         .distinct()
@@ -61,6 +64,7 @@ def descendants(edges: DataFrame) -> DataFrame:
     )
     covered = 1
     while True:
+        known = closure.read()
         heads = known.where(f"distance = {covered}")
         heads = heads.selectExpr("ancestor_url", "descendant_url AS via")
         tails = known.withColumnRenamed("ancestor_url", "via")
@@ -72,8 +76,8 @@ def descendants(edges: DataFrame) -> DataFrame:
             .where("ancestor_url != descendant_url")
             .selectExpr("ancestor_url", "descendant_url", f"distance + {covered} AS distance")
         )
-        pairs = known.union(longer).groupBy("ancestor_url", "descendant_url")
-        known = materialize(pairs.agg(F.min("distance").alias("distance")))
+        shortest = longer.groupBy(*pair).agg(F.min("distance").alias("distance"))
+        closure.add(shortest.join(known, pair, "left_anti"))
         covered += stride
 
 
@@ -112,30 +116,22 @@ def cycles(edges: DataFrame) -> DataFrame:
     return salted_join(members, groups, "pivot", ["url"]).drop("pivot")
 
 
-def _spread_least(
-    state: DataFrame,
-    steps: DataFrame,
-    hubs: Salting,
-    passed_on: str = "value",
-    match: Sequence[str] = (),
-) -> DataFrame:
+def _spread_least(state: DataFrame, steps: DataFrame, hubs: Salting) -> DataFrame:
     """Send each ``value`` from ``node`` to ``target`` until every node holds the least it can get.
 
     Every node needs a step to itself, which carries its own value along; that way the state occurs
-    once in a hop's plan, and hops can be chained. Further columns of ``state`` keep values apart,
-    and those in ``match`` also choose the steps.
+    once in a hop's plan, and hops can be chained. Values travel ``down`` or up, apart from each other.
     """
-    apart = [name for name in state.columns if name not in ("node", "value")]
-    least = F.expr(f"min({passed_on}) AS least")
+    least = F.min("value").alias("least")
     own = F.expr("min(value) FILTER (WHERE node = target) AS own")
-    result = [*apart, "target AS node", "least AS value", "least IS DISTINCT FROM own AS changed"]
+    result = ["down", "target AS node", "least AS value", "least IS DISTINCT FROM own AS changed"]
     state = state.withColumn("changed", F.lit(True))
     while True:
         for _ in range(_HOPS_PER_PASS):
             state = (
-                hubs.join(steps, state, ["target"], also_on=match)
+                hubs.join(steps, state, ["target"], also_on=["down"])
                 .where("changed OR node = target")
-                .groupBy(*apart, "target")
+                .groupBy("down", "target")
                 .agg(least, own)
                 .selectExpr(*result)
             )
@@ -176,7 +172,7 @@ def _least_labels(ends: DataFrame, hubs: Salting) -> DataFrame:
     steps = materialize(ends.selectExpr("node", both_ways).distinct())
     own = steps.where("node = target").selectExpr("down", "node", "node AS value")
     return (
-        _spread_least(own, steps, hubs, match=["down"])
+        _spread_least(own, steps, hubs)
         .groupBy("node")
         .agg(
             F.expr("min(value) FILTER (WHERE down) AS above"),

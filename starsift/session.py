@@ -63,6 +63,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class GrowingTable:
+    """A scratch table to which the passes of a loop add rows, rewriting none."""
+
+    def __init__(self, first: DataFrame):
+        self._reader = first.sparkSession.read.schema(first.schema)
+        self._folder = scratch_folder(first.sparkSession, "table")
+        self._parts: list[str] = []
+        self.add(first)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store more rows and return them as stored."""
+        self._parts.append(f"{self._folder}/{len(self._parts)}")
+        rows.write.parquet(self._parts[-1])
+        return self._reader.parquet(self._parts[-1])
+
+    def read(self) -> DataFrame:
+        return self._reader.parquet(*self._parts)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for several actions; lost blocks are recomputed from the lineage."""
