@@ -48,10 +48,14 @@ def train_test_split(
 
 
 def undersample(
-    df: DataFrame, key: str | None = "review_id", fraction: float = MAJORITY_SHARE, seed: int = SEED
+    df: DataFrame,
+    key: str | None = "review_id",
+    fraction: float = MAJORITY_SHARE,
+    seed: int = SEED,
+    spared: Column | bool = False,
 ) -> DataFrame:
-    """Keep each row with chance ``fraction``."""
-    return df.where(draw("sample", key, seed) < fraction)
+    """Keep the ``spared`` rows, and each other row with chance ``fraction``."""
+    return df.where(F.lit(spared) | (draw("sample", key, seed) < fraction))
 
 
 def rebalance(
@@ -62,7 +66,7 @@ def rebalance(
     threshold: int = POSITIVE_FROM,
 ) -> DataFrame:
     """Keep every negative row, and each other row with chance ``fraction``."""
-    return train.where(is_negative(threshold) | (draw("sample", key, seed) < fraction))
+    return undersample(train, key, fraction, seed, spared=is_negative(threshold))
 
 
 def assign_roles(df: DataFrame, key: str | None = "review_id", seed: int = SEED) -> DataFrame:

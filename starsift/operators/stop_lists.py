@@ -4,8 +4,9 @@ Nothing is removed by default: ready-made lists hold negations and words of prai
 what a sentiment model needs. ``stop_phrase_impact`` shows which entries would do such harm.
 
 An entry matches wherever consecutive tokens of ``words_token`` equal its words, and matches may
-overlap. A list of checked, small size travels to the tasks and is matched against whole Arrow
-batches, so reviews are not shuffled. A larger one is joined with the reviews' runs of tokens.
+overlap. A list of checked, small size travels to the tasks, so reviews are not shuffled: single
+words as a set in the plan, phrases as a matcher of whole Arrow batches. A larger list is joined
+with the reviews' runs of tokens.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import text
@@ -47,20 +48,32 @@ def stop_entries(stop_list: DataFrame) -> DataFrame:
 
 def remove_stop_words(tokenized: DataFrame, stop_list: DataFrame, key: str) -> DataFrame:
     """Like ``remove_stop_phrases``, with only the one-word entries of the list."""
-    return _remove(tokenized, stop_entries(stop_list).where("words = 1"), key)
+    entries = stop_entries(stop_list).where("words = 1")
+    words = _if_small(entries)
+    if words is None:
+        return _remove_by_join(tokenized, entries, key)
+    # One parsed expression costs far less to build than a literal column per word.
+    literals = ", ".join(f"string(X'{word.encode().hex()}')" for word in words)
+    is_kept = f"token NOT IN ({literals})" if words else "true"
+    return _with_kept(tokenized, F.expr(f"filter(words_token, token -> {is_kept})"))
 
 
 def remove_stop_phrases(tokenized: DataFrame, stop_list: DataFrame, key: str) -> DataFrame:
     """Add ``kept_tokens``, those that no entry covers, and the number ``removed``."""
-    return _remove(tokenized, stop_entries(stop_list), key)
+    entries = stop_entries(stop_list)
+    phrases = _if_small(entries)
+    if phrases is None:
+        return _remove_by_join(tokenized, entries, key)
+    uncovered = F.arrow_udf(_Matcher(phrases).uncovered, "array<string>")
+    return _with_kept(tokenized, uncovered("words_token"))
 
 
 def stop_phrase_impact(tokenized: DataFrame, stop_list: DataFrame, key: str) -> DataFrame:
     """Per entry, matched or not: the ``reviews`` that it touches and how many are negative."""
     entries = stop_entries(stop_list)
     labelled = tokenized.withColumn("negative", is_negative())
-    if matcher := _Matcher.if_small(entries):
-        phrases_in = F.arrow_udf(matcher.phrases_in, "array<string>")
+    if (phrases := _if_small(entries)) is not None:
+        phrases_in = F.arrow_udf(_Matcher(phrases).phrases_in, "array<string>")
         touched = labelled.select("negative", F.explode(phrases_in("words_token")).alias("phrase"))
     else:
         matches = _joined_matches(labelled, entries, key)
@@ -73,20 +86,23 @@ def stop_phrase_impact(tokenized: DataFrame, stop_list: DataFrame, key: str) ->
     )
 
 
-def _remove(tokenized: DataFrame, entries: DataFrame, key: str) -> DataFrame:
-    if matcher := _Matcher.if_small(entries):
-        uncovered = F.arrow_udf(matcher.uncovered, "array<string>")
-        kept = tokenized.withColumn("kept_tokens", uncovered("words_token"))
-    else:
-        spans = F.expr("flatten(collect_list(sequence(at, at + words - 1))) AS covered")
-        covered = _joined_matches(tokenized, entries, key).groupBy(key).agg(spans)
-        free = "array_except(transform(words_token, (token, at) -> at), coalesce(covered, array()))"
-        kept = (
-            tokenized.join(covered, key, "left")
-            .withColumn("kept_tokens", F.expr(f"transform({free}, at -> words_token[at])"))
-            .drop("covered")
-        )
-    return kept.withColumn("removed", F.expr("size(words_token) - size(kept_tokens)"))
+def _if_small(entries: DataFrame) -> list[str] | None:
+    short = f"IF(length(phrase) <= {MAX_SHIPPED_ENTRY_CHARS}, phrase, NULL)"
+    phrases = [row[0] for row in entries.selectExpr(short).take(MAX_SHIPPED_ENTRIES + 1)]
+    return phrases if len(phrases) <= MAX_SHIPPED_ENTRIES and all(phrases) else None
+
+
+def _remove_by_join(tokenized: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    spans = F.expr("flatten(collect_list(sequence(at, at + words - 1))) AS covered")
+    covered = _joined_matches(tokenized, entries, key).groupBy(key).agg(spans)
+    free = "array_except(transform(words_token, (token, at) -> at), coalesce(covered, array()))"
+    kept = F.expr(f"transform({free}, at -> words_token[at])")
+    return _with_kept(tokenized.join(covered, key, "left"), kept).drop("covered")
+
+
+def _with_kept(tokenized: DataFrame, kept: Column) -> DataFrame:
+    removed = F.expr("size(words_token) - size(kept_tokens)")
+    return tokenized.withColumn("kept_tokens", kept).withColumn("removed", removed)
 
 
 def _joined_matches(tokenized: DataFrame, entries: DataFrame, key: str) -> DataFrame:
@@ -109,12 +125,6 @@ class _Matcher:
         self._phrases = pa.array(phrases, pa.string())
         self._beginnings = pa.array(set().union(*beginnings), pa.string())
 
-    @classmethod
-    def if_small(cls, entries: DataFrame) -> _Matcher | None:
-        short = f"IF(length(phrase) <= {MAX_SHIPPED_ENTRY_CHARS}, phrase, NULL)"
-        phrases = [row[0] for row in entries.selectExpr(short).take(MAX_SHIPPED_ENTRIES + 1)]
-        return cls(phrases) if len(phrases) <= MAX_SHIPPED_ENTRIES and all(phrases) else None
-
     def uncovered(self, lists: pa.Array) -> pa.Array:
         tokens, rows = _flatten(lists)
         keep = np.ones(len(tokens), bool)

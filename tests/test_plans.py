@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from starsift.operators import reviews
+from starsift.operators import catalogue, paging, reviews
 from starsift.plans import harvest, lake, messages, pairs, text, training_sets
-from starsift.session import settings
+from starsift.session import materialize, settings
 from starsift.sources import tables
 from starsift.sources.tables import read_table
 from tests.support import physical_plan
@@ -41,6 +41,7 @@ def test_the_speed_layer_is_one_pass_in_the_jvm(spark, sample_dir):
         (harvest.scrape_page_reviews, 1, "ArrowEvalPython", 1),
         (pairs.require_review_keys, 0, "parseJson", 1),
         (text.hashed_term_counts, 0, "split(", 1),
+        (text.remove_stop_words, 0, "Python", 0),
         (text.remove_stop_phrases, 0, "ArrowEvalPython", 1),
         (training_sets.rebalance_reviews, 0, "FileScan", 1),
     ],
@@ -52,6 +53,18 @@ def test_no_needless_shuffles_or_repeated_work(spark, sample_dir, query, shuffle
     assert not re.search("BatchEvalPython|Cartesian|NestedLoop", plan)
 
 
+def test_a_harvest_scans_and_parses_each_response_once(spark, sample_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(paging, "materialize", lambda df: stored.append(df) or materialize(df))
+    owners = spark.sql("SELECT 'a' AS category, '1' AS category_key, '1' AS product_key")
+    listings = read_table(spark, sample_dir, "listing_responses")
+    pages = read_table(spark, sample_dir, "review_responses")
+    results = catalogue.listed_products(owners, listings), catalogue.product_reviews(owners, pages, [])
+    for parsed, result in zip(stored, results, strict=True):
+        plans = physical_plan(parsed) + physical_plan(result)
+        assert (plans.count("parseJson"), plans.count("_responses.parquet")) == (1, 1)
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     plan = physical_plan(training_sets.keyed_training_set(spark, sample_dir))
     assert "IsNotNull(rating)" in re.search(r"PushedFilters: \[.*?\]", plan)[0]
