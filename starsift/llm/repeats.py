@@ -73,10 +73,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
         raise ValueError("min_bytes must be positive")
     anchor_sizes = sorted({max(1, min_bytes // 5), min_bytes - min_bytes // 12, min_bytes})
     texts = docs.select(row_key().alias("key"), F.lit(1).alias("copies"), utf8().alias("text"))
-    stretches = _repeated_stretches(texts, min_bytes, anchor_sizes, block_bytes)
-    ordered = F.sort_array(F.collect_set(F.struct("start", "stop")))
-    per_text = stretches.groupBy("key").agg(ordered.alias("stretches"))
-    spans = per_text.select("key", _merged(F.col("stretches")).alias("spans"))
+    spans = _repeated_spans(texts, min_bytes, anchor_sizes, block_bytes)
     marked = keyed_rows(docs).join(settle(spans), "key", "left")
     return marked.select(
         "row",
@@ -85,27 +82,30 @@ def _with_spans(docs: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
     )
 
 
-def _repeated_stretches(
+def _repeated_spans(
     texts: DataFrame, window: int, anchor_sizes: Sequence[int], block_bytes: int
 ) -> DataFrame:
-    """``key``, ``start`` and ``stop`` of runs of repeated windows, in texts that occur ``copies`` times."""
+    """The ``key`` and maximal repeated ``spans`` of texts that each occur ``copies`` times."""
     segments = settle(cut_segments(texts, window, anchor_sizes[0]))
     anchors = segments.groupBy("anchor").agg(
         F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("sightings"),
         ((F.sum("size") > block_bytes) & F.lit(len(anchor_sizes) > 1)).alias("crowded"),
     )
-    candidates = settle(segments.join(anchors.where("sightings > 1").drop("sightings"), "anchor"))
+    # Spark splits a hot key of a join only if neither side comes straight from an aggregate.
+    shared = settle(anchors.where("sightings > 1").drop("sightings"))
+    candidates = settle(segments.join(shared, "anchor"))
     excerpts = settle(_fetch_distinct(candidates, texts))
 
     found = _search(excerpts.where("NOT crowded"), window, block_bytes)
     crowded = excerpts.where("crowded").selectExpr("digest AS key", "copies", "text")
     if not crowded.isEmpty():
-        deeper = _repeated_stretches(crowded, window, anchor_sizes[1:], block_bytes)
-        found = found.unionByName(deeper.withColumnRenamed("key", "digest"))
+        deeper = _repeated_spans(crowded, window, anchor_sizes[1:], block_bytes)
+        found = found.unionByName(deeper.selectExpr("key AS digest", "inline(spans)"))
     places = candidates.selectExpr("digest", "key", "start AS origin")
-    return places.join(found, "digest").selectExpr(
-        "key", "origin + start AS start", "origin + stop AS stop"
-    )
+    stretch = F.expr("struct(origin + start AS start, origin + stop AS stop)")
+    ordered = F.sort_array(F.collect_set(stretch)).alias("stretches")
+    per_text = places.join(found, "digest").groupBy("key").agg(ordered)
+    return per_text.select("key", _merged(F.col("stretches")).alias("spans"))
 
 
 def _fetch_distinct(candidates: DataFrame, texts: DataFrame) -> DataFrame:
