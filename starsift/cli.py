@@ -20,6 +20,7 @@ from starsift.jobs.harvest import Harvest
 from starsift.jobs.ingest import STAGES, IngestFlow
 from starsift.jobs.pair_training import PairTrainer
 from starsift.ml.encoders import TEXT_ENCODER, VECTOR_MAP
+from starsift.ml.store import ModelStore
 from starsift.operators import reviews, scraping
 from starsift.operators.pairs import CHUNK_SIZE
 from starsift.schemas import MESSAGE, PAIR_MESSAGE, TABLES
@@ -215,8 +216,22 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("lake", "model_root", "--day", "--overwrite")
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune, test and save the three classifiers on one day of the lake."""
-    day = args.day or f"{datetime.now(UTC):%Y-%m-%d}"
-    training.daily_training(spark, args.lake, day, args.model_root, args.overwrite).show()
+    training.daily_training(spark, args.lake, _day(args), args.model_root, args.overwrite).show()
+
+
+@command("model_root", "--day")
+def promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pick the model to serve from one day's saved tuning records."""
+    store = ModelStore(spark, args.model_root)
+    store.promote(_day(args))
+    print("promoted:", *store.promotion())
+
+
+@command("model_root", "topic", "root", *_STREAMING)
+def serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score a topic with the promoted model."""
+    model = ModelStore(spark, args.model_root).load_promoted()
+    training.serve(spark, model, _source(spark, args), args.root, args.interval)
 
 
 @command("lake", "model_root")
@@ -252,6 +267,10 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _day(args: argparse.Namespace) -> str:
+    return args.day or f"{datetime.now(UTC):%Y-%m-%d}"
+
+
 def _source(spark: SparkSession, args: argparse.Namespace, schema: str = MESSAGE) -> Topic:
     return open_topic(spark, args.topic, schema, args.batch_bytes)
 

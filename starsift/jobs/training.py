@@ -56,12 +56,13 @@ def save_and_reload(
     day: str,
     rows: DataFrame,
     overwrite: bool = False,
+    tuning: Sequence[tuple] = (),
 ) -> tuple[PipelineModel, DataFrame]:
     """Save a model and load it back; returns it with a preview of its scores on ``rows``.
 
     Raises if the loaded model does not give the previewed rows the same scores as the original.
     """
-    store.save(model, family, day, overwrite)
+    store.save(model, family, day, overwrite, tuning)
     reloaded = store.load(family, day)
     expected = classifiers.preview_predictions(model, rows).collect()
     previewed = literal_table(rows.sparkSession, _PREVIEWED, (row[:3] for row in expected))
@@ -86,6 +87,7 @@ def daily_training(
 ) -> DataFrame:
     """Tune, save and test each family on one day of the lake; returns a row of metrics for each.
 
+    Each model is saved with its tuning record, from which ``ModelStore.promote`` picks one to serve.
     Models are tested as they load from the store, so the metrics are those of what was saved.
     Raises ``UntrainableError`` if the day lacks a class, and ``FileExistsError`` if it has a model
     and ``overwrite`` is not set.
@@ -101,8 +103,8 @@ def daily_training(
     with classifiers.training_set(rows.where("role = 'train'"), widths) as train:
 
         def run(family: Family) -> tuple:
-            tuned = train.tune(family)
-            model, scored = save_and_reload(tuned, store, family.name, day, test, overwrite)
+            tuned, record = train.tune(family)
+            model, scored = save_and_reload(tuned, store, family.name, day, test, overwrite, record)
             preview(family.name, scored)
             width = classifiers.hash_width(model)
             return (family.name, day, *sizes, width, *held_out_metrics(model, rows))
@@ -132,8 +134,8 @@ def backfill(
             if store.has(family.name, day):
                 model = store.load(family.name, day)
             else:
-                model = classifiers.train_tuned(rows.where("role = 'train'"), family)
-                store.save(model, family.name, day)
+                model, record = classifiers.train_tuned(rows.where("role = 'train'"), family)
+                store.save(model, family.name, day, tuning=record)
             status, (auc, _) = "trained", held_out_metrics(model, rows)
         log.info("%s: %s", day, status)
         row = literal_table(spark, BACKFILL_METRICS, [(day, *sizes, status, auc)])
@@ -160,6 +162,13 @@ def score_stream(
     """
     spark = archive.sparkSession
     model = serving_model(archive, ModelStore(spark, f"{root}/models"), "live")
+    return serve(spark, model, source, root, interval)
+
+
+def serve(
+    spark: SparkSession, model: PipelineModel, source: Topic, root: str, interval: str | None = None
+) -> DataFrame:
+    """Score a topic's new messages with ``model``; returns all scores under ``root``."""
     scores = LiveScores(spark, f"{root}/scores")
     scores.start(source, model, interval).awaitTermination()
     return scores.read()

@@ -14,16 +14,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import product
 from statistics import fmean
+from threading import Lock
 from typing import Any, Literal, NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import (
     BinaryClassificationEvaluator,
     Evaluator,
     MulticlassClassificationEvaluator,
 )
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, Tokenizer
+from pyspark.ml.feature import IDF, HashingTF, IDFModel, IndexToString, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ Metric = Literal["auc", "accuracy"]
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
+# Tasks grow only once there are this many. It is a constant because forests draw per partition.
+_SMALL_TASKS = 32
+
 
 class UntrainableError(ValueError):
     """The training rows are missing or all of one class."""
@@ -53,13 +57,17 @@ class Candidate:
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of classifier with its tuning grid. Values are listed in the order that wins ties."""
+    """A kind of classifier with its tuning grid. Values are listed in the order that wins ties.
+
+    ``setting`` names the parameter that tuning records show beside the hash width.
+    """
 
     name: str
     classifier: type[Estimator]
     fixed: Mapping[str, Any]
     grid: Mapping[str, Sequence[Any]]
     folds: int
+    setting: str
     widths: Sequence[int] = (10, 50)
 
     def candidates(self) -> list[Candidate]:
@@ -72,15 +80,18 @@ class Family:
         return self.classifier(**self.fixed, **candidate.params)
 
 
-LOGISTIC = Family("logistics", LogisticRegression, {"maxIter": 20}, {"regParam": (0.1, 0.01)}, 4)
+LOGISTIC = Family(
+    "logistics", LogisticRegression, {"maxIter": 20}, {"regParam": (0.1, 0.01)}, 4, "regParam"
+)
 FOREST = Family(
     "randomforests",
     RandomForestClassifier,
     {"numTrees": 15, "seed": SEED, "cacheNodeIds": True},
     {"maxDepth": (5, 15)},
     5,
+    "maxDepth",
 )
-BOOSTED = Family("gradientboosted", GBTClassifier, {"maxIter": 10, "seed": SEED}, {}, 3)
+BOOSTED = Family("gradientboosted", GBTClassifier, {"maxIter": 10, "seed": SEED}, {}, 3, "maxIter")
 FAMILIES = (LOGISTIC, FOREST, BOOSTED)
 
 # The logistic model of jobs that do not tune.
@@ -105,6 +116,22 @@ def best(validations: Sequence[Validation]) -> Candidate:
     return max(validations, key=lambda validation: validation.mean).candidate
 
 
+def tuning_record(family: Family, validations: Sequence[Validation]) -> list[tuple]:
+    """Per grid point: width, setting, folds, their scores, the mean, and whether it is the best."""
+    chosen = best(validations)
+    return [
+        (
+            each.candidate.num_features,
+            float(family.estimator(each.candidate).getOrDefault(family.setting)),
+            family.folds,
+            list(each.fold_scores),
+            each.mean if math.isfinite(each.mean) else None,
+            each.candidate == chosen,
+        )
+        for each in validations
+    ]
+
+
 def text_pipeline(classifier: Estimator, num_features: int = NUM_FEATURES) -> Pipeline:
     """Tokens, hashed counts, IDF and ``classifier`` as one estimator."""
     return Pipeline(stages=[_tokenizer(), _hasher(num_features), _idf(num_features), classifier])
@@ -116,15 +143,15 @@ def training_set(
 ) -> Iterator[TrainingSet]:
     """Prepare rows of ``content``, an integer ``label`` and a unique ``key`` for many fits.
 
-    The text is tokenized and hashed once and only the vectors are cached. They are laid out by
-    ``key``, so that a recomputed partition gives the trees the same random draws.
+    The text is tokenized and hashed once and only the vectors are cached. Their layout follows from
+    ``key`` and the number of rows alone, so trees get the same random draws on any cluster.
     """
     sizes = dict(rows.groupBy("label").count().collect())
     classes, total = sorted(sizes), sum(sizes.values())
-    slots = task_slots(rows.sparkSession)
-    tasks = math.ceil(max(1, min(total / _MIN_ROWS_PER_TASK, slots), total / _MAX_ROWS_PER_TASK))
+    small_tasks = min(total / _MIN_ROWS_PER_TASK, _SMALL_TASKS)
+    tasks = math.ceil(max(1, small_tasks, total / _MAX_ROWS_PER_TASK))
     # Each running fit caches its own copy of the rows, so few run at once if one fills the cluster.
-    fits_at_once = 2 if tasks > slots else 8
+    fits_at_once = 2 if tasks > task_slots(rows.sparkSession) else 8
     laid_out = rows.repartition(tasks, key).sortWithinPartitions(key)
     hashed = PipelineModel([_tokenizer(), *map(_hasher, widths)]).transform(laid_out)
     vectors = hashed.selectExpr(
@@ -143,22 +170,24 @@ class TrainingSet:
         self._vectors = vectors
         self._classes = classes
         self._fits_at_once = fits_at_once
+        self._weights: dict[tuple[str, int], IDFModel] = {}
+        self._locks: dict[tuple[str, int], Lock] = {}
 
     def fit(self, family: Family, candidate: Candidate) -> PipelineModel:
-        """Fit one candidate on all rows; raises ``UntrainableError`` without two classes."""
+        """Fit a candidate's ``text_pipeline``; raises ``UntrainableError`` without two classes."""
         if len(self._classes) < 2:
             problem = f"all have the label {self._classes[0]}" if self._classes else "are missing"
             raise UntrainableError(f"cannot train a classifier: the training rows {problem}")
-        width = candidate.num_features
-        stages = [_tokenizer(), _hasher(width), *_fit(self._vectors, family, candidate).stages]
+        stages = self._fit(family, candidate, "true")
         if self._classes != [0, 1]:
             labels = list(map(str, self._classes))
             stages.append(IndexToString(inputCol="prediction", outputCol="class", labels=labels))
         return PipelineModel(stages)
 
-    def tune(self, family: Family, metric: Metric = "auc") -> PipelineModel:
-        """Pick the family's best candidate by cross-validation and refit it on all rows."""
-        return self.fit(family, best(self.cross_validate(family, metric)))
+    def tune(self, family: Family, metric: Metric = "auc") -> tuple[PipelineModel, list[tuple]]:
+        """The family's best candidate, refitted on all rows, and the ``tuning_record``."""
+        validations = self.cross_validate(family, metric)
+        return self.fit(family, best(validations)), tuning_record(family, validations)
 
     def cross_validate(self, family: Family, metric: Metric = "auc") -> list[Validation]:
         """Score every candidate on the same folds, running the fits side by side.
@@ -178,7 +207,7 @@ class TrainingSet:
             classes_needed = 2 if metric == "auc" else 1
             if len(held_out[fold]) < classes_needed or len(everything - held_out[fold]) < 2:
                 return None
-            model = _fit(self._vectors.where(f"{fold_of} != {fold}"), family, candidate)
+            model = PipelineModel(self._fit(family, candidate, f"{fold_of} != {fold}")[-2:])
             scored = model.transform(self._vectors.where(f"{fold_of} = {fold}"))
             return _evaluator(metric).evaluate(scored)
 
@@ -188,9 +217,31 @@ class TrainingSet:
         fold_rows = [counts.total() for counts in held_out]
         return [Validation(each, fold_rows, [next(scores) for _ in folds]) for each in candidates]
 
+    def _fit(self, family: Family, candidate: Candidate, condition: str) -> list[Transformer]:
+        """The fitted stages for the rows that meet ``condition``.
 
-def train_tuned(train: DataFrame, family: Family, key: str = "review_id") -> PipelineModel:
-    """Tune one family by ROC area and return its refitted best model."""
+        The first two have already been applied, and IDF weights are shared by all candidates of
+        one width on the same rows.
+        """
+        pipeline = text_pipeline(family.estimator(candidate), candidate.num_features)
+        tokenizer, hasher, idf, estimator = pipeline.getStages()
+        rows, key = self._vectors.where(condition), (condition, candidate.num_features)
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._weights:
+                self._weights[key] = idf.fit(rows)
+        classifier = estimator.fit(self._weights[key].transform(rows))
+        if getattr(classifier, "hasSummary", False):
+            # The training summary would drag the session into every scoring task. In Spark 4.1
+            # that fails once anyone has used an Observation, and there is no public way to drop it.
+            nothing = getattr(rows.sparkSession._jvm, "scala.Option").empty()
+            classifier._java_obj.setSummary(nothing)
+        return [tokenizer, hasher, self._weights[key], classifier]
+
+
+def train_tuned(
+    train: DataFrame, family: Family, key: str = "review_id"
+) -> tuple[PipelineModel, list[tuple]]:
+    """Tune one family by ROC area; returns its refitted best model and the ``tuning_record``."""
     with training_set(train, family.widths, key) as rows:
         return rows.tune(family)
 
@@ -234,17 +285,6 @@ def predict_stars(model: PipelineModel, df: DataFrame, name: str) -> DataFrame:
     return model.transform(df).select(*df.columns, F.col("class").cast("int").alias(name))
 
 
-def _fit(vectors: DataFrame, family: Family, candidate: Candidate) -> PipelineModel:
-    stages = [_idf(candidate.num_features), family.estimator(candidate)]
-    model = Pipeline(stages=stages).fit(vectors)
-    classifier = model.stages[-1]
-    if getattr(classifier, "hasSummary", False):
-        # The training summary would drag the session into every scoring task. In Spark 4.1 that
-        # fails once anyone has used an Observation, and there is no public way to drop it.
-        classifier._java_obj.setSummary(getattr(vectors.sparkSession._jvm, "scala.Option").empty())
-    return model
-
-
 def _tokenizer() -> Tokenizer:
     return Tokenizer(inputCol="content", outputCol="review_tokens")
 

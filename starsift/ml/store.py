@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.ml.arrays import from_matrix, to_matrix
-from starsift.sources.folders import Folder, Versions, read_parquet
+from starsift.sources.folders import Folder, Snapshot, Versions, literal_table, read_parquet
 
 _WEIGHTS = "feature bigint, weights array<double>"
+_TUNING = (
+    "num_features int, setting double, folds int, fold_scores array<double>, mean_score double, "
+    "chosen boolean"
+)
 
 
 class ModelStore:
-    """Classifiers under ``<root>/<family>/<day>``."""
+    """Classifiers under ``<root>/<family>/<day>``, their tuning records, and the one to serve."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
+        self._promotions = Snapshot(spark, f"{root}/promoted")
 
     def has(self, family: str, day: str) -> bool:
         return self._versions(family, day).current() is not None
@@ -27,23 +35,73 @@ class ModelStore:
         if self.has(family, day):
             raise FileExistsError(f"a {family} model of {day} is saved; ask to overwrite it")
 
-    def save(self, model: PipelineModel, family: str, day: str, overwrite: bool = False) -> str:
-        """Save a model and return its path. It supersedes a saved one only with ``overwrite``."""
+    def save(
+        self,
+        model: PipelineModel,
+        family: str,
+        day: str,
+        overwrite: bool = False,
+        tuning: Sequence[tuple] = (),
+    ) -> str:
+        """Save a model with its ``tuning`` record, if it has one, and return its path.
+
+        It supersedes a saved one only with ``overwrite``.
+        """
         if not overwrite:
             self.require_absent(family, day)
-        return self._versions(family, day).publish(model.save)
+
+        def write(draft: str) -> None:
+            model.save(draft)
+            if tuning:
+                record = literal_table(self._spark, _TUNING, tuning)
+                record.coalesce(1).write.parquet(f"{draft}/tuning")
+
+        return self._versions(family, day).publish(write)
 
     def load(self, family: str, day: str) -> PipelineModel:
-        path = self._versions(family, day).current()
-        if path is None:
-            raise FileNotFoundError(f"no {family} model of {day} is saved in {self._root}")
-        return PipelineModel.load(path)
+        return PipelineModel.load(self._path(family, day))
+
+    def tuning(self, day: str) -> DataFrame:
+        """The grid points of every ``family`` saved for a day, with their fold scores."""
+        records = literal_table(self._spark, f"family string, {_TUNING}")
+        for family in Folder(self._spark, self._root).names():
+            if self.has(family, day):
+                record = read_parquet(self._spark, _TUNING, f"{self._path(family, day)}/tuning")
+                records = records.unionByName(record.withColumn("family", F.lit(family)))
+        return records
+
+    def promote(self, day: str) -> None:
+        """From now on serve the day's model of the best mean fold score, by the records alone.
+
+        A model without a score ranks last, and the first family by name wins a tie.
+        """
+        chosen = self.tuning(day).where("chosen")
+        winner = chosen.orderBy(F.desc_nulls_last("mean_score"), "family").first()
+        if winner is None:
+            raise FileNotFoundError(f"no tuned model of {day} is saved in {self._root}")
+        row = (winner.family, day, self._versions(winner.family, day).latest())
+        promotion = literal_table(self._spark, "family string, day string, version int", [row])
+        self._promotions.replace(promotion)
+
+    def promotion(self) -> Row:
+        """The ``family``, ``day`` and ``version`` of the model to serve."""
+        return self._promotions.read().first()
+
+    def load_promoted(self) -> PipelineModel:
+        family, day, version = self.promotion()
+        return PipelineModel.load(self._versions(family, day).path(version))
 
     def days(self, family: str) -> list[str]:
         """The days that have a model of ``family``, in order."""
         folders = Folder(self._spark, f"{self._root}/{family}").names()
         return [day for day in folders if self.has(family, day)]
 
+    def _path(self, family: str, day: str) -> str:
+        path = self._versions(family, day).current()
+        if path is None:
+            raise FileNotFoundError(f"no {family} model of {day} is saved in {self._root}")
+        return path
+
     def _versions(self, family: str, day: str) -> Versions:
         return Versions(self._spark, f"{self._root}/{family}/{day}")
 

@@ -40,9 +40,25 @@ _ALL_DAYS = "all-days"
 def daily_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, save and test all three families on the latest day of the lake."""
     root = scratch_folder(spark, "training")
-    lake = table_lake(spark, data_dir, f"{root}/lake")
-    day = max(lake.days(), default="")
-    return training.daily_training(spark, lake.root.path, day, f"{root}/models")
+    return _train_day(spark, data_dir, latest_day(spark, data_dir), root)
+
+
+def promote_daily_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the latest day's models and promote the best; one row per saved grid point."""
+    root, day = scratch_folder(spark, "training"), latest_day(spark, data_dir)
+    _train_day(spark, data_dir, day, root)
+    store = ModelStore(spark, f"{root}/models")
+    store.promote(day)
+    return store.tuning(day).select(
+        "family",
+        "num_features",
+        "setting",
+        F.lit(day).alias("arrival_day"),
+        "folds",
+        F.col("mean_score").alias("mean_auc"),
+        "chosen",
+        (F.col("chosen") & (F.col("family") == store.promotion().family)).alias("promoted"),
+    )
 
 
 def daily_training_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +90,8 @@ def train_star_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     with classifiers.training_set(rows.where("role = 'train'")) as train:
 
         def tune_and_save(family: Family):
-            model = train.tune(family, "accuracy")
-            store.save(model, family.name, _ALL_DAYS)
+            model, record = train.tune(family, "accuracy")
+            store.save(model, family.name, _ALL_DAYS, tuning=record)
             return model
 
         logistic, forest = in_parallel(spark, tune_and_save, [LOGISTIC, FOREST])
@@ -178,6 +194,11 @@ def daily_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(unseen, by=["arrival_day"])
 
 
+def _train_day(spark: SparkSession, data_dir: str, day: str, root: str) -> DataFrame:
+    lake = table_lake(spark, data_dir, f"{root}/lake", day)
+    return training.daily_training(spark, lake.root.path, day, f"{root}/models")
+
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.labelled_with_roles(read_table(spark, data_dir, "review_lake", spread=True))
 
@@ -185,8 +206,8 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tune_and_score(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
     rows = _rows(spark, data_dir)
     store = ModelStore(spark, scratch_folder(spark, "models"))
-    tuned = classifiers.train_tuned(rows.where("role = 'train'"), family)
+    tuned, record = classifiers.train_tuned(rows.where("role = 'train'"), family)
     test = rows.where("role = 'test'")
-    model, _ = training.save_and_reload(tuned, store, family.name, _ALL_DAYS, test)
+    model, _ = training.save_and_reload(tuned, store, family.name, _ALL_DAYS, test, tuning=record)
     scored = classifiers.score(model, rows)
     return scored.select("review_id", "label", "role", "probability", "prediction")

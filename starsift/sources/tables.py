@@ -37,10 +37,10 @@ def table_topic(spark: SparkSession, data_dir: str, name: str) -> FileTopic:
     return FileTopic(spark, table_path(data_dir, name), TABLES[name])
 
 
-def table_lake(spark: SparkSession, data_dir: str, root: str) -> Lake:
-    """Load the archive table into a new lake at ``root``."""
-    lake = Lake(spark, root)
-    lake.append(read_table(spark, data_dir, "review_lake"))
+def table_lake(spark: SparkSession, data_dir: str, root: str, day: str | None = None) -> Lake:
+    """Load the archive table, or only one ``day`` of it, into a new lake at ``root``."""
+    lake, archive = Lake(spark, root), read_table(spark, data_dir, "review_lake")
+    lake.append(archive if day is None else archive.where(archive.arrival_day == day))
     return lake
 
 

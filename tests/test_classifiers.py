@@ -6,12 +6,13 @@ from statistics import fmean
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import IDF
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from starsift.jobs import training
 from starsift.ml import classifiers
-from starsift.ml.classifiers import FAMILIES, LOGISTIC, Candidate, UntrainableError
+from starsift.ml.classifiers import FAMILIES, FOREST, LOGISTIC, Candidate, UntrainableError
 from starsift.ml.store import ModelStore
 from starsift.operators.reviews import clean_messages
 from starsift.operators.sampling import with_label
@@ -56,6 +57,26 @@ def test_fold_scores_equal_those_of_mllib_cross_validation(spark):
     assert sum(validation.fold_rows) == 200
 
 
+def test_idf_is_fitted_once_per_fold_and_width(spark, monkeypatch):
+    fitted, fit = [], IDF._fit
+    monkeypatch.setattr(IDF, "_fit", lambda idf, rows: fitted.append(idf) or fit(idf, rows))
+    quick = replace(LOGISTIC, fixed={"maxIter": 2}, folds=2)
+    classifiers.train_tuned(labelled(spark, planted()), quick)
+    assert len(fitted) == 2 * 2 + 1
+
+
+def test_a_forest_over_several_partitions_is_the_same_on_any_cluster(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "_MIN_ROWS_PER_TASK", 50)
+    rows = labelled(spark, planted())
+
+    def scores(slots):
+        monkeypatch.setattr(classifiers, "task_slots", lambda spark: slots)
+        with classifiers.training_set(rows.repartition(slots), [10]) as train:
+            return rows_of(classifiers.score(train.fit(FOREST, Candidate(10)), rows))
+
+    assert scores(1) == scores(3)
+
+
 @pytest.mark.parametrize(("count", "problem"), [(0, "are missing"), (9, "all have the label 1")])
 def test_training_needs_two_classes(spark, count, problem):
     with pytest.raises(UntrainableError, match=problem):
@@ -126,6 +147,29 @@ def test_daily_training_replaces_models_only_on_request(spark, tmp_path):
         run("2024-06-03")
 
 
+def test_the_best_recorded_model_is_promoted_and_stays_until_the_next_promotion(spark, tmp_path):
+    rows, store = labelled(spark, planted(60)), ModelStore(spark, str(tmp_path))
+    winner, other = classifiers.train_untuned(rows), classifiers.train_untuned(rows.limit(30))
+    with pytest.raises(FileNotFoundError):
+        store.promote("day")
+    store.save(other, "a", "day", tuning=[(10, 1.0, 2, [None, None], None, True)])
+    record = [(10, 1.0, 2, [0.5, None], 0.5, False), (50, 1.0, 2, [0.75, 0.25], 0.5, True)]
+    store.save(winner, "b", "day", tuning=record)
+    store.promote("day")
+    assert rows_of(store.tuning("day").where("family = 'b'").drop("family")) == record
+    store.save(other, "b", "day", overwrite=True)
+    served = classifiers.score(ModelStore(spark, str(tmp_path)).load_promoted(), rows)
+    assert rows_of(served) == rows_of(classifiers.score(winner, rows))
+
+
+def test_promotion_on_the_sample_lake(spark, sample_dir):
+    points = queries.promote_daily_model(spark, sample_dir).collect()
+    assert len(points) == 10 and {row.setting for row in points} == {0.1, 0.01, 5, 15, 10}
+    assert sorted(row.folds for row in points if row.chosen) == [3, 4, 5]
+    (promoted,) = (row for row in points if row.promoted)
+    assert promoted.chosen and promoted.mean_auc == max(row.mean_auc for row in points) >= 0.65
+
+
 def test_backfill_skips_thin_days_and_resumes(spark, tmp_path):
     lake, models = Lake(spark, f"{tmp_path}/lake"), tmp_path / "models"
     unusable = [(999, None, None, None, None, START, "day3")]

@@ -8,6 +8,7 @@ from starsift.cli import main
 from starsift.ml.store import ModelStore
 from starsift.sources.folders import Snapshot
 from starsift.sources.lake import Lake
+from starsift.streaming.scoring import LiveScores
 from tests.support import START, review_json, rows_of, write_table
 
 
@@ -39,6 +40,11 @@ def test_from_root_urls_to_a_model(spark, tmp_path):
     assert rows_of(lake.read().select("content", "rating")) == sorted(moods)
     assert ModelStore(spark, f"{tmp_path}/models").days("logistics") == lake.days()
 
+    run("drain", flow / "topics/raw", tmp_path / "drained", tmp_path / "backlog")
+    run("promote", tmp_path / "models", "--day", lake.days()[0])
+    run("serve", tmp_path / "models", tmp_path / "drained", tmp_path / "live", "--batch-bytes", 9)
+    assert LiveScores(spark, f"{tmp_path}/live/scores").read().count() == len(moods)
+
 
 def test_a_query_writes_its_result(spark, tmp_path):
     write_table(tmp_path, "product_lists", [("a.txt", 1, "ip15-p7.html")])

@@ -27,6 +27,7 @@ FIXED_ROWS = {
 NEED_A_MODEL = {
     models.daily_training,
     models.daily_model_drift,
+    models.promote_daily_model,
     models.score_with_saved_model,
     models.stream_score_reviews,
     models.train_boosted,
