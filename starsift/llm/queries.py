@@ -16,7 +16,7 @@ from starsift.llm import (
     simhash,
     token_counts,
 )
-from starsift.llm.corpus import held_out, read_corpus
+from starsift.llm.corpus import held_out, read_corpus, training_labels
 from starsift.llm.tokens import tokenizer_file
 from starsift.session import scratch_folder
 
@@ -36,10 +36,6 @@ def production_mix() -> mixing.Recipe:
     return mixing.Recipe(mixing.cycling_weights([3, 1, 2]), budget_share=1.5, max_epochs=2)
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus(spark, data_dir, "labels").where(~held_out())
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from those that are not held out."""
     docs = read_corpus(spark, data_dir)
