@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import mixing, packing, quality, queries, repeats, simhash
-from starsift.llm.corpus import read_corpus, settle
+from starsift.llm.corpus import read_corpus, settle, training_labels
 from starsift.llm.tokens import tokenizer_file
 
 
@@ -20,7 +20,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Texts without words rank last, and repeated rows stay or go together. Without labels all stay.
     """
-    return quality.grade_documents(docs, queries.training_labels(spark, sf_dir)).accepted(docs)
+    return quality.grade_documents(docs, training_labels(spark, sf_dir)).accepted(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
