@@ -32,6 +32,7 @@ _STEP = np.uint32(0x9E3779B1)
 _STRIDE = 1 << 15
 _SMOOTHING = 0.01
 _EXHAUSTIVE_UP_TO = 6
+_ENOUGH_NGRAMS = 64
 
 _PREDICTION = "lang_pred string, score double, runner_up string, ambiguous boolean"
 
@@ -148,7 +149,7 @@ def _ngram_counts(sample: DataFrame) -> tuple[tuple[str, ...], np.ndarray]:
 def _trust(
     sample: DataFrame, languages: tuple[str, ...], code: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """How often each bit is right on each language's examples, scaled to a mean of 1 per language."""
+    """How often each bit is right on each language's examples, adding up to 1 per language."""
     if not code.size:
         return code
     shared = sample.sparkSession.sparkContext.broadcast(weights)
@@ -162,20 +163,22 @@ def _trust(
     for language, bit, sign, count in votes.groupBy("lang", "bit", "sign").count().collect():
         if sign and sign == code[languages.index(language), bit]:
             hits[languages.index(language), bit] += count
-    return hits / hits.mean(axis=1, keepdims=True)
+    return hits / hits.sum(axis=1, keepdims=True)
 
 
 def _margins(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each bit's log-odds per text, and whether the text has a letter.
 
-    Overlapping n-grams are far from independent, so the sum is tempered by the root of their number.
+    Overlapping n-grams are far from independent, so their mean counts only by the root of their
+    number, up to a limit. A long text in two languages thus stays as doubtful as a short one.
     """
     sums, counts = np.zeros((len(texts), weights.shape[1])), np.zeros(len(texts))
     for row, strides in enumerate(_ngrams(texts)):
         for buckets in strides:
             sums[row] += np.ones(len(buckets), np.float32) @ weights.take(buckets, axis=0)
             counts[row] += len(buckets)
-    return sums / np.sqrt(np.maximum(counts, 1))[:, None], counts > 0
+    scale = np.sqrt(np.minimum(counts, _ENOUGH_NGRAMS)) / np.maximum(counts, 1)
+    return sums * scale[:, None], counts > 0
 
 
 def _ngrams(texts: pa.Array) -> Iterator[Iterator[np.ndarray]]:
