@@ -22,7 +22,6 @@ from starsift.llm.batches import Batches, group_starts, whole_groups
 from starsift.llm.bit_slices import BITS, close_pairs
 from starsift.llm.components import connected_components, unite
 from starsift.llm.corpus import keyed_rows, row_key, settle, utf8
-from starsift.sources.folders import literal_table
 
 MAX_BUCKET = 4096
 
@@ -58,7 +57,8 @@ def near_duplicates(
     An empty table gives no rows. Other columns are ignored.
     """
     rows = settle(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    leaders = _leaders(rows, F.col("doc_id"), radius, max_bucket)
+    # With both sides stored, Spark splits the rows of a very frequent fingerprint among tasks.
+    leaders = settle(_leaders(rows, F.col("doc_id"), radius, max_bucket))
     return rows.join(leaders, "fingerprint").selectExpr(
         "doc_id", "fingerprint", "leader AS component_id"
     )
@@ -117,14 +117,13 @@ def _buckets(fingerprints: DataFrame, radius: int, max_bucket: int) -> DataFrame
     Each pass fixes more bits, and a bucket with few free bits cannot hold many distinct values, so
     the passes and the masks are bounded by the radius alone.
     """
-    spark = fingerprints.sparkSession
     crowded, masks = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0]
     finished = []
     while masks:
-        cuts = [(mask, finer) for mask in masks for finer in _finer_masks(mask, radius + 1)]
-        members = crowded.join(
-            F.broadcast(literal_table(spark, "mask long, finer long", cuts)), "mask"
-        ).selectExpr("fingerprint", "finer AS mask", "fingerprint & finer AS bucket")
+        cuts = [each for mask in masks for each in (mask, _finer_masks(mask, radius + 1))]
+        finer = F.create_map(*map(F.lit, cuts)).cast("map<long, array<long>>")[F.col("mask")]
+        members = crowded.withColumn("mask", F.explode(finer))
+        members = members.withColumn("bucket", F.expr("fingerprint & mask"))
         sizes = members.groupBy("mask", "bucket").count().where("count > 1")
         shared = settle(members.join(sizes, ["mask", "bucket"]))
         finished.append(shared.where(F.col("count") <= max_bucket).drop("count"))
