@@ -23,7 +23,7 @@ def text_blocks(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
 
 
 def whole_groups(batches: Batches, keys: Sequence[str], rows: int) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by ``keys`` into blocks of about ``rows``, splitting no group."""
+    """Recut batches sorted by ``keys`` into blocks of about ``rows``, splitting no group."""
     held = None
     for batch in batches:
         for first in range(0, batch.num_rows, rows):
@@ -58,7 +58,7 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
 
 
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Give row ``i`` ``counts[i]`` children; returns each child's row and its number in that row."""
+    """Give row ``i`` ``counts[i]`` children; returns each child's row and its number there."""
     rows = np.repeat(np.arange(len(counts)), counts)
     return rows, np.arange(len(rows)) - bounds_of(counts)[rows]
 

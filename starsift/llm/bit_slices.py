@@ -21,7 +21,7 @@ def close_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Match each row with the earlier rows of its bucket that differ in at most ``radius`` bits.
 
-    ``bucket_starts`` holds the first row of each row's bucket. Yields row numbers, in bounded steps.
+    ``bucket_starts`` holds the first row of each row's bucket. Yields rows in bounded steps.
     """
     planes = bit_planes(fingerprints)
     later = np.flatnonzero(bucket_starts < np.arange(len(fingerprints)))

@@ -56,7 +56,7 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
 
 
 def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
-    """Entry ``i`` is the common prefix of the suffixes of rank ``i - 1`` and ``i``, at most ``limit``.
+    """Entry ``i`` is the common prefix of suffixes ``i - 1`` and ``i`` by rank, up to ``limit``.
 
     The first interval to end before rank ``i`` belongs to the shortest string that tells the two
     apart. Only such intervals are expanded further, so there are fewer of them than suffixes.

@@ -120,7 +120,7 @@ def codewords(languages: int, trials: int = 64) -> np.ndarray:
 
 
 def decode(margins: np.ndarray, code: np.ndarray, trust: np.ndarray) -> np.ndarray:
-    """Per text, scores that add up to 1 and fall with the weighted logistic loss of each codeword."""
+    """Per text, scores that add up to 1 and fall with each codeword's weighted logistic loss."""
     losses = np.logaddexp(0, -margins) @ (trust * (code > 0)).T
     losses += np.logaddexp(0, margins) @ (trust * (code < 0)).T
     odds = np.exp(losses.min(axis=1, keepdims=True, initial=np.inf) - losses)
@@ -136,7 +136,8 @@ def _ngram_counts(sample: DataFrame) -> tuple[tuple[str, ...], np.ndarray]:
                     np.add.at(totals[language], buckets, 1)
         for language, total in totals.items():
             seen = np.flatnonzero(total)
-            yield pa.record_batch({"lang": [language] * len(seen), "bucket": seen, "n": total[seen]})
+            names = pa.repeat(language, len(seen))
+            yield pa.record_batch({"lang": names, "bucket": seen, "n": total[seen]})
 
     partial = sample.mapInArrow(count, "lang string, bucket long, n long")
     table = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()

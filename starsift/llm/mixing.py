@@ -122,7 +122,7 @@ def _with_targets(docs: DataFrame, recipe: Recipe) -> _Sized:
 
 
 def _water_level(sources: DataFrame, supply: Column, budget: float) -> float:
-    """The words per unit of weight at which the sources, none beyond its supply, fill the budget."""
+    """The words per unit of weight at which the sources, within their supply, fill the budget."""
     level = 0.0
     while True:
         drained = supply <= F.col("weight") * level
@@ -140,7 +140,7 @@ def _queues() -> Column:
 
 
 def _fair_queue(sized: _Sized, recipe: Recipe) -> DataFrame:
-    """One entry per document and epoch, with the words served before it and whether it is served."""
+    """Per document and epoch: its ``position`` in words, and whether it is ``served``."""
     shuffled = sized.rows.where(_queues()).withColumn("draw", F.xxhash64(F.lit(recipe.seed), "key"))
     band = hash_band("draw", sized.count)
     lined_up = with_prefix_sum(shuffled, "ahead", F.col("size"), ["queue"], band, ["draw", "key"])

@@ -75,7 +75,7 @@ def nearest_neighbours(
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """What ``nearest_neighbours`` would give at full recall: all queries against all rows, in tiles."""
+    """``nearest_neighbours`` at full recall: all queries against all rows, in tiles."""
     return _ranked(_search_all(*_Space.of(vectors, queries), k), k)
 
 
@@ -113,11 +113,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _tune(space: _Space, asking: DataFrame, k: int, tuning: Tuning) -> tuple[list[HashTable], int]:
     sample = settle(asking.orderBy(F.xxhash64("id"), "id").limit(tuning.sample_queries))
-    truth = _ranked(_search_all(space, sample, k), k).join(sample.toDF("query_id", "query"), "query_id")
-    pairs = space.rows.toDF("vec_id", "vector").join(F.broadcast(settle(truth)), "vec_id").toArrow()
+    exact = _ranked(_search_all(space, sample, k), k)
+    truth = settle(exact.join(sample.toDF("query_id", "query"), "query_id"))
+    pairs = space.rows.toDF("vec_id", "vector").join(F.broadcast(truth), "vec_id").toArrow()
     if not pairs.num_rows:
         return [_single_bucket(space)], 1
-    _, first, asked = np.unique(pairs["query_id"].to_numpy(), return_index=True, return_inverse=True)
+    _, first, asked = np.unique(pairs["query_id"], return_index=True, return_inverse=True)
     queries = lift_queries(_matrix(pairs["query"].take(first), space.dimensions))
     answers = lift_rows(_matrix(pairs["vector"], space.dimensions), space.longest)
 
@@ -248,7 +249,7 @@ def _best_in_tile(rows: pa.Table, queries: pa.Table, dimensions: int, k: int) ->
         scores += asked[query, dimension] * vectors[row, dimension]
     order = np.lexsort((ids[row], -scores, query))
     top = order[np.arange(len(order)) - group_starts(query[order]) < k]
-    return pa.table({"query_id": query_ids[query[top]], "vec_id": ids[row[top]], "score": scores[top]})
+    return pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": scores}).take(top)
 
 
 def _without_surplus_copies(rows: pa.Table, dimensions: int, enough: int) -> pa.Table:
@@ -258,8 +259,10 @@ def _without_surplus_copies(rows: pa.Table, dimensions: int, enough: int) -> pa.
     return rows.take(order[np.arange(len(order)) - group_starts(contents[order]) < enough])
 
 
-def _meetings(buckets: np.ndarray, probes: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, int, int]]:
-    """The queries that visit a bucket and its range of rows, early probes first, in bounded steps."""
+def _meetings(
+    buckets: np.ndarray, probes: pa.ChunkedArray
+) -> Iterator[tuple[np.ndarray, int, int]]:
+    """Each bucket's visiting queries and range of rows, early probes first, in bounded steps."""
     visitor, turn = expand(pc.list_value_length(probes).to_numpy())
     wanted = pc.list_flatten(probes).to_numpy()
     order = np.lexsort((turn, wanted))

@@ -1,4 +1,4 @@
-"""Gaussian hash tables (Datar and others, 2004) and their query-directed probes (Lv and others, 2007)."""
+"""Gaussian hash tables (Datar and others, 2004) and how to probe them (Lv and others, 2007)."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ class HashTable:
         """Per point, up to ``count`` buckets around it, the likeliest to hold a neighbour first.
 
         The chance that a neighbour lies across some slab borders falls with the sum of the squared
-        distances to them. As that is a sum, keeping the best ``count`` after each direction is exact.
+        distances to them. So it is exact to keep only the best ``count`` after each direction.
         """
         buckets, costs = self.buckets(points)[:, None], np.zeros((len(points), 1))
         for inside, stride in zip(self._coordinates(points).T[:, :, None] % 1, self.strides):

@@ -1,7 +1,7 @@
 """Packing documents into training sequences by first-fit decreasing.
 
 Documents are dealt at random into groups of bounded size, and each group is packed on its own. A
-tournament tree over the sequences' free room finds the first fit in logarithmic time (Johnson, 1974).
+tournament tree over the free room finds the first fit in logarithmic time (Johnson, 1974).
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ GROUP_BYTES = 8 << 20
 
 # What a row costs a group beside its text, so that groups of empty texts are bounded too.
 _ROW_BYTES = 64
+
 _ID_BYTES = 4
+_PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 def pack_documents(
@@ -84,8 +86,8 @@ def build_sequences(pieces: DataFrame, capacity: int, padding_id: int) -> DataFr
     The ids are padded to ``capacity``, unless the length is a power of two, which batches well
     as it is.
     """
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    joined = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
+    parts = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts")
+    joined = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts)
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, part: F.concat(before, part))
     padded = F.rpad(ids, capacity * _ID_BYTES, F.lit(padding_id.to_bytes(_ID_BYTES, "little")))
     return joined.select(
@@ -117,7 +119,9 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
     return bins, offsets
 
 
-def _cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, separator_id: int) -> DataFrame:
+def _cut_pieces(
+    docs: DataFrame, tokenizer_path: str, capacity: int, separator_id: int
+) -> DataFrame:
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -138,4 +142,4 @@ def _cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, separator_i
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), encoder_input().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return texts.mapInArrow(cut, _PIECE)

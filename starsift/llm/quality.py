@@ -109,7 +109,7 @@ def grade_documents(
 def preference_pairs(
     docs: DataFrame, labels: DataFrame, examples_per_label: int, rivals: int = 8
 ) -> DataFrame:
-    """Ids ``better`` and ``worse``, pairing a bounded hash sample of each label a few times over."""
+    """Ids ``better`` and ``worse``, pairing a bounded hash sample of each label a few times."""
     present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
 
     def sample(quality: int) -> list[int]:
@@ -165,7 +165,7 @@ def bradley_terry(differences: np.ndarray, penalty: float, max_steps: int = 100)
 
 
 def strength_quantile(strengths: DataFrame, share: float) -> float:
-    """A mark halfway between two strengths, with as near to ``share`` of all rows below as can be."""
+    """A mark halfway between two strengths, with ``share`` of all rows below, or nearest to it."""
     levels, counts = _histogram(strengths, F.count("*"))
     if not len(levels):
         return 0.0

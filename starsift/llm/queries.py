@@ -100,7 +100,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict, learned from the labels that are not held out."""
-    grading = quality.grade_documents(read_corpus(spark, data_dir), training_labels(spark, data_dir))
+    docs = read_corpus(spark, data_dir)
+    grading = quality.grade_documents(docs, training_labels(spark, data_dir))
     predicted = (F.col("score") >= PASSING_SCORE).cast("int")
     return grading.scores(PASSING_SCORE).select(
         "doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"), "strength"

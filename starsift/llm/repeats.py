@@ -31,7 +31,9 @@ BLOCK_BYTES = 1 << 18
 _SPANS = "array<struct<start: int, stop: int>>"
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 200, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Find the bytes that lie in a string of ``min_bytes`` which also starts anywhere else.
 
     Every occurrence counts, also overlapping ones and those in the same text, but no string runs
@@ -58,7 +60,7 @@ def remove_repeats(
     """The rows with all their columns, and ``text`` without what ``find_repeats`` finds.
 
     A character that a span covers in part goes as a whole, so texts stay valid. A row goes if this
-    leaves nothing of its text. Rows without repeats, null and empty texts among them, are unchanged.
+    leaves nothing of its text. Rows without repeats, such as null and empty texts, are unchanged.
     """
     untouched = F.size("spans") == 0
     text = F.when(untouched, F.col("row.text")).otherwise(_outside_spans(_character_edge))
@@ -146,8 +148,9 @@ def _search(excerpts: DataFrame, window: int, block_bytes: int) -> DataFrame:
                 }
             )
 
-    together = excerpts.repartition(shuffle_width(excerpts), "anchor").sortWithinPartitions("anchor")
-    return together.mapInArrow(search, "digest binary, start int, stop int")
+    together = excerpts.repartition(shuffle_width(excerpts), "anchor")
+    schema = "digest binary, start int, stop int"
+    return together.sortWithinPartitions("anchor").mapInArrow(search, schema)
 
 
 def _merged(stretches: Column) -> Column:
@@ -164,7 +167,7 @@ def _merged(stretches: Column) -> Column:
 
 
 def _outside_spans(move: Callable[[Column, int], Column]) -> Column:
-    """``bytes`` without ``spans``, as a string; ``move`` may shift each edge in a given direction."""
+    """``bytes`` without ``spans``, as a string; ``move`` may shift each edge in a direction."""
     firsts = F.concat(F.array(F.lit(0)), F.transform("spans.stop", lambda edge: move(edge, 1)))
     stops = F.transform("spans.start", lambda edge: move(edge, -1))
     gaps = F.zip_with(

@@ -78,8 +78,10 @@ def drop_near_duplicates(
     return keyed_rows(docs).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
-def linked_fingerprints(distinct: DataFrame, radius: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
-    """Of distinct values ``fingerprint``, those that have a link, each with its group's ``root``."""
+def linked_fingerprints(
+    distinct: DataFrame, radius: int, max_bucket: int = MAX_BUCKET
+) -> DataFrame:
+    """Each distinct ``fingerprint`` that has a link, with its group's ``root``."""
     if not 0 <= radius < BITS or 2**radius > max_bucket:
         raise ValueError("radius must lie between 0 and the binary logarithm of max_bucket")
 
@@ -101,7 +103,7 @@ def linked_fingerprints(distinct: DataFrame, radius: int, max_bucket: int = MAX_
 
 
 def _leaders(rows: DataFrame, name: Column, radius: int, max_bucket: int) -> DataFrame:
-    """Per fingerprint, its group's least ``name`` as ``leader``, and whether it ``leads`` itself."""
+    """Per fingerprint, its group's least ``name`` as ``leader``, and whether it ``leads``."""
     distinct = settle(rows.groupBy("fingerprint").agg(F.min(name).alias("first")))
     linked = linked_fingerprints(distinct, radius, max_bucket)
     firsts = linked.join(distinct, "fingerprint").groupBy("root").agg(F.min("first").alias("least"))

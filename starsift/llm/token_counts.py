@@ -1,7 +1,7 @@
 """Token counts per field or section, by offset-mapped attribution.
 
 Encoding sections one by one miscounts, because tokens form across their boundaries. So a document
-is encoded once, as a model would see it, and the tokens' character spans are joined to the sections.
+is encoded once, as a model would see it, and the tokens' spans are joined to the sections.
 """
 
 from __future__ import annotations
@@ -83,9 +83,9 @@ def count_tokens(
     Returns per section: ``doc_id``, ``section_no``, ``section``, ``start``, ``stop``, ``tokens``,
     ``crossing_tokens`` (those only partly inside, wherever they count) and ``doc_tokens``.
 
-    A null text is empty, and a long one is encoded whole. Bounds are clipped to the text, and a null
-    bound is that end of it. A null or empty array stands for one unnamed section over the whole
-    text. Repeated rows and null ids are counted like any other. An empty table gives no rows.
+    A null text is empty, and a long one is encoded whole. Bounds are clipped to the text, and a
+    null bound is that end of it. A null or empty array stands for one unnamed section over the
+    whole text. Repeated rows and null ids are counted like any other. An empty table gives no rows.
     Other columns are ignored.
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
@@ -106,7 +106,7 @@ def count_tokens(
 
 
 def _attribute(block: pa.RecordBatch, encoder: Encoder, position: str) -> pa.RecordBatch:
-    """Join tokens to sections. Token spans are sorted, so each section finds its own by bisection."""
+    """Join tokens to sections. Spans are sorted, so each section finds its own by bisection."""
     starts, stops = encoder.spans(block["text"])
     lengths = pc.utf8_length(block["text"].cast(pa.string())).to_numpy().astype(np.int64)
     text_bounds = bounds_of(lengths)

@@ -60,7 +60,8 @@ def test_on_clustered_data_few_rows_are_met():
     nearest = np.argsort(-points[:100] @ points.T)[:, 1]
     tables = [HashTable.draw(16, hashes=8, width=1.0, seed=(0, n)) for n in range(4)]
     needed = probes_needed(tables, points[:100], np.arange(100), points[nearest], 10)
-    met = [np.isin(tables[0].buckets(points), own).mean() for own in tables[0].probes(points[:9], 10)]
+    buckets = tables[0].buckets(points)
+    met = [np.isin(buckets, own).mean() for own in tables[0].probes(points[:9], 10)]
     assert np.isfinite(needed).mean() >= 0.9 and max(met) < 0.05
 
 

@@ -33,7 +33,7 @@ KNOWN = [(each[0], 1) for each in GOOD[::2]] + [(each[0], 0) for each in BAD[::2
 
 
 def passing_ids(grading):
-    return [doc_id for (doc_id,) in rows_of(grading.scores().where("score >= 0.5").select("doc_id"))]
+    return [doc_id for doc_id, _, score in rows_of(grading.scores()) if score >= 0.5]
 
 
 def test_the_fit_recovers_the_strengths_behind_noisy_preferences():

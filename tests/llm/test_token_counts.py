@@ -84,7 +84,8 @@ def test_the_outline_finds_lead_body_and_footer(spark):
 
 
 def test_fields_are_counted_as_they_are_in_the_joined_text(spark):
-    pages = frame(spark, "doc_id int, title string, body string", [(1, "Big", "news"), (2, None, "")])
+    rows = [(1, "Big", "news"), (2, None, "")]
+    pages = frame(spark, "doc_id int, title string, body string", rows)
     text, sections = joined_fields(["title", "body"], " ")
     counted = count_tokens(pages, sections, tokenizer_file(), text=text)
     assert rows_of(counted.select("doc_id", "section", "tokens", "crossing_tokens")) == [
