@@ -48,7 +48,7 @@ class Backlog:
         self._done = Folder(spark, f"{root}/progress/done")
 
     def drain(self, source: Topic, batch_bytes: int = BACKLOG_BATCH_BYTES) -> None:
-        """Work off every message without a receipt, at most ``batch_bytes`` of payload at a time."""
+        """Work off all messages without a receipt, up to ``batch_bytes`` of payload at a time."""
         self._done.create()
         for name in self._begun.names():
             begun = read_parquet(self._spark, _RECEIPT, (self._begun / name).path)

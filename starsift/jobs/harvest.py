@@ -127,8 +127,8 @@ class Harvest:
 def _with_stable_id(clean: DataFrame, place: Sequence[str]) -> DataFrame:
     """Add a ``msg_offset`` that a review keeps from one harvest to the next.
 
-    It is a hash of the category, the product, the review's own id or else its fields, and its number
-    among such equals. It is negative, so it never meets a topic's offset.
+    It is a hash of the category, the product, the review's own id or else its fields, and its
+    number among such equals. It is negative, so it never meets a topic's offset.
     """
     fields = F.when(F.isnull("id"), F.xxhash64(*reviews.REVIEW_FIELDS))
     identity = [F.col("category"), F.col("product_key"), F.col("id"), fields]

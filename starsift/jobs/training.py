@@ -87,7 +87,7 @@ def daily_training(
 ) -> DataFrame:
     """Tune, save and test each family on one day of the lake; returns a row of metrics for each.
 
-    Each model is saved with its tuning record, from which ``ModelStore.promote`` picks one to serve.
+    Each model is saved with its tuning record, by which ``ModelStore.promote`` later picks one.
     Models are tested as they load from the store, so the metrics are those of what was saved.
     Raises ``UntrainableError`` if the day lacks a class, and ``FileExistsError`` if it has a model
     and ``overwrite`` is not set.

@@ -223,8 +223,8 @@ def _log_chances(units: np.ndarray) -> np.ndarray:
 
 def _chunk_rows(chunks: DataFrame, encoder: Encoder) -> DataFrame:
     usable = F.col("is_pair") & has_vectors() if encoder.reads_vectors else F.col("is_pair")
-    texts = chunks.withColumns({"usable": usable, "sides": encoder.sides()})
-    return texts.select("chunk_id", "msg_offset", "anchor", "positive", "is_pair", "usable", "sides")
+    kept = ["chunk_id", "msg_offset", "anchor", "positive", "is_pair"]
+    return chunks.select(*kept, usable.alias("usable"), encoder.sides().alias("sides"))
 
 
 def _shuffled_lesson(shard: pa.Table) -> Iterator[Lesson]:

@@ -103,7 +103,7 @@ class HashedWords(Encoder):
 
 
 class SentenceEncoder(Encoder):
-    """A pretrained encoder: the mean vector of a text's known words, plus a hidden tanh layer of it.
+    """A pretrained encoder: the mean vector of a text's known words, plus a tanh layer of it.
 
     Words are the runs of letters after lower-casing and NFC. The matrix holds the word vectors and
     then, per hidden unit, a row each for its input weights, its output weights and its bias.
@@ -113,7 +113,7 @@ class SentenceEncoder(Encoder):
     learning_rate = 0.05
 
     def __init__(self, vocabulary: DataFrame, units: DataFrame):
-        """Load ``word`` and ``vector``, and the units' ``in_weights``, ``out_weights`` and ``bias``."""
+        """Load tables like ``encoder_vocab`` and ``encoder_units``, after checking their size."""
         sizes = vocabulary.select(F.size("vector")).union(units.select(3 * F.size("in_weights")))
         if (sizes.toDF("size").agg(F.sum("size")).first()[0] or 0) > MAX_PRETRAINED_VALUES:
             raise ValueError(f"the encoder has more than {MAX_PRETRAINED_VALUES} weights")

@@ -41,7 +41,8 @@ def flag_objects(df: DataFrame, column: str = "payload") -> DataFrame:
 
 def with_reject_reason(non_objects: DataFrame, column: str = "payload") -> DataFrame:
     """Add the ``reason`` why each payload was not read as an object."""
-    reason = F.when(strict_json.is_oversized(), strict_json.OVERSIZED).otherwise("not a JSON object")
+    oversized = F.when(strict_json.is_oversized(), strict_json.OVERSIZED)
+    reason = oversized.otherwise("not a JSON object")
     return strict_json.extract(non_objects, column, {"reason": reason})
 
 

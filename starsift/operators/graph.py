@@ -120,7 +120,7 @@ def _spread_least(state: DataFrame, steps: DataFrame, hubs: Salting) -> DataFram
     """Send each ``value`` from ``node`` to ``target`` until every node holds the least it can get.
 
     Every node needs a step to itself, which carries its own value along; that way the state occurs
-    once in a hop's plan, and hops can be chained. Values travel ``down`` or up, apart from each other.
+    once in a hop's plan, and hops can be chained. Values go ``down`` and up separately.
     """
     least = F.min("value").alias("least")
     own = F.expr("min(value) FILTER (WHERE node = target) AS own")

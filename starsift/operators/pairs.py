@@ -147,7 +147,7 @@ def texts_of(pairs: pa.Table) -> list[tuple[str, str]]:
 
 
 def full_batches(texts: Sequence[tuple], batch_size: int = BATCH_SIZE) -> list[list[int]]:
-    """The rows of each batch that first fit fills, in the order in which the batches were opened."""
+    """The rows of each batch that first fit fills, in the order in which they were opened."""
     return [rows for _, rows in _first_fit(texts, batch_size) if len(rows) == batch_size]
 
 

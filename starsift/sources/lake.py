@@ -158,7 +158,7 @@ class Lake:
 
 
 def _by_day(reviews: DataFrame) -> DataFrame:
-    """Lake rows in tasks of few days each, with large days split, so that files are few and large."""
+    """Lake rows in tasks of few days each, large days split, so that files are few and large."""
     return pack_value(reviews.hint("rebalance", DAY))
 
 

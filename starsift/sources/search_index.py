@@ -118,7 +118,7 @@ def http_index(server_url: str, name: str, timeout_seconds: float = 60) -> BulkI
         failures = [item["index"] for item in items if "error" in item["index"]]
         for failure in failures:
             if failure.get("status") not in _LASTING_REFUSALS:
-                raise OSError(f"{name} could not store document {failure['_id']}: {failure['error']}")
+                raise OSError(f"{name} could not store {failure['_id']}: {failure['error']}")
         return {failure["_id"]: f"refused by {name}: {failure['error']}" for failure in failures}
 
     return BulkIndex(name, lambda: send)

@@ -70,7 +70,7 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The lines of files as they land in ``folder``, in batches of whole files up to ``batch_bytes``."""
+    """The lines of files as they land in ``folder``, whole files up to ``batch_bytes`` at once."""
     Folder(spark, folder).create()
     limits = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": batch_bytes}
     return _with_origin(spark.readStream.options(**_READ_OPTIONS, **limits).text(folder))
@@ -103,11 +103,12 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def _storable(named: bool) -> dict[str, Column]:
-    """The ``line`` and, if the files are ``named``, the ``file_name`` in the form that is stored."""
+    """The ``line`` and, if the files are ``named``, the ``file_name`` as they are stored."""
     altered, name, columns = F.col("line").rlike(f"\n|^\ufeff|^{_ESCAPE}"), F.lit(""), {}
     if named:
-        escaped_bytes = F.octet_length(F.regexp_replace("file_name", r"[\x00-\x7f&&[^\w.-]]", "%XX"))
-        unfit = F.col("file_name").rlike(_RESERVED_NAME) | (escaped_bytes > _MAX_NAME_BYTES)
+        folder = F.regexp_replace("file_name", r"[\x00-\x7f&&[^\w.-]]", "%XX")
+        too_long = F.octet_length(folder) > _MAX_NAME_BYTES
+        unfit = F.col("file_name").rlike(_RESERVED_NAME) | too_long
         name = F.when(unfit, F.concat(F.lit("="), F.hex("file_name"))).otherwise("")
         columns["file_name"] = F.when(unfit, F.sha2("file_name", 256)).otherwise(F.col("file_name"))
         altered |= unfit

@@ -110,7 +110,7 @@ def payload_bytes() -> Column:
 
 
 def ordered_topic(messages: DataFrame, path: str, batch_bytes: int) -> FileTopic:
-    """Copy messages to a topic that streams them in offset order, ``batch_bytes`` of payload at most.
+    """Copy messages to a topic that streams them by offset, within ``batch_bytes`` of payload.
 
     The cuts depend on the messages alone. A batch is one segment file, or several where the limit
     is above 256 MiB, and only a segment of a single message can exceed its part of the limit.

@@ -59,7 +59,10 @@ def test_a_harvest_scans_and_parses_each_response_once(spark, sample_dir, monkey
     owners = spark.sql("SELECT 'a' AS category, '1' AS category_key, '1' AS product_key")
     listings = read_table(spark, sample_dir, "listing_responses")
     pages = read_table(spark, sample_dir, "review_responses")
-    results = catalogue.listed_products(owners, listings), catalogue.product_reviews(owners, pages, [])
+    results = [
+        catalogue.listed_products(owners, listings),
+        catalogue.product_reviews(owners, pages, ["category"]),
+    ]
     for parsed, result in zip(stored, results, strict=True):
         plans = physical_plan(parsed) + physical_plan(result)
         assert (plans.count("parseJson"), plans.count("_responses.parquet")) == (1, 1)

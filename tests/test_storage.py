@@ -77,8 +77,10 @@ def test_any_line_in_a_file_of_any_name_is_read_back_unchanged(
     spark, tmp_path, monkeypatch, broadcast_splits
 ):
     monkeypatch.setattr(text_files, "_MAX_BROADCAST_SPLITS", broadcast_splits)
-    names = ["a.txt", "", "a._COPYING_", "__HIVE_DEFAULT_PARTITION__", "x" * 300, "/" * 90, "\0", ".."]
-    lines = ["\ufeffmarked"] * 5 + ["two\nlines", "\n", "", "\x1bhex::41", "\x1bhex:=41:41", "é\r\n"]
+    names = ["a.txt", "", "a._COPYING_", "__HIVE_DEFAULT_PARTITION__", "\0", ".."]
+    names += ["x" * 300, "/" * 90]
+    lines = ["\ufeffmarked"] * 5 + ["two\nlines", "\n", "", "é\r\n"]
+    lines += ["\x1bhex::41", "\x1bhex:=41:41"]
     rows = [(name, n, line) for name in names for n, line in enumerate(lines, start=1)]
     write_lines(frame(spark, "product_lists", rows), f"{tmp_path}/out", ["line_no"], ["file_name"])
     assert rows_of(read_lines(spark, f"{tmp_path}/out")) == in_order(rows)
@@ -111,11 +113,14 @@ def test_a_replayed_log_arrives_in_offset_order(spark, tmp_path):
 
 
 def test_a_backlog_comes_in_bounded_batches_and_an_old_file_is_read_once(spark, tmp_path):
-    topic, rows, batches = FileTopic(spark, f"{tmp_path}/t", batch_bytes=1), message_rows("abcd"), []
+    topic = FileTopic(spark, f"{tmp_path}/t", batch_bytes=1)
+    rows, batches = message_rows("abcd"), []
+
+    def note(batch):
+        batches.append(rows_of(batch.rows))
 
     def run():
-        stream, checkpoint = topic.stream(), f"{tmp_path}/checkpoint"
-        start(stream, lambda batch: batches.append(rows_of(batch.rows)), checkpoint).awaitTermination()
+        start(topic.stream(), note, f"{tmp_path}/checkpoint").awaitTermination()
 
     for row in rows[:3]:
         topic.publish(frame(spark, "raw_messages", [row]), row[3])

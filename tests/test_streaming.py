@@ -132,7 +132,8 @@ def test_json_beyond_the_parser_is_set_aside_under_that_reason(spark):
         ]
 
     malformed = ["[" * 2000, f'{{"a":"{"[7" * 1500}{"]" * 1500}",}}', '"' + '\\"' * 3000]
-    payloads = frame(spark, "n int, payload string", enumerate(extremes(0) + extremes(1) + malformed))
+    texts = extremes(0) + extremes(1) + malformed
+    payloads = frame(spark, "n int, payload string", enumerate(texts))
     statuses = [status for _, status in rows_of(admit_payloads(payloads).select("n", "status"))]
     assert statuses == ["admitted"] * 3 + ["oversized"] * 3 + ["malformed"] * 3
     reasons = with_reject_reason(payloads.where("n IN (3, 6)")).select("n", "reason")
@@ -234,7 +235,7 @@ def test_a_refused_document_is_set_aside_and_the_others_go_on(spark, tmp_path):
         lines = body.decode().splitlines()
         ids = (json.loads(header)["index"]["_id"] for header in lines[::2])
         welcome = ('{"a": 1e400,"b":{"_id":1}}', "{}")
-        return {key: "bad mapping" for key, source in zip(ids, lines[1::2]) if source not in welcome}
+        return {key: "bad mapping" for key, text in zip(ids, lines[1::2]) if text not in welcome}
 
     source, committed = FileTopic(spark, f"{tmp_path}/raw"), FileTopic(spark, f"{tmp_path}/out")
     index, quarantine = BulkIndex("raw", lambda: send), Quarantine(spark, f"{tmp_path}/q")
