@@ -29,15 +29,16 @@ def get_session(app_name: str = "starsift", master: str | None = None) -> SparkS
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, made ready for checkpoints.
 
-    A local session without that setting gets a temporary folder. A cluster must name storage
-    that every executor reaches and that outlives any of them.
+    A local session without that setting gets a folder that lasts until it ends. A cluster must name
+    storage that every executor reaches and that outlives any of them.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="starsift-")
+        root = f"{tempfile.gettempdir()}/starsift-{uuid.uuid4().hex}"
+        Folder(spark, root).create_temporary()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
