@@ -3,16 +3,22 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its
 result is written as Parquet on shared storage and read again as the next stage's ``docs``, so a
 lost executor costs only a part of one stage.
+
+As a script it takes that folder and an output folder, where it publishes the packed pieces.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import mixing, packing, quality, queries, repeats, simhash
 from starsift.llm.corpus import read_corpus, settle, training_labels
 from starsift.llm.tokens import tokenizer_file
+from starsift.session import get_session
+from starsift.sources.folders import Snapshot
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    args, session = parser.parse_args(), get_session("corpus-pipeline")
+    print(Snapshot(session, args.output).replace(run(session, args.data_dir)))
