@@ -22,8 +22,13 @@ def utf8(text: Column | str = "text") -> Column:
 
 
 def row_key(*more: str) -> Column:
-    """A join key that is never null and tells rows apart even where ids repeat or are null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), *more)
+    """A join key that is never null and tells rows apart even where ids repeat or are null.
+
+    ``more`` names further text columns. The key has the type that it has when read from Parquet,
+    since Spark would shuffle again for a difference in the nullability of its fields.
+    """
+    fields = ", ".join(["doc_id: long", "text_hash: long", *(f"{name}: string" for name in more)])
+    return F.struct("doc_id", F.xxhash64("text"), *more).cast(f"struct<{fields}>")
 
 
 def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
