@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from starsift.llm.batches import binary_column, bounds_of, flat_bytes
 from starsift.llm.corpus import utf8
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _REMEMBERED_BYTES = 48 << 20
 _TEXTS_PER_CALL = 256
@@ -140,6 +140,8 @@ class ByteLevelEncoder(Encoder):
             pa.concat_arrays([self._words, words.take(unseen)]),
             pa.concat_arrays([self._word_ids, *new_ids]),
         )
+        # Arrow would otherwise hold on to the room of the copies that were just replaced.
+        pa.default_memory_pool().release_unused()
         return self._word_ids.take(place)
 
     def _ids_of_runs(self, words: pa.Array) -> pa.ListArray:
