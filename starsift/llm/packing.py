@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from starsift.llm.batches import Batches, binary_column, bounds_of, expand, text_blocks
 from starsift.llm.corpus import utf8
 from starsift.llm.tokens import BLOCK_BYTES, encoder_input, share_encoder
+from starsift.session import shuffle_width
 
 GROUP_BYTES = 8 << 20
 
@@ -71,13 +72,16 @@ def pack_documents(
         sequences, offsets = first_fit(group["length"].to_pylist(), capacity)
         sequence_ids = (group["group"][0].as_py() << 32) + np.array(sequences, np.int64)
         return (
-            group.drop_columns(["draw", "group"])
+            group.drop_columns(["draw", "group", "task"])
             .append_column("sequence_id", pa.array(sequence_ids))
             .append_column("offset", pa.array(offsets, pa.int64()))
         )
 
+    # Groups go to the tasks in turn; by hash, some tasks would get several times their share.
+    tasks = min(groups, shuffle_width(docs))
     dealt = pieces.withColumn("group", F.pmod("draw", F.lit(groups)))
-    return dealt.groupBy("group").applyInArrow(pack, placed)
+    dealt = dealt.withColumn("task", (F.col("group") % tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", "group").applyInArrow(pack, placed)
 
 
 def build_sequences(pieces: DataFrame, capacity: int, padding_id: int) -> DataFrame:
