@@ -43,7 +43,10 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 
 
 def cycling_weights(cycle: Sequence[float]) -> Column:
-    """The weights of ``cycle`` in turn, for the sources in code point order with null last."""
+    """The weights of ``cycle`` in turn, for the sources in code point order with null last.
+
+    One task sorts the names of the sources for this.
+    """
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     return F.get(F.lit(list(cycle)), place % len(cycle))
 

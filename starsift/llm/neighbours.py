@@ -14,19 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import Batches, expand, group_starts
+from starsift.llm.batches import Batches, group_starts
 from starsift.llm.corpus import settle
 from starsift.llm.p_stable import HashTable, lift_queries, lift_rows, probes_needed
+from starsift.llm.reranking import best_in_tile, padded_matrix
 from starsift.session import shuffle_width
 
 # A task scores at most this many vector components against about this many queries.
 _TILE_VALUES = 1 << 22
 _TILE_QUERIES = 2048
-_SCORES_PER_STEP = 1 << 21
 _QUERIES_PER_STEP = 256
 
 _ROWS_PER_BUCKET = 64
@@ -119,8 +118,8 @@ def _tune(space: _Space, asking: DataFrame, k: int, tuning: Tuning) -> tuple[lis
     if not pairs.num_rows:
         return [_single_bucket(space)], 1
     _, first, asked = np.unique(pairs["query_id"], return_index=True, return_inverse=True)
-    queries = lift_queries(_matrix(pairs["query"].take(first), space.dimensions))
-    answers = lift_rows(_matrix(pairs["vector"], space.dimensions), space.longest)
+    queries = lift_queries(padded_matrix(pairs["query"].take(first), space.dimensions))
+    answers = lift_rows(padded_matrix(pairs["vector"], space.dimensions), space.longest)
 
     distance = np.quantile(np.linalg.norm(queries[asked] - answers, axis=1), 0.9)
     width = _WIDTH_PER_DISTANCE * max(distance, 1e-6)
@@ -176,7 +175,7 @@ def _search(
         )
 
     def rerank(rows: pa.Table, queries: pa.Table) -> pa.Table:
-        return _best_in_tile(rows, queries, dimensions, k)
+        return best_in_tile(rows, queries, dimensions, k)
 
     tiles = tiled(index, "part", "turn").cogroup(tiled(visits, "turn", "part"))
     return tiles.applyInArrow(rerank, _FOUND)
@@ -187,7 +186,7 @@ def _index(space: _Space, tables: list[HashTable], cells: int) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def buckets(vectors: pa.Array) -> pa.Array:
-        points = lift_rows(_matrix(vectors, dimensions), longest)
+        points = lift_rows(padded_matrix(vectors, dimensions), longest)
         numbers = np.column_stack([table.buckets(points) for table in tables]).ravel()
         return pa.FixedSizeListArray.from_arrays(numbers, len(tables)).cast(pa.list_(pa.int64()))
 
@@ -204,7 +203,7 @@ def _visits(
         for batch in batches:
             for first in range(0, batch.num_rows, _QUERIES_PER_STEP):
                 block = batch.slice(first, _QUERIES_PER_STEP)
-                points = lift_queries(_matrix(block["vector"], dimensions))
+                points = lift_queries(padded_matrix(block["vector"], dimensions))
                 for number, table in enumerate(tables):
                     yield _by_cell(block, number, table.probes(points, probes), cells)
 
@@ -225,66 +224,8 @@ def _by_cell(block: pa.RecordBatch, table: int, probes: np.ndarray, cells: int)
     )
 
 
-def _best_in_tile(rows: pa.Table, queries: pa.Table, dimensions: int, k: int) -> pa.Table:
-    rows = _without_surplus_copies(rows.sort_by("id"), dimensions, k + 1).sort_by("bucket")
-    ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"], dimensions)
-    query_ids, asked = queries["id"].to_numpy(), _matrix(queries["vector"], dimensions)
-    # Matrix products round in no fixed order, so they only shortlist, with room for that error.
-    slack = 1e-9 * np.linalg.norm(asked, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0)
-
-    best = np.full((len(asked), k), -np.finfo(float).max)
-    shortlist = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    for visitors, first, stop in _meetings(rows["bucket"].to_numpy(), queries["buckets"]):
-        scores = asked[visitors] @ vectors[first:stop].T
-        scores[query_ids[visitors, None] == ids[first:stop]] = -np.inf
-        best[visitors] = np.partition(np.hstack([best[visitors], scores]), -k)[:, -k:]
-        visitor, row = np.nonzero(scores >= (best[visitors, 0] - slack[visitors])[:, None])
-        shortlist.append((visitors[visitor], first + row, scores[visitor, row]))
-    query, row, rough = map(np.concatenate, zip(*shortlist))
-    final = rough >= (best[:, 0] - slack)[query]
-    query, row = query[final], row[final]
-
-    scores = np.zeros(len(query))
-    for dimension in range(dimensions):
-        scores += asked[query, dimension] * vectors[row, dimension]
-    order = np.lexsort((ids[row], -scores, query))
-    top = order[np.arange(len(order)) - group_starts(query[order]) < k]
-    return pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": scores}).take(top)
-
-
-def _without_surplus_copies(rows: pa.Table, dimensions: int, enough: int) -> pa.Table:
-    """Equal vectors tie for every query, so only the first few of them can ever be ranked."""
-    contents = _matrix(rows["vector"], dimensions).view(f"V{8 * dimensions}").ravel()
-    order = np.argsort(contents, kind="stable")
-    return rows.take(order[np.arange(len(order)) - group_starts(contents[order]) < enough])
-
-
-def _meetings(
-    buckets: np.ndarray, probes: pa.ChunkedArray
-) -> Iterator[tuple[np.ndarray, int, int]]:
-    """Each bucket's visiting queries and range of rows, early probes first, in bounded steps."""
-    visitor, turn = expand(pc.list_value_length(probes).to_numpy())
-    wanted = pc.list_flatten(probes).to_numpy()
-    order = np.lexsort((turn, wanted))
-    numbers, starts, counts = np.unique(wanted[order], return_index=True, return_counts=True)
-    firsts, stops = np.searchsorted(buckets, numbers), np.searchsorted(buckets, numbers, "right")
-    for at in np.argsort(turn[order[starts]], kind="stable"):
-        if size := stops[at] - firsts[at]:
-            visitors = visitor[order[starts[at] : starts[at] + counts[at]]]
-            step = max(1, _SCORES_PER_STEP // size)
-            for first in range(0, len(visitors), step):
-                yield visitors[first : first + step], firsts[at], stops[at]
-
-
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     """Merge the candidates of all tables. Spark applies the limit before it shuffles them."""
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.dense_rank().over(nearest_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").distinct()
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), dimensions))
-    filled = np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]
-    matrix[filled] = pc.list_flatten(vectors).to_numpy()
-    return matrix
