@@ -71,22 +71,19 @@ def is_valid() -> Column:
 
 def is_oversized() -> Column:
     """Whether the text was not read because it nests too deep, or a part of it is too long."""
-    bare = F.regexp_replace(_TEXT, rf'{_STRING}?', '""')
-    brackets = F.split(F.translate(F.regexp_replace(bare, r"[^\[\]{}]+", ""), "{}", "[]"), "")
-
-    def deeper(depth: Column, bracket: Column) -> Column:
-        """Once too deep, it stays so."""
-        return F.when((bracket == "[") | (depth > _MAX_DEPTH), depth + 1).otherwise(depth - 1)
-
-    keys = F.regexp_extract_all(_TEXT, F.lit(rf"({_STRING})\s*+:|{_STRING}?"))
-    beyond = (
-        (F.length(_TEXT) > _MAX_STRING_CHARS)
-        | F.translate(bare, ".eE+-", "").rlike(rf"(?<!\d)\d{{{_MAX_DIGITS + 1}}}")
-        | F.exists(keys, lambda key: F.length(key) - 2 > _MAX_KEY_CHARS)
-        | (F.aggregate(brackets, F.lit(0), deeper) > _MAX_DEPTH)
+    bare = f"""translate(regexp_replace({_TEXT}, r'{_STRING}?', '""'), '{{}}.eE+-', '[]')"""
+    brackets = rf"split(regexp_replace({bare}, r'[^\[\]]+', ''), '')"
+    deeper = f"(depth, bracket) -> IF(bracket = '[' OR depth > {_MAX_DEPTH}, depth + 1, depth - 1)"
+    keys = rf"regexp_extract_all({_TEXT}, r'({_STRING})\s*+:|{_STRING}?')"
+    return F.expr(
+        rf"""CASE WHEN {_DOCUMENT} IS NULL AND length({_TEXT}) > {_MAX_DIGITS} THEN
+            regexp_count({bare}, r'\[') = regexp_count({bare}, r'\]') AND (
+                length({_TEXT}) > {_MAX_STRING_CHARS}
+                OR {bare} RLIKE r'(?<!\d)\d{{{_MAX_DIGITS + 1}}}'
+                OR exists({keys}, key -> length(key) - 2 > {_MAX_KEY_CHARS})
+                OR aggregate({brackets}, 0, {deeper}) > {_MAX_DEPTH})
+        ELSE false END"""
     )
-    closed = F.regexp_count(bare, F.lit(r"[\[{]")) == F.regexp_count(bare, F.lit(r"[\]}]"))
-    return F.when(~is_valid() & (F.length(_TEXT) > _MAX_DIGITS), closed & beyond).otherwise(False)
 
 
 def is_object() -> Column:

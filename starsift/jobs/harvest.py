@@ -11,7 +11,7 @@ from starsift.functions import urls
 from starsift.operators import catalogue, reviews
 from starsift.operators.graph import category_closure
 from starsift.operators.scraping import page_links
-from starsift.session import materialize
+from starsift.session import materialize, side_by_side
 from starsift.sources.folders import Snapshot
 from starsift.sources.lake import Lake
 from starsift.sources.text_files import TextFiles, TextList
@@ -21,6 +21,7 @@ class Harvest:
     """The outputs of a harvest under one ``root``. Rerunning a step replaces what it wrote."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self.categories = TextList(spark, f"{root}/categories")
         self.product_lists = TextFiles(spark, f"{root}/product_lists")
         self.review_dumps = TextFiles(spark, f"{root}/review_dumps")
@@ -46,8 +47,12 @@ class Harvest:
         Other lists stay as they are. Returns the listing items of these categories.
         """
         parsed = catalogue.parse_category_lines(url_lines)
-        self.malformed_urls.replace(parsed.where("category IS NULL").select("line_no", "line"))
-        categories = catalogue.categories_to_harvest(url_lines)
+        malformed = parsed.where("category IS NULL").select("line_no", "line")
+        categories, _ = side_by_side(
+            self._spark,
+            lambda: materialize(catalogue.categories_to_harvest(url_lines)),
+            lambda: self.malformed_urls.replace(malformed),
+        )
         products = materialize(catalogue.listed_products(categories, listing_responses))
         self.product_lists.replace(
             _named(catalogue.list_entries(products), ".txt").withColumnRenamed("url_path", "line"),
@@ -60,9 +65,13 @@ class Harvest:
         """Replace the JSON-lines dump of each listed category; returns the dumped reviews."""
         listed = catalogue.parse_list_lines(list_lines)
         unreadable = listed.where("product_key IS NULL").select("file_name", "line_no", "line")
-        self.lines_without_product.replace(unreadable)
         products = listed.select("category", "line_no", "product_key")
-        return self._dump(products, ["line_no"], review_responses, categories=listed)
+        dumped, _ = side_by_side(
+            self._spark,
+            lambda: self._dump(products, ["line_no"], review_responses, categories=listed),
+            lambda: self.lines_without_product.replace(unreadable),
+        )
+        return dumped
 
     def write_pending_requests(
         self, list_lines: DataFrame, review_responses: DataFrame

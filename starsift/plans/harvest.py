@@ -10,9 +10,9 @@ from starsift.jobs.harvest import Harvest
 from starsift.operators import catalogue, graph, paging, scraping
 from starsift.operators.numbering import with_position
 from starsift.operators.reviews import parse_payloads
-from starsift.session import materialize, scratch_folder
+from starsift.session import materialize, scratch_folder, side_by_side
 from starsift.sources.lake import Lake
-from starsift.sources.tables import read_table
+from starsift.sources.tables import read_table, spread_out
 from starsift.sources.text_files import read_lines, write_lines
 
 
@@ -105,15 +105,19 @@ def harvest_review_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the product list files and the landed review pages into a dump per category."""
     root = scratch_folder(spark, "harvest")
     stored = _stored_lists(spark, data_dir)
-    write_lines(stored, f"{root}/lists", ["line_no"], by=["file_name"])
+
+    def through_files() -> DataFrame:
+        write_lines(stored, f"{root}/lists", ["line_no"], by=["file_name"])
+        return read_lines(spark, f"{root}/lists").withColumnRenamed("line_no", "position")
+
     # A file numbers its lines without gaps; results carry the table's own numbers.
-    numbers = with_position(stored.drop("line"), "line_no", by=["file_name"], start=1)
-    lines = read_lines(spark, f"{root}/lists").withColumnRenamed("line_no", "position")
+    places = with_position(stored.drop("line"), "line_no", by=["file_name"], start=1)
+    lines, numbers = side_by_side(spark, through_files, lambda: materialize(places))
     dumped = Harvest(spark, root).write_review_dumps(
         materialize(lines.join(numbers, ["file_name", "position"])),
         read_table(spark, data_dir, "review_responses", spread=True),
     )
-    return parse_payloads(dumped, ["id", "rating", "content"]).select(
+    return parse_payloads(spread_out(dumped), ["id", "rating", "content"]).select(
         "category", "line_no", "page_no", "item_no", "product_key", "id", "rating", "content"
     )
 

@@ -129,6 +129,11 @@ def shuffle_width(df: DataFrame) -> int:
     return max(task_slots(df.sparkSession), min(configured, estimated_bytes(df) // _TASK_BYTES))
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run a few independent steps of a job at once; results keep their order."""
+    return in_parallel(spark, lambda action: action(), actions)
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], limit: int = 8
 ) -> list[Result]:

@@ -17,7 +17,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.session import materialize, settings, shuffle_width, task_slots
+from starsift.session import materialize, settings, shuffle_width, side_by_side, task_slots
 from starsift.sources.folders import Folder, Versions, literal_table
 from starsift.sources.topics import ANY_FILE_AGE, BATCH_BYTES
 
@@ -52,13 +52,15 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def write_lines(lines: DataFrame, path: str, order: Sequence[str], by: Sequence[str] = ()) -> None:
+def write_lines(
+    lines: DataFrame, path: str, order: Sequence[str], by: Sequence[str] = (), mode: str = "error"
+) -> None:
     """Write the column ``line`` in ``order``, as one file for each value of the columns ``by``."""
     keys = [*by, *order]
     tasks = shuffle_width(lines) * (_TASKS_PER_SHARE if by else 1)
     stored = lines.withColumns(_storable(named="file_name" in by))
     ordered = stored.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
-    ordered.select(*by, "line").write.options(**_PLAIN).partitionBy(*by).text(path)
+    ordered.select(*by, "line").write.mode(mode).options(**_PLAIN).partitionBy(*by).text(path)
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
@@ -119,7 +121,7 @@ def _storable(named: bool) -> dict[str, Column]:
 def _splits(lines: DataFrame) -> DataFrame:
     """One row per input split, with what turns its ``scan_order`` into line numbers.
 
-    These windows see no more rows than Spark's own file listing holds.
+    One task numbers them, as they are no more rows than Spark's own file listing holds.
     """
     is_part = F.col("path").rlike(_PART)
     landed = F.timestamp_micros(_number_after("/landed_at="))
@@ -130,6 +132,7 @@ def _splits(lines: DataFrame) -> DataFrame:
             F.min("scan_order").alias("first"),
             F.max("stored_name").alias("stored_name"),
         )
+        .coalesce(1)
         .withColumn("file", F.regexp_replace("path", _PART, ""))
         .withColumn("part", F.when(is_part, _number_after("/part-")))
         .withColumn("landed_at", F.coalesce(landed, "modified"))
@@ -222,11 +225,15 @@ class TextFiles:
         replaced = (lines if names is None else names).select(
             "file_name", F.lit(latest + 1).alias("version")
         )
-        contents = replaced.unionByName(self._contents(latest)).groupBy("file_name")
+        versions = replaced.unionByName(self._contents(latest)).groupBy("file_name")
+        contents = versions.agg(F.max("version").alias("version"))
 
         def write(draft: str) -> None:
-            write_lines(lines, draft, order, by=["file_name"])
-            contents.agg(F.max("version").alias("version")).write.parquet(f"{draft}/_meta/contents")
+            side_by_side(
+                self._spark,
+                lambda: write_lines(lines, draft, order, by=["file_name"], mode="append"),
+                lambda: contents.write.parquet(f"{draft}/_meta/contents"),
+            )
 
         return self._versions.publish(write)
 

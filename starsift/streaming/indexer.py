@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.admission import flag_objects, with_reject_reason
-from starsift.session import cached
+from starsift.session import cached, side_by_side
 from starsift.sources.search_index import SearchIndex, index_actions, indexed_offset
 from starsift.sources.topics import Quarantine, Topic
 from starsift.streaming.runner import Batch, start
@@ -79,5 +79,8 @@ def deliver(
         refused = refused.select(indexed_offset(), "reason")
         rejects = rejects.drop("is_object").unionByName(documents.join(refused, "msg_offset"))
         documents = documents.join(refused, "msg_offset", "left_anti")
-    quarantine.add(rejects, F.col("reason"), batch_key)
-    committed.publish(documents, batch_key)
+    side_by_side(
+        messages.sparkSession,
+        lambda: quarantine.add(rejects, F.col("reason"), batch_key),
+        lambda: committed.publish(documents, batch_key),
+    )
