@@ -51,7 +51,7 @@ def fit_language_model(docs: DataFrame, examples_per_language: int = 4000) -> La
     """Learn from the whole ``text`` and the ``lang`` of a sample of the rows.
 
     The sample is drawn by hash and holds about ``examples_per_language`` rows of each language, or
-    all of a rarer one. Spark counts the n-grams; the driver sees one count per language and bucket.
+    all of a rarer one. Spark counts the n-grams; one count per language and bucket is collected.
     Rows without a language or without a letter teach nothing.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", utf8().alias("text"))

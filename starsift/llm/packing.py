@@ -49,8 +49,8 @@ def pack_documents(
 
     A null or empty text is the separator alone. The full pieces of a very long text are spread over
     all groups. Pieces of equal length are placed in a seeded order. Each repeated row is packed
-    again, and a null id is an id like any other. An empty table gives no rows. Other columns are
-    ignored.
+    again, in the group of its twin; copies under other ids are spread like any rows. A null id is
+    an id like any other. An empty table gives no rows. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

@@ -80,7 +80,7 @@ def shard_documents(docs: DataFrame, maps: SlotMaps, shards: int, slots: int = S
     """Place every row in one of ``shards`` shards of nearly equal bytes.
 
     The map in force is rebalanced for these rows and, if that changed it, published as the next
-    version. ``slots`` counts only for the first version. The driver sees one row per slot.
+    version. ``slots`` counts only for the first version. Only one row per slot is collected.
 
     Returns per row: ``doc_id``, ``size`` (UTF-8 bytes plus one for a separator), ``text_crc32``,
     ``virtual_slot``, ``shard``, ``position`` (in the shard's shuffled order, gapless from 0) and

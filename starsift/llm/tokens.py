@@ -154,7 +154,7 @@ class ByteLevelEncoder(Encoder):
 
 
 def share_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
-    """Broadcast the vocabulary at the driver's ``path``; tasks call the result for their encoder.
+    """Broadcast the vocabulary at the local ``path``; tasks call the result for their encoder.
 
     A Python worker keeps a broadcast value between tasks, and with it the encoder's memory.
     """
