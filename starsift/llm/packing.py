@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from starsift.llm.batches import Batches, binary_column, bounds_of, expand, text_blocks
 from starsift.llm.corpus import utf8
+from starsift.llm.lots import in_lots
 from starsift.llm.tokens import BLOCK_BYTES, encoder_input, share_encoder
 from starsift.session import shuffle_width
 
@@ -25,7 +26,7 @@ GROUP_BYTES = 8 << 20
 _ROW_BYTES = 64
 
 _ID_BYTES = 4
-_PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PIECE = "doc_id long, lot long, start long, length long, doc_tokens long, ids binary"
 
 
 def pack_documents(
@@ -49,8 +50,8 @@ def pack_documents(
 
     A null or empty text is the separator alone. The full pieces of a very long text are spread over
     all groups. Pieces of equal length are placed in a seeded order. Each repeated row is packed
-    again, in the group of its twin; copies under other ids are spread like any rows. A null id is
-    an id like any other. An empty table gives no rows. Other columns are ignored.
+    again, and a crowd of them is spread over the groups in small lots. A null id is an id like any
+    other. An empty table gives no rows. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -63,7 +64,7 @@ def pack_documents(
         "length",
         "doc_tokens",
         *(column.alias(name) for name, column in payload.items()),
-        F.xxhash64(F.lit(seed), "doc_id", "start", "doc_tokens", "ids").alias("draw"),
+        F.xxhash64(F.lit(seed), "doc_id", "start", "doc_tokens", "ids", "lot").alias("draw"),
     )
     placed = StructType(pieces.schema.fields[:-1]).add("sequence_id", "long").add("offset", "long")
 
@@ -138,6 +139,7 @@ def _cut_pieces(
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"].take(row),
+                    "lot": block["lot"].take(row),
                     "start": number * capacity,
                     "length": lengths,
                     "doc_tokens": doc_tokens[row],
@@ -146,4 +148,4 @@ def _cut_pieces(
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), encoder_input().alias("text"))
-    return texts.mapInArrow(cut, _PIECE)
+    return in_lots(texts).mapInArrow(cut, _PIECE)

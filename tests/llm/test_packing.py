@@ -1,7 +1,7 @@
 """First fit against a linear scan, and packing as an exact round trip."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -9,11 +9,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from starsift.llm import queries
+from starsift.llm import lots, queries
 from starsift.llm.packing import build_sequences, first_fit, pack_documents
 from starsift.llm.tokens import tokenizer_file
 from tests.llm.brute_force import encode
-from tests.llm.corpora import ODD_ROWS, corpus, documents, prose
+from tests.llm.corpora import ODD_ROWS, corpus, documents, prose, row
 from tests.support import in_order, rows_of, table_rows
 
 ROWS = documents([prose(n, 1 + n % 45) for n in range(300)])
@@ -60,6 +60,15 @@ def test_every_token_of_every_row_lies_in_one_piece(spark, group_bytes):
     assert (len({piece.sequence_id >> 32 for piece in pieces}) > 5) == (group_bytes == 30_000)
 
 
+def test_a_crowd_of_identical_rows_is_spread_over_the_groups(spark, monkeypatch):
+    monkeypatch.setattr(lots, "LOT_ROWS", 8)
+    docs = corpus(spark, ROWS + [row(None, "the same few words")] * 2000)
+    pieces = pack_documents(docs, tokenizer_file(), 64, 0, group_bytes=20_000).collect()
+    crowd = Counter(piece.sequence_id >> 32 for piece in pieces if piece.doc_id is None)
+    assert crowd.total() == 2000 and max(crowd.values()) < 400
+    assert fill(pieces, 64) > 0.9
+
+
 def test_long_pieces_go_first_whatever_the_layout(spark):
     def packed(docs):
         pieces = pack_documents(docs, tokenizer_file(), 64, 0, payload={})
