@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.corpus import keyed_rows, row_key, settle
-from starsift.llm.prefix_sums import band_bits, hash_band, with_prefix_sum
+from starsift.llm.lots import has_crowd, in_lots
+from starsift.llm.prefix_sums import band_bits, hash_band, with_prefix_sum, with_rank
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -24,10 +25,11 @@ _WORD = r"[^\x20\x09-\x0D]+"
 class Recipe:
     """What to mix.
 
-    ``weight`` is evaluated on one row per source, with the columns ``source`` and ``source_size``;
-    a source whose weight is null or not positive is left out. The budget is ``budget_share`` times
-    the words of all documents. No document is taken more than ``max_epochs`` times, and what a
-    source cannot supply is shared among the others by weight.
+    ``weight`` is evaluated on one row per source, with the columns ``source``, ``source_size`` and
+    ``place`` (from 0, in code point order with null last); a source whose weight is null or not
+    positive is left out. The budget is ``budget_share`` times the words of all documents. No
+    document is taken more than ``max_epochs`` times, and what a source cannot supply is shared
+    among the others by weight.
     """
 
     weight: Column
@@ -43,12 +45,8 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 
 
 def cycling_weights(cycle: Sequence[float]) -> Column:
-    """The weights of ``cycle`` in turn, for the sources in code point order with null last.
-
-    One task sorts the names of the sources for this.
-    """
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit(list(cycle)), place % len(cycle))
+    """The weights of ``cycle`` in turn, for the sources in code point order with null last."""
+    return F.get(F.lit(list(cycle)), (F.col("place") % len(cycle)).cast("int"))
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -65,8 +63,8 @@ def mix_report(docs: DataFrame, recipe: Recipe) -> DataFrame:
     the rows and the seed alone; equal finish times are served in the order of the sources.
 
     A null source or id is one like any other. Null, empty and blank texts have no words and are
-    never taken. Each repeated row queues on its own. An empty table gives no rows. Other columns
-    are ignored.
+    never taken. Each repeated row queues on its own, and a crowd of them is spread along the queue
+    in small lots. An empty table gives no rows. Other columns are ignored.
     """
     sized = _with_targets(docs, recipe)
     facts = ["key", "size", "source_size", "target"]
@@ -87,9 +85,13 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     It takes what ``mix_report`` says. Rows equal in id, source and text stand in for each other.
     """
-    served = _fair_queue(_with_targets(docs, recipe), recipe).where("served")
+    sized = _with_targets(docs, recipe)
+    served = _fair_queue(sized, recipe).where("served").select("key", "position")
     rows = keyed_rows(docs, "source").dropDuplicates(["key"])
-    return rows.join(served.select("key", "position"), "key").orderBy("position").select("row.*")
+    if has_crowd(sized.rows):
+        # With both sides stored, Spark splits the copies of a very frequent row among tasks.
+        rows, served = settle(rows), settle(served)
+    return rows.join(served, "key").orderBy("position").select("row.*")
 
 
 @dataclass(frozen=True)
@@ -104,14 +106,13 @@ class _Sized:
 def _with_targets(docs: DataFrame, recipe: Recipe) -> _Sized:
     if recipe.max_epochs < 1 or recipe.budget_share < 0:
         raise ValueError("a mix needs at least one epoch and a budget that is not negative")
-    # Inside a struct, a null source joins like any other value.
     sizes = settle(docs.select(row_key("source").alias("key"), word_count().alias("size")))
-    sizes = sizes.withColumn("queue", F.struct("key.source"))
-    sources = settle(
-        sizes.groupBy("key.source")
-        .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-        .withColumn("weight", F.greatest(recipe.weight.cast("double"), F.lit(0.0)))
+    totals = sizes.groupBy("key.source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )
+    weight = F.greatest(recipe.weight.cast("double"), F.lit(0.0))
+    ranked = with_rank(totals, "place", F.asc_nulls_last("source"))
+    sources = settle(ranked.withColumn("weight", weight))
     count, words = sources.agg(F.sum("documents"), F.sum("source_size")).first()
     budget = recipe.budget_share * (words or 0)
     supply = F.col("source_size").cast("double") * recipe.max_epochs
@@ -121,7 +122,10 @@ def _with_targets(docs: DataFrame, recipe: Recipe) -> _Sized:
         "source_size",
         F.least(supply, F.col("weight") * level).alias("target"),
     )
-    return _Sized(sizes.join(targets, "queue"), count or 0, budget)
+    rows = in_lots(sizes.select("key.doc_id", "*")).drop("doc_id")
+    # Inside a struct, a null source joins like any other value.
+    queued = rows.withColumn("queue", F.struct("key.source")).join(targets, "queue")
+    return _Sized(queued, count or 0, budget)
 
 
 def _water_level(sources: DataFrame, supply: Column, budget: float) -> float:
@@ -144,7 +148,8 @@ def _queues() -> Column:
 
 def _fair_queue(sized: _Sized, recipe: Recipe) -> DataFrame:
     """Per document and epoch: its ``position`` in words, and whether it is ``served``."""
-    shuffled = sized.rows.where(_queues()).withColumn("draw", F.xxhash64(F.lit(recipe.seed), "key"))
+    draw = F.xxhash64(F.lit(recipe.seed), "key", "lot")
+    shuffled = sized.rows.where(_queues()).withColumn("draw", draw).drop("lot")
     band = hash_band("draw", sized.count)
     lined_up = with_prefix_sum(shuffled, "ahead", F.col("size"), ["queue"], band, ["draw", "key"])
     entries = (

@@ -12,6 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.llm.corpus import settle
+
+Order = Sequence[Column | str]
+
 
 def band_bits(rows: int) -> int:
     """The binary logarithm of a good number of bands for so many rows."""
@@ -23,15 +27,24 @@ def hash_band(draw: str, rows: int) -> Column:
     return F.shiftright(draw, 64 - band_bits(rows))
 
 
+def with_rank(rows: DataFrame, name: str, order: Column) -> DataFrame:
+    """Add ``name``: each row's place, from 0, in an ``order`` whose spread is not known.
+
+    The bands are the ranges of a sort. Spark finds them by sampling, so they are stored before use.
+    """
+    ranged = settle(rows.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    return with_prefix_sum(ranged, name, F.lit(1), [], F.col("range"), [order]).drop("range")
+
+
 def with_prefix_sum(
-    rows: DataFrame, name: str, value: Column, by: Sequence[str], band: Column, order: Sequence[str]
+    rows: DataFrame, name: str, value: Column, by: Sequence[str], band: Column, order: Order
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the same non-null ``by``.
 
     ``band`` must never fall along ``order``. ``rows`` is read twice, so it should be stored.
     """
 
-    def sum_before(amount: Column, group: Sequence[str], ordering: Sequence[str]) -> Column:
+    def sum_before(amount: Column, group: Sequence[str], ordering: Order) -> Column:
         window = Window.partitionBy(*group).orderBy(*ordering)
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
 

@@ -1,13 +1,15 @@
 """Weighted fair queueing against a queue served in plain Python."""
 
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.llm import queries
+from starsift.llm import lots, queries
 from starsift.llm.corpus import row_key
 from starsift.llm.mixing import Recipe, cycling_weights, mix_documents, mix_report, named_weights
+from starsift.session import settings
 from tests.llm.brute_force import words
 from tests.llm.corpora import ODD_ROWS, assert_keeps_columns, corpus, documents, prose, row
 from tests.support import in_order, physical_plan, rows_of
@@ -67,6 +69,22 @@ def test_the_mix_is_the_fair_queue_up_to_the_budget(spark, rows, share, epochs):
     assert_keeps_columns(mixed, docs)
 
 
+def test_a_crowd_of_identical_rows_is_spread_along_its_queue(spark, monkeypatch):
+    monkeypatch.setattr(lots, "LOT_ROWS", 4)
+    rows = documents([prose(n, 5) for n in range(400)]) + [row(-1, prose("crowd", 5))] * 200
+    mixed = [each.doc_id for each in mix_documents(corpus(spark, rows), Recipe(F.lit(1))).collect()]
+    assert Counter(mixed) == Counter(doc_id for doc_id, *_ in rows)
+    assert max(len(list(run)) for _, run in groupby(mixed)) <= 20
+
+
+def test_many_sources_get_their_weights_in_turn_across_tasks(spark):
+    rows = [row(n, prose(n, 9), source=f"{n * 7 % 300}é" if n else None) for n in range(300)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        report = mix_report(corpus(spark, rows), queries.production_mix())
+    goal = dict(report.select("source", "target").collect())
+    assert goal == pytest.approx(targets(rows, [3, 1, 2], 1.5, 2))
+
+
 def test_unnamed_sources_are_left_out_and_a_budget_beyond_the_supply_takes_all(spark):
     report = mix_report(corpus(spark, ROWS), Recipe(named_weights({"a": 1, None: 5}), 9, 3))
     copies = dict(report.select("source", "copies").distinct().collect())
