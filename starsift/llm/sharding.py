@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.corpus import settle, utf8
+from starsift.llm.lots import in_lots
 from starsift.llm.prefix_sums import hash_band, with_prefix_sum
 from starsift.sources.folders import Versions
 
@@ -35,17 +36,20 @@ class SlotMap:
     owners: tuple[int, ...]
     scattered: frozenset[int] = frozenset()
 
-    def slot(self, text_hash: Column, doc_id: Column) -> Column:
+    def slot(self, text_hash: Column, *identity: Column) -> Column:
         slots = F.lit(len(self.owners))
         home = F.pmod(text_hash, slots)
-        elsewhere = F.pmod(F.xxhash64(doc_id, text_hash), slots)
+        elsewhere = F.pmod(F.xxhash64(*identity, text_hash), slots)
         return F.when(home.isin(sorted(self.scattered)), elsewhere).otherwise(home).cast("int")
 
     def owner(self, slot: Column) -> Column:
         return F.get(_int_array(self.owners), slot)
 
     def shard(self) -> Column:
-        """The shard of each row of a table with ``doc_id`` and ``text``; needs no shuffle."""
+        """The shard of each row of a table with ``doc_id`` and ``text``; needs no shuffle.
+
+        For a scattered crowd of identical rows, it is the shard of the first lot.
+        """
         return self.owner(self.slot(F.xxhash64("text"), F.col("doc_id")))
 
 
@@ -87,32 +91,37 @@ def shard_documents(docs: DataFrame, maps: SlotMaps, shards: int, slots: int = S
     ``map_version``.
 
     A null text has no bytes, like an empty one, and a text is never cut however long. A null id is
-    an id like any other. Repeated rows get neighbouring positions. An empty table gives no rows
-    and a map that deals the slots out evenly. Other columns are ignored.
+    an id like any other. Repeated rows get neighbouring positions, and a crowd of them is spread in
+    small lots. An empty table gives no rows and a map that deals the slots out evenly. Other
+    columns are ignored.
     """
-    if not 0 < shards <= slots:
-        raise ValueError("shards must lie between 1 and the number of slots")
-    records = settle(
-        docs.select(
-            "doc_id",
-            (F.octet_length(utf8()).cast("long") + 1).alias("size"),
-            F.crc32(utf8()).alias("text_crc32"),
-            F.xxhash64("text").alias("text_hash"),
-        )
-    )
-    before = maps.load() if maps.latest() else SlotMap((_UNOWNED,) * slots)
-    slot_map = _rebalanced(before, records, shards)
-    if slot_map != before:
-        maps.publish(slot_map)
-
-    placed = records.withColumn("virtual_slot", _slot(slot_map)).withColumns(
-        {"shard": slot_map.owner(F.col("virtual_slot")), "draw": F.xxhash64("text_hash", "doc_id")}
-    )
+    records = in_lots(settle(docs.select(*_record())))
+    slot_map = _updated_map(maps, records, shards, slots)
+    draw = F.xxhash64("text_hash", "doc_id", "lot")
+    placed = _placed(records, slot_map).withColumn("draw", draw).drop("lot")
     band = hash_band("draw", records.count())
     numbered = with_prefix_sum(placed, "position", F.lit(1), ["shard"], band, ["draw", "doc_id"])
     return numbered.drop("text_hash", "draw").withColumn("map_version", F.lit(maps.latest()))
 
 
+def write_shards(
+    docs: DataFrame, maps: SlotMaps, shards: int, root: str, slots: int = SLOTS
+) -> str:
+    """Publish the rows as the next version below ``root``, and return its folder.
+
+    It holds a Parquet folder ``shard=<n>`` per shard, with each whole ``row`` as a struct, where no
+    name can clash, beside its ``virtual_slot``. Files are sorted by slot, so that a slot which
+    changes its owner can be read alone. The map and all odd rows are treated as in
+    ``shard_documents``, except that only rows equal in all columns form a crowd. The texts are
+    shuffled once, and many tasks share a large shard.
+    """
+    slot_map = _updated_map(maps, in_lots(settle(docs.select(*_record()))), shards, slots)
+    rows = in_lots(docs.select(*_record(), F.struct("*").alias("row")))
+    placed = _placed(rows, slot_map).select("shard", "virtual_slot", "row")
+    files = placed.hint("rebalance", "shard").sortWithinPartitions("shard", "virtual_slot")
+    return Versions(docs.sparkSession, root).publish(files.write.partitionBy("shard").parquet)
+
+
 def rebalance(owners: Sequence[int], loads: Sequence[int], shards: int) -> tuple[int, ...]:
     """Even out the shards' bytes by giving few slots a new owner.
 
@@ -145,6 +154,31 @@ def rebalance(owners: Sequence[int], loads: Sequence[int], shards: int) -> tuple
     return tuple(owners)
 
 
+def _record() -> list[Column]:
+    """What placing a row needs to know of it."""
+    return [
+        F.col("doc_id"),
+        (F.octet_length(utf8()).cast("long") + 1).alias("size"),
+        F.crc32(utf8()).alias("text_crc32"),
+        F.xxhash64("text").alias("text_hash"),
+    ]
+
+
+def _updated_map(maps: SlotMaps, records: DataFrame, shards: int, slots: int) -> SlotMap:
+    before = maps.load() if maps.latest() else SlotMap((_UNOWNED,) * slots)
+    if not 0 < shards <= len(before.owners):
+        raise ValueError("shards must lie between 1 and the number of slots")
+    slot_map = _rebalanced(before, records, shards)
+    if slot_map != before:
+        maps.publish(slot_map)
+    return slot_map
+
+
+def _placed(records: DataFrame, slot_map: SlotMap) -> DataFrame:
+    slotted = records.withColumn("virtual_slot", _slot(slot_map))
+    return slotted.withColumn("shard", slot_map.owner(F.col("virtual_slot")))
+
+
 def _rebalanced(slot_map: SlotMap, records: DataFrame, shards: int) -> SlotMap:
     loads = _slot_bytes(slot_map, records)
     limit = _HOT_SHARE * sum(loads) / shards
@@ -164,7 +198,7 @@ def _slot_bytes(slot_map: SlotMap, records: DataFrame) -> list[int]:
 
 
 def _slot(slot_map: SlotMap) -> Column:
-    return slot_map.slot(F.col("text_hash"), F.col("doc_id"))
+    return slot_map.slot(F.col("text_hash"), F.col("doc_id"), F.col("lot"))
 
 
 def _int_array(values: Iterable[int]) -> Column:

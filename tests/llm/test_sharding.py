@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from starsift.llm import queries
-from starsift.llm.sharding import SlotMaps, rebalance, shard_documents
-from tests.llm.corpora import ODD_ROWS, corpus, documents, prose
+from starsift.llm import lots, queries
+from starsift.llm.sharding import SlotMaps, rebalance, shard_documents, write_shards
+from tests.llm.corpora import ODD_ROWS, assert_keeps_columns, corpus, documents, prose, row
 from tests.support import in_order, physical_plan, rows_of
 
 VARIED = documents([prose(n, 5 + n % 60) for n in range(2000)])
@@ -45,6 +45,29 @@ def test_copies_stay_together_unless_they_would_unbalance_the_shards(spark, maps
     assert len(maps.load().scattered) == 1
 
 
+def test_a_crowd_of_identical_rows_is_shared_among_the_shards(spark, maps, monkeypatch):
+    monkeypatch.setattr(lots, "LOT_ROWS", 8)
+    rows = VARIED + [row(None, prose("crowd", 40))] * 1000
+    placed = shard_documents(corpus(spark, rows), maps, 8).collect()
+    assert len(placed) == len(rows)
+    assert_even_and_gapless(placed, 8)
+
+
+def test_shard_files_hold_every_row_where_it_was_placed(spark, maps, tmp_path_factory):
+    docs = corpus(spark, VARIED + ODD_ROWS + [row(7, prose("crowd", 90))] * 600)
+    written = spark.read.parquet(write_shards(docs, maps, 4, str(tmp_path_factory.mktemp("out"))))
+    assert rows_of(written.select("row.*")) == rows_of(docs)
+    assert_keeps_columns(written.select("row.*"), docs)
+    placed = shard_documents(docs, maps, 4).select("doc_id", "virtual_slot", "shard")
+    assert rows_of(written.select("row.doc_id", "virtual_slot", "shard")) == rows_of(placed)
+
+
+def test_an_empty_table_is_published_without_shard_folders(spark, maps, tmp_path_factory):
+    root = tmp_path_factory.mktemp("out")
+    assert write_shards(corpus(spark, []), maps, 4, str(root)) == str(root / "v000001")
+    assert not list(root.rglob("shard=*"))
+
+
 def test_one_more_shard_is_a_new_version_that_moves_little(spark, maps):
     docs = corpus(spark, VARIED)
     before = {each.doc_id: each for each in shard_documents(docs, maps, 8).collect()}
