@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.skew import Salting, salted_join
-from starsift.session import GrowingTable, checkpoint, materialize
+from starsift.session import GrowingTable, checkpoint, materialize, side_by_side
 
 # Links followed between two checkpoints.
 _HOPS_PER_PASS = 4
@@ -33,19 +33,23 @@ def category_closure(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every ``url`` that the seeds' ``url`` values reach, themselves included, with its ``depth``.
 
     Other columns of ``seeds`` name separate walks; without any, all seeds share one walk. The
-    depth is the fewest links from a seed of the walk. Each hop follows only the links of the URLs
-    that the last one found, and stores only those that are new.
+    depth is the fewest links from a seed of the walk. A pass follows up to three links from the
+    deepest URLs that the last one found, and stores only those that are new.
     """
-    links = materialize(edges.selectExpr("parent_url AS url", "child_url").distinct())
+    links, reached = side_by_side(
+        edges.sparkSession,
+        lambda: materialize(edges.selectExpr("parent_url AS url", "child_url").distinct()),
+        lambda: GrowingTable(seeds.distinct().withColumn("depth", F.lit(0))),
+    )
     hubs = Salting(links, "url")
-    reached = GrowingTable(seeds.distinct().withColumn("depth", F.lit(0)))
-    frontier = reached.read()
+    stride = _unmerged_stride(links, hubs)
+    frontier, deepest = reached.read(), 0
     while not frontier.isEmpty():
-        onward = hubs.join(links, frontier, ["child_url"]).withColumns(
-            {"url": F.col("child_url"), "depth": F.col("depth") + 1}
-        )
-        new = onward.join(reached.read(), seeds.columns, "left_anti")
-        frontier = reached.add(new.select(*frontier.columns).distinct())
+        onward = _follow(frontier, links, hubs, stride)
+        nearest = onward.groupBy(*seeds.columns).agg(F.min("depth").alias("depth"))
+        new = reached.add(nearest.join(reached.read(), seeds.columns, "left_anti"))
+        deepest += stride
+        frontier = new.where(f"depth = {deepest}")
     return reached.read()
 
 
@@ -116,6 +120,40 @@ def cycles(edges: DataFrame) -> DataFrame:
     return salted_join(members, groups, "pivot", ["url"]).drop("pivot")
 
 
+def _follow(frontier: DataFrame, links: DataFrame, hubs: Salting, stride: int) -> DataFrame:
+    """Every ``url`` on a path of up to ``stride`` links from the frontier, with its ``depth``."""
+    paths = frontier.selectExpr("*", "CAST(array() AS array<string>) AS _path")
+    for _ in range(stride):
+        # A path that has ended keeps its last URL as its key; nulls would all meet in one task.
+        paths = hubs.join(links, paths, ["child_url"], "right").selectExpr(
+            "* EXCEPT (url, child_url, _path)",
+            "coalesce(child_url, url) AS url",
+            "array_append(_path, child_url) AS _path",
+        )
+    return (
+        paths.selectExpr("* EXCEPT (url, _path)", "posexplode(_path) AS (_hop, url)")
+        .where("url IS NOT NULL")
+        .withColumn("depth", F.expr("depth + _hop + 1"))
+    )
+
+
+def _unmerged_stride(links: DataFrame, hubs: Salting) -> int:
+    """How many links, from 1 to 3, can be followed before paths to one URL must be merged.
+
+    A tree has no more paths of any length than it has links, but densely linked pages multiply
+    them. They are counted from the degrees at the two ends of each link, without building any.
+    """
+    above = links.groupBy(F.col("child_url").alias("url")).agg(F.count("*").alias("parents"))
+    below = links.groupBy(F.col("url").alias("child_url")).agg(F.count("*").alias("children"))
+    degrees = hubs.join(links, above, ["child_url"], "left")
+    degrees = Salting(links, "child_url").join(degrees, below, ["url"], "left")
+    paths_by_length = degrees.selectExpr(
+        "count(*)", "sum(double(children))", "sum(double(parents) * children)"
+    ).first()
+    totals = list(accumulate(paths or 0 for paths in paths_by_length))
+    return sum(total <= _MAX_STRIDE_COST * totals[0] for total in totals)
+
+
 def _spread_least(state: DataFrame, steps: DataFrame, hubs: Salting) -> DataFrame:
     """Send each ``value`` from ``node`` to ``target`` until every node holds the least it can get.
 

@@ -52,7 +52,8 @@ class Salting:
         """An inner or left join on the key, and on the columns ``also_on``.
 
         Each of a hot key's ``facts`` takes one salt, by the hash of the columns ``spread_by``, and
-        its ``lookup`` rows are repeated for every salt.
+        its ``lookup`` rows are repeated for every salt. So a right join also works, but may add
+        unmatched copies of a hot key's ``lookup`` rows.
         """
         on = [self._key, *also_on]
         if self._hot is None:

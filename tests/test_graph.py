@@ -42,6 +42,16 @@ def test_closure_gives_the_fewest_links_from_any_seed(spark, edges):
     assert rows_of(reached) == in_order(brute_force.depths_from(edges, seeds).items())
 
 
+@pytest.mark.parametrize(("pages", "stride"), [(2, 3), (6, 2), (20, 1)])
+def test_closure_takes_shorter_strides_among_densely_linked_pages(spark, pages, stride):
+    edges = [(f"p{a}", f"p{b}") for a in range(pages) for b in range(pages)]
+    edges += [("top", "p0"), ("p1", "x"), ("x", "y")]
+    links = frame(spark, "url string, child_url string", edges)
+    assert graph._unmerged_stride(links, skew.Salting(links, "url")) == stride
+    reached = graph.category_closure(frame(spark, EDGE, edges), frame(spark, SEED, [("top",)]))
+    assert rows_of(reached) == in_order(brute_force.depths_from(edges, ["top"]).items())
+
+
 def test_descendants(spark, edges):
     expected = [
         (url, below, distance)
