@@ -4,7 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 result is written as Parquet on shared storage and read again as the next stage's ``docs``, so a
 lost executor costs only a part of one stage.
 
-As a script it takes that folder and an output folder, where it publishes the packed pieces.
+As a script it takes that folder and an output folder, where it publishes the training sequences.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import mixing, packing, quality, queries, repeats, simhash
-from starsift.llm.corpus import read_corpus, settle, training_labels
+from starsift.llm.corpus import read_corpus, settle, settle_at, training_labels
 from starsift.llm.tokens import tokenizer_file
 from starsift.session import get_session
-from starsift.sources.folders import Snapshot
+from starsift.sources.folders import Folder, Versions
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,9 +82,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, output: str) -> str:
+    """Publish the padded sequences as the next version below ``output``; returns its folder.
+
+    Every stage's result is kept in ``output/_stages/<version>/<stage>``. After a failure, the next
+    call therefore goes on behind the last finished stage, so it must be given the same tables.
+    """
+    versions = Versions(spark, output)
+    finished = Folder(spark, f"{output}/_stages/{versions.latest() + 1}")
+    docs = read_corpus(spark, data_dir)
+    for name, stage in STAGES:
+        finished.publish(name, lambda draft: settle_at(stage(spark, docs, data_dir), draft))
+        docs = spark.read.parquet((finished / name).path)
+    sequences = packing.build_sequences(docs, queries.SEQUENCE_TOKENS, queries.SEPARATOR_ID)
+    return versions.publish(sequences.write.parquet)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir")
     parser.add_argument("output")
-    args, session = parser.parse_args(), get_session("corpus-pipeline")
-    print(Snapshot(session, args.output).replace(run(session, args.data_dir)))
+    args = parser.parse_args()
+    print(publish(get_session("corpus-pipeline"), args.data_dir, args.output))

@@ -53,3 +53,9 @@ def settle(df: DataFrame) -> DataFrame:
     """
     with settings(df.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(df)
+
+
+def settle_at(df: DataFrame, path: str) -> None:
+    """Like ``settle``, but into a new folder that outlasts the application."""
+    with settings(df.sparkSession, _FREE_SHUFFLE_FILES):
+        df.write.parquet(path)
