@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.corpus import settle
+from starsift.operators.skew import Salting, salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,11 +15,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until every component is a star (Kiveris and others,
     2014). That takes few passes even for long chains and never adds links. Neighbourhoods are only
-    ever reduced to their minimum, so none has to fit into a task.
+    ever reduced to their minimum, and those of hubs are salted, so no task gets a large one whole.
     """
     links = settle(links.distinct())
     while not _all_stars(links):
-        links = settle(_small_star(_large_star(links)))
+        # A large-star step gives no node more lesser neighbours, so hubs are counted before it.
+        links = settle(_small_star(_large_star(links), Salting(links, "high")))
     roots = links.selectExpr("low AS node", "low AS root").distinct()
     return links.selectExpr("high AS node", "low AS root").unionByName(roots)
 
@@ -37,14 +39,14 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand the greater neighbours of each node over to its least neighbour."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    moved = links.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
-    return moved.distinct()
+    moved = salted_join(links, least, "low", ["high"], "left")
+    return moved.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: Salting) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = links.join(least, "high")
+    moved = hubs.join(links, least, ["low"])
     return moved.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 

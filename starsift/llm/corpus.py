@@ -36,6 +36,18 @@ def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(row_key(*more).alias("key"), F.struct("*").alias("row"))
 
 
+def distinct_rows(docs: DataFrame, *more: str) -> DataFrame:
+    """One of the ``keyed_rows`` for each key, with its number of ``copies``.
+
+    Each task collapses its own copies first, so a crowd of identical rows never meets in one. If
+    no id repeats, only the ids are shuffled.
+    """
+    keyed = keyed_rows(docs, *more)
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return keyed.withColumn("copies", F.lit(1).cast("long"))
+    return keyed.groupBy("key").agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+
+
 def held_out() -> Column:
     """Whether a document is in the quarter that no model learns from; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

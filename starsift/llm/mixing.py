@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.corpus import keyed_rows, row_key, settle
+from starsift.llm.corpus import distinct_rows, row_key, settle
 from starsift.llm.lots import has_crowd, in_lots
 from starsift.llm.prefix_sums import band_bits, hash_band, with_prefix_sum, with_rank
 
@@ -87,7 +87,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     sized = _with_targets(docs, recipe)
     served = _fair_queue(sized, recipe).where("served").select("key", "position")
-    rows = keyed_rows(docs, "source").dropDuplicates(["key"])
+    rows = distinct_rows(docs, "source")
     if has_crowd(sized.rows):
         # With both sides stored, Spark splits the copies of a very frequent row among tasks.
         rows, served = settle(rows), settle(served)
@@ -96,7 +96,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Sized:
-    """Rows without their texts, each with its source's size and target."""
+    """Rows without their texts, each with a random ``draw`` and its source's size and target."""
 
     rows: DataFrame
     count: int
@@ -124,8 +124,20 @@ def _with_targets(docs: DataFrame, recipe: Recipe) -> _Sized:
     )
     rows = in_lots(sizes.select("key.doc_id", "*")).drop("doc_id")
     # Inside a struct, a null source joins like any other value.
-    queued = rows.withColumn("queue", F.struct("key.source")).join(targets, "queue")
-    return _Sized(queued, count or 0, budget)
+    rows = rows.withColumn("queue", F.struct("key.source"))
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "key", "lot"))
+    return _Sized(_join_by_stretch(drawn, targets, count or 0), count or 0, budget)
+
+
+def _join_by_stretch(drawn: DataFrame, targets: DataFrame, count: int) -> DataFrame:
+    """Hand the targets to each stretch of a queue, and only from there to its rows.
+
+    With too many sources to broadcast, a join by source would put a hot one into a single task.
+    """
+    stretch = ["queue", "stretch"]
+    rows = drawn.withColumn("stretch", hash_band("draw", count))
+    stretches = settle(rows.select(*stretch).distinct().join(targets, "queue"))
+    return rows.join(stretches, stretch)
 
 
 def _water_level(sources: DataFrame, supply: Column, budget: float) -> float:
@@ -148,12 +160,10 @@ def _queues() -> Column:
 
 def _fair_queue(sized: _Sized, recipe: Recipe) -> DataFrame:
     """Per document and epoch: its ``position`` in words, and whether it is ``served``."""
-    draw = F.xxhash64(F.lit(recipe.seed), "key", "lot")
-    shuffled = sized.rows.where(_queues()).withColumn("draw", draw).drop("lot")
-    band = hash_band("draw", sized.count)
+    shuffled, band = sized.rows.where(_queues()).drop("lot"), F.col("stretch")
     lined_up = with_prefix_sum(shuffled, "ahead", F.col("size"), ["queue"], band, ["draw", "key"])
     entries = (
-        settle(lined_up.drop("draw"))
+        settle(lined_up.drop("draw", "stretch"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
         .withColumn("finish", F.expr("(epoch * source_size + ahead + size) / target"))
     )

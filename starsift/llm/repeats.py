@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starsift.functions.barrier import compute_once
 from starsift.llm.batches import Batches, flat_bytes, whole_groups
 from starsift.llm.bwt import repeated_starts
-from starsift.llm.corpus import keyed_rows, row_key, settle, utf8
+from starsift.llm.corpus import distinct_rows, keyed_rows, settle, utf8
 from starsift.llm.segments import cut_segments
 from starsift.session import shuffle_width
 
@@ -74,8 +74,10 @@ def _with_spans(docs: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     anchor_sizes = sorted({max(1, min_bytes // 5), min_bytes - min_bytes // 12, min_bytes})
-    texts = docs.select(row_key().alias("key"), F.lit(1).alias("copies"), utf8().alias("text"))
+    distinct = distinct_rows(docs.select("doc_id", "text"))
+    texts = distinct.select("key", "copies", utf8("row.text").alias("text"))
     spans = _repeated_spans(texts, min_bytes, anchor_sizes, block_bytes)
+    # With both sides stored, Spark splits a crowd of identical rows among tasks.
     marked = keyed_rows(docs).join(settle(spans), "key", "left")
     return marked.select(
         "row",
@@ -87,7 +89,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
 def _repeated_spans(
     texts: DataFrame, window: int, anchor_sizes: Sequence[int], block_bytes: int
 ) -> DataFrame:
-    """The ``key`` and maximal repeated ``spans`` of texts that each occur ``copies`` times."""
+    """The ``key`` and maximal repeated ``spans`` of distinct texts with their ``copies``."""
     segments = settle(cut_segments(texts, window, anchor_sizes[0]))
     anchors = segments.groupBy("anchor").agg(
         F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("sightings"),
@@ -122,7 +124,7 @@ def _fetch_distinct(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         excerpt = F.substring("text", order["start"] + 1, order["size"])
         return order.withField("text", excerpt).dropFields("start", "size")
 
-    sources = texts.select("key", "text").join(wanted, "key").dropDuplicates(["key"])
+    sources = texts.select("key", "text").join(wanted, "key")
     return sources.select(F.inline(F.transform("orders", fetch)))
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from starsift.llm.batches import Batches, group_starts, whole_groups
 from starsift.llm.bit_slices import BITS, close_pairs
 from starsift.llm.components import connected_components, unite
-from starsift.llm.corpus import keyed_rows, row_key, settle, utf8
+from starsift.llm.corpus import distinct_rows, row_key, settle, utf8
+from starsift.operators.skew import Salting, salted_join
 
 MAX_BUCKET = 4096
 
@@ -75,7 +76,7 @@ def drop_near_duplicates(
     rows = settle(docs.select(row_key().alias("key"), fingerprint))
     precedence = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
     kept = _leaders(rows, precedence, radius, max_bucket).where("leads").select("leader.key")
-    return keyed_rows(docs).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return distinct_rows(docs).join(settle(kept), "key", "left_semi").select("row.*")
 
 
 def linked_fingerprints(
@@ -108,7 +109,8 @@ def _leaders(rows: DataFrame, name: Column, radius: int, max_bucket: int) -> Dat
     linked = linked_fingerprints(distinct, radius, max_bucket)
     firsts = linked.join(distinct, "fingerprint").groupBy("root").agg(F.min("first").alias("least"))
     leader = F.coalesce("least", "first")
-    return distinct.join(linked.join(firsts, "root"), "fingerprint", "left").select(
+    led = salted_join(linked, firsts, "root", ["fingerprint"])
+    return distinct.join(led, "fingerprint", "left").select(
         "fingerprint", leader.alias("leader"), leader.eqNullSafe(F.col("first")).alias("leads")
     )
 
@@ -126,8 +128,9 @@ def _buckets(fingerprints: DataFrame, radius: int, max_bucket: int) -> DataFrame
         finer = F.create_map(*map(F.lit, cuts)).cast("map<long, array<long>>")[F.col("mask")]
         members = crowded.withColumn("mask", F.explode(finer))
         members = members.withColumn("bucket", F.expr("fingerprint & mask"))
-        sizes = members.groupBy("mask", "bucket").count().where("count > 1")
-        shared = settle(members.join(sizes, ["mask", "bucket"]))
+        sizes = settle(members.groupBy("mask", "bucket").count().where("count > 1"))
+        salting = Salting(sizes, "bucket", weight="count")
+        shared = settle(salting.join(members, sizes, ["fingerprint"], also_on=["mask"]))
         finished.append(shared.where(F.col("count") <= max_bucket).drop("count"))
         crowded = shared.where(F.col("count") > max_bucket).select("fingerprint", "mask")
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
