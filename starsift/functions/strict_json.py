@@ -43,6 +43,9 @@ OVERSIZED = "beyond the JSON parser's limits of depth or length"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
+# All that lies before the next number with a fraction or exponent, and that number.
+_NEXT_DECIMAL = rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]++)'
+
 
 def extract(df: DataFrame, source: str, fields: Mapping[str, Column]) -> DataFrame:
     """Parse the column ``source`` and add ``fields``, built from the functions of this module.
@@ -115,9 +118,11 @@ def string(key: str) -> Column:
 def text(key: str) -> Column:
     """The string under a top-level ``key``, or the compact JSON text of any other value.
 
-    A variant sorts keys and normalises numbers, so the rare other values come from the text.
+    A variant sorts keys and normalises numbers, so the rare other values come from the text, with
+    their numbers spelled as they are there.
     """
-    return F.coalesce(string(key), F.when(has_key(key), F.expr(_from_text(key))))
+    other = _unquote_decimals(_from_text(key, _quote_decimals(_TEXT)))
+    return F.coalesce(string(key), F.when(has_key(key), F.expr(other)))
 
 
 def ascii_text(path: str) -> Column:
@@ -133,11 +138,12 @@ def objects(path: str, fields: str = "") -> Column:
 def object_texts(key: str) -> Column:
     """Per item of the array under a top-level ``key``: its JSON text, or null if it is no object.
 
-    A variant sorts keys, so the items are cut from the text.
+    A variant sorts keys, so the items are cut from the text. Numbers keep their spelling.
     """
+    texts = _from_text(key, _quote_decimals(_TEXT), "array<string>")
     return F.expr(
-        f"zip_with({_get(key, 'array<struct<>>')}, {_from_text(key, as_type='array<string>')}, "
-        "(item, json) -> IF(item IS NULL, NULL, json))"
+        f"zip_with({_get(key, 'array<struct<>>')}, {texts}, "
+        f"(item, json) -> IF(item IS NULL, NULL, {_unquote_decimals('json')}))"
     )
 
 
@@ -163,3 +169,12 @@ def _type(path: str) -> str:
 
 def _from_text(key: str, source: str = _TEXT, as_type: str = "string") -> str:
     return f"from_json({source}, '`{key}` {as_type}').`{key}`"
+
+
+def _quote_decimals(json: str) -> str:
+    """Turn decimals into sealed strings, as ``from_json`` would pass them through a double."""
+    return f"""regexp_replace({json}, r'{_NEXT_DECIMAL}', '$1"{_SEAL}<$2>{_SEAL}"')"""
+
+
+def _unquote_decimals(json: str) -> str:
+    return f"""regexp_replace({json}, '"?{_SEAL}<|>{_SEAL}"?', '')"""
