@@ -26,7 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Texts without words rank last, and repeated rows stay or go together. Without labels all stay.
     """
-    return quality.grade_documents(docs, training_labels(spark, sf_dir)).accepted(docs)
+    return quality.grade_documents(docs, training_labels(spark, sf_dir)).without_rejected(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

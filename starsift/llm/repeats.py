@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.barrier import compute_once
-from starsift.llm.batches import Batches, flat_bytes, whole_groups
+from starsift.llm.batches import Batches, flat_bytes, group_starts, whole_groups
 from starsift.llm.bwt import repeated_starts
 from starsift.llm.corpus import distinct_rows, keyed_rows, settle, utf8
 from starsift.llm.segments import cut_segments
@@ -134,11 +134,7 @@ def _search(excerpts: DataFrame, window: int, block_bytes: int) -> DataFrame:
 
     def search(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, ["anchor"], rows_per_block):
-            data, bounds = flat_bytes(block["text"])
-            repeated = repeated_starts(data, bounds, window)
-            # A suffix of a segment with several copies stands for as many equal suffixes.
-            for row in np.flatnonzero(block["copies"].to_numpy() > 1):
-                repeated[bounds[row] : bounds[row + 1] - window + 1] = True
+            repeated, bounds = _repeated_windows(block, window)
             edges = np.union1d(np.flatnonzero(repeated[1:] != repeated[:-1]) + 1, bounds)
             runs = np.flatnonzero(repeated[edges[:-1]])
             row = np.searchsorted(bounds, edges[runs], "right") - 1
@@ -155,6 +151,24 @@ def _search(excerpts: DataFrame, window: int, block_bytes: int) -> DataFrame:
     return together.sortWithinPartitions("anchor").mapInArrow(search, schema)
 
 
+def _repeated_windows(block: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of a block, whether a repeated window starts there; and the segments' bounds.
+
+    A suffix of a segment with several copies stands for as many equal suffixes. So an anchor that
+    has only such segments leaves nothing to search for.
+    """
+    data, bounds = flat_bytes(block["text"])
+    copied, anchor = block["copies"].to_numpy() > 1, group_starts(block["anchor"].to_numpy())
+    undecided = np.isin(anchor, anchor[~copied])
+    repeated = np.zeros(len(data), bool)
+    if undecided.any():
+        searched = flat_bytes(block["text"].filter(undecided))
+        repeated[np.repeat(undecided, np.diff(bounds))] = repeated_starts(*searched, window)
+    for row in np.flatnonzero(copied):
+        repeated[bounds[row] : bounds[row + 1] - window + 1] = True
+    return repeated, bounds
+
+
 def _merged(stretches: Column) -> Column:
     """Join sorted stretches that touch. None lies within another, as their windows are distinct."""
 

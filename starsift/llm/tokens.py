@@ -9,13 +9,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starsift.llm.batches import binary_column, bounds_of, flat_bytes
 from starsift.llm.corpus import utf8
+from starsift.llm.word_memory import WordMemory
 
 BLOCK_BYTES = 2 << 20
 
@@ -86,8 +86,7 @@ class ByteLevelEncoder(Encoder):
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._opens_word = ~np.isin(np.arange(256), list(_WHITE_SPACE_LEADS))
-        self._words = pa.array([], pa.binary())
-        self._word_ids = pa.array([], _IDS)
+        self._memory = WordMemory()
 
     @staticmethod
     def suits(definition: str) -> bool:
@@ -122,12 +121,9 @@ class ByteLevelEncoder(Encoder):
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. A full memory forgets its newer, and thus rarer, half."""
-        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
-            half = len(self._words) // 2
-            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        matches = pc.index_in(self._words, value_set=words)
-        place = np.full(len(words), -1)
-        place[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        if self._memory.nbytes > _REMEMBERED_BYTES:
+            self._memory.forget_newer_half()
+        place = self._memory.find(words)
 
         data, bounds = flat_bytes(words)
         spaced = (data[bounds[:-1]] == ord(" ")) & (np.diff(bounds) > 1)
@@ -135,14 +131,8 @@ class ByteLevelEncoder(Encoder):
         joinable, lone = (np.flatnonzero((place < 0) & kind) for kind in (spaced, ~spaced))
         new_ids = [self._ids_of_runs(words.take(joinable)), self._id_lists(words.take(lone))]
         unseen = np.concatenate([joinable, lone])
-        place[unseen] = len(self._words) + np.arange(len(unseen))
-        self._words, self._word_ids = (
-            pa.concat_arrays([self._words, words.take(unseen)]),
-            pa.concat_arrays([self._word_ids, *new_ids]),
-        )
-        # Arrow would otherwise hold on to the room of the copies that were just replaced.
-        pa.default_memory_pool().release_unused()
-        return self._word_ids.take(place)
+        place[unseen] = self._memory.add(words.take(unseen), pa.concat_arrays(new_ids))
+        return self._memory.ids(place)
 
     def _ids_of_runs(self, words: pa.Array) -> pa.ListArray:
         """Encode words that each start with their space many to a string, which halves the cost."""

@@ -66,6 +66,15 @@ def test_unlabelled_junk_is_rejected_without_a_shuffle(spark):
     assert_keeps_columns(accepted, docs)
 
 
+def test_graded_rows_are_filtered_without_scoring_them_again(spark):
+    docs = corpus(spark, GOOD + BAD + ODD_ROWS + [row(1, junk(1)), row(None, junk(2))])
+    grading = grade_documents(docs, frame(spark, LABELS, KNOWN))
+    kept = grading.without_rejected(docs)
+    assert "EvalPython" not in physical_plan(kept)
+    assert rows_of(kept) == rows_of(grading.accepted(docs))
+    assert_keeps_columns(kept, docs)
+
+
 @pytest.mark.parametrize("share", [0, 0.5, 1])
 def test_a_given_share_of_all_rows_is_rejected(spark, share):
     grading = grade_documents(corpus(spark, GOOD + BAD), frame(spark, LABELS, KNOWN), share)

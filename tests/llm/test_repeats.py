@@ -5,11 +5,12 @@ import random
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.llm import bwt, queries
+from starsift.llm import bwt, queries, repeats
 from starsift.llm.repeats import find_repeats, remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, assert_keeps_columns, corpus, documents, prose
@@ -93,3 +94,17 @@ def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
         size, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
         expected.append((doc["doc_id"], size, size - len(kept), len(spans), digest))
     assert rows_of(queries.repeated_substrings(spark, sample_dir)) == sorted(expected)
+
+
+def test_anchors_whose_segments_all_have_copies_need_no_search(monkeypatch):
+    searched, search = [], repeats.repeated_starts
+
+    def note(data, bounds, length):
+        searched.append(bytes(data))
+        return search(data, bounds, length)
+
+    monkeypatch.setattr(repeats, "repeated_starts", note)
+    segments = {"anchor": [1, 2, 2], "copies": [2, 3, 1], "text": [b"wxyz", b"abcd", b"bcde"]}
+    repeated, _ = repeats._repeated_windows(pa.record_batch(segments), 3)
+    assert repeated.nonzero()[0].tolist() == [0, 1, 4, 5, 8]
+    assert searched == [b"abcdbcde"]
