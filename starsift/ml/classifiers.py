@@ -39,8 +39,14 @@ Metric = Literal["auc", "accuracy"]
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
-# Tasks grow only once there are this many. It is a constant because forests draw per partition.
-_SMALL_TASKS = 32
+# Tasks grow once there are this many. Each one receives, fills and ships the statistics of every
+# open node of a forest, however few rows it has, so cores are better used by fits side by side.
+# It is a constant because forests draw per partition.
+_SMALL_TASKS = 5
+
+# Each running fit caches its own copy of the rows.
+_CACHED_ROWS_PER_SLOT = 700_000
+_MAX_FITS_AT_ONCE = 8
 
 
 class UntrainableError(ValueError):
@@ -150,8 +156,9 @@ def training_set(
     classes, total = sorted(sizes), sum(sizes.values())
     small_tasks = min(total / _MIN_ROWS_PER_TASK, _SMALL_TASKS)
     tasks = math.ceil(max(1, small_tasks, total / _MAX_ROWS_PER_TASK))
-    # Each running fit caches its own copy of the rows, so few run at once if one fills the cluster.
-    fits_at_once = 2 if tasks > task_slots(rows.sparkSession) else 8
+    slots = task_slots(rows.sparkSession)
+    fits_in_memory = slots * _CACHED_ROWS_PER_SLOT // max(total, 1)
+    fits_at_once = min(max(2, slots // tasks + 1, fits_in_memory), _MAX_FITS_AT_ONCE)
     laid_out = rows.repartition(tasks, key).sortWithinPartitions(key)
     hashed = PipelineModel([_tokenizer(), *map(_hasher, widths)]).transform(laid_out)
     vectors = hashed.selectExpr(

@@ -77,6 +77,14 @@ def test_a_forest_over_several_partitions_is_the_same_on_any_cluster(spark, monk
     assert scores(1) == scores(3)
 
 
+@pytest.mark.parametrize(("most_rows", "tasks"), [(100, 5), (25, 8)])
+def test_training_tasks_grow_before_they_multiply(spark, monkeypatch, most_rows, tasks):
+    monkeypatch.setattr(classifiers, "_MIN_ROWS_PER_TASK", 2)
+    monkeypatch.setattr(classifiers, "_MAX_ROWS_PER_TASK", most_rows)
+    with classifiers.training_set(labelled(spark, planted()), [10]) as train:
+        assert train._vectors.rdd.getNumPartitions() == tasks
+
+
 @pytest.mark.parametrize(("count", "problem"), [(0, "are missing"), (9, "all have the label 1")])
 def test_training_needs_two_classes(spark, count, problem):
     with pytest.raises(UntrainableError, match=problem):
