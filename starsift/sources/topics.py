@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
@@ -27,6 +27,7 @@ ANY_FILE_AGE = "365000d"
 REPLAY_BATCHES = 3
 
 _SEGMENT_BYTES = 256 << 20
+_FILE_BYTES = 16 << 20
 
 # Kafka limits batches by count, so bytes are converted with this size of a message.
 _KAFKA_MESSAGE_BYTES = 1 << 10
@@ -112,44 +113,74 @@ def payload_bytes() -> Column:
 def ordered_topic(messages: DataFrame, path: str, batch_bytes: int) -> FileTopic:
     """Copy messages to a topic that streams them by offset, within ``batch_bytes`` of payload.
 
-    The cuts depend on the messages alone. A batch is one segment file, or several where the limit
-    is above 256 MiB, and only a segment of a single message can exceed its part of the limit.
+    The cuts depend on the messages alone. A batch is one segment, or several where the limit is
+    above 256 MiB, and only a segment of a single message can exceed its part of the limit. Segments
+    are stored in files of about 16 MiB of payload, and each file is written by a task of its own.
     """
     if batch_bytes < 1:
         raise ValueError("batch_bytes must be positive")
-    spark, files = messages.sparkSession, math.ceil(batch_bytes / _SEGMENT_BYTES)
+    spark, segments_per_batch = messages.sparkSession, math.ceil(batch_bytes / _SEGMENT_BYTES)
+    starts, files_per_segment = _file_starts(messages, batch_bytes // segments_per_batch)
+    files = segments_per_batch * files_per_segment
 
     def write(draft: str) -> None:
-        segmented = _with_segment(messages, batch_bytes // files)
-        dealt = segmented.repartition(shuffle_width(messages), "segment")
-        writer = dealt.sortWithinPartitions("segment", "msg_offset").write
-        writer.option("maxRecordsPerFile", 0).partitionBy("segment").parquet(draft)
+        numbered = messages.withColumn("file", _file_number(starts))
+        dealt = numbered.repartitionById(len(starts), "file")
+        named = dealt.withColumn("file", F.lpad(F.col("file").cast("string"), 10, "0"))
+        writer = named.sortWithinPartitions("file", "msg_offset").write
+        writer.option("maxRecordsPerFile", 0).partitionBy("file").parquet(draft)
         # A file stream takes the oldest files first, so file times must follow the offsets.
-        segments = Folder(spark, draft).children()
-        times = enumerate(segments, start=int(time.time()) - len(segments))
-        for_each(lambda second, segment: segment.children()[0].set_modified(1000 * second), times)
+        folders = Folder(spark, draft).children()
+        times = enumerate(folders, start=int(time.time()) - len(folders))
+        for_each(lambda second, folder: folder.children()[0].set_modified(1000 * second), times)
 
     Folder(spark, path).publish("segments", write)
     return FileTopic(spark, path, messages.schema.toNullable().toDDL(), files_per_batch=files)
 
 
-def _with_segment(messages: DataFrame, limit: int) -> DataFrame:
-    """Add ``segment``, a name that sorts like the offsets, for at most ``limit`` bytes of payload.
+def _file_starts(messages: DataFrame, limit: int) -> tuple[list[int], int]:
+    """The first offset of each file, and how many files make a segment of at most ``limit`` bytes.
+
+    A stream counts files, so every segment but the last needs the same number of them. If huge
+    messages rule that out, each segment is one file.
+    """
+    files = math.ceil(limit / _FILE_BYTES)
+    places = _places(messages, limit, files).fillna({"msg_offset": 0})
+    firsts = places.groupBy("segment", "file").agg(F.min("msg_offset").alias("first"))
+    per_segment = firsts.groupBy("segment").agg(F.sort_array(F.collect_list("first")))
+    segments = [starts for _, starts in sorted(per_segment.collect())] or [[0]]
+    if any(len(starts) < files for starts in segments[:-1]):
+        files = 1
+    return [start for starts in segments for start in starts[:files]], files
+
+
+def _file_number(starts: Sequence[int]) -> Column:
+    """The number of the last of the sorted ``starts`` that an offset reaches, by bisection."""
+    table = f"array({', '.join(f'{start}L' for start in starts)})"
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(starts).bit_length())))
+    reached = f"get({table}, low + step) <= coalesce(msg_offset, 0)"
+    return F.expr(f"aggregate(array({steps}), 0, (low, step) -> IF({reached}, low + step, low))")
+
+
+def _places(messages: DataFrame, limit: int, files: int) -> DataFrame:
+    """Per ``msg_offset``: its ``segment`` of at most ``limit`` bytes, and its ``file`` in that.
 
     A message of over a quarter of the limit stands alone. The runs between such messages are cut
     by their running total, in steps that leave room for the message that crosses a step.
     """
-    sized = messages.withColumn("size", payload_bytes())
+    sized = messages.select("msg_offset", payload_bytes().alias("size"))
     sized = sized.withColumn("large", F.expr(f"int(size > {limit // 4})"))
     any_large, crossing = sized.selectExpr("max(large)", "max(size * (1 - large))").first()
     if any_large:
         counted = with_running_total(sized, "large", "msg_offset")
         sized = counted.withColumn("run", F.expr("2 * before + large")).drop("before", "total")
     runs = ["run"] if any_large else []
-    step = F.expr(f"before DIV {limit - (crossing or 0) + 1}")
-    name = F.concat_ws("-", *(F.format_string("%019d", part) for part in [*runs, step]))
-    summed = with_running_total(sized, "size", "msg_offset", runs)
-    return summed.select(*messages.columns, name.alias("segment"))
+    step = limit - (crossing or 0) + 1
+    return with_running_total(sized, "size", "msg_offset", runs).select(
+        "msg_offset",
+        F.struct(*runs, F.expr(f"before DIV {step} AS step")).alias("segment"),
+        F.expr(f"before % {step} * {files} DIV {step} AS file"),
+    )
 
 
 @dataclass(frozen=True)
