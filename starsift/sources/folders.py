@@ -53,6 +53,11 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._handle)
 
+    def mounted_path(self) -> str | None:
+        """The absolute path by which the operating system knows this folder, if it does."""
+        location = self._fs.makeQualified(self._handle).toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
     def names(self) -> list[str]:
         """The sorted entries, without those that Spark's readers treat as hidden."""
         if not self.exists():

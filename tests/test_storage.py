@@ -10,11 +10,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starsift.session import checkpoint_root, scratch_folder, settings
 from starsift.sources import search_index, text_files
 from starsift.sources.folders import Folder, Snapshot
+from starsift.sources.mounted_parts import write_parts
 from starsift.sources.running_table import RunningTable
 from starsift.sources.search_index import BulkIndex, FileIndex, index_actions
 from starsift.sources.text_files import TextFiles, read_lines, write_lines
@@ -86,6 +88,31 @@ def test_any_line_in_a_file_of_any_name_is_read_back_unchanged(
     assert rows_of(read_lines(spark, f"{tmp_path}/out")) == in_order(rows)
 
 
+def test_mounted_parts_are_laid_out_like_those_of_spark(spark, tmp_path):
+    names = [f"a{chr(code)}" for code in range(1, 128)] + ["é", "", None]
+    rows = [(name, n, line) for name in names for n, line in enumerate(["é", None, "", "z"])]
+    lines = frame(spark, "product_lists", rows).withColumn("day", F.expr("line_no DIV 9 - 7"))
+    by = ["day", "file_name"]
+    ordered = lines.coalesce(1).sortWithinPartitions(*by, "line_no")
+    ordered.drop("line_no").write.partitionBy(*by).text(f"{tmp_path}/spark")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        write_parts(ordered, f"{tmp_path}/direct", by)
+
+    def contents(root):
+        return {part.parent.relative_to(root): part.read_bytes() for part in root.rglob("part-*")}
+
+    assert len(contents(tmp_path / "direct")) == len(names) - 1
+    assert contents(tmp_path / "direct") == contents(tmp_path / "spark")
+
+
+def test_lists_are_not_written_over_an_existing_folder(spark, tmp_path):
+    lines = frame(spark, "product_lists", [("a.txt", 1, "x")])
+    write_lines(lines, f"file://{tmp_path}/a b%41/out", ["line_no"], ["file_name"])
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_lines(lines, f"{tmp_path}/a b%41/out", ["line_no"], ["file_name"])
+    assert rows_of(read_lines(spark, f"{tmp_path}/a b%41/out")) == [("a.txt", 1, "x")]
+
+
 def test_plain_files_are_numbered_without_decoding_or_shuffling_a_line(spark, tmp_path):
     (tmp_path / "a.txt").write_text("\x1bhex::41\n")
     lines = read_lines(spark, str(tmp_path))
