@@ -3,7 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
+from starsift.schemas import TABLES
 from starsift.sources import topics
+from starsift.streaming.chunker import Chunker
 from starsift.streaming.runner import start
 from tests.support import data_files, frame, message_rows, rows_of
 
@@ -29,3 +31,15 @@ def test_tasks_share_the_writing_of_a_batch(spark, tmp_path, monkeypatch, huge,
     files = data_files(tmp_path / "split" / "topic")
     assert max(pq.read_metadata(file).num_rows for file in files) == most_rows
     assert len({file.name.split("-")[1] for file in files}) == len(files)
+
+
+def test_chunks_run_across_the_files_of_a_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "_FILE_BYTES", 20)
+    messages = frame(spark, "raw_messages", message_rows(["{}"] * 60))
+    log = topics.FileTopic(spark, f"{tmp_path}/log", TABLES["pair_messages"])
+    log.publish(messages, "all")
+    chunker = Chunker(spark, f"{tmp_path}/chunks", size=25)
+    chunker.start(log.in_ordered_batches(f"{tmp_path}/topic")).awaitTermination()
+    released = chunker.released().select("msg_offset", "chunk_id")
+    assert rows_of(released) == [(3 * n, n // 25) for n in range(50)]
+    assert len(data_files(tmp_path / "topic")) == 9
