@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from starsift.session import checkpoint_root, scratch_folder, settings
+from starsift.session import checkpoint_root, scratch_folder, settings, task_slots
 from starsift.sources import search_index, text_files
 from starsift.sources.folders import Folder, Snapshot
 from starsift.sources.mounted_parts import write_parts
@@ -64,6 +64,15 @@ def test_plain_files_are_numbered_across_input_splits(spark, tmp_path):
         )
 
 
+def test_tiny_files_are_read_many_to_a_task(spark, tmp_path):
+    slots = task_slots(spark)
+    for n in range(100 * slots):
+        (tmp_path / f"{n}.txt").write_text("x\n")
+    lines = read_lines(spark, str(tmp_path))
+    assert len(lines.inputFiles()) <= slots + 1
+    assert rows_of(lines) == in_order((f"{n}.txt", 1, "x") for n in range(100 * slots))
+
+
 def test_a_list_written_by_many_tasks_keeps_its_order(spark, tmp_path):
     names = ["huge.txt"] * 400 + ["_a=b:c%20+*.txt", "007"]
     rows = [(name, -n, f"line {n}") for n, name in enumerate(names)]
