@@ -378,3 +378,13 @@ def test_running_idf_equals_one_batch_fit(spark, tmp_path):
     at_once = features.fit_idf(clean_messages(frame(spark, "raw_messages", MESSAGES)))
     running = filled_view(spark, tmp_path, views.RunningIdf).read()
     assert_same_rows(rows_of(running), rows_of(at_once.where("doc_freq > 0")))
+
+
+def test_a_backlog_batch_comes_from_several_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starsift.sources.topics._FILE_BYTES", 20)
+    monkeypatch.setattr("starsift.jobs.backlog.scratch_folder", lambda *_: f"{tmp_path}/scratch")
+    source, backlog = FileTopic(spark, f"{tmp_path}/raw"), Backlog(spark, f"{tmp_path}/job")
+    source.publish(frame(spark, "raw_messages", message_rows(["{}"] * 40)), "all")
+    backlog.drain(source, 41)
+    assert rows_of(backlog.receipts()) == [(3 * n, n // 20, 2, "forwarded") for n in range(40)]
+    assert len(list((tmp_path / "scratch" / "waiting").rglob("part-*"))) == 6
