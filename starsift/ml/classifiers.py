@@ -19,16 +19,13 @@ from typing import Any, Literal, NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import (
-    BinaryClassificationEvaluator,
-    Evaluator,
-    MulticlassClassificationEvaluator,
-)
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, IndexToString, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.evaluation import roc_area
 from starsift.operators.features import MIN_DOC_FREQ, NUM_FEATURES
 from starsift.operators.sampling import SEED
 from starsift.session import cached, in_parallel, task_slots
@@ -216,7 +213,7 @@ class TrainingSet:
                 return None
             model = PipelineModel(self._fit(family, candidate, f"{fold_of} != {fold}")[-2:])
             scored = model.transform(self._vectors.where(f"{fold_of} = {fold}"))
-            return _evaluator(metric).evaluate(scored)
+            return _measure(scored, metric)
 
         candidates = family.candidates()
         spark, trials = self._vectors.sparkSession, product(candidates, folds)
@@ -273,11 +270,8 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
 def area_and_accuracy(model: PipelineModel, df: DataFrame) -> tuple[float | None, float | None]:
     """The exact ROC area and the accuracy on labelled rows; ``None`` where one is undefined."""
     with cached(score(model, df).select("label", "probability", "prediction")) as scored:
-        both_classes, accuracy = scored.selectExpr(
-            "min(label) < max(label)", "avg(int(label = prediction))"
-        ).first()
-        evaluator = _evaluator("auc").setRawPredictionCol("probability")
-        return evaluator.evaluate(scored) if both_classes else None, accuracy
+        (accuracy,) = scored.selectExpr("avg(int(label = prediction))").first()
+        return roc_area(scored, F.col("probability")), accuracy
 
 
 def preview_predictions(
@@ -304,7 +298,7 @@ def _idf(width: int) -> IDF:
     return IDF(inputCol=f"tf_{width}", outputCol="features", minDocFreq=MIN_DOC_FREQ)
 
 
-def _evaluator(metric: Metric) -> Evaluator:
+def _measure(scored: DataFrame, metric: Metric) -> float | None:
     if metric == "auc":
-        return BinaryClassificationEvaluator(numBins=0)
-    return MulticlassClassificationEvaluator(metricName="accuracy")
+        return roc_area(scored, vector_to_array("rawPrediction")[1])
+    return MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.numbering import with_running_total
@@ -50,6 +50,30 @@ def evaluate_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def roc_area(scored: DataFrame, score: Column) -> float | None:
+    """The exact ROC area of a ``score`` of any scale; ``None`` unless ``label`` is both 0 and 1.
+
+    Equal scores are counted first, and the distinct ones are cut into ranges of similar size. Pairs
+    within a range are counted by its task, and pairs across ranges from one row of totals each.
+    """
+    below = "sum(negative) OVER (PARTITION BY part ORDER BY score ROWS UNBOUNDED PRECEDING)"
+    ranges = (
+        scored.select(score.alias("score"), F.col("label").cast("long"))
+        .groupBy("score")
+        .agg(F.expr("sum(label) AS positive"), F.expr("sum(1 - label) AS negative"))
+        .repartitionByRange("score")
+        .withColumn("part", F.spark_partition_id())
+        .withColumn("ordered", F.expr(f"positive * ({below} - negative / 2D)"))
+        .groupBy("part")
+        .sum("positive", "negative", "ordered")
+    )
+    positives = negatives = ordered_pairs = 0
+    for _, positive, negative, ordered in sorted(ranges.collect()):
+        ordered_pairs += ordered + positive * negatives
+        positives, negatives = positives + positive, negatives + negative
+    return ordered_pairs / (positives * negatives) if positives and negatives else None
+
+
 def baseline_scores(reviews: DataFrame) -> DataFrame:
     """Score each product's reviews of a day by its smoothed positive share on earlier days.
 

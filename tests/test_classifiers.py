@@ -57,6 +57,15 @@ def test_fold_scores_equal_those_of_mllib_cross_validation(spark):
     assert sum(validation.fold_rows) == 200
 
 
+def test_roc_areas_are_taken_without_shuffling_java_objects(spark, monkeypatch):
+    rows = labelled(spark, planted())
+    with monkeypatch.context() as patch:
+        patch.setattr(BinaryClassificationEvaluator, "evaluate", None)
+        model, _ = classifiers.train_tuned(rows, QUICK_LOGISTIC)
+        auc, _ = classifiers.area_and_accuracy(model, rows)
+    assert auc == area(classifiers.score(model, rows).collect())
+
+
 def test_idf_is_fitted_once_per_fold_and_width(spark, monkeypatch):
     fitted, fit = [], IDF._fit
     monkeypatch.setattr(IDF, "_fit", lambda idf, rows: fitted.append(idf) or fit(idf, rows))
