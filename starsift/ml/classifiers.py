@@ -216,8 +216,10 @@ class TrainingSet:
             return _measure(scored, metric)
 
         candidates = family.candidates()
-        spark, trials = self._vectors.sparkSession, product(candidates, folds)
-        scores = iter(in_parallel(spark, fold_score, trials, self._fits_at_once))
+        spark, trials = self._vectors.sparkSession, list(product(candidates, folds))
+        # Grids end with their costliest points. Those start first, so that the last fits, which
+        # leave cores idle, are short ones.
+        scores = reversed(in_parallel(spark, fold_score, reversed(trials), self._fits_at_once))
         fold_rows = [counts.total() for counts in held_out]
         return [Validation(each, fold_rows, [next(scores) for _ in folds]) for each in candidates]
 

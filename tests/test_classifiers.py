@@ -74,6 +74,22 @@ def test_idf_is_fitted_once_per_fold_and_width(spark, monkeypatch):
     assert len(fitted) == 2 * 2 + 1
 
 
+def test_the_widest_and_deepest_forests_start_first(spark, monkeypatch):
+    started, fit = [], classifiers.TrainingSet._fit
+
+    def noted_fit(train, family, candidate, condition):
+        started.append((candidate.num_features, candidate.params["maxDepth"]))
+        return fit(train, family, candidate, condition)
+
+    monkeypatch.setattr(classifiers.TrainingSet, "_fit", noted_fit)
+    monkeypatch.setattr(classifiers, "_measure", lambda scored, metric: sum(started[-1]))
+    monkeypatch.setattr(classifiers, "_MAX_FITS_AT_ONCE", 1)
+    with classifiers.training_set(labelled(spark, planted(40))) as train:
+        validations = train.cross_validate(replace(FOREST, grid={"maxDepth": (1, 2)}, folds=2))
+    assert started[::2] == [(50, 2), (50, 1), (10, 2), (10, 1)]
+    assert [each.mean for each in validations] == [11, 12, 51, 52]
+
+
 def test_a_forest_over_several_partitions_is_the_same_on_any_cluster(spark, monkeypatch):
     monkeypatch.setattr(classifiers, "_MIN_ROWS_PER_TASK", 50)
     rows = labelled(spark, planted())
