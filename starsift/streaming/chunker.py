@@ -56,7 +56,10 @@ class Chunker:
             if on_release:
                 on_release(Batch(self._stored(batch.id).where("released"), batch.id, batch.key))
 
-        return start(parse_pairs(source.stream()), handle, self._checkpoint, interval)
+        # Once it is parsed, only the quarantine needs a payload, so the others are not cached.
+        rejected_payload = F.expr("IF(is_object, NULL, payload)")
+        messages = parse_pairs(source.stream()).withColumn("payload", rejected_payload)
+        return start(messages, handle, self._checkpoint, interval)
 
     def released(self) -> DataFrame:
         """The parsed messages of all released chunks, with ``chunk_id`` and ``position``."""

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsift.schemas import TABLES
+from starsift.session import cached
 from starsift.sources import topics
 from starsift.streaming.chunker import Chunker
 from starsift.streaming.runner import start
@@ -43,3 +44,22 @@ def test_chunks_run_across_the_files_of_a_batch(spark, tmp_path, monkeypatch):
     released = chunker.released().select("msg_offset", "chunk_id")
     assert rows_of(released) == [(3 * n, n // 25) for n in range(50)]
     assert len(data_files(tmp_path / "topic")) == 9
+
+
+def test_the_chunker_caches_the_payloads_of_rejects_only(spark, tmp_path, monkeypatch):
+    held = []
+
+    def noted(rows):
+        held.extend(rows_of(rows.select("msg_offset", "payload")))
+        return cached(rows)
+
+    monkeypatch.setattr("starsift.streaming.chunker.cached", noted)
+    # Made up for the test, the broken message included.
+    payloads = ['{"review": "fine", "movie": "Up"}', "{broken", "{}"]
+    log = topics.FileTopic(spark, f"{tmp_path}/log", TABLES["pair_messages"])
+    log.publish(frame(spark, "raw_messages", message_rows(payloads)), "all")
+    chunker = Chunker(spark, f"{tmp_path}/chunks", size=1)
+    chunker.start(log).awaitTermination()
+    assert held == [(0, None), (3, "{broken"), (6, None)]
+    assert rows_of(chunker.released().select("anchor", "positive")) == [("fine", "Up")]
+    assert rows_of(chunker.quarantine.read().select("payload")) == [("{broken",)]
