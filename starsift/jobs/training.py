@@ -14,9 +14,10 @@ from starsift.ml.classifiers import FAMILIES, LOGISTIC, Family
 from starsift.ml.store import ModelStore
 from starsift.operators.reviews import usable_reviews
 from starsift.operators.sampling import assign_roles, rebalance, with_label
-from starsift.session import in_parallel
+from starsift.session import cached, in_parallel
 from starsift.sources.folders import Folder, literal_table, read_parquet
 from starsift.sources.lake import Lake
+from starsift.sources.tables import spread_out
 from starsift.sources.topics import Topic
 from starsift.streaming.scoring import LiveScores
 
@@ -96,11 +97,11 @@ def daily_training(
     if not overwrite:
         for family in families:
             store.require_absent(family.name, day)
-    rows = labelled_with_roles(Lake(spark, lake_root).read_day(day))
-    sizes, test = role_sizes(rows), rows.where("role = 'test'")
+    rows = _day_rows(spread_out(Lake(spark, lake_root).read_day(day)))
     widths = sorted({width for family in families for width in family.widths})
 
-    with classifiers.training_set(rows.where("role = 'train'"), widths) as train:
+    with cached(rows), classifiers.training_set(rows.where("role = 'train'"), widths) as train:
+        sizes, test = role_sizes(rows), rows.where("role = 'test'")
 
         def run(family: Family) -> tuple:
             tuned, record = train.tune(family)
@@ -174,6 +175,13 @@ def serve(
     return scores.read()
 
 
+def _day_rows(reviews: DataFrame) -> DataFrame:
+    """What is worth caching of a day. Dropped reviews are only counted, so they keep no text."""
+    return labelled_with_roles(reviews).selectExpr(
+        "review_id", "IF(role = 'dropped', NULL, content) AS content", "rating", "label", "role"
+    )
+
+
 def _class_sizes(rows: DataFrame) -> Row:
     return rows.selectExpr(
         "count(*) AS usable_rows",

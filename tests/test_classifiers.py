@@ -39,6 +39,24 @@ def labelled(spark, rows):
     return with_label(frame(spark, "review_lake", rows))
 
 
+@pytest.fixture
+def lake_rows_read(spark, monkeypatch):
+    """Counts a lake's row each time that a scan of its day yields it."""
+    count, read_day = spark.sparkContext.accumulator(0), Lake.read_day
+
+    def counted(batches):
+        for batch in batches:
+            count.add(batch.num_rows)
+            yield batch
+
+    def read_counted(lake, day):
+        rows = read_day(lake, day)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(Lake, "read_day", read_counted)
+    return count
+
+
 def test_fold_scores_equal_those_of_mllib_cross_validation(spark):
     family = replace(LOGISTIC, widths=[10], grid={"regParam": [0.1]}, folds=3)
     rows = labelled(spark, planted())
@@ -180,6 +198,14 @@ def test_daily_training_replaces_models_only_on_request(spark, tmp_path):
         run("2024-06-03")
 
 
+def test_daily_training_reads_its_day_once(spark, tmp_path, lake_rows_read):
+    lake = Lake(spark, f"{tmp_path}/lake")
+    lake.append(frame(spark, "review_lake", planted()))
+    places = lake.root.path, "2024-06-01", f"{tmp_path}/models"
+    metrics = training.daily_training(spark, *places, families=[QUICK_LOGISTIC]).first()
+    assert metrics.usable_rows == lake_rows_read.value == 200
+
+
 def test_the_best_recorded_model_is_promoted_and_stays_until_the_next_promotion(spark, tmp_path):
     rows, store = labelled(spark, planted(60)), ModelStore(spark, str(tmp_path))
     winner, other = classifiers.train_untuned(rows), classifiers.train_untuned(rows.limit(30))
