@@ -128,16 +128,16 @@ def backfill(
     metrics = Folder(spark, f"{model_root}/metrics/{family.name}")
 
     def run(day: str) -> None:
-        rows = labelled_with_roles(lake.read_day(day))
-        sizes = _class_sizes(rows)
         status, auc = "skipped", None
-        if min(sizes.train_negative, sizes.train_positive) >= family.folds:
-            if store.has(family.name, day):
-                model = store.load(family.name, day)
-            else:
-                model, record = classifiers.train_tuned(rows.where("role = 'train'"), family)
-                store.save(model, family.name, day, tuning=record)
-            status, (auc, _) = "trained", held_out_metrics(model, rows)
+        with cached(_day_rows(lake.read_day(day))) as rows:
+            sizes = _class_sizes(rows)
+            if min(sizes.train_negative, sizes.train_positive) >= family.folds:
+                if store.has(family.name, day):
+                    model = store.load(family.name, day)
+                else:
+                    model, record = classifiers.train_tuned(rows.where("role = 'train'"), family)
+                    store.save(model, family.name, day, tuning=record)
+                status, (auc, _) = "trained", held_out_metrics(model, rows)
         log.info("%s: %s", day, status)
         row = literal_table(spark, BACKFILL_METRICS, [(day, *sizes, status, auc)])
         metrics.publish(day, row.write.parquet)

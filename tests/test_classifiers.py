@@ -250,6 +250,15 @@ def test_backfill_skips_thin_days_and_resumes(spark, tmp_path):
     assert not (models / "logistics/day1/v000002").exists()
 
 
+def test_backfill_reads_each_day_once(spark, tmp_path, lake_rows_read):
+    lake = Lake(spark, f"{tmp_path}/lake")
+    one_class = planted(30, "day2", [5], first_id=100)
+    lake.append(frame(spark, "review_lake", planted(80, "day1") + one_class))
+    metrics = training.backfill(spark, lake.root.path, f"{tmp_path}/models", QUICK_LOGISTIC)
+    assert rows_of(metrics.select("usable_rows", "status")) == [(30, "skipped"), (80, "trained")]
+    assert lake_rows_read.value == 110
+
+
 def test_stream_scores_equal_batch_scores_and_survive_a_restart(spark, tmp_path):
     topic, root = FileTopic(spark, f"{tmp_path}/topic"), f"{tmp_path}/scoring"
     rows = message_rows([review_json(row[3], row[4]) for row in planted(20)] + ["{bad"])
